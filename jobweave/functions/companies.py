@@ -8,6 +8,8 @@ from jobweave.functions.text import ascii_lower, longest_of, null_if_empty
 # Legal forms in full and shortened; NFKC has already turned ㈱ into (株).
 LEGAL_FORMS = ("株式会社", "有限会社", "合同会社", "(株)", "(有)", "(同)")
 
+CHANNELS = ("direct", "company", "agency")
+
 # What platforms write in the agency field in place of an agency's name.
 DIRECT_MARKER = "(direct)"
 COMPANY_MARKER = "(自社)"

@@ -97,3 +97,8 @@ def longest_of(words: Iterable[str]) -> str:
 def whole_number(cell: Column | str) -> Column:
     """A cell such as `350` or `350.0` as a number; null for anything else."""
     return first_match(cell, r"^([0-9]{1,9})(?:\.0)?\z").cast("long")
+
+
+def words(text: Column | str) -> Column:
+    """The distinct runs of kanji, of katakana and of Latin letters, which stand in for words; none for null."""
+    return F.array_distinct(all_matches(ascii_lower(or_else(text, "")), r"([一-鿿々]{2,}|[ァ-ヺー]{2,}|[a-z][a-z0-9+#]+)"))
