@@ -16,6 +16,16 @@ def named_places(text: Column, places: Sequence[Row]) -> Column:
 
     The longest alias at a character wins and the search goes on behind it, so 東京都 does not also name 京都.
     """
-    place_of = {alias: place.location for place in places for alias in place.aliases}
+    place_of = _place_of_alias(places)
     aliases = all_matches(ascii_lower(or_else(text, "")), f"({longest_of(place_of)})")
     return F.array_distinct(F.transform(aliases, lambda alias: looked_up(alias, place_of)))
+
+
+def first_place(text: Column, places: Sequence[Row]) -> Column:
+    """The first of the `named_places`, null if there is none."""
+    place_of = _place_of_alias(places)
+    return looked_up(F.regexp_extract(ascii_lower(text), longest_of(place_of), 0), place_of)
+
+
+def _place_of_alias(places: Sequence[Row]) -> dict[str, str]:
+    return {alias: place.location for place in places for alias in place.aliases}

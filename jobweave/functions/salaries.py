@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobweave.functions.text import WHITE_SPACE, first_match, nfkc
+from jobweave.functions.text import all_matches, first_match
 
 # The three pay structures: annual salary, monthly pay with a bonus, monthly pay alone.
 ANNUAL_PAY = "年俸制"
@@ -29,31 +29,37 @@ PER_MONTH = "月給"
 MAN_PER_YEN = Decimal("0.0001")
 
 _AMOUNT = r"[0-9]{1,9}(?:\.[0-9]+)?(?:万円|万|円)"
-_RANGE_MARK = "[〜~]"
+_WAVE_DASH = "〜"
+_RANGE_MARK = "~"
 
 
-def pay_text(raw_text: Column | str) -> Column:
-    """Raw text in the form in which quotes are searched: normalized, without white space and commas."""
-    return F.regexp_replace(nfkc(raw_text), f"[{WHITE_SPACE},]+", "")
+def if_about_pay(raw_text: Column) -> Column:
+    """A raw text if it may hold an annual quote, else null. No other character normalizes to the 収 of 年収."""
+    return F.when(raw_text.contains(PER_YEAR[-1]), raw_text)
 
 
-def quoted_amounts(text: Column, period: str) -> Column:
-    """The one or two amounts, with their units, of the first quote for `PER_YEAR` or `PER_MONTH`."""
-    quotes = F.regexp_extract_all(text, F.lit(f"{period}({_AMOUNT}(?:{_RANGE_MARK}{_AMOUNT})?)"), 1)
-    return F.split(F.get(quotes, 0), _RANGE_MARK)
+def pay_text(text: Column | str) -> Column:
+    """A cleaned text in the form in which quotes are searched: without spaces and commas, with one range mark."""
+    return F.replace(F.replace(F.replace(text, F.lit(" ")), F.lit(",")), F.lit(_WAVE_DASH), F.lit(_RANGE_MARK))
 
 
-def plain_yen_amounts(text: Column) -> Column:
-    """A text of nothing but digits as one amount in yen, else null."""
-    return F.when(text.rlike(r"^[0-9]{1,9}\z"), F.array(F.concat(text, F.lit("円"))))
+def first_quote(text: Column, period: str) -> Column:
+    """The first amount or range that `pay_text` gives for `PER_YEAR` or `PER_MONTH`, such as 400万~600万円."""
+    return F.get(all_matches(text, f"{period}({_AMOUNT}(?:{_RANGE_MARK}{_AMOUNT})?)"), 0)
 
 
-def annual_man_yen(amount: Column, is_monthly: Column) -> Column:
-    """An amount with its unit as whole annual man-yen, in decimal arithmetic and with halves to even."""
-    number = F.regexp_extract(amount, "[0-9.]+", 0).try_cast("decimal(28,18)")
+def plain_yen_quote(text: Column) -> Column:
+    """A text of nothing but digits as an amount in yen, else null."""
+    return F.when(text.rlike(r"^[0-9]{1,9}\z"), F.concat(text, F.lit("円")))
+
+
+def annual_man_yen(quote: Column, place: int, is_monthly: Column) -> Column:
+    """The first or second amount of a quote as whole annual man-yen, in decimal arithmetic and with halves to even."""
+    amount = F.split_part(quote, F.lit(_RANGE_MARK), F.lit(place))
+    number = F.rtrim(amount, F.lit("万円")).cast("decimal(28,18)")
     unit = F.when(amount.contains("万"), F.lit(Decimal(1))).otherwise(F.lit(MAN_PER_YEN))
     payments = F.when(is_monthly, 12).otherwise(1).cast("decimal(2,0)")
-    return F.bround(number * unit * payments).cast("long")
+    return F.when(amount != "", F.bround(number * unit * payments).cast("long"))
 
 
 def pay_type(text: Column) -> Column:

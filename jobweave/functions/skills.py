@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import looked_up, or_else
-from jobweave.functions.text import all_matches, ascii_lower, longest_of
+from jobweave.functions.common import looked_up
+from jobweave.functions.text import all_matches, ascii_lower_prose, longest_of
 
-_WORD_CHARACTER = "[A-Za-z0-9]"
+_WORD_CHARACTER = "[a-z0-9]"
 
 
 def mentioned_skills(text: Column, aliases: Sequence[Row]) -> Column:
@@ -22,10 +22,11 @@ def mentioned_skills(text: Column, aliases: Sequence[Row]) -> Column:
     if not skill_of:
         return F.array().cast("array<string>")
     initials = re.escape("".join(sorted({spelling[0] for spelling in skill_of})))
-    pattern = f"(?is)(?=[{initials}])(?<!{_WORD_CHARACTER})(?=({longest_of(skill_of)})(?!{_WORD_CHARACTER}))."
+    spelling_here = f"(?<!{_WORD_CHARACTER})(?=({longest_of(skill_of)})(?!{_WORD_CHARACTER}))"
+    # Only at a possible first character does the search step back to try the spellings.
+    spellings = all_matches(ascii_lower_prose(text), f"[{initials}](?<={spelling_here}[{initials}])")
     skills_at = {spelling: _skills_starting(spelling, skill_of) for spelling in skill_of}
-    spellings = all_matches(or_else(text, ""), pattern)
-    skills = F.transform(spellings, lambda spelling: looked_up(ascii_lower(spelling), skills_at, "array<string>"))
+    skills = F.transform(spellings, lambda spelling: looked_up(spelling, skills_at, "array<string>"))
     return F.array_distinct(F.flatten(skills))
 
 

@@ -12,6 +12,9 @@ from jobweave.functions.common import column, or_else
 # Spark has no Unicode normalization function, but it ships ICU, whose compose(text, true) is NFKC.
 ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
+# Spark also ships Commons Lang, whose replaceChars does what translate does, several times faster on long texts.
+COMMONS_STRINGS = "org.apache.commons.lang3.StringUtils"
+
 # The characters that cleaning treats as white space, and those that NFKC turns into a space.
 WHITE_SPACE = r" \t\r\n"
 COMPATIBILITY_SPACES = r"\x{00A0}\x{2000}-\x{200A}\x{202F}\x{205F}\x{3000}"
@@ -19,6 +22,7 @@ COMPATIBILITY_SPACES = r"\x{00A0}\x{2000}-\x{200A}\x{202F}\x{205F}\x{3000}"
 SENTENCE_END = "。"
 ITEM_SEPARATOR = "、"
 
+_WORD = "([一-鿿々]{2,}|[ァ-ヺー]{2,}|[a-z][a-z0-9+#]+)"
 _TO_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -55,6 +59,12 @@ def ascii_lower(text: Column | str, deleting: str = "") -> Column:
     return F.translate(text, string.ascii_uppercase + deleting, string.ascii_lowercase)
 
 
+def ascii_lower_prose(text: Column | str, deleting: str = "") -> Column:
+    """`ascii_lower` for texts long enough to repay a Java call. Null becomes the empty text."""
+    found, replacements = F.lit(string.ascii_uppercase + deleting), F.lit(string.ascii_lowercase)
+    return F.java_method(F.lit(COMMONS_STRINGS), F.lit("replaceChars"), or_else(text, ""), found, replacements)
+
+
 def ascii_lower_constant(text: str) -> str:
     return text.translate(_TO_ASCII_LOWER)
 
@@ -65,8 +75,8 @@ def comparable(text: Column | str) -> Column:
 
 
 def sentences(text: Column | str) -> Column:
-    """The distinct sentences of a cleaned text, in comparable form."""
-    return F.array_distinct(F.array_remove(F.split(comparable(text), SENTENCE_END), ""))
+    """The distinct sentences of a cleaned text, in comparable form; none for null."""
+    return F.array_distinct(F.array_remove(F.split(ascii_lower_prose(text, deleting=" "), SENTENCE_END), ""))
 
 
 def list_items(text: Column | str) -> Column:
@@ -101,4 +111,4 @@ def whole_number(cell: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The distinct runs of kanji, of katakana and of Latin letters, which stand in for words; none for null."""
-    return F.array_distinct(all_matches(ascii_lower(or_else(text, "")), r"([一-鿿々]{2,}|[ァ-ヺー]{2,}|[a-z][a-z0-9+#]+)"))
+    return F.array_distinct(all_matches(ascii_lower_prose(text), _WORD))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
+from jobweave.functions.common import constant, or_else
 from jobweave.functions.text import all_matches
 
 # Roles and hand labels mark a position without a tier by these texts; they are not missing values.
@@ -20,7 +21,18 @@ def mentioned_years(requirements: Column) -> Column:
 
 
 def tier_for_years(years: Column, tiers: Sequence[Row]) -> Column:
-    """The highest tier that so many years reach; null below the lowest."""
+    """The highest tier that a mentioned number of years reaches; null below the lowest."""
+    return F.get(constant(_tier_by_years(tiers), "array<string>"), years)
+
+
+def spans_tiers(mentions: Column, tiers: Sequence[Row]) -> Column:
+    """Whether mentioned numbers of years fall into at least two tiers."""
+    too_few = [years for years, tier in enumerate(_tier_by_years(tiers)) if tier is None]
+    enough = F.array_except(mentions, constant(too_few, "array<int>"))
+    return or_else(tier_for_years(F.array_min(enough), tiers) != tier_for_years(F.array_max(enough), tiers), False)
+
+
+def _tier_by_years(tiers: Sequence[Row]) -> list[str | None]:
+    """The tier for every number of years that a mention can hold."""
     highest_first = sorted(tiers, key=lambda tier: -tier.min_years)
-    reached = (F.when(years >= tier.min_years, tier.tier) for tier in highest_first)
-    return F.coalesce(*reached, F.lit(None).cast("string"))
+    return [next((tier.tier for tier in highest_first if tier.min_years <= years), None) for years in range(100)]

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import constant
+from jobweave.functions.common import looked_up, text_array
 from jobweave.functions.text import (
     all_matches,
     ascii_lower_constant,
@@ -41,14 +41,13 @@ def title_tags(title: Column) -> Column:
 
 def longest_title_in(lower_text: Column, titles: Sequence[Row]) -> Column:
     """The rule (job_title, job_family_group) with the longest title in the text, ties to the smallest."""
-    ranked = sorted(titles, key=lambda rule: (-len(rule.job_title), rule.job_title))
-    taxonomy = constant(
-        [{"lower_title": ascii_lower_constant(rule.job_title), **rule.asDict()} for rule in ranked],
-        "array<struct<lower_title:string,job_title:string,job_family_group:string>>",
-    )
-    found = F.filter(taxonomy, lambda rule: lower_text.contains(rule["lower_title"]))
-    # Naming the text a second time also keeps the optimizer from moving its computation into the loop.
-    return F.when(lower_text.isNotNull(), F.get(found, 0))
+    rule_of = {}
+    for rule in sorted(titles, key=lambda rule: (-len(rule.job_title), rule.job_title)):
+        rule_of.setdefault(ascii_lower_constant(rule.job_title), rule.asDict())
+    found = all_matches(lower_text, f"(?=({longest_of(rule_of)}))")
+    # An intersection keeps the order of its first array, which here is the order of preference.
+    best = F.get(F.array_intersect(text_array(rule_of), found), 0)
+    return looked_up(best, rule_of, "struct<job_title:string,job_family_group:string>")
 
 
 def title_bigrams(title: Column | str) -> Column:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 EDGES_PER_CHUNK = 4_000_000
+SETS_PER_CHUNK = 20_000
 CHARACTERS_PER_CHUNK = 100_000
 
 
@@ -30,6 +31,14 @@ def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _roots(pa.Table.from_batches(chunk))
 
 
+def similar_within_scopes(key: str, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace scope, kind and tokens by group and members, in rows that are sorted by scope and `key`."""
+    for rows in _whole_scopes(batches):
+        roots = _similarity_roots(rows["scope"], rows["kind"], rows["tokens"], percent)
+        grouped = rows.drop_columns(["scope", "kind", "tokens"]).append_column("group", rows[key].take(roots))
+        yield grouped.append_column("members", pa.array(np.bincount(roots)[roots]))
+
+
 def minhash_bands(texts: pa.Array, run_length: int, bands: int, band_size: int) -> pa.Array:
     """For each text of at least `run_length` characters, one hash per band of its MinHash signature."""
     strings = texts.to_pylist()
@@ -62,15 +71,80 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     ranks[codes] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
     by_rank = np.argsort(ranks)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
-    parent = np.arange(len(ranks))
-    while len(a):
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        apart = parent[a] != parent[b]
-        a, b = parent[a[apart]], parent[b[apart]]
     nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch([nodes, nodes.take(parent)], names=["node", "root"])
+    return pa.record_batch([nodes, nodes.take(_joined(np.arange(len(ranks)), a, b))], names=["node", "root"])
+
+
+def _joined(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, once the edges from `a` to `b` are added to what `roots` connects."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots
+
+
+def _whole_scopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by scope into chunks that end where a scope does."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= SETS_PER_CHUNK:
+            rows = pa.concat_batches(waiting)
+            scopes = rows["scope"].to_numpy()
+            last_scope = np.searchsorted(scopes, scopes[-1])
+            waiting = [rows[last_scope:]]
+            if last_scope:
+                yield rows[:last_scope]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _similarity_roots(scopes: pa.Array, kinds: pa.Array, sets: pa.Array, percent: int) -> np.ndarray:
+    """For each set, the first row that a chain of similar sets connects it to.
+
+    The rarest tokens of each set are filed by token. All entries then advance through their files together,
+    skipping sets that they are connected to already, so a crowd of similar sets takes few steps.
+    """
+    sizes = sets.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    kind = kinds.dictionary_encode().indices.fill_null(-1).to_numpy()
+    owners, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+    scoped = sets.flatten().to_numpy() ^ _mixed(scopes.to_numpy().view(np.uint64)).view(np.int64)[owners]
+    _, tokens, frequency = np.unique(scoped, return_inverse=True, return_counts=True)
+    # A cell is a set's row and one of its tokens in one number; tokens are numbered from rare to frequent.
+    width = len(frequency) + 1
+    cells = np.sort(owners * width + np.argsort(np.argsort(frequency, kind="stable"))[tokens])
+    rest = ends[owners] - np.arange(len(cells))
+    filed = np.flatnonzero((rest * 100 >= sizes[owners] * percent) & (cells % width >= np.sum(frequency == 1)))
+    filed = filed[np.argsort(cells[filed] % width, kind="stable")]
+    token, owner, rest = cells[filed] % width, owners[filed], rest[filed]
+    file_end = np.searchsorted(token, token, side="right")
+
+    roots, left = np.arange(len(sizes)), np.arange(len(filed))
+    right = next_stranger = left + 1
+    while (is_open := right < file_end[left]).any():
+        left, right = left[is_open], right[is_open]
+        a, b = owner[left], owner[right]
+        may_match = (roots[a] != roots[b]) & ((kind[a] == kind[b]) | (np.minimum(kind[a], kind[b]) < 0))
+        may_match &= np.minimum(rest[left], rest[right]) * (100 + percent) >= (sizes[a] + sizes[b]) * percent
+        first, second = np.divmod(np.unique((a * len(sizes) + b)[may_match]), len(sizes))
+        shared = _shared_tokens(cells, ends[first], sizes[first], (second - first) * width)
+        is_similar = shared * (100 + percent) >= (sizes[first] + sizes[second]) * percent
+        if is_similar.any():
+            roots = _joined(roots, first[is_similar], second[is_similar])
+            changes = np.flatnonzero(np.diff(roots[owner], append=-1)) + 1
+            next_stranger = np.repeat(changes, np.diff(changes, prepend=0))
+        right = np.where(roots[a] == roots[b], next_stranger[right], right + 1)
+    return roots
+
+
+def _shared_tokens(cells: np.ndarray, ends: np.ndarray, sizes: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """For each stretch of sorted `cells`, how many of them also occur when shifted to another set's row."""
+    pairs = np.repeat(np.arange(len(sizes)), sizes)
+    sought = cells[np.arange(len(pairs)) + (ends - np.cumsum(sizes))[pairs]] + shifts[pairs]
+    is_found = cells.take(np.searchsorted(cells, sought), mode="clip") == sought
+    return np.bincount(pairs[is_found], minlength=len(sizes))
 
 
 def _run_hashes(joined: str, lengths: np.ndarray, run_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -25,9 +25,25 @@ from jobweave.operators.components import connected_components
 from jobweave.operators.skew import HOT_GROUP_ROWS, salted_join, share_count, with_group_totals
 from jobweave.sources.scratch import materialize, materialize_and_measure
 
+SET_COLUMNS = ("scope", "kind", "tokens")
 RARE_TOKEN_SETS = 100
 
 
+def with_set_id(rows: DataFrame, key: str) -> DataFrame:
+    """Add a `set_id` that rows share if they are equal in `SET_COLUMNS`; their tokens must be sorted.
+
+    Only distinct sets are compared, so any number of verbatim copies costs no more than one. A row without
+    tokens resembles nothing, and gets an id of its own from its unique column `key`.
+    """
+    loner = F.when(F.array_size("tokens") > 0, None).otherwise(F.col(key))
+    return rows.withColumn("set_id", digest(*SET_COLUMNS, loner))
+
+
+def distinct_sets(identified: DataFrame) -> DataFrame:
+    """The input of `SimilarSets` for rows from `with_set_id`."""
+    return identified.where("array_size(tokens) > 0").selectExpr("set_id AS id", *SET_COLUMNS).distinct()
+
+
 class SimilarSets:
     """The sets whose Jaccard similarity is at least `percent` / 100, as pairs, as groups or as counts."""
 

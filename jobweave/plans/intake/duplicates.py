@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import digest
-from jobweave.functions.text import clean
 from jobweave.operators.reports import listed
 from jobweave.operators.skew import with_group_totals
 from jobweave.plans.standardize.canonical import read_postings
@@ -13,8 +12,17 @@ from jobweave.sources.inputs import Inputs
 from jobweave.sources.schemas import CONTENT_COLUMNS
 from jobweave.sources.scratch import materialize
 
-# With the cleaned salary text, the fields in which a duplicate equals its original.
-_DUPLICATE_FIELDS = ("source_platform", "company_name", "title", "location_text", "description", "requirements", "preferred")
+# The cleaned fields in which a duplicate equals its original.
+_DUPLICATE_FIELDS = (
+    "source_platform",
+    "company_name",
+    "title",
+    "salary_note",
+    "location_text",
+    "description",
+    "requirements",
+    "preferred",
+)
 
 
 def latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +46,8 @@ def latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find adverts listed again unchanged on the same platform, and keep the one that was seen first."""
-    postings = read_postings(Inputs(spark, data_dir), "posting_id", "first_fetched_at", "salary_text", *_DUPLICATE_FIELDS)
-    content = digest(*_DUPLICATE_FIELDS, clean("salary_text"))
+    postings = read_postings(Inputs(spark, data_dir), "posting_id", "first_fetched_at", *_DUPLICATE_FIELDS)
+    content = digest(*_DUPLICATE_FIELDS)
     grouped = with_group_totals(
         materialize(postings.select("posting_id", "first_fetched_at", content.alias("content"))),
         ["content"],

@@ -12,7 +12,7 @@ from jobweave.operators.ordered import Running, in_slices, with_running
 from jobweave.operators.skew import with_group_totals
 from jobweave.plans.learning.models import read_split_postings, saved_and_reloaded
 from jobweave.plans.quality.evaluation import pair_quality
-from jobweave.plans.resolve.profiles import with_sentences
+from jobweave.plans.resolve.profiles import sentence_hashes
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.scratch import materialize_and_measure
 from jobweave.sources.warehouse import Warehouse
@@ -139,7 +139,7 @@ def _with_traits(postings: DataFrame) -> DataFrame:
         return F.when(text.isNotNull(), F.xxhash64(comparable(text)))
 
     traits = {
-        "sentences": F.coalesce("sentences", F.array()),
+        "sentences": sentence_hashes("description"),
         "company": F.col("company_key"),
         "title": hashed(F.col("title_core")),
         "job": hashed(F.col("job_title")),
@@ -151,4 +151,4 @@ def _with_traits(postings: DataFrame) -> DataFrame:
         "first_seen": F.unix_seconds("first_fetched_at"),
     }
     packed = F.struct(*(value.alias(name) for name, value in traits.items()))
-    return with_sentences(postings).select("posting_id", "split", "role_id", "is_negative_control", packed.alias("traits"))
+    return postings.select("posting_id", "split", "role_id", "is_negative_control", packed.alias("traits"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import constant, looked_up, or_else, ratio
-from jobweave.functions.text import all_matches, ascii_lower
+from jobweave.functions.text import all_matches, ascii_lower_prose
 from jobweave.operators.skew import with_group_totals
 from jobweave.plans.standardize.fields import SKILL_TEXTS, derive
 from jobweave.sources.inputs import Inputs
@@ -36,7 +36,7 @@ def word_uses(texts: DataFrame, rules: Rules) -> DataFrame:
     Each row has one of the two. `skill` is what a known spelling stands for, and null for any other word.
     """
     padded = F.concat_ws("\n\n", F.lit(""), *SKILL_TEXTS, F.lit(""))
-    adverts = texts.select("skills", F.array_distinct(all_matches(ascii_lower(padded), _WORD_IN_FRAME)).alias("framed"))
+    adverts = texts.select("skills", F.array_distinct(all_matches(ascii_lower_prose(padded), _WORD_IN_FRAME)).alias("framed"))
     uses = adverts.selectExpr("skills", "explode(framed) AS framed").selectExpr(
         "framed", "substr(framed, 2, length(framed) - 3) AS word", "explode(array_append(skills, NULL)) AS companion"
     )

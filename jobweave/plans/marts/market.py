@@ -61,7 +61,7 @@ def leading_companies(positioned: DataFrame, top: int = TOP_COMPANIES) -> DataFr
     """The companies with the most positions per job family. The rank limit is applied before the shuffle."""
     companies = materialize(
         positioned.groupBy("job_family_group", "company_key").agg(
-            F.count_distinct("position_key").alias("positions"), F.count("*").alias("postings")
+            F.count_distinct("position_id").alias("positions"), F.count("*").alias("postings")
         )
     )
     rank = F.row_number().over(Window.partitionBy("job_family_group").orderBy(F.desc("positions"), "company_key"))
@@ -87,7 +87,7 @@ def overlap_by_platform(positioned: DataFrame, platform_codes: list[str]) -> Dat
     """For each ordered pair of platforms, the positions that both carry and those that the first had earlier."""
     since = {code: F.min(F.when(F.col("source_platform") == code, F.col("first_fetched_at"))) for code in platform_codes}
     carriers = F.array(*(F.struct(F.lit(code).alias("code"), first.alias("since")) for code, first in since.items()))
-    positions = positioned.groupBy("position_key").agg(carriers.cast("array<struct<code:string,since:timestamp>>").alias("all"))
+    positions = positioned.groupBy("position_id").agg(carriers.cast("array<struct<code:string,since:timestamp>>").alias("all"))
     positions = positions.selectExpr("filter(all, platform -> platform.since IS NOT NULL) AS carriers")
     counts = (
         positions.selectExpr("carriers", "explode(carriers) AS a")
@@ -116,7 +116,7 @@ def platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_open_positions(positioned: DataFrame) -> DataFrame:
     """Open positions per family and day, as a running balance of openings and closings."""
-    spans = positioned.groupBy("position_key", "job_family_group").agg(
+    spans = positioned.groupBy("position_id", "job_family_group").agg(
         report_rows(
             [
                 {"market_day": utc_day(F.min("first_fetched_at")), "opened": 1, "closed": 0},

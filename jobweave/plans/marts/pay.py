@@ -32,7 +32,7 @@ def agency_salary_gaps(positioned: DataFrame) -> DataFrame:
     """Per job family, how the top salary that agencies state for a position compares with other channels'."""
     stated = positioned.where("salary_max IS NOT NULL AND NOT is_salary_estimated")
     gap = "max(salary_max) FILTER (WHERE channel = 'agency') - max(salary_max) FILTER (WHERE channel != 'agency')"
-    gaps = stated.groupBy("position_key", "job_family_group").agg(F.expr(gap).alias("gap")).where("gap IS NOT NULL")
+    gaps = stated.groupBy("position_id", "job_family_group").agg(F.expr(gap).alias("gap")).where("gap IS NOT NULL")
     return gaps.groupBy("job_family_group").agg(
         F.count("*").alias("positions"),
         F.expr("count_if(gap > 0)").alias("agency_higher"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import ALL, or_else, ratio, text_array
 from jobweave.functions.dates import utc_day
 from jobweave.operators.reports import listed
-from jobweave.plans.resolve.positions import with_position_key
+from jobweave.plans.resolve.positions import with_position_id
 from jobweave.plans.resolve.profiles import MATCH_COLUMNS
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
@@ -22,14 +22,14 @@ _RAW_TEXTS = ("description_raw", "requirements_raw", "preferred_raw")
 
 
 def demand_by_skill(positioned: DataFrame, skills: list[str]) -> DataFrame:
-    """Postings and positions per skill, from postings with `position_key`, `skills` and `exact_skills`."""
+    """Postings and positions per skill, from postings with `position_id`, `skills` and `exact_skills`."""
     counts = (
         positioned.withColumn("skill", _each_skill_and_any())
         .groupBy("skill")
         .agg(
             F.expr("count_if(array_contains(exact_skills, skill))").alias("exact_postings"),
             F.count("*").alias("postings"),
-            F.count_distinct("position_key").alias("positions"),
+            F.count_distinct("position_id").alias("positions"),
         )
     )
     every_skill = listed(positioned.sparkSession, "skill", [ANY_POSTING, *skills]).join(counts, "skill", "left").fillna(0)
@@ -53,7 +53,7 @@ def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = read_postings(inputs, *MATCH_COLUMNS, "skills", *_RAW_TEXTS)
     is_written = " OR ".join(f"contains({text}, skill)" for text in _RAW_TEXTS)
     postings = postings.withColumn("exact_skills", F.expr(f"filter(skills, skill -> {is_written})")).drop(*_RAW_TEXTS)
-    return demand_by_skill(with_position_key(postings), inputs.rules.skills)
+    return demand_by_skill(with_position_id(postings), inputs.rules.skills)
 
 
 def keyword_shares(postings: DataFrame, skill: str = KEYWORD, threshold: float = KEYWORD_THRESHOLD) -> DataFrame:

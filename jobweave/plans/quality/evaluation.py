@@ -10,11 +10,11 @@ from jobweave.functions.common import UNKNOWN, digest, or_else, pair_count, rati
 from jobweave.functions.text import ascii_lower
 from jobweave.functions.tiers import NO_TIER_MARKS
 from jobweave.operators.reports import report_rows
-from jobweave.operators.set_similarity import SimilarSets
+from jobweave.operators.set_similarity import SimilarSets, distinct_sets, with_set_id
 from jobweave.operators.skew import salted_join, with_group_totals
 from jobweave.plans.resolve.pairs import compatible_pair_counts
 from jobweave.plans.resolve.positions import read_positioned
-from jobweave.plans.resolve.profiles import BLOCK, MATCH_COLUMNS, profile_sets, with_profile, with_sentences
+from jobweave.plans.resolve.profiles import BLOCK, MATCH_COLUMNS, with_scope, with_tokens
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.scratch import materialize
@@ -58,7 +58,7 @@ def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = read_positioned(inputs, *ADVERT, "title", "job_title", "salary_min", "salary_max")
     return pair_quality(
         postings.join(hand_labels(inputs), ADVERT),
-        resolved=F.col("position_key"),
+        resolved=F.col("position_id"),
         company_title=F.struct("company_key", ascii_lower("title")),
         title_salary=F.struct("job_title", "salary_min", "salary_max"),
     )
@@ -70,12 +70,12 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
     Correct pairs are the matches that remain when role_id is made part of the block, so each posting enters
     the join twice: once to be tallied as predicted and once as correct.
     """
-    postings = materialize(with_sentences(labelled.selectExpr(*MATCH_COLUMNS, "role_id")))
-    tallies = report_rows([{"tally": "predicted", "role": F.lit(None).cast("long")}, {"tally": "correct", "role": F.col("role_id")}])
-    block = (*BLOCK, "tally", "role")
-    profiled = with_profile(postings.select("*", tallies), block)
-    weights = profiled.groupBy("profile", "tally").count().selectExpr("profile AS id", "count AS weight", "tally")
-    matches = SimilarSets(profile_sets(profiled, block), min(SWEEP_PERCENTS)).pair_counts(weights)
+    postings = materialize(with_tokens(labelled.selectExpr(*MATCH_COLUMNS, "role_id")))
+    roles = {"predicted": F.lit(None).cast("long"), "correct": F.col("role_id")}
+    tallied = postings.select("*", report_rows({"tally": tally, "role": role} for tally, role in roles.items()))
+    identified = with_set_id(with_scope(tallied, (*BLOCK, "tally", "role")), "posting_id")
+    weights = identified.groupBy("set_id", "tally").count().selectExpr("set_id AS id", "count AS weight", "tally")
+    matches = SimilarSets(distinct_sets(identified), min(SWEEP_PERCENTS)).pair_counts(weights)
 
     true = postings.groupBy("role_id").agg(pair_count(F.count("*")).alias("pairs")).selectExpr("'true'", "1", "1", "pairs")
     reachable = compatible_pair_counts(postings, *BLOCK, "role_id").selectExpr("'reachable'", "1", "1", "candidate_pairs")
@@ -109,11 +109,9 @@ def negative_control_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     # An offer with a null title or salary joins nothing, and so has no lookalikes.
     lookalikes = salted_join(controls, by_company, [*offer, "company_key"], "posting_id", how="left")
 
-    by_role = postings.groupBy("position_key", "role_id").agg(
-        F.count("role_id").alias("labelled"), F.min("posting_id").alias("first")
-    )
-    by_role = with_group_totals(by_role, ["position_key"], "role_id", position_id=F.min("first"), in_all=F.sum("labelled"))
-    merges = salted_join(controls, by_role, ["position_key", "role_id"], "posting_id")
+    by_role = postings.where("role_id IS NOT NULL").groupBy("position_id", "role_id").agg(F.expr("count(*) AS labelled"))
+    by_role = with_group_totals(by_role, ["position_id"], "role_id", in_all=F.sum("labelled"))
+    merges = salted_join(controls, by_role, ["position_id", "role_id"], "posting_id")
     return merges.join(lookalikes, "posting_id").selectExpr(
         "posting_id",
         "position_id",

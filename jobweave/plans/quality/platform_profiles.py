@@ -7,7 +7,7 @@ from jobweave.functions.common import constant, evaluated_once, jaccard, or_else
 from jobweave.functions.text import ascii_lower, is_blank, nfkc
 from jobweave.functions.titles import TAIL_MARK, constant_bigrams, title_bigrams
 from jobweave.operators.reports import report_rows
-from jobweave.plans.standardize.canonical import read_postings
+from jobweave.plans.standardize.canonical import canonical_postings, read_postings
 from jobweave.sources.inputs import Inputs
 
 
@@ -41,14 +41,16 @@ def notation_pattern_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = {
         "title_brackets": F.col("title").contains("【"),
         "title_tail": F.col("title").contains(TAIL_MARK),
-        "company_width": nfkc("written_company_name") != F.col("written_company_name"),
+        "company_width": F.col("has_odd_width"),
         "blended_tier": F.col("is_tier_blended"),
         "monthly_pay_only": F.col("salary_source") == "monthly",
         "pay_in_description": F.col("salary_source") == "description",
-        "unlabelled_description": F.isnull("description_label") & ~is_blank("description_raw"),
+        "unlabelled_description": F.isnull("description_label") & F.isnotnull("description"),
     }
-    fields = ("title", "written_company_name", "is_tier_blended", "salary_source", "description_label", "description_raw")
-    postings = read_postings(Inputs(spark, data_dir), "source_platform", *fields).withColumns(patterns)
+    inputs = Inputs(spark, data_dir)
+    raw = inputs.raw.withColumn("has_odd_width", nfkc("company_name") != F.col("company_name"))
+    fields = ("title", "has_odd_width", "is_tier_blended", "salary_source", "description_label", "description")
+    postings = canonical_postings(raw, inputs.rules, ["source_platform", *fields]).withColumns(patterns)
     rates = report_rows(
         {"pattern": name, "postings": F.count("*"), "hits": F.count_if(name), "rate": F.count_if(name) / F.count("*")}
         for name in patterns

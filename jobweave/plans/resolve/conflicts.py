@@ -9,6 +9,7 @@ from jobweave.operators.reports import listed, report_rows
 from jobweave.operators.skew import salted_join
 from jobweave.plans.resolve.positions import read_positioned
 from jobweave.sources.inputs import Inputs
+from jobweave.sources.scratch import materialize
 
 SALARY_FIELDS = ("salary_min", "salary_max")
 TEXT_FIELDS = ("salary_type", "tier", "location", "employment_type")
@@ -21,32 +22,38 @@ def stated_fields(positioned: DataFrame) -> DataFrame:
     return positioned.withColumns({**salaries, "tier": F.nullif("tier", F.lit(UNKNOWN))})
 
 
-def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields on which the postings of a position state different values, with those values."""
+def conflicting_fields(positioned: DataFrame) -> DataFrame:
+    """One row per position and compared field for which its postings state different values."""
     no_number, no_text = F.lit(None).cast("long"), F.lit(None).cast("string")
     statements = report_rows(
         [{"field": field, "number": F.col(field), "text": no_text} for field in SALARY_FIELDS]
         + [{"field": field, "number": no_number, "text": F.col(field)} for field in TEXT_FIELDS]
     )
     values = (
-        _read_stated(spark, data_dir)
-        .select("position_key", "posting_id", statements)
-        .groupBy("position_key", "field", "number", F.coalesce("text", F.col("number").cast("string")).alias("value"))
-        .agg(F.min("posting_id").alias("first_posting_id"), F.count("*").alias("postings"))
+        stated_fields(positioned.where("postings > 1"))
+        .select("position_id", statements)
+        .withColumn("value", F.coalesce("text", F.col("number").cast("string")))
+        .where("value IS NOT NULL")
+        .groupBy("position_id", "field", "number", "value")
+        .count()
     )
-    ascending = "sort_array(collect_list(struct(number, value)) FILTER (WHERE value IS NOT NULL)).value"
-    fields = values.groupBy("position_key", "field").agg(
-        F.min("first_posting_id").alias("position_id"),
-        F.expr("sum(postings) FILTER (WHERE value IS NOT NULL)").alias("stating_postings"),
-        F.count("value").alias("distinct_values"),
-        F.array_join(F.expr(ascending), "|").alias("value_list"),
+    fields = values.groupBy("position_id", "field").agg(
+        F.sum("count").alias("stating_postings"),
+        F.count("*").alias("distinct_values"),
+        F.expr("array_join(sort_array(collect_list(struct(number, value))).value, '|')").alias("value_list"),
     )
-    return fields.where("distinct_values > 1").select("position_id", "field", "stating_postings", "distinct_values", "value_list")
+    return fields.where("distinct_values > 1")
+
+
+def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields on which the postings of a position state different values, with those values."""
+    return conflicting_fields(read_positioned(Inputs(spark, data_dir), *COMPARED_FIELDS, "is_salary_estimated"))
 
 
 def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per field, how often the postings of a position that state it agree."""
-    per_position = _read_stated(spark, data_dir).groupBy("position_key")
+    positioned = read_positioned(Inputs(spark, data_dir), *COMPARED_FIELDS, "is_salary_estimated")
+    per_position = stated_fields(positioned).groupBy("position_id")
     fields = per_position.agg(
         report_rows(
             {"field": field, "stating": F.count(field), "agree": F.min(field) == F.max(field)} for field in COMPARED_FIELDS
@@ -69,15 +76,15 @@ def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def preferred_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the preferred skills that a posting omits although another source of its position lists them."""
     positioned = read_positioned(Inputs(spark, data_dir), "preferred")
-    postings = positioned.select("position_key", "posting_id", list_items("preferred").alias("items"))
+    postings = materialize(positioned.select("position_id", "posting_id", list_items("preferred").alias("items")))
     # A position's item set is no larger than any of its postings' items and missing items together.
     positions = (
         postings.withColumn("item", F.explode_outer("items"))
-        .groupBy("position_key")
-        .agg(F.min("posting_id").alias("position_id"), F.sort_array(F.collect_set("item")).alias("position_items"))
+        .groupBy("position_id")
+        .agg(F.sort_array(F.collect_set("item")).alias("position_items"))
     )
     missing = F.array_join(F.array_except("position_items", "items"), ITEM_SEPARATOR)
-    return salted_join(postings, positions, ["position_key"], spread_by="posting_id").select(
+    return salted_join(postings, positions, ["position_id"], spread_by="posting_id").select(
         "posting_id",
         "position_id",
         F.size("items").cast("long").alias("item_count"),
@@ -85,7 +92,3 @@ def preferred_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         null_if_empty(missing).alias("missing_items"),
         (F.size("items") < F.size("position_items")).alias("has_gap"),
     )
-
-
-def _read_stated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stated_fields(read_positioned(Inputs(spark, data_dir), *COMPARED_FIELDS, "is_salary_estimated"))

@@ -6,16 +6,9 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import UNKNOWN, jaccard, pair_count, ratio
 from jobweave.functions.titles import title_bigrams
 from jobweave.operators.ordered import Running, in_slices, with_running
-from jobweave.operators.set_similarity import SimilarSets, member_pairs
+from jobweave.operators.set_similarity import SimilarSets, distinct_sets, member_pairs, with_set_id
 from jobweave.operators.skew import salted_join
-from jobweave.plans.resolve.profiles import (
-    BLOCK,
-    MATCH_COLUMNS,
-    MATCH_PERCENT,
-    profile_sets,
-    with_profile,
-    with_sentences,
-)
+from jobweave.plans.resolve.profiles import BLOCK, MATCH_COLUMNS, MATCH_PERCENT, with_scope, with_tokens
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.scratch import materialize
@@ -50,15 +43,16 @@ def blocking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def matching_pairs(postings: DataFrame) -> DataFrame:
     """Every matching pair of canonical postings, with the evidence for and against it.
 
-    Each pair of profiles is found once and then spelled out for their postings. The result itself is quadratic
-    in the size of a position; resolving positions does not go through it.
+    Each pair of distinct descriptions is found once and then spelled out for their postings. The result itself is
+    quadratic in the size of a position; resolving positions does not go through it.
     """
-    profiled = materialize(with_profile(with_sentences(postings)))
-    sets = profile_sets(profiled)
+    identified = materialize(with_set_id(with_scope(with_tokens(postings)), "posting_id"))
+    sets = distinct_sets(identified)
     similar = SimilarSets(sets, MATCH_PERCENT).pairs().selectExpr("a", "b", "shared / either AS text_similarity")
-    evidence = F.struct("posting_id", title_bigrams("title_core").alias("bigrams"), "location", "salary_min", "salary_max")
-    members = profiled.select("profile", evidence.alias("posting"))
-    pairs = member_pairs(similar.union(sets.selectExpr("id", "id", "1D")), members, "profile", "posting")
+    bigrams = title_bigrams("title_core").alias("bigrams")
+    evidence = F.struct("posting_id", bigrams, "location", "salary_min", "salary_max")
+    members = identified.select("set_id", evidence.alias("posting"))
+    pairs = member_pairs(similar.union(sets.selectExpr("id", "id", "1D")), members, "set_id", "posting")
     return pairs.select(
         F.least("a.posting_id", "b.posting_id").alias("posting_id_a"),
         F.greatest("a.posting_id", "b.posting_id").alias("posting_id_b"),

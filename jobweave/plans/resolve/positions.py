@@ -1,45 +1,34 @@
 """Positions: the groups of postings that chains of matches connect."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from jobweave.operators.set_similarity import SimilarSets
-from jobweave.operators.skew import salted_join, with_group_totals
-from jobweave.plans.resolve.profiles import MATCH_COLUMNS, MATCH_PERCENT, profile_sets, with_profile, with_sentences
+from jobweave.operators.similarity_groups import with_similarity_groups
+from jobweave.plans.resolve.profiles import MATCH_COLUMNS, MATCH_PERCENT, with_scope, with_tokens
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
-from jobweave.sources.scratch import materialize
 from jobweave.sources.warehouse import Warehouse
 
 # Besides the position, the stored table keeps what is needed to see which postings have changed since.
 ASSIGNMENT_COLUMNS = ("posting_id", "record_id", "company_key", "job_family_group", "position_id", "postings")
 
 
-def with_position_key(postings: DataFrame) -> DataFrame:
-    """Replace the description of canonical postings by a `position_key` that is equal exactly within a position.
+def with_positions(postings: DataFrame) -> DataFrame:
+    """Replace the description of canonical postings by `position_id` and the position's number of `postings`.
 
-    The key is all that grouping by position needs; `with_position_id` turns it into the published id.
+    The id is the smallest posting_id of the position.
     """
-    profiled = materialize(with_profile(with_sentences(postings)))
-    groups = SimilarSets(profile_sets(profiled), MATCH_PERCENT).groups().toDF("profile", "position_key")
-    placed = salted_join(profiled.drop("sentences"), groups, ["profile"], spread_by="posting_id", how="left")
-    return placed.withColumn("position_key", F.coalesce("position_key", "profile")).drop("profile")
-
-
-def with_position_id(keyed: DataFrame) -> DataFrame:
-    """Add `position_id`, the position's smallest posting_id, and its number of `postings`."""
-    return with_group_totals(keyed, ["position_key"], "posting_id", position_id=F.min("posting_id"), postings=F.count("*"))
+    grouped = with_similarity_groups(with_scope(with_tokens(postings)), "posting_id", MATCH_PERCENT)
+    return grouped.withColumnsRenamed({"group": "position_id", "members": "postings"})
 
 
 def position_assignments(postings: DataFrame) -> DataFrame:
     """The rows of the stored position table for these canonical postings."""
-    keyed = with_position_key(postings.selectExpr("record_id", *MATCH_COLUMNS))
-    return with_position_id(keyed).selectExpr(*ASSIGNMENT_COLUMNS)
+    return with_positions(postings.selectExpr("record_id", *MATCH_COLUMNS)).selectExpr(*ASSIGNMENT_COLUMNS)
 
 
 def read_positioned(inputs: Inputs, *columns: str) -> DataFrame:
-    """Canonical postings with posting_id, company_key, job_family_group, tier, position_key and `columns`."""
-    return with_position_key(read_postings(inputs, *MATCH_COLUMNS, *columns))
+    """Canonical postings with posting_id, company_key, job_family_group, tier, their position and `columns`."""
+    return with_positions(read_postings(inputs, *MATCH_COLUMNS, *columns))
 
 
 def resolve_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,16 +1,15 @@
 """The matching rule, stated as a similarity join.
 
 Two postings match if they have the same company and job family, their tiers do not contradict each other, and
-their descriptions share at least 60% of their sentences. Postings that are equal in all of that have one
-profile, and only distinct profiles are compared, so any number of verbatim reposts costs no more than one.
+their descriptions share at least 60% of their sentences.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import UNKNOWN, digest
+from jobweave.functions.common import UNKNOWN
 from jobweave.functions.text import sentences
 
 MATCH_PERCENT = 60
@@ -18,27 +17,16 @@ BLOCK = ("company_key", "job_family_group")
 MATCH_COLUMNS = ("posting_id", *BLOCK, "tier", "description")
 
 
-def with_sentences(postings: DataFrame) -> DataFrame:
-    """Replace the description by 64-bit hashes of its `sentences`, which are a tenth of its size."""
-    hashes = F.sort_array(F.transform(sentences("description"), lambda sentence: F.xxhash64(sentence)))
-    return postings.withColumn("sentences", hashes).drop("description")
+def sentence_hashes(description: str) -> Column:
+    """64-bit hashes of a description's distinct sentences, in ascending order. They are a tenth of its size."""
+    return F.sort_array(F.transform(sentences(description), lambda sentence: F.xxhash64(sentence)))
 
 
-def with_profile(postings: DataFrame, block: Sequence[str] = BLOCK) -> DataFrame:
-    """Add the `profile`. A posting without sentences matches nothing, so it gets one of its own."""
-    loner = F.when(F.array_size("sentences") > 0, None).otherwise(F.col("posting_id"))
-    return postings.withColumn("profile", digest(*block, "tier", "sentences", loner))
+def with_tokens(postings: DataFrame) -> DataFrame:
+    """Replace the description by its sentences as `tokens`."""
+    return postings.withColumn("tokens", sentence_hashes("description")).drop("description")
 
 
-def profile_sets(profiled: DataFrame, block: Sequence[str] = BLOCK) -> DataFrame:
-    """The distinct profiles in the form that `SimilarSets` takes."""
-    return (
-        profiled.where(F.array_size("sentences") > 0)
-        .select(
-            F.col("profile").alias("id"),
-            F.xxhash64(*block).alias("scope"),
-            F.nullif("tier", F.lit(UNKNOWN)).alias("kind"),
-            F.col("sentences").alias("tokens"),
-        )
-        .distinct()
-    )
+def with_scope(postings: DataFrame, block: Sequence[str] = BLOCK) -> DataFrame:
+    """Add the `scope` and `kind` that tell a similarity join which postings may be compared."""
+    return postings.withColumns({"scope": F.xxhash64(*block), "kind": F.nullif("tier", F.lit(UNKNOWN))})

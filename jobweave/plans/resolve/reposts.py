@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import UNKNOWN, digest, evaluated_once
-from jobweave.functions.text import ascii_lower, comparable
+from jobweave.functions.common import UNKNOWN, digest
+from jobweave.functions.text import ascii_lower, ascii_lower_prose
 from jobweave.operators.near_duplicates import SHINGLE_LENGTH, near_duplicates
 from jobweave.operators.set_similarity import member_pairs
 from jobweave.plans.standardize.canonical import read_postings
@@ -56,7 +56,7 @@ def copied_description_pairs(postings: DataFrame) -> DataFrame:
     Distinct texts are compared, and texts used by one and the same company are never paired. Text pairs are
     spelled out first by company and only then by posting, so a company's own reposts form no pairs on the way.
     """
-    described = postings.select("posting_id", "company_key", evaluated_once(comparable("description")).alias("text"))
+    described = postings.select("posting_id", "company_key", ascii_lower_prose("description", " ").alias("text"))
     uses = materialize(described.where(F.length("text") >= SHINGLE_LENGTH).withColumn("id", digest("text")))
     sole_user = F.when(F.min("company_key") == F.max("company_key"), digest(F.min("company_key"), F.lit("company")))
     texts = materialize(uses.groupBy("id", "text").agg(F.coalesce(sole_user, "id").alias("party")))

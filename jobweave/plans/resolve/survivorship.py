@@ -22,7 +22,7 @@ _SOURCE_FIELDS = (
 
 
 def trusted_records(positioned: DataFrame) -> DataFrame:
-    """Merge the canonical postings of each position_key.
+    """Merge the canonical postings of each position_id.
 
     Title, tier and location are the commonest known value, ties to the smallest. The salary range comes whole
     from one posting: a stated one before an estimated one, then a complete one, then the most recent. The modes
@@ -31,8 +31,7 @@ def trusted_records(positioned: DataFrame) -> DataFrame:
     trust = F.struct(
         "is_salary_estimated", F.isnull("salary_max"), -F.unix_micros("fetched_at"), "posting_id", "salary_min", "salary_max"
     )
-    merged = positioned.groupBy("position_key", *BLOCK).agg(
-        F.min("posting_id").alias("position_id"),
+    merged = positioned.groupBy("position_id", *BLOCK).agg(
         F.count("*").alias("postings"),
         count_codes("source_platform").alias("platform_count"),
         F.mode("job_title", deterministic=True).alias("job_title"),

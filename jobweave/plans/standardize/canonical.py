@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobweave.functions.salaries import if_about_pay
 from jobweave.operators.expectations import expect_key
-from jobweave.plans.standardize.fields import derive, source_columns
+from jobweave.plans.standardize.fields import SALARY_FIELDS, derive, source_columns
 from jobweave.plans.standardize.records import current_records, invalid_records
 from jobweave.session import run_together
 from jobweave.sources.inputs import Inputs
@@ -23,6 +24,9 @@ def canonical_postings(
 
     `columns` may name any standard field, any raw column and first_fetched_at.
     """
+    if "description_raw" not in source_columns([name for name in columns if name not in SALARY_FIELDS]):
+        # Descriptions are most of the data. If only pay is wanted from them, the others stay out of the shuffle.
+        raw = raw.withColumn("description_raw", if_about_pay(raw["description_raw"]))
     return derive(current_records(raw, rules, source_columns(columns), per), rules, [*columns, *per])
 
 

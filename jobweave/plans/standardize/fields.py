@@ -11,44 +11,58 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobweave.functions import companies, salaries, titles
+from jobweave.functions import companies, places, salaries, tiers, titles
 from jobweave.functions.common import UNKNOWN, or_else
 from jobweave.functions.dates import utc_day, written_date
 from jobweave.functions.labels import FIELD_LABELS, field_label, field_value
-from jobweave.functions.places import FULL_REMOTE, named_places
 from jobweave.functions.skills import mentioned_skills
 from jobweave.functions.text import ascii_lower, clean
-from jobweave.functions.tiers import mentioned_years, tier_for_years
 from jobweave.sources.rules import Rules
 
 SKILL_TEXTS = ("description", "requirements", "preferred")
+SALARY_FIELDS = ("salary_source", "salary_min", "salary_max", "is_salary_estimated")
+
+# The cleaned texts that the steps start from, and the raw column of each.
+_CLEANED = {
+    "company_name": "company_name",
+    "title": "raw_title",
+    "employment_type": "employment_type",
+    "salary_note": "salary_text",
+    "salary_prose": "description_raw",
+    "agency_text": "agency",
+    "posted_text": "posted_at",
+    **{f"cleaned_{raw}": raw for raw in FIELD_LABELS},
+}
 
 
 def derive(records: DataFrame, rules: Rules, columns: Sequence[str]) -> DataFrame:
-    """Select `columns` from raw records, deriving those that are standard fields."""
-    steps, _ = _steps_and_sources(columns)
+    """Select `columns` from raw records, deriving those that are standard fields.
+
+    All texts are cleaned in a first projection, which leaves the steps to one stage of generated code.
+    """
+    steps, inputs = _steps_and_inputs(columns)
+    texts = {name: F.col(raw) for name, raw in _CLEANED.items() if name in inputs}
+    if "salary_prose" in texts:
+        texts["salary_prose"] = salaries.if_about_pay(texts["salary_prose"])
+    records = records.withColumns({name: clean(text) for name, text in texts.items()})
     for step in steps:
         records = step.apply(records, rules)
+    derived = [name for name in columns if name not in inputs]
+    if derived:
+        # The generator keeps the optimizer from copying the steps' expressions into filters further on.
+        kept = [name for name in columns if name in inputs]
+        records = records.selectExpr(*kept, f"inline(array(struct({', '.join(derived)})))")
     return records.selectExpr(*columns)
 
 
 def source_columns(columns: Sequence[str]) -> list[str]:
     """The columns that records must have for `derive` to produce `columns`."""
-    _, sources = _steps_and_sources(columns)
-    return sources
-
-
-def _company(records: DataFrame, rules: Rules) -> DataFrame:
-    cleaned = records.withColumns({"written_company_name": F.col("company_name"), "company_name": clean("company_name")})
-    return cleaned.withColumn("company_key", companies.company_key(F.col("company_name")))
-
-
-def _employment_type(records: DataFrame, rules: Rules) -> DataFrame:
-    return records.withColumn("employment_type", clean("employment_type"))
+    _, inputs = _steps_and_inputs(columns)
+    return sorted({_CLEANED.get(name, name) for name in inputs})
 
 
-def _title(records: DataFrame, rules: Rules) -> DataFrame:
-    return records.withColumn("title", clean("raw_title"))
+def _company_key(records: DataFrame, rules: Rules) -> DataFrame:
+    return records.withColumn("company_key", companies.company_key(F.col("company_name")))
 
 
 def _title_core(records: DataFrame, rules: Rules) -> DataFrame:
@@ -61,98 +75,78 @@ def _title_tags(records: DataFrame, rules: Rules) -> DataFrame:
 
 def _taxonomy(records: DataFrame, rules: Rules) -> DataFrame:
     """Search the title's core, and only then the whole title, since the job name may stand inside brackets."""
-    in_core, rule = F.col("_in_core"), F.col("_rule")
-    return (
-        records.withColumns({"_core": ascii_lower("title_core"), "_whole": ascii_lower("title")})
-        .withColumn("_in_core", titles.longest_title_in(F.col("_core"), rules.titles))
-        .withColumn("_rule", F.coalesce(in_core, titles.longest_title_in(F.col("_whole"), rules.titles)))
-        .withColumns(
-            {
-                "job_title": rule["job_title"],
-                "job_family_group": or_else(rule["job_family_group"], titles.UNMAPPED),
-                "matched_in": F.when(in_core.isNotNull(), "core").when(rule.isNotNull(), "whole"),
-            }
-        )
+    in_core, in_whole = (titles.longest_title_in(ascii_lower(text), rules.titles) for text in ("title_core", "title"))
+    found = records.withColumn("_in_core", in_core).withColumn("_rule", F.coalesce("_in_core", in_whole))
+    return found.withColumns(
+        {
+            "job_title": F.col("_rule.job_title"),
+            "job_family_group": or_else("_rule.job_family_group", titles.UNMAPPED),
+            "matched_in": F.when(F.isnotnull("_in_core"), "core").when(F.isnotnull("_rule"), "whole"),
+        }
     )
 
 
 def _unlabelled(raw: str, label: str, value: str, records: DataFrame, rules: Rules) -> DataFrame:
-    return (
-        records.withColumn(value, clean(raw))
-        .withColumn(label, field_label(F.col(value), FIELD_LABELS[raw]))
-        .withColumn(value, field_value(F.col(value), F.col(label)))
-    )
+    text = F.col(f"cleaned_{raw}")
+    labelled = records.withColumn(label, field_label(text, FIELD_LABELS[raw]))
+    return labelled.withColumn(value, field_value(text, F.col(label)))
 
 
 def _tier(records: DataFrame, rules: Rules) -> DataFrame:
     """The first mention decides, because a blended requirement states the position's own tier first."""
-    years, tiers = F.col("_years"), F.col("_tiers")
-    return (
-        records.withColumn("_years", mentioned_years(F.col("requirements")))
-        .withColumn("_tiers", F.transform(years, lambda mention: tier_for_years(mention, rules.tiers)))
-        .withColumns(
-            {
-                "required_years": F.get(years, 0),
-                "tier": or_else(F.get(tiers, 0), UNKNOWN),
-                "is_tier_blended": or_else(F.array_min(tiers) != F.array_max(tiers), False),
-            }
-        )
+    first = F.get("mentioned_years", 0)
+    return records.withColumn("mentioned_years", tiers.mentioned_years(F.col("requirements"))).withColumns(
+        {"required_years": first, "tier": or_else(tiers.tier_for_years(first, rules.tiers), UNKNOWN)}
     )
 
 
+def _tier_blend(records: DataFrame, rules: Rules) -> DataFrame:
+    return records.withColumn("is_tier_blended", tiers.spans_tiers(F.col("mentioned_years"), rules.tiers))
+
+
 def _location(records: DataFrame, rules: Rules) -> DataFrame:
-    places = F.col("_places")
-    return records.withColumn("_places", named_places(F.col("location_text"), rules.places)).withColumns(
-        {
-            "location": F.get(places, 0),
-            "places_named": F.size(places),
-            "is_full_remote": F.array_contains(places, FULL_REMOTE),
-        }
+    return records.withColumn("location", places.first_place(F.col("location_text"), rules.places))
+
+
+def _location_details(records: DataFrame, rules: Rules) -> DataFrame:
+    return records.withColumn("_places", places.named_places(F.col("location_text"), rules.places)).withColumns(
+        {"places_named": F.size("_places"), "is_full_remote": F.array_contains("_places", places.FULL_REMOTE)}
     )
 
 
 def _salary(records: DataFrame, rules: Rules) -> DataFrame:
-    """Take the most reliable statement of pay. The description is searched only if the salary field has none."""
-    text = F.col("_pay_text")
-    stated = {
-        "annual": salaries.quoted_amounts(text, salaries.PER_YEAR),
-        "monthly": salaries.quoted_amounts(text, salaries.PER_MONTH),
-        "yen": salaries.plain_yen_amounts(text),
+    """Take the most reliable statement of pay; a range that ends below its start gives no amounts."""
+    note = F.col("_note")
+    quotes = {
+        "annual": salaries.first_quote(note, salaries.PER_YEAR),
+        "monthly": salaries.first_quote(note, salaries.PER_MONTH),
+        "yen": salaries.plain_yen_quote(note),
+        "description": salaries.first_quote(salaries.pay_text("salary_prose"), salaries.PER_YEAR),
     }
-    in_description = salaries.quoted_amounts(salaries.pay_text("description_raw"), salaries.PER_YEAR)
-    found = {source: F.col(f"_{source}") for source in (*stated, "description")}
-    amounts, is_monthly = F.coalesce(*found.values()), F.col("salary_source") == "monthly"
-    is_ordered = or_else(F.col("_low") <= F.col("_high"), True)
+    source = F.coalesce(*(F.when(F.isnotnull(f"_{name}"), name) for name in quotes), F.lit("none"))
+    is_monthly = F.col("salary_source") == "monthly"
+    low, high = (salaries.annual_man_yen(F.col("_quote"), place, is_monthly) for place in (1, 2))
+    bounds = {"salary_min": "_low", "salary_max": "_high"}
     return (
-        records.withColumn("_pay_text", salaries.pay_text("salary_text"))
-        .withColumns({f"_{source}": quote for source, quote in stated.items()})
-        .withColumn("_description", F.when(F.coalesce(*(found[source] for source in stated)).isNull(), in_description))
-        .withColumn("salary_source", F.coalesce(*(F.when(found[name].isNotNull(), name) for name in found), F.lit("none")))
-        .withColumns(
-            {
-                "_low": salaries.annual_man_yen(F.get(amounts, 0), is_monthly),
-                "_high": salaries.annual_man_yen(F.get(amounts, 1), is_monthly),
-                "is_salary_estimated": is_monthly,
-            }
-        )
-        .withColumns({"salary_min": F.when(is_ordered, F.col("_low")), "salary_max": F.when(is_ordered, F.col("_high"))})
+        records.withColumn("_note", salaries.pay_text("salary_note"))
+        .withColumns({f"_{name}": quote for name, quote in quotes.items()})
+        .withColumns({"salary_source": source, "_quote": F.coalesce(*(f"_{name}" for name in quotes))})
+        .withColumns({"_low": low, "_high": high, "is_salary_estimated": is_monthly})
+        .withColumns({name: F.expr(f"if(_low > _high, NULL, {amount})") for name, amount in bounds.items()})
     )
 
 
 def _salary_type(records: DataFrame, rules: Rules) -> DataFrame:
-    cleaned = records.withColumn("salary_type", clean("salary_text"))
-    return cleaned.withColumn("salary_type", salaries.pay_type(F.col("salary_type")))
+    return records.withColumn("salary_type", salaries.pay_type(F.col("salary_note")))
 
 
 def _channel(records: DataFrame, rules: Rules) -> DataFrame:
-    agency = F.col("_agency")
-    return records.withColumn("_agency", clean("agency")).withColumns(
-        {"channel": companies.channel(agency), "agency_name": companies.agency_name(agency)}
-    )
+    agency = F.col("agency_text")
+    return records.withColumns({"channel": companies.channel(agency), "agency_name": companies.agency_name(agency)})
 
 
 def _posted_date(records: DataFrame, rules: Rules) -> DataFrame:
-    return records.withColumn("posted_text", clean("posted_at")).withColumn("posted_date", written_date(F.col("posted_text")))
+    return records.withColumn("posted_date", written_date(F.col("posted_text")))
 
 
 def _date_details(records: DataFrame, rules: Rules) -> DataFrame:
@@ -172,36 +166,36 @@ class _Step(NamedTuple):
 
 
 def _label_step(raw: str, label: str, value: str) -> _Step:
-    return _Step(partial(_unlabelled, raw, label, value), [raw], [label, value])
+    return _Step(partial(_unlabelled, raw, label, value), [f"cleaned_{raw}"], [label, value])
 
 
 # A step comes after those whose columns it reads.
 _STEPS = (
-    _Step(_company, ["company_name"], ["written_company_name", "company_name", "company_key"]),
-    _Step(_employment_type, ["employment_type"], ["employment_type"]),
-    _Step(_title, ["raw_title"], ["title"]),
+    _Step(_company_key, ["company_name"], ["company_key"]),
     _Step(_title_core, ["title"], ["title_core"]),
-    _Step(_title_tags, ["title"], ["tags"]),
     _Step(_taxonomy, ["title", "title_core"], ["job_title", "job_family_group", "matched_in"]),
     _label_step("requirements_raw", "requirements_label", "requirements"),
-    _Step(_tier, ["requirements"], ["required_years", "tier", "is_tier_blended"]),
+    _Step(_tier, ["requirements"], ["mentioned_years", "required_years", "tier"]),
+    _Step(_tier_blend, ["mentioned_years"], ["is_tier_blended"]),
     _label_step("location_raw", "location_label", "location_text"),
-    _Step(_location, ["location_text"], ["location", "places_named", "is_full_remote"]),
-    _Step(_salary, ["salary_text", "description_raw"], ["salary_source", "salary_min", "salary_max", "is_salary_estimated"]),
-    _Step(_salary_type, ["salary_text"], ["salary_type"]),
-    _Step(_channel, ["agency"], ["channel", "agency_name"]),
-    _Step(_posted_date, ["posted_at"], ["posted_text", "posted_date"]),
+    _Step(_location, ["location_text"], ["location"]),
+    _Step(_salary, ["salary_note", "salary_prose"], SALARY_FIELDS),
+    _Step(_salary_type, ["salary_note"], ["salary_type"]),
+    _Step(_channel, ["agency_text"], ["channel", "agency_name"]),
+    _Step(_posted_date, ["posted_text"], ["posted_date"]),
     _Step(_date_details, ["posted_text", "posted_date", "fetched_at"], ["date_status", "age_days"]),
     _label_step("description_raw", "description_label", "description"),
     _label_step("preferred_raw", "preferred_label", "preferred"),
+    _Step(_title_tags, ["title"], ["tags"]),
+    _Step(_location_details, ["location_text"], ["places_named", "is_full_remote"]),
     _Step(_skills, SKILL_TEXTS, ["skills"]),
 )
 
 
-def _steps_and_sources(columns: Sequence[str]) -> tuple[list[_Step], list[str]]:
+def _steps_and_inputs(columns: Sequence[str]) -> tuple[list[_Step], set[str]]:
     steps, wanted = [], set(columns)
     for step in reversed(_STEPS):
         if wanted.intersection(step.gives):
             steps.insert(0, step)
             wanted = wanted.difference(step.gives).union(step.reads)
-    return steps, sorted(wanted)
+    return steps, wanted

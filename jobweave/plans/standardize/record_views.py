@@ -86,7 +86,8 @@ def company_spellings(raw: DataFrame, rules: Rules) -> DataFrame:
     """
     names = raw.where(~is_blank("company_name")).groupBy("company_name")
     counted = names.agg(F.count("*").alias("row_count"), F.min("loaded_at").alias("first_loaded_at"))
-    return derive(counted, rules, ["written_company_name", "company_name", "company_key", "row_count", "first_loaded_at"])
+    written = counted.withColumn("written_company_name", F.col("company_name"))
+    return derive(written, rules, [*written.columns, "company_key"])
 
 
 def company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
