@@ -12,6 +12,7 @@ from jobweave.functions.text import (
     ascii_lower_constant,
     character_runs,
     comparable,
+    longest_of,
     null_if_empty,
     single_spaced,
 )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import ALL, or_else, ratio, text_array
 from jobweave.functions.dates import utc_day
 from jobweave.operators.reports import listed
-from jobweave.plans.resolve.positions import with_position_id
+from jobweave.plans.resolve.positions import with_positions
 from jobweave.plans.resolve.profiles import MATCH_COLUMNS
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
@@ -53,7 +53,7 @@ def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = read_postings(inputs, *MATCH_COLUMNS, "skills", *_RAW_TEXTS)
     is_written = " OR ".join(f"contains({text}, skill)" for text in _RAW_TEXTS)
     postings = postings.withColumn("exact_skills", F.expr(f"filter(skills, skill -> {is_written})")).drop(*_RAW_TEXTS)
-    return demand_by_skill(with_position_id(postings), inputs.rules.skills)
+    return demand_by_skill(with_positions(postings), inputs.rules.skills)
 
 
 def keyword_shares(postings: DataFrame, skill: str = KEYWORD, threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
