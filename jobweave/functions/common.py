@@ -1,7 +1,7 @@
 """Small expressions that several jobs share."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -59,6 +59,11 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return or_else(ratio(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right))), 0.0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once even if `body` uses it for every element of an array."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def evaluated_once(value: Column) -> Column:
     """`value`, shielded from later filters, into which the optimizer would otherwise copy the whole expression."""
     return F.explode(F.array(value))

@@ -51,5 +51,5 @@ class Draws:
 
     def shuffled(self, name: str, options: Column) -> Column:
         """The elements of the array `options` in a random order."""
-        keyed = F.transform(options, lambda option: F.struct(self.bits(name, option).alias("at"), option.alias("option")))
+        keyed = F.transform(options, lambda option: F.struct(self.bits(name, option), option.alias("option")))
         return F.sort_array(keyed)["option"]

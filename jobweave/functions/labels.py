@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobweave.functions.text import null_if_empty
+from jobweave.functions.text import first_match, null_if_empty
 
 # The labels under which platforms publish each raw field.
 FIELD_LABELS = {
@@ -22,6 +22,11 @@ def field_label(text: Column, labels: Sequence[str]) -> Column:
     return F.when(text.contains(":") & head.isin(*labels), head)
 
 
+def apparent_label(text: Column) -> Column:
+    """What looks like a label at the start of a cleaned text, whether it is a known one or not."""
+    return first_match(text, r"^([\p{L}・]{1,12}) ?:")
+
+
 def field_value(text: Column, label: Column) -> Column:
     """A cleaned text without the label found in it; null if nothing follows the label."""
     rest = F.ltrim(F.substr(text, F.instr(text, ":") + 1))

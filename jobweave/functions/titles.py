@@ -6,13 +6,12 @@ from itertools import pairwise
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import looked_up, text_array
+from jobweave.functions.common import constant, let
 from jobweave.functions.text import (
     all_matches,
     ascii_lower_constant,
     character_runs,
     comparable,
-    longest_of,
     null_if_empty,
     single_spaced,
 )
@@ -42,13 +41,12 @@ def title_tags(title: Column) -> Column:
 
 def longest_title_in(lower_text: Column, titles: Sequence[Row]) -> Column:
     """The rule (job_title, job_family_group) with the longest title in the text, ties to the smallest."""
-    rule_of = {}
-    for rule in sorted(titles, key=lambda rule: (-len(rule.job_title), rule.job_title)):
-        rule_of.setdefault(ascii_lower_constant(rule.job_title), rule.asDict())
-    found = all_matches(lower_text, f"(?=({longest_of(rule_of)}))")
-    # An intersection keeps the order of its first array, which here is the order of preference.
-    best = F.get(F.array_intersect(text_array(rule_of), found), 0)
-    return looked_up(best, rule_of, "struct<job_title:string,job_family_group:string>")
+    best_first = sorted(titles, key=lambda rule: (-len(rule.job_title), rule.job_title))
+    rules = constant(
+        [rule.asDict() | {"sought": ascii_lower_constant(rule.job_title)} for rule in best_first],
+        "array<struct<job_title:string,job_family_group:string,sought:string>>",
+    )
+    return let(lower_text, lambda text: F.get(F.filter(rules, lambda rule: text.contains(rule["sought"])), 0))
 
 
 def title_bigrams(title: Column | str) -> Column:

@@ -14,6 +14,8 @@ EDGES_PER_CHUNK = 4_000_000
 SETS_PER_CHUNK = 20_000
 CHARACTERS_PER_CHUNK = 100_000
 
+_ANY_KIND = -1
+
 
 def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn edges (a, b, rank_a, rank_b) into (node, root), chunk by chunk.
@@ -34,7 +36,7 @@ def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def similar_within_scopes(key: str, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace scope, kind and tokens by group and members, in rows that are sorted by scope and `key`."""
     for rows in _whole_scopes(batches):
-        roots = _similarity_roots(rows["scope"], rows["kind"], rows["tokens"], percent)
+        roots = _similarity_roots(_TokenSets(rows["scope"], rows["tokens"]), rows["kind"], percent)
         grouped = rows.drop_columns(["scope", "kind", "tokens"]).append_column("group", rows[key].take(roots))
         yield grouped.append_column("members", pa.array(np.bincount(roots)[roots]))
 
@@ -101,52 +103,75 @@ def _whole_scopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(waiting)
 
 
-def _similarity_roots(scopes: pa.Array, kinds: pa.Array, sets: pa.Array, percent: int) -> np.ndarray:
+class _TokenSets:
+    """The token sets of a chunk as one sorted array of cells, each cell being `row * width + token`.
+
+    Tokens are renumbered from rare to frequent, and in such a way that no two scopes share one.
+    """
+
+    def __init__(self, scopes: pa.Array, sets: pa.Array):
+        self.sizes = sets.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        self._ends = np.cumsum(self.sizes)
+        self._rows = np.repeat(np.arange(len(sets)), self.sizes)
+        scope_masks = _mixed(scopes.to_numpy().view(np.uint64)).view(np.int64)
+        scoped = sets.flatten().to_numpy() ^ scope_masks[self._rows]
+        _, tokens, frequency = np.unique(scoped, return_inverse=True, return_counts=True)
+        rarity = np.argsort(np.argsort(frequency, kind="stable"))
+        self._width = len(frequency) + 1
+        self._cells = np.sort(self._rows * self._width + rarity[tokens])
+        self._unshared_tokens = np.count_nonzero(frequency == 1)
+
+    def prefix_entries(self, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(token, row, rest), by token, for the tokens that can be the first shared with a similar set.
+
+        `rest` counts the set's tokens from this one on.
+        """
+        tokens = self._cells % self._width
+        rest = self._ends[self._rows] - np.arange(len(tokens))
+        in_prefix = np.flatnonzero((rest * 100 >= self.sizes[self._rows] * percent) & (tokens >= self._unshared_tokens))
+        by_token = in_prefix[np.argsort(tokens[in_prefix], kind="stable")]
+        return tokens[by_token], self._rows[by_token], rest[by_token]
+
+    def shared_tokens(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For each pair of rows, how many tokens both have."""
+        sizes = self.sizes[first]
+        pairs = np.repeat(np.arange(len(first)), sizes)
+        own_cells = self._cells[np.arange(len(pairs)) + (self._ends[first] - np.cumsum(sizes))[pairs]]
+        sought = own_cells + ((second - first) * self._width)[pairs]
+        is_found = self._cells.take(np.searchsorted(self._cells, sought), mode="clip") == sought
+        return np.bincount(pairs[is_found], minlength=len(first))
+
+    def suffices(self, shared: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int) -> np.ndarray:
+        """Whether that many shared tokens give each pair of rows a Jaccard similarity of `percent` or more."""
+        return shared * (100 + percent) >= (self.sizes[first] + self.sizes[second]) * percent
+
+
+def _similarity_roots(sets: _TokenSets, kinds: pa.Array, percent: int) -> np.ndarray:
     """For each set, the first row that a chain of similar sets connects it to.
 
-    The rarest tokens of each set are filed by token. All entries then advance through their files together,
-    skipping sets that they are connected to already, so a crowd of similar sets takes few steps.
+    All prefix entries walk through the later entries of their token at once. They jump over runs of sets that
+    they are connected to already, so a crowd of similar sets takes few steps.
     """
-    sizes = sets.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-    kind = kinds.dictionary_encode().indices.fill_null(-1).to_numpy()
-    owners, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
-    scoped = sets.flatten().to_numpy() ^ _mixed(scopes.to_numpy().view(np.uint64)).view(np.int64)[owners]
-    _, tokens, frequency = np.unique(scoped, return_inverse=True, return_counts=True)
-    # A cell is a set's row and one of its tokens in one number; tokens are numbered from rare to frequent.
-    width = len(frequency) + 1
-    cells = np.sort(owners * width + np.argsort(np.argsort(frequency, kind="stable"))[tokens])
-    rest = ends[owners] - np.arange(len(cells))
-    filed = np.flatnonzero((rest * 100 >= sizes[owners] * percent) & (cells % width >= np.sum(frequency == 1)))
-    filed = filed[np.argsort(cells[filed] % width, kind="stable")]
-    token, owner, rest = cells[filed] % width, owners[filed], rest[filed]
-    file_end = np.searchsorted(token, token, side="right")
-
-    roots, left = np.arange(len(sizes)), np.arange(len(filed))
-    right = next_stranger = left + 1
-    while (is_open := right < file_end[left]).any():
-        left, right = left[is_open], right[is_open]
-        a, b = owner[left], owner[right]
-        may_match = (roots[a] != roots[b]) & ((kind[a] == kind[b]) | (np.minimum(kind[a], kind[b]) < 0))
-        may_match &= np.minimum(rest[left], rest[right]) * (100 + percent) >= (sizes[a] + sizes[b]) * percent
-        first, second = np.divmod(np.unique((a * len(sizes) + b)[may_match]), len(sizes))
-        shared = _shared_tokens(cells, ends[first], sizes[first], (second - first) * width)
-        is_similar = shared * (100 + percent) >= (sizes[first] + sizes[second]) * percent
+    kind = kinds.dictionary_encode().indices.fill_null(_ANY_KIND).to_numpy()
+    token, row, rest = sets.prefix_entries(percent)
+    token_end = np.searchsorted(token, token, side="right")
+    roots, entry = np.arange(len(kind)), np.arange(len(token))
+    partner = run_end = entry + 1
+    while (is_open := partner < token_end[entry]).any():
+        entry, partner = entry[is_open], partner[is_open]
+        a, b = row[entry], row[partner]
+        may_match = (roots[a] != roots[b]) & ((kind[a] == kind[b]) | (np.minimum(kind[a], kind[b]) == _ANY_KIND))
+        may_match &= sets.suffices(np.minimum(rest[entry], rest[partner]), a, b, percent)
+        first, second = np.divmod(np.unique((a * len(kind) + b)[may_match]), len(kind))
+        is_similar = sets.suffices(sets.shared_tokens(first, second), first, second, percent)
         if is_similar.any():
             roots = _joined(roots, first[is_similar], second[is_similar])
-            changes = np.flatnonzero(np.diff(roots[owner], append=-1)) + 1
-            next_stranger = np.repeat(changes, np.diff(changes, prepend=0))
-        right = np.where(roots[a] == roots[b], next_stranger[right], right + 1)
+            ends = np.flatnonzero(np.diff(roots[row], append=-1)) + 1
+            run_end = np.repeat(ends, np.diff(ends, prepend=0))
+        partner = np.where(roots[a] == roots[b], run_end[partner], partner + 1)
     return roots
 
 
-def _shared_tokens(cells: np.ndarray, ends: np.ndarray, sizes: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-    """For each stretch of sorted `cells`, how many of them also occur when shifted to another set's row."""
-    pairs = np.repeat(np.arange(len(sizes)), sizes)
-    sought = cells[np.arange(len(pairs)) + (ends - np.cumsum(sizes))[pairs]] + shifts[pairs]
-    is_found = cells.take(np.searchsorted(cells, sought), mode="clip") == sought
-    return np.bincount(pairs[is_found], minlength=len(sizes))
-
-
 def _run_hashes(joined: str, lengths: np.ndarray, run_length: int) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of the character runs of texts joined end to end, and where each text's runs start."""
     characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)

@@ -153,7 +153,8 @@ class SimilarSets:
 
     def _template_members(self) -> DataFrame:
         """The sets that could be similar to another on frequent tokens alone, with just those tokens."""
-        members = self._ranked.where(self._has_template).withColumn("tokens", F.expr("slice(tokens, -frequent, frequent)"))
+        frequent_tokens = F.expr("slice(tokens, -frequent, frequent)")
+        members = self._ranked.where(self._has_template).withColumn("tokens", frequent_tokens)
         return members.withColumn("template", digest("scope", "kind", "size", "tokens"))
 
     def _templates(self, members: DataFrame) -> DataFrame:
@@ -161,7 +162,9 @@ class SimilarSets:
 
     def _self_similar(self, templates: DataFrame) -> DataFrame:
         """The templates whose members are similar to each other, each paired with itself."""
-        pairs = templates.selectExpr("id AS a", "id AS b", "scope", "frequent AS shared", "2 * size - frequent AS either")
+        pairs = templates.selectExpr(
+            "id AS a", "id AS b", "scope", "frequent AS shared", "2 * size - frequent AS either"
+        )
         return pairs.where(f"shared * 100 >= either * {self._percent}")
 
     def _template_pairs(self, templates: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql.types import LongType, StructType
 from jobweave.operators.kernels import similar_within_scopes
 from jobweave.operators.set_similarity import SET_COLUMNS, SimilarSets, distinct_sets, with_set_id
 from jobweave.operators.skew import salted_join, with_group_totals
-from jobweave.sources.scratch import materialize, materialize_and_measure
+from jobweave.sources.scratch import materialize
 
-TASK_SCOPE_ROWS = 5_000
+TASK_SCOPE_ROWS = 20_000
 
 
 def with_similarity_groups(rows: DataFrame, key: str, percent: int, scope_rows: int = TASK_SCOPE_ROWS) -> DataFrame:
@@ -26,10 +26,11 @@ def with_similarity_groups(rows: DataFrame, key: str, percent: int, scope_rows:
     Rows may have equal sets. A row without tokens stays alone.
     """
     stored = materialize(rows)
-    sizes = stored.groupBy("scope").count()
-    large, measured = materialize_and_measure(sizes.where(F.col("count") > scope_rows), scopes=F.count("*"))
-    if not measured["scopes"]:
+    large = stored.groupBy("scope").count().where(F.col("count") > scope_rows).select("scope")
+    if large.isEmpty():
         return _grouped_in_tasks(stored, key, percent)
+    # Once stored, the list has a known size, from which Spark decides whether to broadcast it.
+    large = materialize(large)
     in_tasks = _grouped_in_tasks(stored.join(large, "scope", "left_anti"), key, percent)
     return in_tasks.unionByName(_grouped_by_join(stored.join(large, "scope", "left_semi"), key, percent))
 

@@ -32,7 +32,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     )
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join, inner or left, where `rows` may have very many rows per key.
 
     The rows of a hot key are divided by a hash of the column `spread_by`, and the key's rows in `other` are

@@ -67,7 +67,10 @@ def merge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     rows = valid_records(inputs.raw, inputs.rules).select(
-        "source_platform", "posting_id", F.unix_micros("fetched_at").alias("fetched"), digest(*CONTENT_COLUMNS).alias("content")
+        "source_platform",
+        "posting_id",
+        F.unix_micros("fetched_at").alias("fetched"),
+        digest(*CONTENT_COLUMNS).alias("content"),
     )
     ids = rows.groupBy("source_platform", "posting_id").agg(
         F.count("*").alias("copies"),
@@ -82,4 +85,5 @@ def merge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("is_tied").alias("tied_ids"),
     )
     platforms = listed(spark, "source_platform", inputs.rules.platform_codes)
-    return platforms.join(audit, "source_platform", "left").fillna(0).withColumn("is_unique", F.col("repeated_ids") == 0)
+    every_platform = platforms.join(audit, "source_platform", "left").fillna(0)
+    return every_platform.withColumn("is_unique", F.col("repeated_ids") == 0)

@@ -7,6 +7,7 @@ from jobweave.functions.common import UNKNOWN
 from jobweave.functions.text import sentences, words
 from jobweave.functions.titles import title_bigrams
 from jobweave.plans.learning.models import classified, evidence, held_out_accuracy, read_split_postings
+from jobweave.plans.standardize.fields import SKILL_TEXTS
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.warehouse import Warehouse
 
@@ -21,11 +22,11 @@ def learn_job_family(spark: SparkSession, data_dir: str, output_dir: str | None
     The model and its accuracy on held-out roles are stored.
     """
     warehouse = Warehouse(spark, output_dir)
-    postings = read_split_postings(Inputs(spark, data_dir), "title", "title_core", "description", "requirements", "preferred")
+    postings = read_split_postings(Inputs(spark, data_dir), "title", "title_core", *SKILL_TEXTS)
     terms = F.concat(
         evidence("title", title_bigrams(F.coalesce("title_core", "title")), weight=3),
         evidence("title word", words("title"), weight=3),
-        evidence("text", words(F.concat_ws(" ", "description", "requirements", "preferred"))),
+        evidence("text", words(F.concat_ws(" ", *SKILL_TEXTS))),
     )
     examples = postings.select("posting_id", "split", F.col("family_label").alias("label"), terms.alias("terms"))
     predictions = classified(examples, warehouse, "job_family")

@@ -5,15 +5,16 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import constant
+from jobweave.functions.common import constant, text_array
 from jobweave.functions.draws import SEED
-from jobweave.functions.text import ascii_lower, words
+from jobweave.functions.text import ascii_lower, ascii_lower_constant, null_if_empty, words
 from jobweave.functions.titles import UNMAPPED
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
+from jobweave.sources.rules import Rules
 from jobweave.sources.scratch import materialize_and_measure
 
 MAX_CLUSTERS = 8
@@ -34,40 +35,48 @@ _CLUSTER = (
 )
 
 
-def role_proposals(postings: DataFrame) -> DataFrame:
+def role_proposals(postings: DataFrame, rules: Rules) -> DataFrame:
     """Cluster unmapped postings by duties and skills, and give each recurring title its commonest cluster.
 
-    Titles play no part in the clustering, so `cluster_share` tells how uniform the work behind a title is.
+    Titles play no part in the clustering, so `cluster_share` tells how uniform the work behind a title is. A title
+    counts without any addition after a slash, and a typing slip of a known title is not proposed.
     """
+    title = null_if_empty(F.trim(F.substring_index(ascii_lower("title_core"), "/", 1)))
     duties = F.filter(words("description"), lambda word: ~word.rlike("^[a-z]"))
     terms = F.concat(duties, F.transform("skills", lambda skill: F.concat(F.lit(_SKILL_MARK), skill)))
-    is_unmapped = (F.col("job_family_group") == UNMAPPED) & (F.size("terms") > 0)
+    is_mapped = F.col("job_family_group") != UNMAPPED
+    is_candidate = ~is_mapped & (F.size("terms") > 0)
     described, measured = materialize_and_measure(
-        postings.select("company_key", "job_family_group", ascii_lower("title_core").alias("title"), terms.alias("terms")),
-        unmapped=F.count_if(is_unmapped),
+        postings.select("company_key", "job_family_group", title.alias("proposed_title"), terms.alias("terms")),
+        candidates=F.count_if(is_candidate),
     )
-    unmapped, mapped = described.where(is_unmapped), described.where(F.col("job_family_group") != UNMAPPED)
-    if measured["unmapped"]:
-        clustered, clusters = _cluster(unmapped, mapped, min(MAX_CLUSTERS, 2 + measured["unmapped"] // POSTINGS_PER_CLUSTER))
+    unmapped = described.where(is_candidate)
+    if measured["candidates"]:
+        count = min(MAX_CLUSTERS, 2 + measured["candidates"] // POSTINGS_PER_CLUSTER)
+        clustered, clusters = _cluster(unmapped, described.where(is_mapped), count)
     else:
         clustered, clusters = unmapped.withColumn("prediction", F.lit(0)), []
 
-    in_cluster = F.array(*(F.count_if(F.col("prediction") == number) for number in range(MAX_CLUSTERS)))
-    titles = clustered.where("title IS NOT NULL").groupBy(F.col("title").alias("proposed_title")).agg(
-        F.count("*").alias("postings"), F.count_distinct("company_key").alias("companies"), in_cluster.alias("in_cluster")
+    titles = clustered.groupBy("proposed_title").agg(
+        F.count("*").alias("postings"),
+        F.count_distinct("company_key").alias("companies"),
+        F.array(*(F.count_if(F.col("prediction") == number) for number in range(MAX_CLUSTERS))).alias("in_cluster"),
     )
     commonest = F.array_position("in_cluster", F.array_max("in_cluster")).cast("int") - 1
     return (
-        titles.where(F.col("companies") >= MIN_COMPANIES)
+        titles.where(F.isnotnull("proposed_title") & (F.col("companies") >= MIN_COMPANIES))
+        .where(~_is_slip_of_known_title(F.col("proposed_title"), rules))
+        .withColumn("cluster_share", F.array_max("in_cluster") / F.col("postings"))
         .withColumn("about", F.get(constant(clusters, f"array<{_CLUSTER}>"), commonest))
-        .selectExpr("proposed_title", "postings", "companies", "array_max(in_cluster) / postings AS cluster_share", "about.*")
+        .select("proposed_title", "postings", "companies", "cluster_share", "about.*")
     )
 
 
 def discover_emerging_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose new titles for the taxonomy, each with its typical work and the job family nearest to that work."""
-    columns = ("company_key", "job_family_group", "title_core", "description", "skills")
-    return role_proposals(read_postings(Inputs(spark, data_dir), *columns))
+    inputs = Inputs(spark, data_dir)
+    postings = read_postings(inputs, "company_key", "job_family_group", "title_core", "description", "skills")
+    return role_proposals(postings, inputs.rules)
 
 
 def _cluster(unmapped: DataFrame, mapped: DataFrame, count: int) -> tuple[DataFrame, list[dict]]:
@@ -80,15 +89,16 @@ def _cluster(unmapped: DataFrame, mapped: DataFrame, count: int) -> tuple[DataFr
     vectorizer = Pipeline(stages=stages).fit(unmapped)
     vectors = vectorizer.transform(unmapped)
     model = KMeans(k=count, maxIter=MAX_ITERATIONS, seed=SEED).fit(vectors)
-    # One centre per job family of the rule table.
-    families = vectorizer.transform(mapped).groupBy("job_family_group").agg(Summarizer.mean(F.col("features"))).collect()
-    family_centres = {family: _unit(centre.toArray()) for family, centre in families}
+    # One row per job family of the rule table.
+    families = vectorizer.transform(mapped).groupBy("job_family_group").agg(Summarizer.mean(F.col("features")))
+    family_centres = {family: _unit(centre.toArray()) for family, centre in families.collect()}
     sizes, centres = model.summary.clusterSizes, model.clusterCenters()
     usual = np.average(centres, axis=0, weights=sizes[: len(centres)])
     vocabulary = vectorizer.stages[0].vocabulary
 
     def describe(number: int, centre: np.ndarray) -> dict:
-        typical = [vocabulary[term] for term in np.argsort(usual - centre, kind="stable") if centre[term] >= usual[term]]
+        excess = centre - usual
+        typical = [vocabulary[term] for term in np.argsort(-excess, kind="stable") if excess[term] >= 0]
         skills = [term.removeprefix(_SKILL_MARK) for term in typical if term.startswith(_SKILL_MARK)]
         duties = [term for term in typical if not term.startswith(_SKILL_MARK)]
         similarities = ((float(_unit(centre) @ other), family) for family, other in family_centres.items())
@@ -106,5 +116,10 @@ def _cluster(unmapped: DataFrame, mapped: DataFrame, count: int) -> tuple[DataFr
     return model.transform(vectors), [describe(number, centre) for number, centre in enumerate(centres)]
 
 
+def _is_slip_of_known_title(title: Column, rules: Rules) -> Column:
+    known = text_array(ascii_lower_constant(rule.job_title) for rule in rules.titles)
+    return F.exists(known, lambda other: F.levenshtein(title, other, 1) >= 0)
+
+
 def _unit(vector: np.ndarray) -> np.ndarray:
     return vector / (np.linalg.norm(vector) or 1.0)

@@ -1,4 +1,9 @@
-"""A learned alternative to the matching rule, which also copes with misspelt companies and missing descriptions."""
+"""A learned alternative to the matching rule, which also copes with misspelt companies and missing descriptions.
+
+Postings that have a clue in common, such as a sentence or a company and title, form a group. A model judges from
+how much else they agree on whether the whole group is one position, and accepted groups that overlap are joined.
+Everything the model sees is an aggregate, so a group of any size is judged without forming a pair.
+"""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -8,38 +13,43 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import UNKNOWN
 from jobweave.functions.text import comparable, list_items
 from jobweave.operators.components import connected_components
-from jobweave.operators.ordered import Running, in_slices, with_running
-from jobweave.operators.skew import with_group_totals
+from jobweave.operators.skew import salted_join, with_group_totals
 from jobweave.plans.learning.models import read_split_postings, saved_and_reloaded
-from jobweave.plans.quality.evaluation import pair_quality
+from jobweave.plans.quality.evaluation import ROLE_LABELS, pair_quality
 from jobweave.plans.resolve.profiles import sentence_hashes
 from jobweave.sources.inputs import Inputs
-from jobweave.sources.scratch import materialize_and_measure
+from jobweave.sources.scratch import materialize_and_measure, scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
-# What is known about two postings `a` and `b`. A comparison that a missing value leaves open counts as 0.
-PAIR_FEATURES = {
-    "shared_of_either": "try_divide(shared, size(a.sentences) + size(b.sentences) - shared)",
-    "shared_of_shorter": "try_divide(shared, least(size(a.sentences), size(b.sentences)))",
-    "several_shared": "shared > 1",
-    "unshared_of_shorter": "ln(1 + least(size(a.sentences), size(b.sentences)) - shared)",
-    "same_company": "a.company = b.company",
-    "similar_company": "levenshtein(a.company, b.company, 1) >= 0",
-    "same_title": "a.title = b.title",
-    "other_job": "a.job != b.job",
-    "same_requirements": "a.requirements = b.requirements",
-    "other_tier": "a.tier != b.tier",
-    "same_location": "a.location = b.location",
-    "other_location": "a.location != b.location",
-    "close_salary": "abs(a.salary - b.salary) <= 6",
-    "distant_salary": "abs(a.salary - b.salary) > 50",
-    "shared_items": "size(array_intersect(a.items, b.items))",
-    "unshared_items": "least(size(array_except(a.items, b.items)), size(array_except(b.items, a.items)))",
-    "days_apart": "ln(1 + abs(a.first_seen - b.first_seen) / 86400)",
+# Besides each of its sentences, these combinations of a posting's traits are clues, if it has all of them.
+FIELD_CLUES = (
+    ("company", "title"),
+    ("company", "requirements"),
+    ("company", "title", "requirements", "location"),
+    ("company", "job", "tier", "location"),
+    ("company", "job", "salary"),
+)
+
+# Whether a group agrees in a trait shows in its least and greatest value. Sentences and preferred items are
+# compared through bit masks, whose intersection over a group is an aggregate too.
+COMPARED_TRAITS = ("company", "title", "job", "requirements", "tier", "location")
+GROUP_FEATURES = {
+    **{f"same_{trait}": f"count({trait}) = count(*) AND min({trait}) = max({trait})" for trait in COMPARED_TRAITS},
+    **{f"other_{trait}": f"min({trait}) != max({trait})" for trait in ("job", "tier", "location")},
+    "similar_company": "bit_count(bit_or(company_mask) ^ bit_and(company_mask)) <= 3",
+    "sentences_of_either": "try_divide(bit_count(bit_and(sentence_mask)), bit_count(bit_or(sentence_mask)))",
+    "sentences_of_shortest": "try_divide(bit_count(bit_and(sentence_mask)), min(bit_count(sentence_mask)))",
+    "sentences_of_longest": "try_divide(max(bit_count(sentence_mask)), bit_count(bit_or(sentence_mask)))",
+    "unshared_sentences": "ln(1 + min(bit_count(sentence_mask)) - bit_count(bit_and(sentence_mask)))",
+    "shared_items": "bit_count(bit_and(item_mask))",
+    "unshared_items": "ln(1 + bit_count(bit_or(item_mask)) - max(bit_count(item_mask)))",
+    "close_salary": "count(salary) > 1 AND max(salary) - min(salary) <= 6",
+    "distant_salary": "max(salary) - min(salary) > 50",
+    "days_apart": "ln(1 + (max(first_seen) - min(first_seen)) / 86400)",
 }
 
-# A wrong link merges two positions for good, while a missed one is mostly made up for by other links.
-LINK_PROBABILITY = 0.7
+# A wrongly accepted group merges positions for good, while a missed one is mostly made up for by other clues.
+ACCEPTED_PROBABILITY = 0.8
 RIDGE_PENALTY = 1e-3
 MAX_ITERATIONS = 25
 
@@ -57,54 +67,75 @@ _SOURCE_FIELDS = (
 )
 
 
-def neighbour_pairs(postings: DataFrame) -> DataFrame:
-    """Candidate pairs (a_id, b_id) by multi-pass sorted neighbourhood (Hernández and Stolfo, 1995).
-
-    A posting is filed under each of its sentences and under several combinations of its fields. Every file, of
-    whatever size, is sorted so that likely matches adjoin, and is chained from each posting to the next. The
-    number of pairs is thus linear in the data, and links that the model accepts connect the rest.
-    """
-    field_keys = (
-        "xxhash64(1, traits.company, traits.title)",
-        "xxhash64(2, traits.company, traits.job, traits.tier, traits.location)",
-        "xxhash64(3, traits.company, traits.requirements)",
-        "xxhash64(4, traits.job, traits.tier, traits.salary)",
+def posting_traits(postings: DataFrame) -> DataFrame:
+    """Each posting's split and labels, and its evidence as numbers: hashes, bit masks, pay and time."""
+    texts = {
+        "company": "company_key",
+        "title": "title_core",
+        "job": "job_title",
+        "requirements": "requirements",
+        "tier": F.nullif("tier", F.lit(UNKNOWN)),
+        "location": "location",
+    }
+    return postings.withColumn("sentences", sentence_hashes("description")).select(
+        "posting_id",
+        "split",
+        *ROLE_LABELS,
+        "sentences",
+        *(F.when(F.isnotnull(text), F.xxhash64(comparable(text))).alias(trait) for trait, text in texts.items()),
+        _mask(F.col("sentences")).alias("sentence_mask"),
+        _mask(list_items(comparable("preferred"))).alias("item_mask"),
+        _mask(F.split("company_key", "")).alias("company_mask"),
+        F.col("salary_min").alias("salary"),
+        F.unix_seconds("first_fetched_at").alias("first_seen"),
     )
-    order = ["company", "job", "first_seen", "posting_id"]
-    filed = postings.selectExpr(
-        f"explode(concat(traits.sentences, array({', '.join(field_keys)}))) AS file",
-        "xxhash64(traits.company) AS company",
-        "xxhash64(traits.job) AS job",
-        "traits.first_seen",
-        "unhex(posting_id) AS posting_id",
+
+
+def with_clues(traits: DataFrame) -> DataFrame:
+    """One row for each `clue` of each posting."""
+    field_clues = (
+        F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names)), F.xxhash64(F.lit(number), *names))
+        for number, names in enumerate(FIELD_CLUES)
     )
-    chained = with_running(in_slices(filed, ["file"], order), ["file"], order, previous=Running("max", F.struct(*order)))
-    pairs = chained.where("previous IS NOT NULL").selectExpr("previous.posting_id AS a", "posting_id AS b").distinct()
-    return pairs.selectExpr("lower(hex(a)) AS a_id", "lower(hex(b)) AS b_id")
-
-
-def learned_links(postings: DataFrame, train_share: float, warehouse: Warehouse) -> DataFrame:
-    """The candidate pairs (a, b) that a logistic regression, fitted on pairs of train postings, accepts."""
-    pairs = neighbour_pairs(postings)
-    for side in "ab":
-        role = f"if(split = 'train', role_id, NULL) AS {side}_role"
-        pairs = pairs.join(postings.selectExpr(f"posting_id AS {side}_id", f"traits AS {side}", role), f"{side}_id")
-    values = ", ".join(f"coalesce(double({feature}), 0)" for feature in PAIR_FEATURES.values())
-    compared, measured = materialize_and_measure(
-        pairs.withColumn("shared", F.expr("size(array_intersect(a.sentences, b.sentences))")).selectExpr(
-            "a_id AS a", "b_id AS b", "xxhash64(a.company) AS company", "int(a_role = b_role) AS label", f"array({values}) AS values"
-        ),
-        can_learn=F.expr("min(label) < max(label)"),
+    clues = F.explode(F.concat("sentences", F.array(*field_clues)))
+    return traits.withColumn("clue", clues).where("clue IS NOT NULL").drop("sentences")
+
+
+def clue_groups(traits: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per clue that several postings share, with the `GROUP_FEATURES` as `features` and any `aggregates`."""
+    values = F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in GROUP_FEATURES.values()))
+    groups = with_clues(traits).groupBy("clue").agg(F.count("*").alias("size"), values.alias("values"), *aggregates)
+    return groups.where("size > 1").withColumn("features", array_to_vector("values")).drop("size", "values")
+
+
+def learned_links(traits: DataFrame, train_share: float, warehouse: Warehouse) -> DataFrame:
+    """Edges (a, b, company) that connect the groups accepted by a logistic regression fitted on the train split."""
+    is_one_role = F.expr("int(min(role_id) = max(role_id)) AS label")
+    examples, measured = materialize_and_measure(
+        clue_groups(traits.where("split = 'train'"), is_one_role), can_learn=F.expr("min(label) < max(label)")
     )
+    members = with_clues(traits).selectExpr("clue", "posting_id AS a", "company")
     if not measured["can_learn"]:
-        return compared.where(F.lit(False))
+        return members.selectExpr("a", "a AS b", "company").limit(0)
+
+    # Two positions meet by chance less often among the train postings alone than among all postings.
+    weighted = examples.withColumn("weight", F.when(F.col("label") == 1, 1.0).otherwise(1 / train_share))
+    regression = LogisticRegression(
+        weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, threshold=ACCEPTED_PROBABILITY
+    )
+    legend = {"features": list(GROUP_FEATURES), "label": "the group is one position"}
+    model = saved_and_reloaded(regression.fit(weighted), warehouse, "position_matcher", legend)
+    accepted = model.transform(clue_groups(traits, F.min("posting_id").alias("b"))).where("prediction = 1")
+    return salted_join(members, accepted.select("clue", "b"), ["clue"], spread_by="a").where("a != b").drop("clue")
 
-    features = compared.withColumn("features", array_to_vector("values"))
-    # Roles are labelled whole. A true pair is therefore in training if one role is, a false pair only if two are.
-    training = features.where("label IS NOT NULL").withColumn("weight", F.when(F.col("label") == 1, 1.0).otherwise(1 / train_share))
-    regression = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, threshold=LINK_PROBABILITY)
-    model = saved_and_reloaded(regression.fit(training), warehouse, "position_matcher", {"features": list(PAIR_FEATURES)})
-    return model.transform(features).where("prediction = 1")
+
+def learned_positions(traits: DataFrame, links: DataFrame) -> DataFrame:
+    """Every posting with its split and labels, its `position_id` and the position's number of `postings`."""
+    groups = connected_components(links, near="company").toDF("posting_id", "group")
+    placed = traits.select("posting_id", "split", *ROLE_LABELS).join(groups, "posting_id", "left")
+    placed = placed.withColumn("group", F.coalesce("group", "posting_id"))
+    totals = {"position_id": F.min("posting_id"), "postings": F.count("*")}
+    return with_group_totals(placed, ["group"], "posting_id", **totals).drop("group")
 
 
 def learn_position_matcher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,16 +145,11 @@ def learn_position_matcher(spark: SparkSession, data_dir: str, output_dir: str |
     merged. Without examples of both a match and a mismatch, every posting stays alone.
     """
     warehouse = Warehouse(spark, output_dir)
-    postings, measured = materialize_and_measure(
-        _with_traits(read_split_postings(Inputs(spark, data_dir), *_SOURCE_FIELDS)),
-        train_share=F.expr("avg(int(split = 'train'))"),
-    )
-    links = learned_links(postings, measured["train_share"], warehouse)
-    groups = connected_components(links.select("a", "b", "company"), near="company").toDF("posting_id", "group")
-    placed = postings.drop("traits").join(groups, "posting_id", "left").withColumn("group", F.coalesce("group", "posting_id"))
-    positions = warehouse.table("learned_positions").replace(
-        with_group_totals(placed, ["group"], "posting_id", position_id=F.min("posting_id"), postings=F.count("*")).drop("group")
-    )
+    postings = read_split_postings(Inputs(spark, data_dir), *_SOURCE_FIELDS)
+    with scratch_scope():
+        traits, measured = materialize_and_measure(posting_traits(postings), share=F.expr("avg(int(split = 'train'))"))
+        links = learned_links(traits, measured["share"], warehouse)
+        positions = warehouse.table("learned_positions").replace(learned_positions(traits, links))
     held_out = positions.where("split = 'test'")
     merged_controls = held_out.selectExpr("count_if(is_negative_control AND postings > 1)").scalar()
     warehouse.table("position_matcher_quality").replace(
@@ -132,23 +158,11 @@ def learn_position_matcher(spark: SparkSession, data_dir: str, output_dir: str |
     return positions.select("posting_id", "split", "position_id")
 
 
-def _with_traits(postings: DataFrame) -> DataFrame:
-    """Labels and a compact struct of `traits`, in which texts that are only tested for equality are hashes."""
+def _mask(elements: Column) -> Column:
+    """A number in which each element of an array has set one of the 64 bits."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
-    def hashed(text: Column) -> Column:
-        return F.when(text.isNotNull(), F.xxhash64(comparable(text)))
+    def with_bit(mask: Column, element: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", one, F.pmod(F.hash(element), 64)))
 
-    traits = {
-        "sentences": sentence_hashes("description"),
-        "company": F.col("company_key"),
-        "title": hashed(F.col("title_core")),
-        "job": hashed(F.col("job_title")),
-        "requirements": hashed(F.col("requirements")),
-        "tier": F.nullif("tier", F.lit(UNKNOWN)),
-        "location": hashed(F.col("location")),
-        "salary": F.col("salary_min"),
-        "items": F.transform(list_items("preferred"), hashed),
-        "first_seen": F.unix_seconds("first_fetched_at"),
-    }
-    packed = F.struct(*(value.alias(name) for name, value in traits.items()))
-    return postings.select("posting_id", "split", "role_id", "is_negative_control", packed.alias("traits"))
+    return F.aggregate(elements, zero, with_bit)

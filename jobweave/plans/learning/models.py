@@ -80,7 +80,11 @@ def held_out_accuracy(predictions: DataFrame, **subsets: Column) -> DataFrame:
     is_right = F.col("predicted") == F.col("label")
     return predictions.where("split = 'test' AND label IS NOT NULL").select(
         report_rows(
-            {"subset": name, "postings": F.count_if(among), "accuracy": ratio(F.count_if(among & is_right), F.count_if(among))}
+            {
+                "subset": name,
+                "postings": F.count_if(among),
+                "accuracy": ratio(F.count_if(among & is_right), F.count_if(among)),
+            }
             for name, among in {ALL: F.lit(True), **subsets}.items()
         )
     )

@@ -42,11 +42,14 @@ def salary_estimates(postings: DataFrame, rules: Rules, warehouse: Warehouse) ->
         return examples.selectExpr("posting_id", "split", "salary_min", "double(NULL) AS predicted_salary")
 
     vocabulary = _vocabulary(rules)
-    features = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features").transform(examples)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
+    features = vectorizer.transform(examples)
     training = features.where("split = 'train'").select("features", F.log1p("salary_min").alias("label"))
     fitted = LinearRegression(regParam=RIDGE_PENALTY).fit(training)
     model = saved_and_reloaded(fitted, warehouse, "salary", {"features": vocabulary, "label": "log1p(salary_min)"})
-    estimates = model.transform(features).selectExpr("posting_id", "split", "salary_min", "expm1(prediction) AS predicted_salary")
+    estimates = model.transform(features).selectExpr(
+        "posting_id", "split", "salary_min", "expm1(prediction) AS predicted_salary"
+    )
     warehouse.table("salary_quality").replace(
         estimates.where("split = 'test'").selectExpr(
             "count(*) AS postings",

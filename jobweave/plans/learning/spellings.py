@@ -36,7 +36,8 @@ def word_uses(texts: DataFrame, rules: Rules) -> DataFrame:
     Each row has one of the two. `skill` is what a known spelling stands for, and null for any other word.
     """
     padded = F.concat_ws("\n\n", F.lit(""), *SKILL_TEXTS, F.lit(""))
-    adverts = texts.select("skills", F.array_distinct(all_matches(ascii_lower_prose(padded), _WORD_IN_FRAME)).alias("framed"))
+    framed_words = F.array_distinct(all_matches(ascii_lower_prose(padded), _WORD_IN_FRAME))
+    adverts = texts.select("skills", framed_words.alias("framed"))
     uses = adverts.selectExpr("skills", "explode(framed) AS framed").selectExpr(
         "framed", "substr(framed, 2, length(framed) - 3) AS word", "explode(array_append(skills, NULL)) AS companion"
     )
@@ -48,7 +49,11 @@ def word_uses(texts: DataFrame, rules: Rules) -> DataFrame:
 def skill_like_words(uses: DataFrame) -> DataFrame:
     """Unknown words whose frames are otherwise filled mostly by known spellings, with that `skill_likeness`."""
     frames = with_group_totals(
-        uses.where("frame IS NOT NULL"), ["frame"], "word", total=F.sum("count"), known=F.expr("sum(if(skill IS NULL, 0, count))")
+        uses.where("frame IS NOT NULL"),
+        ["frame"],
+        "word",
+        total=F.sum("count"),
+        known=F.expr("sum(if(skill IS NULL, 0, count))"),
     )
     words = frames.where("skill IS NULL").groupBy("word")
     scored = words.agg(
@@ -62,7 +67,9 @@ def spelling_proposals(texts: DataFrame, rules: Rules) -> DataFrame:
     """One row per skill-like word. `skill` is null if it resembles no known spelling and may be a new skill."""
     uses = materialize(word_uses(texts, rules))
     aliases = constant([alias.asDict() for alias in rules.skill_aliases], "array<struct<spelling:string,skill:string>>")
-    compared = F.transform(aliases, lambda alias: alias.withField("resemblance", _resemblance(F.col("word"), alias["spelling"])))
+    compared = F.transform(
+        aliases, lambda alias: alias.withField("resemblance", _resemblance(F.col("word"), alias["spelling"]))
+    )
     resembling = F.filter(compared, lambda alias: alias["resemblance"] >= MIN_RESEMBLANCE)
     options = (
         skill_like_words(uses)
@@ -73,7 +80,8 @@ def spelling_proposals(texts: DataFrame, rules: Rules) -> DataFrame:
     )
     score = F.col("resemblance") + or_else("usage_similarity", 0)
     choice = F.struct("skill", F.col("spelling").alias("closest_spelling"), "resemblance", "usage_similarity")
-    best = options.groupBy("word", "mentions", "skill_likeness").agg(F.min_by(choice, F.struct(-score, "spelling")).alias("best"))
+    words = options.groupBy("word", "mentions", "skill_likeness")
+    best = words.agg(F.min_by(choice, F.struct(-score, "spelling")).alias("best"))
     return best.selectExpr("word AS spelling", "best.*", "mentions", "skill_likeness")
 
 
@@ -86,8 +94,10 @@ def discover_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _companions(uses: DataFrame, of: str) -> DataFrame:
     """Per word or skill, a map from each skill to the number of joint mentions."""
-    counts = uses.where("companion IS NOT NULL").groupBy(of, "companion").agg(F.sum("count").cast("double").alias("count"))
-    return counts.groupBy(of).agg(F.map_from_entries(F.collect_list(F.struct("companion", "count"))).alias(f"{of}_companions"))
+    pairs = uses.where("companion IS NOT NULL").groupBy(of, "companion")
+    counts = pairs.agg(F.sum("count").cast("double").alias("count"))
+    by_skill = F.map_from_entries(F.collect_list(F.struct("companion", "count")))
+    return counts.groupBy(of).agg(by_skill.alias(f"{of}_companions"))
 
 
 def _cosine(left: Column, right: Column) -> Column:

@@ -15,7 +15,8 @@ from jobweave.sources.rules import Rules
 def origin_links(listings: DataFrame, rules: Rules) -> DataFrame:
     """One row per listing whose id names an origin, with the first other listing of that origin, if there is one."""
     origin = ["origin_platform", "origin_id"]
-    cells = listings.select("listing_id", clean("posting_id").alias("cell"), identifiers.platform_name(clean("agency")).alias("via"))
+    via = identifiers.platform_name(clean("agency"))
+    cells = listings.select("listing_id", clean("posting_id").alias("cell"), via.alias("via"))
     copies = cells.select(
         "listing_id",
         identifiers.origin_id(F.col("cell")).alias("origin_id"),
@@ -24,8 +25,11 @@ def origin_links(listings: DataFrame, rules: Rules) -> DataFrame:
     ).where("copied_on IS NOT NULL")
 
     # A copy may itself be its origin's first listing, so the first two are kept; tasks drop the rest unshuffled.
-    sources = with_source_id(listings, rules).select("source_platform", "source_posting_id", "listing_id").toDF(*origin, "source")
-    earliest = sources.withColumn("place", F.row_number().over(Window.partitionBy(*origin).orderBy("source"))).where("place <= 2")
+    sources = with_source_id(listings, rules).selectExpr(
+        "source_platform AS origin_platform", "source_posting_id AS origin_id", "listing_id AS source"
+    )
+    place = F.row_number().over(Window.partitionBy(*origin).orderBy("source"))
+    earliest = sources.withColumn("place", place).where("place <= 2")
     origins = earliest.groupBy(*origin).agg(F.collect_list("source").alias("sources"))
     linked = salted_join(copies, origins, origin, spread_by="listing_id", how="left")
     return linked.selectExpr(*copies.columns, "array_min(array_remove(sources, listing_id)) AS origin_listing_id")

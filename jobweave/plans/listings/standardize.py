@@ -1,6 +1,6 @@
 """Hand-collected comparison sheets, whose cells are free text and whose ids a spreadsheet may have damaged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobweave.functions import identifiers, salaries
@@ -40,10 +40,11 @@ def with_source_id(listings: DataFrame, rules: Rules) -> DataFrame:
 
 def standardized_listings(listings: DataFrame, rules: Rules) -> DataFrame:
     """One typed row per line of the sheets, by the same rules as the raw zone where the columns correspond."""
-    bounds = {f"{end}_man_yen": whole_number(F.translate(clean(f"salary_{end}_man_yen"), ",", "")) for end in ("min", "max")}
+    bounds = {"min_man_yen": _man_yen("salary_min_man_yen"), "max_man_yen": _man_yen("salary_max_man_yen")}
     prepared = with_source_id(listings, rules).withColumns({**bounds, "pay_note": clean("salary_type")})
     identity = ("listing_id", "case_id", "company_key", "source_platform", "source_posting_id", "title")
-    derived = derive(prepared.withColumnsRenamed(_AS_RAW_COLUMNS), rules, [*identity, *bounds, "pay_note", "channel", "tier", "notes"])
+    columns = [*identity, *bounds, "pay_note", "channel", "tier", "notes"]
+    derived = derive(prepared.withColumnsRenamed(_AS_RAW_COLUMNS), rules, columns)
     return derived.withColumns({name: null_if_empty(name) for name in ("case_id", "notes")}).select(
         *identity,
         F.col("min_man_yen").alias("salary_min"),
@@ -55,15 +56,15 @@ def standardized_listings(listings: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def import_listing_sheets(path: str, rules: Rules, warehouse: Warehouse) -> DataFrame:
-    """Read comparison sheets from CSV, with ids as text, and store them as the standardized listings table."""
-    sheets = read_sheets(warehouse.spark, path, COLLECTED_LISTINGS)
-    return warehouse.table("listings").replace(standardized_listings(sheets, rules))
+def import_listing_sheets(spark: SparkSession, data_dir: str, sheets: str, output_dir: str | None = None) -> DataFrame:
+    """Read hand-collected comparison sheets from CSV, with ids as text, and store them as one typed table."""
+    listings = standardized_listings(read_sheets(spark, sheets, COLLECTED_LISTINGS), Rules(spark, data_dir))
+    return Warehouse(spark, output_dir).table("listings").replace(listings)
 
 
 def listing_pay_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce free-form notes on pay structure to three pay types, with fixed overtime hours and bonus months."""
-    listings = Inputs(spark, data_dir).table("collected_listings").select("listing_id", clean("salary_type").alias("note"))
+    listings = Inputs(spark, data_dir).table("collected_listings").withColumn("note", clean("salary_type"))
     return listings.select(
         "listing_id",
         salaries.pay_type(F.col("note")).alias("salary_type"),
@@ -84,3 +85,7 @@ def repair_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     listings = with_source_id(inputs.table("collected_listings"), inputs.rules)
     return listings.select("listing_id", "url_id", "damage", "source_posting_id")
+
+
+def _man_yen(cell: str) -> Column:
+    return whole_number(F.translate(clean(cell), ",", ""))

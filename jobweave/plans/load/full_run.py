@@ -3,15 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobweave.plans.load.merge import merge_postings
+from jobweave.plans.load.merge import merge_raw_records
 from jobweave.plans.marts.market import check_market_mart, market_mart
 from jobweave.plans.resolve.incremental import refresh_positions
 from jobweave.plans.resolve.survivorship import trusted_records
-from jobweave.plans.standardize.canonical import canonical_postings
 from jobweave.plans.standardize.records import invalid_records
 from jobweave.session import run_together
 from jobweave.sources.inputs import Inputs
+from jobweave.sources.platform_folders import read_platform_folders
+from jobweave.sources.rules import Rules
+from jobweave.sources.schemas import RAW_POSTINGS
 from jobweave.sources.warehouse import Warehouse
 
 
@@ -33,11 +36,31 @@ def load_raw_zone(inputs: Inputs, warehouse: Warehouse) -> None:
 
     def merge() -> None:
         if warehouse.postings.note() != source:
-            merge_postings(warehouse.postings, canonical_postings(inputs.raw, inputs.rules), lambda counts: source)
+            merge_raw_records(warehouse.postings, inputs.raw, inputs.rules, source)
 
     run_together(inputs.spark, merge, lambda: warehouse.quarantine.refresh(source, lambda: invalid))
 
 
+def load_platform_folders(
+    spark: SparkSession, data_dir: str, zone: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge a raw zone of plain per-platform Parquet folders into the canonical table, and publish the market mart.
+
+    Such folders, a generated batch for example, say neither when nor as which record an advert was collected. The
+    time of its file stands in for the first, and a hash of its row for the second.
+    """
+    rules, warehouse = Rules(spark, data_dir), Warehouse(spark, output_dir)
+    adverts = read_platform_folders(spark, zone, RAW_POSTINGS, file_time="fetched_at")
+    record_id = F.coalesce("record_id", F.xxhash64(*RAW_POSTINGS.names))
+    raw = adverts.withColumns({"record_id": record_id, "loaded_at": F.coalesce("loaded_at", "fetched_at")})
+    run_together(
+        spark,
+        partial(merge_raw_records, warehouse.postings, raw, rules),
+        partial(warehouse.table("folder_quarantine").replace, invalid_records(raw, rules)),
+    )
+    return publish_market(warehouse)
+
+
 def publish_market(warehouse: Warehouse) -> DataFrame:
     """Bring positions, position records and the market mart up to date with the stored canonical table."""
     source = {"canonical_version": warehouse.postings.version().number}

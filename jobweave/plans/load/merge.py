@@ -7,9 +7,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from jobweave.plans.standardize.canonical import canonical_postings
-from jobweave.plans.standardize.records import RECENCY, valid_records
+from jobweave.plans.standardize.canonical import CANONICAL_COLUMNS
+from jobweave.plans.standardize.fields import derive, source_columns
+from jobweave.plans.standardize.records import RECENCY, current_records, valid_records
 from jobweave.sources.inputs import Inputs
+from jobweave.sources.rules import Rules
 from jobweave.sources.tables import KeyedTable
 from jobweave.sources.warehouse import Warehouse
 
@@ -19,21 +21,35 @@ OUTCOMES = ("inserted", "updated", "stale")
 MergeCounts = dict[str, int]
 
 
-def merge_postings(table: KeyedTable, batch: DataFrame, note: Callable[[MergeCounts], Any] = dict) -> MergeCounts:
-    """Insert the batch's unknown postings and replace stored ones by newer records; count the `OUTCOMES`.
+def with_outcome(batch: DataFrame, batch_ids: DataFrame, table: KeyedTable) -> DataFrame:
+    """Add what merging does with each row of a batch that has one row per posting_id: one of `OUTCOMES`.
 
-    `batch` has one row per posting_id. Only three columns of the stored table are read and only changed rows
-    are written. What `note` makes of the counts is committed together with them.
+    An unknown posting is inserted, and a known one is updated only by a newer record. Three columns of the table
+    are scanned, and narrowed to `batch_ids` before they are aggregated.
     """
     if table.version() is None:
-        judged = batch.withColumn("outcome", F.lit("inserted"))
-    else:
-        stored = table.read().select("posting_id", F.struct(*RECENCY).alias("stored"))
-        outcome = F.when(F.isnull("stored"), "inserted").when(F.struct(*RECENCY) > F.col("stored"), "updated")
-        judged = batch.join(stored, "posting_id", "left").withColumn("outcome", outcome.otherwise("stale"))
+        return batch.withColumn("outcome", F.lit("inserted"))
+    # A row is only ever superseded by a newer record, so the newest record of a posting is the stored one.
+    known = table.read_with_superseded().join(batch_ids, "posting_id", "left_semi")
+    stored = known.groupBy("posting_id").agg(F.max(F.struct(*RECENCY)).alias("stored"))
+    outcome = F.when(F.isnull("stored"), "inserted").when(F.struct(*RECENCY) > F.col("stored"), "updated")
+    return batch.join(stored, "posting_id", "left").withColumn("outcome", outcome.otherwise("stale")).drop("stored")
+
+
+def merge_raw_records(table: KeyedTable, raw: DataFrame, rules: Rules, note: Any = None) -> None:
+    """Reduce raw rows to one record per posting and merge those. Stale records are dropped before being parsed."""
+    records = current_records(raw, rules, source_columns(CANONICAL_COLUMNS))
+    changes = with_outcome(records, _posting_ids(raw, rules), table).where("outcome != 'stale'")
+    table.add(derive(changes, rules, CANONICAL_COLUMNS), note)
+
+
+def merge_postings(table: KeyedTable, batch: DataFrame, note: Callable[[MergeCounts], Any] = dict) -> MergeCounts:
+    """Merge a standardized batch and count the `OUTCOMES`. What `note` makes of them is committed with the rows."""
     counts = Observation()
-    judged = judged.observe(counts, *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES))
-    table.add(judged.where("outcome != 'stale'").selectExpr(*batch.columns), lambda: note(counts.get))
+    judged = with_outcome(batch, batch.select("posting_id"), table).observe(
+        counts, *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES)
+    )
+    table.add(judged.where("outcome != 'stale'").drop("outcome"), lambda: note(counts.get))
     return counts.get
 
 
@@ -53,10 +69,12 @@ def upsert_canonical_postings(
     inputs = Inputs(spark, data_dir)
     table = Warehouse(spark, output_dir).postings
     earlier, batch = split_at(inputs.raw, batch_start)
-    before = table.read() if table.version() else table.replace(canonical_postings(earlier, inputs.rules))
-    merge_postings(table, canonical_postings(batch, inputs.rules))
+    if table.version() is None:
+        merge_raw_records(table, earlier, inputs.rules)
+    before = table.read().selectExpr("posting_id", "record_id AS earlier_record_id")
+    merge_raw_records(table, batch, inputs.rules)
 
-    offered = valid_records(batch, inputs.rules).selectExpr("posting_id", "true AS is_offered").distinct()
+    offered = _posting_ids(batch, inputs.rules).withColumn("is_offered", F.lit(True))
     action = (
         F.when(F.isnull("earlier_record_id"), "inserted")
         .when(F.col("earlier_record_id") != F.col("record_id"), "updated")
@@ -65,7 +83,11 @@ def upsert_canonical_postings(
     )
     return (
         table.read()
-        .join(before.selectExpr("posting_id", "record_id AS earlier_record_id"), "posting_id", "left")
+        .join(before, "posting_id", "left")
         .join(offered, "posting_id", "left")
         .select("posting_id", "record_id", "fetched_at", "title", "salary_min", "salary_max", action.alias("action"))
     )
+
+
+def _posting_ids(raw: DataFrame, rules: Rules) -> DataFrame:
+    return valid_records(raw, rules).select("posting_id").distinct()

@@ -1,6 +1,6 @@
 """The size of the market: positions and postings by segment, company, platform and day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import ALL, UNKNOWN, ratio, text_array
@@ -35,7 +35,10 @@ def check_market_mart(mart: DataFrame, postings: DataFrame, records: DataFrame)
     """Fail unless the mart has one row per segment and accounts for every posting and position."""
     expect_key(mart, SEGMENT)
     totals = mart.selectExpr("coalesce(sum(postings), 0) AS postings", "coalesce(sum(positions), 0) AS positions")
-    stored = {"stored_postings": postings.groupBy().count().scalar(), "stored_positions": records.groupBy().count().scalar()}
+    stored = {
+        "stored_postings": postings.groupBy().count().scalar(),
+        "stored_positions": records.groupBy().count().scalar(),
+    }
     differing = totals.withColumns(stored).where("postings != stored_postings OR positions != stored_positions")
     expect_none(differing, "the market mart's totals differ from the stored tables")
 
@@ -44,9 +47,13 @@ def volume_cube(postings: DataFrame) -> DataFrame:
     """Postings and distinct companies for every combination and subtotal of platform, family and tier."""
     axes = ("source_platform", "job_family_group", "tier")
     # Reducing to companies first makes the cube multiply these rows by eight, and not the postings.
-    per_company = postings.groupBy(*axes, "company_key").agg(F.count("*").alias("listed"), F.count("salary_min").alias("paid"))
+    per_company = postings.groupBy(*axes, "company_key").agg(
+        F.count("*").alias("listed"), F.count("salary_min").alias("paid")
+    )
     cube = per_company.cube(*axes).agg(
-        F.sum("listed").alias("postings"), F.count_distinct("company_key").alias("companies"), F.sum("paid").alias("with_salary")
+        F.sum("listed").alias("postings"),
+        F.count_distinct("company_key").alias("companies"),
+        F.sum("paid").alias("with_salary"),
     )
     return cube.fillna(ALL, subset=axes)
 
@@ -85,9 +92,14 @@ def top_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_by_platform(positioned: DataFrame, platform_codes: list[str]) -> DataFrame:
     """For each ordered pair of platforms, the positions that both carry and those that the first had earlier."""
-    since = {code: F.min(F.when(F.col("source_platform") == code, F.col("first_fetched_at"))) for code in platform_codes}
-    carriers = F.array(*(F.struct(F.lit(code).alias("code"), first.alias("since")) for code, first in since.items()))
-    positions = positioned.groupBy("position_id").agg(carriers.cast("array<struct<code:string,since:timestamp>>").alias("all"))
+
+    def carrier(code: str) -> Column:
+        since = F.min(F.when(F.col("source_platform") == code, F.col("first_fetched_at")))
+        return F.struct(F.lit(code), since)
+
+    # A position has one entry per listed platform, however many postings it has, so its pairs are few.
+    every_platform = F.array(*map(carrier, platform_codes)).cast("array<struct<code:string,since:timestamp>>")
+    positions = positioned.groupBy("position_id").agg(every_platform.alias("all"))
     positions = positions.selectExpr("filter(all, platform -> platform.since IS NOT NULL) AS carriers")
     counts = (
         positions.selectExpr("carriers", "explode(carriers) AS a")
@@ -111,7 +123,8 @@ def overlap_by_platform(positioned: DataFrame, platform_codes: list[str]) -> Dat
 def platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far platforms carry the same positions, and which of them has a position first."""
     inputs = Inputs(spark, data_dir)
-    return overlap_by_platform(read_positioned(inputs, "source_platform", "first_fetched_at"), inputs.rules.platform_codes)
+    positioned = read_positioned(inputs, "source_platform", "first_fetched_at")
+    return overlap_by_platform(positioned, inputs.rules.platform_codes)
 
 
 def daily_open_positions(positioned: DataFrame) -> DataFrame:
@@ -125,13 +138,15 @@ def daily_open_positions(positioned: DataFrame) -> DataFrame:
         )
     )
     family_day = ["job_family_group", "market_day"]
-    events = materialize(spans.groupBy(*family_day).agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")))
+    events = materialize(spans.groupBy(*family_day).agg(*(F.sum(name).alias(name) for name in ("opened", "closed"))))
+    all_days = F.sequence(F.min("market_day"), F.max("market_day"))
     calendar = (
-        events.selectExpr("collect_set(job_family_group) AS families", "sequence(min(market_day), max(market_day)) AS days")
+        events.select(F.collect_set("job_family_group").alias("families"), all_days.alias("days"))
         .selectExpr("explode(families) AS job_family_group", "days")
         .selectExpr("job_family_group", "explode(days) AS market_day")
     )
-    balance = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("job_family_group").orderBy("market_day"))
+    so_far = Window.partitionBy("job_family_group").orderBy("market_day")
+    balance = F.sum(F.col("opened") - F.col("closed")).over(so_far)
     days = calendar.join(events, family_day, "left").fillna(0)
     return days.select(*family_day, (balance + F.col("closed")).alias("open_positions"), "opened", "closed")
 

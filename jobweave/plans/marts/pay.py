@@ -20,7 +20,8 @@ def segment_salaries(records: DataFrame) -> DataFrame:
         F.max("salary_min").alias("max_salary"),
         F.expr("sum(double(salary_min) * count) / sum(count)").alias("avg_salary"),
     )
-    return segments.withColumn("rank_in_tier", F.rank().over(Window.partitionBy("tier").orderBy(F.desc("median_salary"))))
+    best_paid_first = Window.partitionBy("tier").orderBy(F.desc("median_salary"))
+    return segments.withColumn("rank_in_tier", F.rank().over(best_paid_first))
 
 
 def salary_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

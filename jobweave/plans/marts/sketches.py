@@ -75,13 +75,17 @@ def dominant_companies(rows: DataFrame) -> DataFrame:
     groups = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(company_key, {TRACKED_COMPANIES})").alias("sketch")
     )
-    merged = groups.selectExpr("sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {TRACKED_COMPANIES}) AS sketch")
+    merged = groups.selectExpr(
+        "sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {TRACKED_COMPANIES}) AS sketch"
+    )
     leaders = merged.where("total_rows > 0").selectExpr(
-        "total_rows", f"inline(approx_top_k_estimate(sketch, {MOST_DOMINANT_COMPANIES})) AS (company_key, estimated_rows)"
+        "total_rows",
+        f"inline(approx_top_k_estimate(sketch, {MOST_DOMINANT_COMPANIES})) AS (company_key, estimated_rows)",
     )
     share = F.col("estimated_rows") / F.col("total_rows")
     over_cap = share > AT_MOST["top_company_share"]
-    return leaders.where(share > DOMINANT_SHARE).select("company_key", "total_rows", "estimated_rows", over_cap.alias("over_cap"))
+    dominant = leaders.where(share > DOMINANT_SHARE)
+    return dominant.select("company_key", "total_rows", "estimated_rows", over_cap.alias("over_cap"))
 
 
 def approx_dominant_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from jobweave.operators.reports import listed
 from jobweave.plans.resolve.positions import with_positions
 from jobweave.plans.resolve.profiles import MATCH_COLUMNS
 from jobweave.plans.standardize.canonical import read_postings
+from jobweave.plans.standardize.fields import SKILL_TEXTS, advert_skills
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.scratch import materialize
 
@@ -32,7 +33,8 @@ def demand_by_skill(positioned: DataFrame, skills: list[str]) -> DataFrame:
             F.count_distinct("position_id").alias("positions"),
         )
     )
-    every_skill = listed(positioned.sparkSession, "skill", [ANY_POSTING, *skills]).join(counts, "skill", "left").fillna(0)
+    names = listed(positioned.sparkSession, "skill", [ANY_POSTING, *skills])
+    every_skill = names.join(counts, "skill", "left").fillna(0)
     table = every_skill.agg(
         F.max("positions").alias("all_positions"),
         F.collect_list(F.when(F.col("skill") != ANY_POSTING, F.struct(*every_skill.columns))).alias("skills"),
@@ -56,7 +58,7 @@ def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_by_skill(with_positions(postings), inputs.rules.skills)
 
 
-def keyword_shares(postings: DataFrame, skill: str = KEYWORD, threshold: float = KEYWORD_THRESHOLD) -> DataFrame:
+def keyword_shares(postings: DataFrame, skill: str, threshold: float) -> DataFrame:
     """The share of postings that mention `skill`, per job family and overall, against a decision threshold."""
     families = postings.groupBy(F.col("job_family_group").alias("segment")).agg(
         F.count("*").alias("postings"), F.count_if(F.array_contains("skills", skill)).alias("mentioning")
@@ -66,23 +68,30 @@ def keyword_shares(postings: DataFrame, skill: str = KEYWORD, threshold: float =
     return families.union(overall).withColumns({"share": share, "meets_threshold": or_else(share >= threshold, False)})
 
 
-def keyword_share_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide whether at least 40% of postings mention Snowflake, overall and per job family."""
-    return keyword_shares(read_postings(Inputs(spark, data_dir), "job_family_group", "skills"))
+def keyword_share_decision(
+    spark: SparkSession, data_dir: str, skill: str = KEYWORD, threshold: float = KEYWORD_THRESHOLD
+) -> DataFrame:
+    """Decide whether enough postings mention a skill (40% and Snowflake by default), overall and per job family."""
+    inputs = Inputs(spark, data_dir)
+    spellings = [alias for alias in inputs.rules.skill_aliases if alias.skill == skill]
+    postings = read_postings(inputs, "job_family_group", *SKILL_TEXTS).withColumn("skills", advert_skills(spellings))
+    return keyword_shares(postings, skill, threshold)
 
 
 def monthly_skill_shares(postings: DataFrame, skills: list[str]) -> DataFrame:
     """Each skill's share of the postings published, or else first collected, in each month."""
     month = F.trunc(F.coalesce("posted_date", utc_day("first_fetched_at")), "month").alias("month_start")
     counts = postings.select(month, _each_skill_and_any().alias("skill")).groupBy("month_start", "skill").count()
-    months = counts.groupBy("month_start").agg(F.map_from_entries(F.collect_list(F.struct("skill", "count"))).alias("counts"))
+    by_skill = F.map_from_entries(F.collect_list(F.struct("skill", "count")))
+    months = counts.groupBy("month_start").agg(by_skill.alias("counts"))
     shares = months.withColumn("skill", F.explode(text_array(skills))).select(
         "skill",
         "month_start",
         or_else(F.try_element_at("counts", "skill"), 0).alias("postings"),
         F.col("counts")[ANY_POSTING].alias("month_postings"),
     )
-    month_before = Window.partitionBy("skill").orderBy(F.year("month_start") * 12 + F.month("month_start")).rangeBetween(-1, -1)
+    month_number = F.year("month_start") * 12 + F.month("month_start")
+    month_before = Window.partitionBy("skill").orderBy(month_number).rangeBetween(-1, -1)
     shares = shares.withColumn("share", ratio("postings", "month_postings"))
     return shares.withColumn("previous_share", F.first("share").over(month_before))
 
@@ -122,9 +131,11 @@ def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_premiums(postings: DataFrame) -> DataFrame:
     """Per skill, the mean stated salary against the mean usual for the same job families and tiers."""
-    stated = postings.where("salary_min IS NOT NULL AND NOT is_salary_estimated").withColumn("skill", _each_skill_and_any())
-    cells = stated.groupBy("job_family_group", "tier", "skill").agg(F.count("*").alias("size"), F.avg("salary_min").alias("mean"))
-    usual = F.max(F.when(F.col("skill") == ANY_POSTING, F.col("mean"))).over(Window.partitionBy("job_family_group", "tier"))
+    stated = postings.where("salary_min IS NOT NULL AND NOT is_salary_estimated")
+    segment = ("job_family_group", "tier")
+    mentions = stated.withColumn("skill", _each_skill_and_any())
+    cells = mentions.groupBy(*segment, "skill").agg(F.count("*").alias("size"), F.avg("salary_min").alias("mean"))
+    usual = F.max(F.when(F.col("skill") == ANY_POSTING, F.col("mean"))).over(Window.partitionBy(*segment))
     skills = cells.withColumn("usual", usual).where(F.col("skill") != ANY_POSTING).groupBy("skill")
     return skills.agg(
         F.sum("size").alias("postings"),

@@ -33,7 +33,8 @@ def store_star(postings: DataFrame, rules: Rules, warehouse: Warehouse) -> DataF
 
     A member's id is computed from its value. Facts therefore need no lookup, and every rebuild gives the same ids.
     """
-    members = postings.selectExpr("posting_id", "company_name", *DIMENSIONS.values(), *MEASURES).fillna({"location": UNKNOWN})
+    members = postings.select("posting_id", "company_name", *DIMENSIONS.values(), *MEASURES)
+    members = members.fillna({"location": UNKNOWN})
     keyed = materialize(members.withColumns({f"{name}_id": _member_id(name) for name in DIMENSIONS}))
     writes = (
         partial(warehouse.table(f"dim_{name}").replace, rows, check=partial(expect_key, key=[f"{name}_id"]))
@@ -50,10 +51,13 @@ def store_star(postings: DataFrame, rules: Rules, warehouse: Warehouse) -> DataF
 
 
 def with_attributes(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Join facts to their members. Only the company dimension grows with the data, and only it can be hot."""
+    """Join facts to their members. Only the company dimension can grow too large for Spark to broadcast."""
     for name, dimension in dimensions.items():
         members, key = dimension.withColumn(f"has_{name}", F.lit(True)), [f"{name}_id"]
-        facts = salted_join(facts, members, key, "posting_id", "left") if name == "company" else facts.join(members, key, "left")
+        if name == "company":
+            facts = salted_join(facts, members, key, spread_by="posting_id", how="left")
+        else:
+            facts = facts.join(members, key, "left")
     return facts
 
 
@@ -82,7 +86,8 @@ def _member_id(dimension: str) -> Column:
         # Companies are numerous enough for 64-bit hashes to collide.
         return F.md5("company_key")
     if dimension == "date":
-        return or_else(F.expr("year(posted_date) * 10000 + month(posted_date) * 100 + day(posted_date)"), UNKNOWN_DATE_ID)
+        day_number = F.expr("year(posted_date) * 10000 + month(posted_date) * 100 + day(posted_date)")
+        return or_else(day_number, UNKNOWN_DATE_ID)
     return F.xxhash64(DIMENSIONS[dimension])
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import or_else, ratio, text_array
+from jobweave.functions.common import looked_up, or_else, ratio
 from jobweave.functions.salaries import PAY_TYPES
 from jobweave.functions.tiers import NO_TIER_MARKS
 from jobweave.operators.reports import report_rows
@@ -13,6 +13,7 @@ from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
 from jobweave.sources.schemas import ADVERT_MANIFEST
 from jobweave.sources.sheets import read_sheets
+from jobweave.sources.warehouse import Warehouse
 
 # The checks and their thresholds: what a batch must have at least, and what it may have at most.
 AT_LEAST = {
@@ -32,38 +33,49 @@ AT_MOST = {
 }
 MIN_TITLES_PER_FAMILY = 3
 
+_AUDITED_COLUMNS = (
+    "company",
+    "job_family_group",
+    "source_platform",
+    "tier",
+    "salary_type",
+    "tier_blended",
+    "is_negative_control",
+)
+
 
 def coverage_checks(manifest: DataFrame, rules: Rules) -> DataFrame:
     """One row per check of a manifest's text cells: check_name, observed, threshold and passed.
 
-    The manifest is audited as it stands, since cleaning would erase the variety being checked. Every check is
-    evaluated, so one failure never hides another.
+    The manifest is audited as it stands, since cleaning would erase the variety being checked. All checks come
+    from one scan, and one failure never hides another.
     """
-    cells = manifest.fillna("")
-    of_rows = _checks(
-        row_count=F.count("*"),
-        missing_platforms=_missing("source_platform", rules.platform_codes),
-        missing_tiers=_missing("tier", rules.tier_names),
-        missing_salary_types=_missing("salary_type", PAY_TYPES),
-        tier_exceptions=F.count_if(F.col("tier").isin(*NO_TIER_MARKS)),
-        tier_blended=F.count_if(F.col("tier_blended") == "True"),
-        negative_controls=F.count_if(F.col("is_negative_control") == "True"),
-    )
-    of_companies = _checks(
-        distinct_companies=F.count("*"), top_company_share=or_else(ratio(F.max("count"), F.sum("count")), 0)
+    value, rows = F.col("value"), F.col("rows")
+
+    def of(column: str, measure: Column) -> Column:
+        return F.when(F.col("column") == column, measure)
+
+    def rows_with(column: str, *values: str) -> Column:
+        return or_else(F.sum(of(column, F.when(value.isin(*values), rows))), 0)
+
+    def missing(column: str, expected: Sequence[str]) -> Column:
+        return len(expected) - F.count_if(of(column, value.isin(list(expected))))
+
+    all_rows = or_else(F.sum(of("company", rows)), 0)
+    checks = _checks(
+        row_count=all_rows,
+        distinct_companies=F.count(of("company", value)),
+        top_company_share=or_else(ratio(F.max(of("company", rows)), all_rows), 0),
+        missing_families=missing("job_family_group", rules.families),
+        thin_families=F.count_if(of("job_family_group", F.col("titles") < MIN_TITLES_PER_FAMILY)),
+        missing_platforms=missing("source_platform", rules.platform_codes),
+        missing_tiers=missing("tier", rules.tier_names),
+        missing_salary_types=missing("salary_type", PAY_TYPES),
+        tier_exceptions=rows_with("tier", *NO_TIER_MARKS),
+        tier_blended=rows_with("tier_blended", "True"),
+        negative_controls=rows_with("is_negative_control", "True"),
     )
-    of_families = _checks(
-        missing_families=_missing("job_family_group", rules.families),
-        thin_families=F.count_if(F.col("titles") < MIN_TITLES_PER_FAMILY),
-    )
-    companies = cells.groupBy("company").count()
-    families = cells.groupBy("job_family_group").agg(F.count_distinct("title").alias("titles"))
-    return cells.select(of_rows).union(companies.select(of_companies)).union(families.select(of_families))
-
-
-def audit_manifest_sheets(spark: SparkSession, path: str, rules: Rules) -> DataFrame:
-    """`coverage_checks` of a manifest or answer key stored as CSV."""
-    return coverage_checks(read_sheets(spark, path, ADVERT_MANIFEST), rules)
+    return _value_counts(manifest).select(checks)
 
 
 def overall_verdict(checks: DataFrame) -> DataFrame:
@@ -74,15 +86,48 @@ def overall_verdict(checks: DataFrame) -> DataFrame:
     return checks.agg(F.bool_and("passed").alias("passed"), F.array_join(failed, ",").alias("failed_checks"), *totals)
 
 
+def store_audit(manifest: DataFrame, rules: Rules, warehouse: Warehouse) -> DataFrame:
+    """Store a manifest's `coverage_checks` and their `overall_verdict`, and return the checks."""
+    checks = warehouse.table("coverage_checks").replace(coverage_checks(manifest, rules))
+    warehouse.table("coverage_verdict").replace(overall_verdict(checks))
+    return checks
+
+
+def audit_manifest_sheets(spark: SparkSession, data_dir: str, sheets: str, output_dir: str | None = None) -> DataFrame:
+    """Check that the test adverts in a CSV manifest are diverse enough, and store the checks and one verdict."""
+    manifest = read_sheets(spark, sheets, ADVERT_MANIFEST)
+    return store_audit(manifest, Rules(spark, data_dir), Warehouse(spark, output_dir))
+
+
 def coverage_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say in one row whether the advert manifest passes its coverage audit, with the batch's totals."""
     inputs = Inputs(spark, data_dir)
     return overall_verdict(coverage_checks(inputs.table("advert_manifest"), inputs.rules))
 
 
-def _missing(column: str, expected: Sequence[str]) -> Column:
-    seen = F.collect_set(F.when(F.col(column).isin(*expected), F.col(column)))
-    return F.size(F.array_except(text_array(expected), seen))
+def family_title_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per job family of the advert manifest, how many titles it uses and how many of the taxonomy's it lacks."""
+    inputs = Inputs(spark, data_dir)
+    taxonomy = looked_up(F.col("job_family_group"), inputs.rules.titles_by_family, "array<string>")
+    from_taxonomy = F.count_if(F.array_contains(taxonomy, F.col("title")))
+    titles = inputs.table("advert_manifest").fillna("").groupBy("job_family_group", "title").count()
+    return titles.groupBy("job_family_group").agg(
+        F.sum("count").alias("adverts"),
+        F.count("*").alias("titles"),
+        from_taxonomy.alias("taxonomy_titles"),
+        (or_else(F.array_size(taxonomy), 0) - from_taxonomy).alias("unused_titles"),
+        (F.count("*") < MIN_TITLES_PER_FAMILY).alias("is_thin"),
+    )
+
+
+def _value_counts(manifest: DataFrame) -> DataFrame:
+    """The `rows` of each `value` of each audited `column` and, for a job family, its distinct `titles`."""
+    cells = report_rows(
+        {"column": name, "value": F.col(name), "title": F.col("title") if name == "job_family_group" else ""}
+        for name in _AUDITED_COLUMNS
+    )
+    values = manifest.fillna("").select(cells).groupBy("column", "value")
+    return values.agg(F.count("*").alias("rows"), F.count_distinct("title").alias("titles"))
 
 
 def _checks(**observed: Column) -> Column:

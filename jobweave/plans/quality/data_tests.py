@@ -57,7 +57,8 @@ def mart_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Run unique, not-null, accepted-value, relationship and range tests on the canonical postings."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    return run_posting_tests(read_postings(inputs, *TESTED_COLUMNS), inputs.rules, warehouse.table("data_test_failures"))
+    postings = read_postings(inputs, *TESTED_COLUMNS)
+    return run_posting_tests(postings, inputs.rules, warehouse.table("data_test_failures"))
 
 
 def blocklist_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from jobweave.sources.inputs import Inputs
 from jobweave.sources.scratch import materialize
 
 ADVERT = ["source_platform", "source_posting_id"]
+OFFER = ["job_title", "tier", "salary_min"]
+ROLE_LABELS = ["role_id", "is_negative_control"]
 SWEEP_PERCENTS = (50, 60, 70, 80, 90, 100)
 
 
@@ -33,7 +35,9 @@ def pair_quality(labelled: DataFrame, **methods: Column) -> DataFrame:
     groupings = {"labels": F.col("role_id"), **methods}
     memberships = report_rows({"method": name, "group": digest(group)} for name, group in groupings.items())
     cells = labelled.select("role_id", memberships).groupBy("method", "group", "role_id").count()
-    groups = cells.groupBy("method", "group").agg(F.sum("count").alias("size"), F.sum(pair_count("count")).alias("correct"))
+    groups = cells.groupBy("method", "group").agg(
+        F.sum("count").alias("size"), F.sum(pair_count("count")).alias("correct")
+    )
 
     def total(method: str, value: Column) -> Column:
         return or_else(F.sum(F.when(F.col("method") == method, value)), 0)
@@ -77,11 +81,16 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
     weights = identified.groupBy("set_id", "tally").count().selectExpr("set_id AS id", "count AS weight", "tally")
     matches = SimilarSets(distinct_sets(identified), min(SWEEP_PERCENTS)).pair_counts(weights)
 
-    true = postings.groupBy("role_id").agg(pair_count(F.count("*")).alias("pairs")).selectExpr("'true'", "1", "1", "pairs")
-    reachable = compatible_pair_counts(postings, *BLOCK, "role_id").selectExpr("'reachable'", "1", "1", "candidate_pairs")
+    # Pairs that do not depend on the threshold are tallied as if their descriptions were identical.
+    def as_identical(tally: str, counted: DataFrame, pairs: Column | str) -> DataFrame:
+        return counted.select(F.lit(tally), F.lit(1).alias("shared"), F.lit(1).alias("either"), pairs)
+
+    true = as_identical("true", postings.groupBy("role_id").count(), pair_count("count"))
+    reachable = as_identical("reachable", compatible_pair_counts(postings, *BLOCK, "role_id"), "candidate_pairs")
 
     def pairs(tally: str, percent: int) -> Column:
-        return F.expr(f"coalesce(sum(pairs) FILTER (WHERE tally = '{tally}' AND shared * 100 >= either * {percent}), 0)")
+        counts = (F.col("tally") == tally) & (F.col("shared") * 100 >= F.col("either") * percent)
+        return or_else(F.sum(F.when(counts, F.col("pairs"))), 0)
 
     counts = report_rows(
         {"threshold_percent": percent}
@@ -97,28 +106,30 @@ def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_sweep(read_postings(inputs, *MATCH_COLUMNS, *ADVERT).join(hand_labels(inputs), ADVERT))
 
 
-def negative_control_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that postings which merely resemble another company's position have not been merged with others."""
-    inputs = Inputs(spark, data_dir)
-    offer = ["job_title", "tier", "salary_min"]
-    postings = materialize(read_positioned(inputs, *ADVERT, *offer).join(hand_labels(inputs), ADVERT, "left"))
-    controls = postings.where("is_negative_control")
+def control_findings(postings: DataFrame) -> DataFrame:
+    """For each negative control among positioned postings with their labels: its lookalikes and wrong merges."""
+    postings = materialize(postings.select("posting_id", "position_id", "company_key", *OFFER, *ROLE_LABELS))
+    by_company = postings.groupBy(*OFFER, "company_key").agg(F.count("*").alias("own_offers"))
+    by_company = with_group_totals(by_company, OFFER, "company_key", all_offers=F.sum("own_offers"))
+    labelled = postings.where("role_id IS NOT NULL")
+    by_role = labelled.groupBy("position_id", "role_id").agg(F.count("*").alias("own_role"))
+    by_role = with_group_totals(by_role, ["position_id"], "role_id", all_roles=F.sum("own_role"))
 
-    by_company = postings.groupBy(*offer, "company_key").count()
-    by_company = with_group_totals(by_company, offer, "company_key", everywhere=F.sum("count"))
+    controls = postings.where("is_negative_control")
     # An offer with a null title or salary joins nothing, and so has no lookalikes.
-    lookalikes = salted_join(controls, by_company, [*offer, "company_key"], "posting_id", how="left")
-
-    by_role = postings.where("role_id IS NOT NULL").groupBy("position_id", "role_id").agg(F.expr("count(*) AS labelled"))
-    by_role = with_group_totals(by_role, ["position_id"], "role_id", in_all=F.sum("labelled"))
-    merges = salted_join(controls, by_role, ["position_id", "role_id"], "posting_id")
-    return merges.join(lookalikes, "posting_id").selectExpr(
-        "posting_id",
-        "position_id",
-        "coalesce(everywhere - count, 0) AS lookalikes",
-        "in_all - labelled AS wrongly_merged",
-        "in_all = labelled AS passed",
+    lookalikes = salted_join(controls, by_company, [*OFFER, "company_key"], "posting_id", how="left").selectExpr(
+        "posting_id", "position_id", "coalesce(all_offers - own_offers, 0) AS lookalikes"
+    )
+    merges = salted_join(controls, by_role, ["position_id", "role_id"], "posting_id").selectExpr(
+        "posting_id", "all_roles - own_role AS wrongly_merged", "all_roles = own_role AS passed"
     )
+    return lookalikes.join(merges, "posting_id")
+
+
+def negative_control_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that postings which merely resemble another company's position have not been merged with others."""
+    inputs = Inputs(spark, data_dir)
+    return control_findings(read_positioned(inputs, *ADVERT, *OFFER).join(hand_labels(inputs), ADVERT, "left"))
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +138,8 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = read_postings(inputs, *ADVERT, "job_family_group", "tier").join(hand_labels(inputs), ADVERT)
     tier_label = F.when(F.col("tier_label").isin(*NO_TIER_MARKS), UNKNOWN).otherwise(F.col("tier_label"))
     comparisons = report_rows(
-        [
-            {"attribute": "job_family_group", "label_value": F.col("family_label"), "rule_value": F.col("job_family_group")},
-            {"attribute": "tier", "label_value": tier_label, "rule_value": F.col("tier")},
-        ]
+        {"attribute": name, "label_value": value, "rule_value": F.col(name)}
+        for name, value in {"job_family_group": F.col("family_label"), "tier": tier_label}.items()
     )
     label = ("attribute", "label_value")
     cells = labelled.select(comparisons).where("label_value IS NOT NULL").groupBy(*label, "rule_value")
@@ -144,5 +153,8 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_precision_and_recall(counts: DataFrame) -> DataFrame:
     return counts.withColumns(
-        {"pair_precision": ratio("correct_pairs", "predicted_pairs"), "pair_recall": ratio("correct_pairs", "true_pairs")}
+        {
+            "pair_precision": ratio("correct_pairs", "predicted_pairs"),
+            "pair_recall": ratio("correct_pairs", "true_pairs"),
+        }
     )

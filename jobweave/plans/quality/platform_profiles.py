@@ -1,9 +1,10 @@
 """What each platform's adverts look like before standardizing, and where the rules do not reach yet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import constant, evaluated_once, jaccard, or_else, ratio
+from jobweave.functions.common import constant, evaluated_once, jaccard, looked_up, or_else, ratio
+from jobweave.functions.labels import FIELD_LABELS, apparent_label
 from jobweave.functions.text import ascii_lower, is_blank, nfkc
 from jobweave.functions.titles import TAIL_MARK, constant_bigrams, title_bigrams
 from jobweave.operators.reports import report_rows
@@ -58,6 +59,28 @@ def notation_pattern_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.groupBy("source_platform").agg(rates)
 
 
+def field_label_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the labels that each platform puts before its texts, and show those that standardizing does not know.
+
+    A short run of letters before a text's first colon is taken for a label; the row without a label counts the
+    other texts. An unknown label stays in the text, where it lowers the similarity of reposts.
+    """
+    postings = read_postings(Inputs(spark, data_dir), "source_platform", *(f"cleaned_{raw}" for raw in FIELD_LABELS))
+    texts = report_rows({"field": raw, "text": F.col(f"cleaned_{raw}")} for raw in FIELD_LABELS)
+    labels = (
+        postings.select("source_platform", texts)
+        .where("text IS NOT NULL")
+        .groupBy("source_platform", "field", apparent_label(F.col("text")).alias("label"))
+        .agg(F.count("*").alias("postings"))
+    )
+    return labels.withColumns(
+        {
+            "share": F.col("postings") / F.sum("postings").over(Window.partitionBy("source_platform", "field")),
+            "is_known": F.array_contains(looked_up(F.col("field"), FIELD_LABELS, "array<string>"), F.col("label")),
+        }
+    )
+
+
 def unmapped_title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the titles that the taxonomy misses, each with the known title that shares most character pairs."""
     inputs = Inputs(spark, data_dir)
@@ -71,7 +94,8 @@ def unmapped_title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = F.transform(taxonomy, lambda rule: F.struct(-jaccard("bigrams", rule["bigrams"]), rule.alias("rule")))
     nearest = titles.withColumn("bigrams", evaluated_once(title_bigrams("title_core")))
-    nearest = nearest.withColumn("rule", F.array_min(scored)["rule"]).withColumn("similarity", jaccard("bigrams", "rule.bigrams"))
+    nearest = nearest.withColumn("rule", F.array_min(scored)["rule"])
+    nearest = nearest.withColumn("similarity", jaccard("bigrams", "rule.bigrams"))
     return nearest.selectExpr(
         "title_core",
         "postings",

@@ -29,4 +29,5 @@ def review_sample(spark: SparkSession, data_dir: str, output_dir: str | None = N
     postings = read_postings(Inputs(spark, data_dir), "posting_id", *STRATUM, "company_name", "title")
     sheet = Warehouse(spark, output_dir).sheets("review_sample")
     # The rule tables bound the number of strata, so the sample fits one sheet.
-    return sheet.replace(stratified_sample(materialize(postings)).repartition(1).sortWithinPartitions(*STRATUM, "posting_id"))
+    sample = stratified_sample(materialize(postings)).repartition(1)
+    return sheet.replace(sample.sortWithinPartitions(*STRATUM, "posting_id"))

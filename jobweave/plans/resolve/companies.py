@@ -35,7 +35,8 @@ def key_clusters(postings: DataFrame) -> DataFrame:
     clusters = connected_components(slip_links(keys)).toDF("company_key", "cluster")
     placed = keys.join(clusters, "company_key", "left").withColumn("cluster", F.coalesce("cluster", "company_key"))
     main_key = F.min_by("company_key", F.struct(-F.col("postings"), "company_key"))
-    return with_group_totals(placed, ["cluster"], "company_key", main_key=main_key, cluster_keys=F.count("*")).drop("cluster")
+    totals = {"main_key": main_key, "cluster_keys": F.count("*")}
+    return with_group_totals(placed, ["cluster"], "company_key", **totals).drop("cluster")
 
 
 def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

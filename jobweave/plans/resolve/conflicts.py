@@ -56,7 +56,8 @@ def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     per_position = stated_fields(positioned).groupBy("position_id")
     fields = per_position.agg(
         report_rows(
-            {"field": field, "stating": F.count(field), "agree": F.min(field) == F.max(field)} for field in COMPARED_FIELDS
+            {"field": field, "stating": F.count(field), "agree": F.min(field) == F.max(field)}
+            for field in COMPARED_FIELDS
         )
     )
     totals = fields.groupBy("field").agg(

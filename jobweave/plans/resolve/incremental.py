@@ -6,34 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobweave.operators.skew import salted_join
-from jobweave.plans.load.merge import BATCH_START, merge_postings, split_at
+from jobweave.plans.load.merge import BATCH_START, merge_raw_records, split_at
 from jobweave.plans.resolve.positions import position_assignments
 from jobweave.plans.resolve.profiles import BLOCK, MATCH_COLUMNS
-from jobweave.plans.standardize.canonical import canonical_postings
 from jobweave.sources.inputs import Inputs
+from jobweave.sources.scratch import scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
 
 def refresh_positions(warehouse: Warehouse) -> DataFrame:
     """Make the stored positions agree with the stored canonical table, and return them.
 
-    A position never leaves its block of company and job family. So only blocks that have gained, lost or
-    changed a posting are resolved again, which covers merges and splits alike.
+    A position never leaves its block of company and job family. So after a merge, only blocks that have gained,
+    lost or changed a posting are resolved again, which covers joined and split positions alike.
     """
-    table, source = warehouse.positions, {"canonical_version": warehouse.postings.version().number}
-    if table.note() != source:
-        postings = warehouse.postings.read().selectExpr("record_id", *MATCH_COLUMNS)
-        if table.version():
-            postings = salted_join(postings, changed_blocks(postings, table.read()), BLOCK, spread_by="posting_id")
-        table.add(position_assignments(postings), source)
+    postings = warehouse.postings.read().selectExpr("record_id", *MATCH_COLUMNS)
+    canonical, table = warehouse.postings.version(), warehouse.positions
+    resolved_version = (table.note() or {}).get("canonical_version", 0)
+    source = {"canonical_version": canonical.number}
+    with scratch_scope():
+        if resolved_version < canonical.replaced_in:
+            table.replace(position_assignments(postings), source)
+        elif resolved_version < canonical.number:
+            affected = salted_join(postings, changed_blocks(postings, table.read()), BLOCK, spread_by="posting_id")
+            table.add(position_assignments(affected), source)
     return table.read()
 
 
 def changed_blocks(postings: DataFrame, assignments: DataFrame) -> DataFrame:
     """The present and former blocks of the postings whose record is not the one that was assigned."""
-    former = assignments.select("posting_id", F.col("record_id").alias("former_record"), F.struct(*BLOCK).alias("former"))
+    block = F.struct(*BLOCK)
+    former = assignments.select("posting_id", F.col("record_id").alias("former_record"), block.alias("former_block"))
     changed = postings.join(former, "posting_id", "left").where("NOT record_id <=> former_record")
-    return changed.select(F.inline(F.array_compact(F.array(F.struct(*BLOCK), "former")))).distinct()
+    return changed.select(F.inline(F.array_compact(F.array(block, "former_block")))).distinct()
+
+
+def position_id_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each posting of `after` with its old and present position id, and whether it is 'new', 'kept' or 'moved'."""
+    compared = after.join(before.selectExpr("posting_id", "position_id AS old_position_id"), "posting_id", "left")
+    outcome = F.when(F.isnull("old_position_id"), "new").when(F.expr("old_position_id = position_id"), "kept")
+    return compared.select("posting_id", "old_position_id", "position_id", outcome.otherwise("moved").alias("outcome"))
 
 
 def incremental_position_update(
@@ -47,11 +59,7 @@ def incremental_position_update(
     warehouse = Warehouse(spark, output_dir)
     earlier, batch = split_at(inputs.raw, batch_start)
     if warehouse.postings.version() is None:
-        warehouse.postings.replace(canonical_postings(earlier, inputs.rules))
-    before = refresh_positions(warehouse).selectExpr("posting_id", "position_id AS old_position_id")
-    merge_postings(warehouse.postings, canonical_postings(batch, inputs.rules))
-    compared = refresh_positions(warehouse).join(before, "posting_id", "left")
-    outcome = F.when(F.isnull("old_position_id"), "new").when(F.expr("old_position_id = position_id"), "kept")
-    return warehouse.table("position_id_changes").replace(
-        compared.select("posting_id", "old_position_id", "position_id", outcome.otherwise("moved").alias("outcome"))
-    )
+        merge_raw_records(warehouse.postings, earlier, inputs.rules)
+    before = warehouse.positions.read() if warehouse.positions.version() else refresh_positions(warehouse)
+    merge_raw_records(warehouse.postings, batch, inputs.rules)
+    return warehouse.table("position_id_changes").replace(position_id_changes(before, refresh_positions(warehouse)))

@@ -16,7 +16,8 @@ def exact_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find adverts that appear with the same company, title and salary on several platforms."""
     salary = ("salary_min", "salary_max")
     postings = read_postings(Inputs(spark, data_dir), "posting_id", "source_platform", "company_key", "title", *salary)
-    offers = postings.where("salary_min IS NOT NULL").groupBy("company_key", ascii_lower("title").alias("title_key"), *salary)
+    title_key = ascii_lower("title").alias("title_key")
+    offers = postings.where("salary_min IS NOT NULL").groupBy("company_key", title_key, *salary)
     return (
         offers.agg(
             F.min("posting_id").alias("first_posting_id"),
@@ -39,7 +40,8 @@ def exact_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a company advertises one job title at several tiers, which are different positions."""
     columns = ("company_key", "job_title", "tier", "is_tier_blended", "salary_min", "salary_max")
-    postings = read_postings(Inputs(spark, data_dir), *columns).where(F.isnotnull("job_title") & (F.col("tier") != UNKNOWN))
+    is_classified = F.isnotnull("job_title") & (F.col("tier") != UNKNOWN)
+    postings = read_postings(Inputs(spark, data_dir), *columns).where(is_classified)
     tiers = postings.groupBy("company_key", "job_title", "tier").agg(
         F.count("*").over(Window.partitionBy("company_key", "job_title")).alias("tier_count"),
         F.count("*").alias("postings"),
@@ -63,7 +65,8 @@ def copied_description_pairs(postings: DataFrame) -> DataFrame:
     shared_verbatim = texts.where("party = id").selectExpr("id", "id", "1D")
 
     uses = uses.select("id", F.struct("id", "company_key").alias("use"), "posting_id")
-    by_company = member_pairs(near_duplicates(texts).union(shared_verbatim), uses.select("id", "use").distinct(), "id", "use")
+    text_pairs = near_duplicates(texts).union(shared_verbatim)
+    by_company = member_pairs(text_pairs, uses.select("id", "use").distinct(), "id", "use")
     pairs = member_pairs(by_company.where("a.company_key != b.company_key"), uses, "use", "posting_id")
     return pairs.selectExpr("least(a, b) AS posting_id_a", "greatest(a, b) AS posting_id_b", "similarity")
 

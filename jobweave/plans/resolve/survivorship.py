@@ -29,7 +29,12 @@ def trusted_records(positioned: DataFrame) -> DataFrame:
     and the platform set hold rule-table values only, so they stay small however large the position is.
     """
     trust = F.struct(
-        "is_salary_estimated", F.isnull("salary_max"), -F.unix_micros("fetched_at"), "posting_id", "salary_min", "salary_max"
+        "is_salary_estimated",
+        F.isnull("salary_max"),
+        -F.unix_micros("fetched_at"),
+        "posting_id",
+        "salary_min",
+        "salary_max",
     )
     merged = positioned.groupBy("position_id", *BLOCK).agg(
         F.count("*").alias("postings"),

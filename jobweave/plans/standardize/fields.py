@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobweave.functions import companies, places, salaries, tiers, titles
@@ -38,7 +38,7 @@ _CLEANED = {
 def derive(records: DataFrame, rules: Rules, columns: Sequence[str]) -> DataFrame:
     """Select `columns` from raw records, deriving those that are standard fields.
 
-    All texts are cleaned in a first projection, which leaves the steps to one stage of generated code.
+    Each text is cleaned once, in a first projection, however many steps read it.
     """
     steps, inputs = _steps_and_inputs(columns)
     texts = {name: F.col(raw) for name, raw in _CLEANED.items() if name in inputs}
@@ -61,6 +61,12 @@ def source_columns(columns: Sequence[str]) -> list[str]:
     return sorted({_CLEANED.get(name, name) for name in inputs})
 
 
+def advert_skills(aliases: Sequence[Row]) -> Column:
+    """The skills of `aliases` that any of the `SKILL_TEXTS` mentions."""
+    # Cleaned text holds no line feed, so no spelling can match across the joints.
+    return mentioned_skills(F.concat_ws("\n", *SKILL_TEXTS), aliases)
+
+
 def _company_key(records: DataFrame, rules: Rules) -> DataFrame:
     return records.withColumn("company_key", companies.company_key(F.col("company_name")))
 
@@ -155,8 +161,7 @@ def _date_details(records: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _skills(records: DataFrame, rules: Rules) -> DataFrame:
-    # Cleaned text holds no line feed, so no spelling can match across the joints.
-    return records.withColumn("skills", mentioned_skills(F.concat_ws("\n", *SKILL_TEXTS), rules.skill_aliases))
+    return records.withColumn("skills", advert_skills(rules.skill_aliases))
 
 
 class _Step(NamedTuple):

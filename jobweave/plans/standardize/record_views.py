@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobweave.functions.skills import mentioned_skills
 from jobweave.functions.text import clean, is_blank
 from jobweave.operators.skew import with_group_totals
-from jobweave.plans.standardize.fields import SKILL_TEXTS, derive
+from jobweave.plans.standardize.fields import SALARY_FIELDS, SKILL_TEXTS, derive
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
 
@@ -30,8 +30,8 @@ def normalize_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_field_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the platforms' field labels from the location, description, requirements and preferred texts."""
-    labelled = ((f"{text}_label", text) for text in SKILL_TEXTS)
-    return _per_record(spark, data_dir, "location_label", "location_text", *(name for pair in labelled for name in pair))
+    labelled = (name for text in SKILL_TEXTS for name in (f"{text}_label", text))
+    return _per_record(spark, data_dir, "location_label", "location_text", *labelled)
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def map_title_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn annual, monthly, plain-yen and in-text statements of pay into one annual range in man-yen."""
-    return _per_record(spark, data_dir, "salary_source", "salary_min", "salary_max", "is_salary_estimated", "salary_type")
+    return _per_record(spark, data_dir, *SALARY_FIELDS, "salary_type")
 
 
 def parse_posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,14 @@ def expand_roles(roles: DataFrame, rules: Rules, seed: int = SEED) -> DataFrame:
     A negative control gets a single advert. Each advert goes to a random platform, which omits pay and dates
     and names an agency at its own rates.
     """
-    count = F.when(F.col("is_negative_control"), 1).otherwise(Draws(seed, "role_id").between("adverts", *ADVERTS_PER_ROLE))
+    usual_count = Draws(seed, "role_id").between("adverts", *ADVERTS_PER_ROLE)
+    count = F.when(F.col("is_negative_control"), 1).otherwise(usual_count)
     draws = Draws(seed, "role_id", "variant")
     platforms = constant([platform.asDict() for platform in rules.platforms], f"array<struct<{_PLATFORM_HABITS}>>")
     adverts = (
         roles.withColumn("variant", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumns({"platform": draws.one_of("platform", platforms), "salary_type": draws.one_of("pay type", possible_pay_types())})
+        .withColumn("platform", draws.one_of("platform", platforms))
+        .withColumn("salary_type", draws.one_of("pay type", possible_pay_types()))
         .withColumn("source_posting_id", F.concat_ws("-", "platform.source_platform", "role_id", "variant"))
     )
     day = F.date_add(F.lit(FIRST_DAY), draws.between("day", 0, (LAST_DAY - FIRST_DAY).days)).cast("string")
@@ -68,7 +70,7 @@ def store_batch(adverts: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Da
     summary, _ = run_together(
         warehouse.spark,
         lambda: warehouse.table("batch_summary").replace(batch_summary(zone)),
-        lambda: warehouse.sheets("answer_key").replace(manifest_cells(zone)),
+        lambda: warehouse.answer_key.replace(manifest_cells(zone)),
     )
     return zone, summary
 
@@ -83,7 +85,9 @@ def batch_summary(adverts: DataFrame) -> DataFrame:
     return counts.fillna(ALL)
 
 
-def expand_roles_to_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def expand_roles_to_raw_zone(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Expand the role specifications into adverts, store them as a raw zone with an answer key, and list them."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)

@@ -25,26 +25,34 @@ NEGATIVE_CONTROL_RATE = Fraction(15, 160)
 SALARY_JITTER = (-30, 30)
 SALARY_SPREAD = (100, 250)
 
+# The ids of the two special kinds of role.
+TIERLESS_ID = "tierexc-%d"
+NEGATIVE_CONTROL_ID = "neg-%d"
+
 COPIED_FROM_TEMPLATE = ("job_family_group", "title", "tier", "salary_min", "salary_max")
 
 
 def draw_roles(companies: DataFrame, rules: Rules, seed: int = SEED) -> DataFrame:
-    """One role for each distinct `company`, numbered in a random order by `role_id`.
+    """One role for each distinct `company`, with a `role_id` such as '17' or, for a role without a tier, 'tierexc-3'.
 
-    The first numbers are the roles without a tier, so their count is exact and not merely expected.
+    The companies are put in a random order and the first get no tier, so that count is exact and not merely expected.
     """
     draws = Draws(seed, "company")
-    roles = numbered(companies.withColumn("lot", draws.bits("role order")), ["lot", "company"], "role_id")
-    has_tier = F.col("role_id") >= max(1, round(roles.count() * TIERLESS_RATE / (1 + TIERLESS_RATE)))
-    titles_of = {family: [rule.job_title for rule in rules.titles if rule.job_family_group == family] for family in rules.families}
+    roles = numbered(companies.withColumn("lot", draws.bits("role order")), ["lot", "company"], "number")
+    tierless = max(1, round(roles.count() * TIERLESS_RATE / (1 + TIERLESS_RATE)))
+    number = F.col("number")
+    has_tier = number >= tierless
+    role_id = F.when(has_tier, (number - tierless).cast("string")).otherwise(F.format_string(TIERLESS_ID, number))
     family = draws.one_of("family", text_array(rules.families))
-    tier = draws.one_of("tier", constant([tier.asDict() for tier in rules.tiers], "array<struct<tier:string,band_min:int>>"))
-    salary_min = F.when(has_tier, F.greatest(tier["band_min"] + draws.between("jitter", *SALARY_JITTER), F.lit(SALARY_FLOOR)))
+    tiers = constant([tier.asDict() for tier in rules.tiers], "array<struct<tier:string,band_min:int>>")
+    tier = draws.one_of("tier", tiers)
+    jittered = tier["band_min"] + draws.between("jitter", *SALARY_JITTER)
+    salary_min = F.when(has_tier, F.greatest(jittered, F.lit(SALARY_FLOOR)))
     return roles.select(
-        "role_id",
+        role_id.alias("role_id"),
         "company",
         family.alias("job_family_group"),
-        draws.one_of("title", looked_up(family, titles_of, "array<string>")).alias("title"),
+        draws.one_of("title", looked_up(family, rules.titles_by_family, "array<string>")).alias("title"),
         F.when(has_tier, tier["tier"]).otherwise(draws.one_of("no tier", text_array(NO_TIER_MARKS))).alias("tier"),
         _location(draws, rules).alias("location"),
         salary_min.alias("salary_min"),
@@ -69,9 +77,11 @@ def unused_companies(inputs: Inputs, used: DataFrame | None = None) -> DataFrame
     excluded = inputs.rules.table("blocked_companies")
     if used is not None:
         excluded = excluded.union(used.select("company").distinct())
-    sightings = company_spellings(inputs.raw, inputs.rules).selectExpr("company_key", "company_name", "false AS is_taken")
-    sightings = sightings.union(derive(excluded, inputs.rules, ["company_key"]).selectExpr("company_key", "NULL", "true"))
-    companies = sightings.groupBy("company_key").agg(F.min("company_name").alias("company"), F.max("is_taken").alias("is_taken"))
+    seen = company_spellings(inputs.raw, inputs.rules).selectExpr("company_key", "company_name", "false AS is_taken")
+    taken = derive(excluded, inputs.rules, ["company_key", "company_name"]).withColumn("is_taken", F.lit(True))
+    companies = seen.union(taken).groupBy("company_key").agg(
+        F.min("company_name").alias("company"), F.max("is_taken").alias("is_taken")
+    )
     return companies.where("NOT is_taken").select("company")
 
 
@@ -96,8 +106,8 @@ def draw_negative_controls(templates: DataFrame, companies: DataFrame, rules: Ru
     template_count = templates.count()
     draws = Draws(seed, "number")
     controls = companies.where(F.col("number") < int(template_count * NEGATIVE_CONTROL_RATE))
-    controls = controls.withColumn("template_no", draws.below("template", template_count)).join(templates, "template_no")
-    return controls.select(
+    controls = controls.withColumn("template_no", draws.below("template", template_count))
+    return controls.join(templates, "template_no").select(
         F.col("number").alias("control_no"),
         F.col("role_id").alias("template_role_id"),
         "company",
@@ -114,7 +124,8 @@ def build_negative_controls(spark: SparkSession, data_dir: str, seed: int = SEED
     """Make hard negatives for matching: roles that look like another role but belong to a different company."""
     inputs = Inputs(spark, data_dir)
     roles = inputs.table("role_specs")
-    return draw_negative_controls(roles.where("NOT is_negative_control"), unused_companies(inputs, roles), inputs.rules, seed)
+    templates = roles.where("NOT is_negative_control")
+    return draw_negative_controls(templates, unused_companies(inputs, roles), inputs.rules, seed)
 
 
 def _in_random_order(rows: DataFrame, key: str, seed: int) -> DataFrame:

@@ -21,9 +21,10 @@ COVERAGE_GAP_RATE = 0.3
 PREFERRED_LINES = (2, 4)
 DROPPED_LINES = (1, 2)
 
+# What follows a label, what joins blended requirements, and the description around the role's title.
 LABEL_MARK = "："
 BLEND_MARK = "／"
-DESCRIPTION = "%sを募集しています。"
+DESCRIPTION = "%sとしてご活躍いただきます。"
 
 
 def advert_texts(draws: Draws, rules: Rules) -> dict[str, Column]:
@@ -35,7 +36,8 @@ def advert_texts(draws: Draws, rules: Rules) -> dict[str, Column]:
     is_blended = F.col("tier").isin(rules.tier_names) & draws.chance("blend", TIER_BLEND_RATE)
 
     has_gap = draws.chance("gap", COVERAGE_GAP_RATE)
-    lines = draws.between("lines", *PREFERRED_LINES) - has_gap.cast("int") * draws.between("dropped lines", *DROPPED_LINES)
+    dropped = F.when(has_gap, draws.between("dropped lines", *DROPPED_LINES)).otherwise(0)
+    lines = draws.between("lines", *PREFERRED_LINES) - dropped
     preferred = F.slice(draws.shuffled("line order", F.col("preferred_pool")), 1, F.greatest(lines, F.lit(1)))
 
     bodies = {
@@ -53,7 +55,8 @@ def advert_texts(draws: Draws, rules: Rules) -> dict[str, Column]:
 
 def possible_pay_types() -> Column:
     """All pay types, or only the empty one for a role that lacks a salary."""
-    return F.when(F.isnotnull("salary_min") & F.isnotnull("salary_max"), text_array(PAY_TYPES)).otherwise(text_array([""]))
+    has_salary = F.isnotnull("salary_min") & F.isnotnull("salary_max")
+    return F.when(has_salary, text_array(PAY_TYPES)).otherwise(text_array([""]))
 
 
 def salary_text() -> Column:

@@ -10,6 +10,7 @@ class Folder:
     """A folder addressed through Hadoop's FileSystem API, so local paths, HDFS and object stores all work."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -40,20 +41,26 @@ class Folder:
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
-
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+            raise FileExistsError(f"{self.path}/{name}")
 
     def _visible_names(self) -> Iterator[str]:
         if not self._files.exists(self._path):
-            raise FileNotFoundError(self._path.toString())
+            raise FileNotFoundError(self.path)
         entries = self._files.listStatusIterator(self._path)
         while entries.hasNext():
             name = entries.next().getPath().getName()
             if not name.startswith(("_", ".")):
                 yield name
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside `parent`. It goes away at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/intermediate-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

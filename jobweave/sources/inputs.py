@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobweave.sources.filesystem import Folder
 from jobweave.sources.rules import Rules
 from jobweave.sources.schemas import DATA_TABLES, require_columns
 
@@ -32,8 +33,9 @@ class Inputs:
         return self.table("raw_postings")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a data table's files as a stream, oldest first."""
-        self._require_columns(name)
+        """Read a data table's files as a stream, oldest first. The table's directory may still be empty."""
+        if not Folder(self.spark, self.path(name)).is_empty():
+            self._require_columns(name)
         reader = self.spark.readStream.schema(DATA_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -7,22 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
 from jobweave.sources.filesystem import Folder
+from jobweave.sources.schemas import no_rows
 
 PLATFORM_COLUMN = "source_platform"
 
 
-def read_platform_folders(spark: SparkSession, zone: str, declared: StructType) -> DataFrame:
+def read_platform_folders(
+    spark: SparkSession, zone: str, declared: StructType, file_time: str | None = None
+) -> DataFrame:
     """Read the Parquet folders `<zone>/<platform>` or `<zone>/<key>=<platform>` as one table of `declared` types.
 
     Writers that infer types store whole numbers as doubles once a value is missing, and a column of nulls as
     integers. Spark can read such folders neither together nor under a common schema, so each is scanned with
-    its own types and converted. `source_platform` is the folder's name, and an absent column is null.
+    its own types and converted. Where a folder lacks a column, `source_platform` is the folder's name, the column
+    named by `file_time` is when the row's file was written, and any other is null.
     """
-    tables = [spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in declared])]
+    tables = [no_rows(spark, declared)]
     for name in Folder(spark, zone).names():
         if not Folder(spark, f"{zone}/{name}").is_empty():
-            platform = F.lit(name.rpartition("=")[2])
-            rows = spark.read.parquet(f"{zone}/{name}").withColumn(PLATFORM_COLUMN, platform)
+            rows = spark.read.parquet(f"{zone}/{name}")
+            defaults = {PLATFORM_COLUMN: F.lit(name.rpartition("=")[2])}
+            if file_time:
+                defaults[file_time] = F.col("_metadata.file_modification_time")
+            rows = rows.withColumns({column: value for column, value in defaults.items() if column not in rows.columns})
             stored = {field.name: field.dataType for field in rows.schema}
             tables.append(rows.select([_converted(field, stored.get(field.name)) for field in declared]))
     return reduce(DataFrame.union, tables)

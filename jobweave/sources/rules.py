@@ -51,6 +51,13 @@ class Rules:
     def families(self) -> list[str]:
         return sorted({title.job_family_group for title in self.titles})
 
+    @property
+    def titles_by_family(self) -> dict[str, list[str]]:
+        return {
+            family: [rule.job_title for rule in self.titles if rule.job_family_group == family]
+            for family in self.families
+        }
+
     @property
     def tier_names(self) -> list[str]:
         return [tier.tier for tier in self.tiers]

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables and of the canonical posting table."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -155,6 +157,11 @@ RULE_TABLES = {
 }
 
 
+def no_rows(spark: SparkSession, declared: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in declared]).limit(0)
+
+
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it in another type."""
 

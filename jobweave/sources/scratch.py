@@ -5,17 +5,19 @@ outlives the executors that computed it, and readers get column pruning and true
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from jobweave.sources.filesystem import Folder
+from jobweave.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_intermediate_folders: dict[tuple[str, str], str] = {}
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, durably, and return them without their lineage."""
-    path = f"{_intermediate_folder(rows.sparkSession)}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -42,17 +46,19 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return stored, observation.get
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the space of everything materialized in the block when it ends. The block must store its own results."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="jobweave-")
-
-
-def _intermediate_folder(spark: SparkSession) -> str:
-    """A folder of this application's own making, which goes away with it."""
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
-    if key not in _intermediate_folders:
-        path = f"{parent}/intermediate-{uuid4().hex}"
-        Folder(spark, path).create_temporary()
-        _intermediate_folders[key] = path
-    return _intermediate_folders[key]

@@ -1,7 +1,7 @@
 """Stored results: plain Parquet or CSV folders that become visible in one step.
 
-Every write goes to a new folder, called a part. A small commit file written afterwards lists the parts that
-now make up the table:
+Spark cannot replace or merge into a folder atomically. So every write goes to a new folder, called a part, and a
+small commit file written afterwards lists the parts that now make up the table:
 
     <table>/_commits/00000002.json
     <table>/00000001-5f0c9e1a/part-*.parquet
@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobweave.sources.filesystem import Folder
+from jobweave.sources.schemas import no_rows, require_schema
 from jobweave.sources.sheets import read_sheets, write_sheets
 
+# Once a table has more parts than this, its small ones are rewritten as one.
 MAX_PARTS = 12
+VERSION_DIGITS = 8
 
 Check = Callable[[DataFrame], None]
 
@@ -34,11 +37,12 @@ Check = Callable[[DataFrame], None]
 class Version:
     """One committed state of a table.
 
-    `parts` maps each part, oldest first, to its row count. `note` is whatever the job recorded together
-    with the data, such as the batch that it has just finished.
+    `parts` maps each part, oldest first, to its row count. `replaced_in` is the version since which rows have
+    only been added. `note` is whatever the job recorded with the data, such as the batch that it has finished.
     """
 
     number: int
+    replaced_in: int
     parts: dict[str, int]
     schema: dict[str, Any]
     note: Any
@@ -56,7 +60,7 @@ class Table:
     def version(self) -> Version | None:
         """The newest committed version, or None if the table has never been written."""
         number, step = 0, 1
-        # Commits are numbered without gaps, so galloping finds the last without listing them all.
+        # Commits are numbered without gaps, so steps that double and then halve find the last without a listing.
         while step:
             if self._commits.holds(_commit_name(number + step)):
                 number, step = number + step, step * 2
@@ -65,14 +69,16 @@ class Table:
         return Version(**json.loads(self._commits.read_text(_commit_name(number)))) if number else None
 
     def note(self) -> Any:
+        """What the last writer recorded with its rows, or None."""
         version = self.version()
         return version and version.note
 
     def read(self) -> DataFrame:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"no table has been committed at {self.path}")
-        return self._combine(list(version.parts), StructType.fromJson(version.schema))
+        """The table as it is now. Later writes do not affect the returned rows."""
+        return self._combine(*self._contents())
+
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        return self.read() if self.version() else no_rows(self.spark, schema)
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current files, for tools that read them directly."""
@@ -80,7 +86,7 @@ class Table:
         return [f"{self.path}/{part}" for part in (version.parts if version else ())]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer uses, for a retention policy to remove."""
+        """Folders that the current version does not use, for a retention policy to remove between runs."""
         current = self.folders()
         stored = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names())
         return [folder for folder in stored if folder not in current]
@@ -95,7 +101,7 @@ class Table:
         stored = self._combine(list(part), rows.schema)
         if check:
             check(stored)
-        self._commit(Version(number, part, rows.schema.jsonValue(), note))
+        self._commit(number, number, part, rows.schema, note)
         return stored
 
     def refresh(self, source: Any, build: Callable[[], DataFrame], check: Check | None = None) -> DataFrame:
@@ -103,20 +109,26 @@ class Table:
         return self.read() if self.note() == source else self.replace(build(), source, check)
 
     def add(self, rows: DataFrame, note: Any = None) -> None:
-        """Add `rows` without rewriting what is stored already.
+        """Add `rows`, which must have the stored schema, without rewriting what is stored already.
 
         `note` may be a function, which is called once the rows are written and so can report on them.
         """
         earlier = self.version()
-        number = _next_number(earlier)
-        part = self._new_part(rows, number)
         if earlier is None:
-            parts = part
-        else:
-            parts = {**earlier.parts, **{name: count for name, count in part.items() if count}}
+            self.replace(rows, note)
+            return
+        require_schema(f"the batch for {self.path}", rows.schema, StructType.fromJson(earlier.schema))
+        number = _next_number(earlier)
+        parts = earlier.parts | {name: count for name, count in self._new_part(rows, number).items() if count}
         if len(parts) > MAX_PARTS:
             parts = self._compact(parts, rows.schema, number)
-        self._commit(Version(number, parts, rows.schema.jsonValue(), note() if callable(note) else note))
+        self._commit(number, earlier.replaced_in, parts, rows.schema, note)
+
+    def _contents(self) -> tuple[list[str], StructType]:
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"no table has been committed at {self.path}")
+        return list(version.parts), StructType.fromJson(version.schema)
 
     def _compact(self, parts: dict[str, int], schema: StructType, number: int) -> dict[str, int]:
         """Rewrite the newest parts as one, leaving alone those that outweigh everything after them."""
@@ -125,16 +137,17 @@ class Table:
         while kept < len(names) - 2 and counts[kept] > sum(counts[kept + 1 :]):
             kept += 1
         merged = self._new_part(self._combine(names[kept:], schema).hint("rebalance"), number)
-        return {**{name: parts[name] for name in names[:kept]}, **merged}
+        return {name: parts[name] for name in names[:kept]} | merged
 
     def _new_part(self, rows: DataFrame, number: int) -> dict[str, int]:
-        name = f"{number:08d}-{uuid4().hex[:8]}"
+        name = f"{number:0{VERSION_DIGITS}d}-{uuid4().hex[:8]}"
         written = Observation()
         self._write_files(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{name}")
         return {name: written.get["rows"]}
 
-    def _commit(self, version: Version) -> None:
-        self._commits.create_text(_commit_name(version.number), json.dumps(asdict(version)))
+    def _commit(self, number: int, replaced_in: int, parts: dict[str, int], schema: StructType, note: Any) -> None:
+        version = Version(number, replaced_in, parts, schema.jsonValue(), note() if callable(note) else note)
+        self._commits.create_text(_commit_name(number), json.dumps(asdict(version)))
 
     def _combine(self, parts: list[str], schema: StructType) -> DataFrame:
         return reduce(DataFrame.union, (self._read_files(f"{self.path}/{part}", schema) for part in parts))
@@ -150,28 +163,33 @@ class Table:
 class KeyedTable(Table):
     """A table in which added rows take the place of all stored rows with the same key.
 
-    This gives MERGE semantics on plain Parquet at a cost that follows the size of the change.
+    This gives MERGE semantics on plain Parquet while writing only the rows that change.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         super().__init__(spark, path)
         self._key = list(key)
 
+    def read_with_superseded(self) -> DataFrame:
+        """The current rows mixed with some that they have replaced. Unlike `read`, this is a plain scan."""
+        return self._scan(*self._contents())
+
     def _combine(self, parts: list[str], schema: StructType) -> DataFrame:
         if len(parts) == 1:
-            return super()._combine(parts, schema)
-        newest = self._with_part(parts[1:], schema).groupBy(*self._key).agg(F.max("_part").alias("_newest"))
+            return self._scan(parts, schema)
+        written_in = F.expr(f"int(left(substring_index(_metadata.file_path, '/', -2), {VERSION_DIGITS}))")
+        later_keys = self._scan(parts[1:], schema).select(*self._key, written_in.alias("_version"))
+        newest = later_keys.groupBy(*self._key).agg(F.max("_version").alias("_newest"))
         return (
-            self._with_part(parts, schema)
+            self._scan(parts, schema)
+            .withColumn("_version", written_in)
             .join(newest, self._key, "left")
-            .where("_newest IS NULL OR _part = _newest")
+            .where("_newest IS NULL OR _version = _newest")
             .selectExpr(*schema.names)
         )
 
-    def _with_part(self, parts: list[str], schema: StructType) -> DataFrame:
-        """The parts' rows in one scan, each with the number of the version that wrote it."""
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
-        return rows.selectExpr("*", "int(left(substring_index(_metadata.file_path, '/', -2), 8)) AS _part")
+    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
 
 class SheetTable(Table):
@@ -185,7 +203,7 @@ class SheetTable(Table):
 
 
 def _commit_name(number: int) -> str:
-    return f"{number:08d}.json"
+    return f"{number:0{VERSION_DIGITS}d}.json"
 
 
 def _next_number(version: Version | None) -> int:

@@ -30,6 +30,11 @@ class Warehouse:
         """The position of each posting."""
         return self.keyed_table("position_assignments", "posting_id")
 
+    @property
+    def answer_key(self) -> SheetTable:
+        """The true values behind a batch of generated adverts."""
+        return self.sheets("answer_key")
+
     def table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
 

@@ -34,7 +34,8 @@ def self_contained(statement: str) -> str:
                 needed[name] = bodies[name]
 
     gather(statement)
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{body}\n)" for name, body in (needed | {"job": statement}).items())
+    needed["job"] = statement
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{body}\n)" for name, body in needed.items())
     return string.Template(f"WITH {definitions}\nSELECT * FROM job").safe_substitute(_text_functions())
 
 

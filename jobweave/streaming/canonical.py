@@ -4,15 +4,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobweave.plans.load.merge import merge_postings
-from jobweave.plans.standardize.canonical import canonical_postings
+from jobweave.plans.load.merge import merge_raw_records
 from jobweave.plans.standardize.records import invalid_records
 from jobweave.session import run_together
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
+from jobweave.sources.schemas import CANONICAL_POSTINGS
 from jobweave.sources.warehouse import Warehouse
 from jobweave.streaming.runtime import FILES_PER_BATCH, run_stream
 
+REPORTED_COLUMNS = (
+    "posting_id",
+    "record_id",
+    "fetched_at",
+    "company_key",
+    "title",
+    "job_family_group",
+    "tier",
+    "location",
+    "salary_min",
+    "salary_max",
+)
+
 
 def load_batch(warehouse: Warehouse, rules: Rules, raw: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch and quarantine its invalid rows.
@@ -20,13 +33,13 @@ def load_batch(warehouse: Warehouse, rules: Rules, raw: DataFrame, batch_id: int
     After a restart Spark hands over the unfinished batch again. The merge then finds its rows stale, and the
     quarantine recognizes the batch by its number.
     """
-    note = {"batch": batch_id}
+    invalid, note = invalid_records(raw, rules), {"batch": batch_id}
 
     def quarantine() -> None:
         if warehouse.quarantine.note() != note:
-            warehouse.quarantine.add(invalid_records(raw, rules), note)
+            warehouse.quarantine.add(invalid, note)
 
-    run_together(warehouse.spark, partial(merge_postings, warehouse.postings, canonical_postings(raw, rules)), quarantine)
+    run_together(warehouse.spark, partial(merge_raw_records, warehouse.postings, raw, rules), quarantine)
 
 
 def stream_canonical_upsert(
@@ -39,7 +52,7 @@ def stream_canonical_upsert(
     """Standardize raw records as they arrive and merge them into the canonical table; return its main columns."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    writer = inputs.stream("raw_postings", files_per_batch).writeStream.foreachBatch(partial(load_batch, warehouse, inputs.rules))
+    arriving = inputs.stream("raw_postings", files_per_batch)
+    writer = arriving.writeStream.foreachBatch(partial(load_batch, warehouse, inputs.rules))
     run_stream(spark, writer, warehouse.checkpoint("canonical_postings"), every)
-    identity = ("posting_id", "record_id", "fetched_at", "company_key", "title")
-    return warehouse.postings.read().select(*identity, "job_family_group", "tier", "location", "salary_min", "salary_max")
+    return warehouse.postings.read_or_empty(CANONICAL_POSTINGS).select(*REPORTED_COLUMNS)

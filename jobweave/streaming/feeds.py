@@ -51,7 +51,8 @@ def stream_feed_ingest(
     """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    routed = first_deliveries(routed_messages(inputs.stream("platform_feeds", files_per_batch), inputs.rules), "message_id")
+    arriving = inputs.stream("platform_feeds", files_per_batch)
+    routed = first_deliveries(routed_messages(arriving, inputs.rules), "message_id")
     sink = f"{warehouse.folder}/feed_messages"
     writer = routed.writeStream.format("parquet").partitionBy("outcome").option("path", sink)
     run_stream(spark, writer, warehouse.checkpoint("feed_messages"), every)

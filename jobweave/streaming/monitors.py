@@ -47,7 +47,7 @@ def stream_daily_intake(
     counts = daily_intake(inputs.stream("raw_postings", files_per_batch), inputs.rules)
     writer = counts.writeStream.outputMode("complete").foreachBatch(lambda rows, batch_id: table.replace(rows))
     run_stream(spark, writer, warehouse.checkpoint("daily_intake"), every)
-    return table.read()
+    return table.read_or_empty(counts.schema)
 
 
 def salary_movements(raw: DataFrame, rules: Rules) -> DataFrame:
@@ -55,10 +55,12 @@ def salary_movements(raw: DataFrame, rules: Rules) -> DataFrame:
 
     Minima and maxima ignore order and repeats, and take a fixed amount of state per advert.
     """
-    records = derive(valid_records(raw, rules), rules, ["posting_id", *RECENCY, "salary_min"]).where("salary_min IS NOT NULL")
+    records = derive(valid_records(raw, rules), rules, ["posting_id", *RECENCY, "salary_min"])
     quote = F.struct(*RECENCY, "salary_min")
-    adverts = records.groupBy("posting_id").agg(
-        F.min(quote).alias("first"), F.max(quote).alias("last"), (F.min("salary_min") < F.max("salary_min")).alias("has_moved")
+    adverts = records.where("salary_min IS NOT NULL").groupBy("posting_id").agg(
+        F.min(quote).alias("first"),
+        F.max(quote).alias("last"),
+        (F.min("salary_min") < F.max("salary_min")).alias("has_moved"),
     )
     change = F.col("last.salary_min") - F.col("first.salary_min")
     return adverts.where("has_moved").select(
@@ -87,4 +89,4 @@ def stream_salary_revisions(
     movements = salary_movements(inputs.stream("raw_postings", files_per_batch), inputs.rules)
     writer = movements.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: table.add(rows))
     run_stream(spark, writer, warehouse.checkpoint("salary_revisions"), every)
-    return table.read().where("direction IS NOT NULL")
+    return table.read_or_empty(movements.schema).where("direction IS NOT NULL")

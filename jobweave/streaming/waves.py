@@ -17,19 +17,22 @@ from jobweave.plans.standardize.fields import derive
 from jobweave.plans.standardize.records import valid_records
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
-from jobweave.sources.scratch import materialize
+from jobweave.sources.schemas import INSTANT, LONG, TEXT, schema
+from jobweave.sources.scratch import materialize, scratch_scope
 from jobweave.sources.warehouse import Warehouse
 from jobweave.streaming.runtime import FILES_PER_BATCH, run_stream
 
 QUIET_SECONDS = 14 * SECONDS_PER_DAY
 OFFER = ("company_key", "title_key")
+WAVES = schema(**dict.fromkeys(OFFER, TEXT), wave_start=INSTANT, wave_end=INSTANT, postings=LONG, platform_count=LONG)
 
 
 def sightings(raw: DataFrame, rules: Rules) -> DataFrame:
     """When each advert was first and last seen under each company and title in each period."""
-    records = derive(valid_records(raw, rules), rules, ["company_key", "title", "posting_id", "source_platform", "fetched_at"])
+    advert = ("posting_id", "source_platform")
+    records = derive(valid_records(raw, rules), rules, ["company_key", "title", *advert, "fetched_at"])
     period = F.floor(F.unix_seconds("fetched_at") / QUIET_SECONDS).alias("period")
-    grouped = records.groupBy("company_key", ascii_lower("title").alias("title_key"), period, "posting_id", "source_platform")
+    grouped = records.groupBy("company_key", ascii_lower("title").alias("title_key"), period, *advert)
     return grouped.agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
 
 
@@ -38,7 +41,8 @@ def waves(seen: DataFrame) -> DataFrame:
     periods = seen.groupBy(*OFFER, "period").agg(F.min("first_seen").alias("opens"), F.max("last_seen").alias("closes"))
     in_time = Window.partitionBy(*OFFER).orderBy("period")
     gap = F.unix_micros("opens") - F.unix_micros(F.lag("closes").over(in_time))
-    starts = periods.withColumn("start", F.when(gap <= QUIET_SECONDS * MICROS_PER_SECOND, None).otherwise(F.col("opens")))
+    continues = gap <= QUIET_SECONDS * MICROS_PER_SECOND
+    starts = periods.withColumn("start", F.when(continues, None).otherwise(F.col("opens")))
     wave_of_period = starts.select(*OFFER, "period", F.max("start").over(in_time).alias("wave_start"))
     return (
         salted_join(seen, wave_of_period, [*OFFER, "period"], spread_by="posting_id")
@@ -60,10 +64,11 @@ def update_waves(warehouse: Warehouse, rules: Rules, raw: DataFrame, batch_id: i
     if table.note() != note:
         table.add(sightings(raw, rules).withColumn("batch", F.lit(batch_id).cast("long")), note)
     seen = table.read()
-    if batch_id > 0:
-        touched = seen.where(F.col("batch") == batch_id).select(*OFFER).distinct()
-        seen = materialize(salted_join(seen, touched, OFFER, spread_by="posting_id"))
-    warehouse.keyed_table("repost_waves", *OFFER).add(waves(seen), note)
+    with scratch_scope():
+        if batch_id > 0:
+            touched = seen.where(F.col("batch") == batch_id).select(*OFFER).distinct()
+            seen = materialize(salted_join(seen, touched, OFFER, spread_by="posting_id"))
+        warehouse.keyed_table("repost_waves", *OFFER).add(waves(seen), note)
 
 
 def stream_repost_waves(
@@ -76,6 +81,7 @@ def stream_repost_waves(
     """Group arriving adverts of one company and title into waves that are more than 14 days apart."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    writer = inputs.stream("raw_postings", files_per_batch).writeStream.foreachBatch(partial(update_waves, warehouse, inputs.rules))
+    arriving = inputs.stream("raw_postings", files_per_batch)
+    writer = arriving.writeStream.foreachBatch(partial(update_waves, warehouse, inputs.rules))
     run_stream(spark, writer, warehouse.checkpoint("repost_waves"), every)
-    return warehouse.keyed_table("repost_waves", *OFFER).read()
+    return warehouse.keyed_table("repost_waves", *OFFER).read_or_empty(WAVES)
