@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.operators.skew import every_share, share_count, with_group_totals
+from jobweave.sources.scratch import materialize
 
 TILE_ENTRIES = 250
 
@@ -17,12 +18,18 @@ def pairs_across_parties(entries: DataFrame, bucket: Sequence[str], party: str)
     a randomly chosen entry, the bucket's host, stands on one side of the join only, so a bucket that one party
     dominates costs little and one that it fills costs nothing. Large buckets are cut into tiles across tasks.
     """
-    sized = with_group_totals(entries, bucket, "id", entries=F.count("*"), host=F.min_by(party, F.col("id")))
-    tiles = share_count(entries, F.col("entries"), TILE_ENTRIES)
-    entry = F.struct(*(name for name in entries.columns if name not in bucket))
-    guests = sized.where(f"{party} != host").select(*bucket, every_share(tiles).alias("tile"), entry.alias("a"))
-    everyone = sized.where("entries > 1").select(
-        *bucket, F.pmod(F.xxhash64("id"), tiles).alias("tile"), entry.alias("b"), "host"
+    sized = with_group_totals(
+        entries.withColumn("_party", F.xxhash64(party)),
+        bucket,
+        "id",
+        entries=F.count("*"),
+        host=F.min_by("_party", F.xxhash64("id")),
+        least_party=F.min("_party"),
+        greatest_party=F.max("_party"),
     )
-    once = f"b.{party} = host OR a.{party} < b.{party}"
-    return guests.join(everyone, [*bucket, "tile"]).where(once).select("a", "b")
+    mixed = materialize(sized.where("least_party < greatest_party").drop("least_party", "greatest_party"))
+    tiles = share_count(entries, F.col("entries"), TILE_ENTRIES)
+    entry = F.struct("_party", *(name for name in entries.columns if name not in bucket))
+    guests = mixed.where("_party != host").select(*bucket, every_share(tiles).alias("tile"), entry.alias("a"))
+    everyone = mixed.select(*bucket, F.pmod(F.xxhash64("id"), tiles).alias("tile"), entry.alias("b"), "host")
+    return guests.join(everyone, [*bucket, "tile"]).where("b._party = host OR a._party < b._party").select("a", "b")

@@ -13,9 +13,11 @@ from jobweave.sources.scratch import materialize
 SHINGLE_LENGTH = 5
 MIN_SIMILARITY = 0.8
 
-# A pair right at the threshold is missed with probability (1 - 0.8^8)^40 = 0.06%.
+# Texts are compared if they agree in two of 40 bands. That misses 0.6% of the pairs right at the threshold and
+# 0.005% at a similarity of 0.85, while only one in 90 of those that merely share half their shingles is compared.
 BANDS = 40
 BAND_SIZE = 8
+MIN_SHARED_BANDS = 2
 
 
 def near_duplicates(texts: DataFrame) -> DataFrame:
@@ -29,10 +31,11 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     def band_hashes(text: pa.Array) -> pa.Array:
         return minhash_bands(text, SHINGLE_LENGTH, BANDS, BAND_SIZE)
 
-    signed = materialize(texts.select("id", "party", band_hashes("text").alias("bands")))
+    signed = materialize(texts.select("id", F.xxhash64("party").alias("party"), band_hashes("text").alias("bands")))
     entries = signed.selectExpr("id", "party", "explode(bands) AS band")
     pairs = pairs_across_parties(entries, ["band"], "party")
-    candidates = pairs.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
+    shared_bands = pairs.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").groupBy("a", "b").count()
+    candidates = shared_bands.where(F.col("count") >= MIN_SHARED_BANDS)
     for side in ("a", "b"):
         candidates = candidates.join(texts.selectExpr(f"id AS {side}", f"text AS text_{side}"), side)
     similarity = jaccard(character_runs("text_a", SHINGLE_LENGTH), character_runs("text_b", SHINGLE_LENGTH))

@@ -75,10 +75,11 @@ def dominant_companies(rows: DataFrame) -> DataFrame:
     groups = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(company_key, {TRACKED_COMPANIES})").alias("sketch")
     )
-    merged = groups.selectExpr(
-        "sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {TRACKED_COMPANIES}) AS sketch"
+    # Spark cannot combine zero sketches. With a constant key, a task without any does not try to.
+    merged = groups.groupBy(F.lit(ALL)).agg(
+        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_COMPANIES})").alias("sketch")
     )
-    leaders = merged.where("total_rows > 0").selectExpr(
+    leaders = merged.selectExpr(
         "total_rows",
         f"inline(approx_top_k_estimate(sketch, {MOST_DOMINANT_COMPANIES})) AS (company_key, estimated_rows)",
     )

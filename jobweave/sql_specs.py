@@ -15,12 +15,17 @@ from pathlib import Path
 _COMPATIBILITY_CHARACTERS = "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}…㈱㈲" + "".join(map(chr, range(0xFF01, 0xFFA0)))
 
 
+def specification_names() -> list[str]:
+    """The names of all statements, those of jobs and those that only other statements select from."""
+    return sorted(_statements())
+
+
 def specification(name: str) -> str:
     """The statement for a job as one self-contained query over the input tables."""
-    return self_contained(_statements()[name])
+    return _self_contained(_statements()[name])
 
 
-def self_contained(statement: str) -> str:
+def _self_contained(statement: str) -> str:
     """Put the statements that `statement` selects from in front of it, and expand the text functions."""
     bodies = dict(_statements())
     if stand_in := re.match(r"-- with (\w+) as (\w+)", statement):
