@@ -22,7 +22,8 @@ COMPATIBILITY_SPACES = r"\x{00A0}\x{2000}-\x{200A}\x{202F}\x{205F}\x{3000}"
 SENTENCE_END = "。"
 ITEM_SEPARATOR = "、"
 
-_WORD = "([一-鿿々]{2,}|[ァ-ヺー]{2,}|[a-z][a-z0-9+#]+)"
+_JAPANESE_WORD = "[一-鿿々]{2,}|[ァ-ヺー]{2,}"
+_LATIN_WORD = "[a-z][a-z0-9+#]+"
 _TO_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -111,4 +112,9 @@ def whole_number(cell: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The distinct runs of kanji, of katakana and of Latin letters, which stand in for words; none for null."""
-    return F.array_distinct(all_matches(ascii_lower_prose(text), _WORD))
+    return F.array_distinct(all_matches(ascii_lower_prose(text), f"({_JAPANESE_WORD}|{_LATIN_WORD})"))
+
+
+def japanese_words(text: Column | str) -> Column:
+    """The `words` that are not in Latin letters."""
+    return F.array_distinct(all_matches(or_else(text, ""), f"({_JAPANESE_WORD})"))

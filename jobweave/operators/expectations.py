@@ -11,9 +11,8 @@ class DataTestFailure(RuntimeError):
 
 def expect_none(offenders: DataFrame, problem: str) -> None:
     """Fail, with an example, if `offenders` has any row."""
-    count, example = offenders.selectExpr("count(*)", "min(to_json(struct(*)))").first()
-    if count:
-        raise DataTestFailure(f"{problem}: {count} case(s), such as {example}")
+    if example := offenders.first():
+        raise DataTestFailure(f"{problem}: {offenders.count()} case(s), such as {example.asDict()}")
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ SETS_PER_CHUNK = 20_000
 CHARACTERS_PER_CHUNK = 100_000
 
 _ANY_KIND = -1
+_RUN_BITS = 63 - CHARACTERS_PER_CHUNK.bit_length()
 
 
 def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,15 +45,13 @@ def similar_within_scopes(key: str, percent: int, batches: Iterator[pa.RecordBat
 def minhash_bands(texts: pa.Array, run_length: int, bands: int, band_size: int) -> pa.Array:
     """For each text of at least `run_length` characters, one hash per band of its MinHash signature."""
     strings = texts.to_pylist()
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings))
     multipliers = _mixed(np.arange(1, bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     signatures = np.empty((bands * band_size, len(strings)), np.uint32)
-    # Texts are taken in groups small enough for their hashes to stay in the processor's cache.
-    firsts = np.flatnonzero(np.diff(np.cumsum(lengths) // CHARACTERS_PER_CHUNK, prepend=-1))
-    for first, end in zip(firsts, [*firsts[1:], len(strings)]):
-        runs, starts = _run_hashes("".join(strings[first:end]), lengths[first:end], run_length)
+    for chunk in _text_chunks(strings):
+        runs, counts = _run_hashes(strings[chunk], run_length)
+        runs, starts = runs.astype(np.uint32), np.cumsum(counts) - counts
         for row, multiplier in enumerate(multipliers):
-            signatures[row, first:end] = np.minimum.reduceat(runs * multiplier, starts)
+            signatures[row, chunk] = np.minimum.reduceat(runs * multiplier, starts)
     hashes = np.arange(bands, dtype=np.uint64)[:, None] << np.uint64(32)
     for values in signatures.reshape(band_size, bands, len(strings)):
         hashes = _mixed(hashes ^ values)
@@ -60,6 +59,18 @@ def minhash_bands(texts: pa.Array, run_length: int, bands: int, band_size: int)
     return pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))
 
 
+def run_similarities(left: pa.Array, right: pa.Array, run_length: int) -> pa.Array:
+    """For each pair of texts of at least `run_length` characters, the Jaccard similarity of their character runs."""
+    sides = left.to_pylist(), right.to_pylist()
+    similarities = np.empty(len(left))
+    for chunk in _text_chunks(sides[0]):
+        a, b = (_runs_by_row(side[chunk], run_length) for side in sides)
+        either = _sorted_set(np.concatenate([a, b]))
+        in_a, in_b, in_either = (np.bincount(runs >> _RUN_BITS) for runs in (a, b, either))
+        similarities[chunk] = (in_a + in_b - in_either) / in_either
+    return pa.array(similarities)
+
+
 def first_of_each_key(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep, within each batch, one row per value of the integer column `key`."""
     for batch in batches:
@@ -172,15 +183,35 @@ def _similarity_roots(sets: _TokenSets, kinds: pa.Array, percent: int) -> np.nda
     return roots
 
 
-def _run_hashes(joined: str, lengths: np.ndarray, run_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the character runs of texts joined end to end, and where each text's runs start."""
-    characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+def _text_chunks(texts: list[str]) -> Iterator[slice]:
+    """Stretches of texts that are short enough for their hashes to stay in the processor's cache."""
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    firsts = np.flatnonzero(np.diff(ends // CHARACTERS_PER_CHUNK, prepend=-1))
+    return map(slice, firsts, [*firsts[1:], len(texts)])
+
+
+def _run_hashes(texts: list[str], run_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the character runs of one text after another, and how many each text has."""
+    characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     hashes = np.zeros(len(characters) - run_length + 1, np.uint64)
     for shift in range(run_length):
         hashes = (hashes + characters[shift : shift + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
-    counts = lengths - run_length + 1
+    counts = np.fromiter(map(len, texts), np.int64, len(texts)) - run_length + 1
     within_a_text = np.arange(counts.sum()) + np.repeat(np.arange(len(counts)) * (run_length - 1), counts)
-    return _mixed(hashes[within_a_text]).astype(np.uint32), np.cumsum(counts) - counts
+    return _mixed(hashes[within_a_text]), counts
+
+
+def _runs_by_row(texts: list[str], run_length: int) -> np.ndarray:
+    """The distinct runs of each text, as its row number followed by `_RUN_BITS` bits of the run's hash."""
+    hashes, counts = _run_hashes(texts, run_length)
+    rows = np.repeat(np.arange(len(texts)), counts)
+    return _sorted_set(rows << _RUN_BITS | (hashes >> np.uint64(64 - _RUN_BITS)).view(np.int64))
+
+
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct non-negative values. For hashes this is much faster than `np.unique`."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -4,10 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import evaluated_once, jaccard
-from jobweave.functions.text import character_runs
+from jobweave.functions.common import evaluated_once
 from jobweave.operators.bucket_pairs import pairs_across_parties
-from jobweave.operators.kernels import minhash_bands
+from jobweave.operators.kernels import minhash_bands, run_similarities
 from jobweave.sources.scratch import materialize
 
 SHINGLE_LENGTH = 5
@@ -24,13 +23,17 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     """Pairs (a, b, similarity) of texts of different parties that share at least 80% of their shingles.
 
     `texts` (id, party, text) has one row per distinct text of at least `SHINGLE_LENGTH` characters and is read
-    several times. Texts are shingled over their whole length, and every similarity returned is exact.
+    several times. Texts are shingled over their whole length, and similarities are counted, not estimated.
     """
 
     @F.arrow_udf("array<bigint>")
     def band_hashes(text: pa.Array) -> pa.Array:
         return minhash_bands(text, SHINGLE_LENGTH, BANDS, BAND_SIZE)
 
+    @F.arrow_udf("double")
+    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
+        return run_similarities(left, right, SHINGLE_LENGTH)
+
     signed = materialize(texts.select("id", F.xxhash64("party").alias("party"), band_hashes("text").alias("bands")))
     entries = signed.selectExpr("id", "party", "explode(bands) AS band")
     pairs = pairs_across_parties(entries, ["band"], "party")
@@ -38,6 +41,5 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     candidates = shared_bands.where(F.col("count") >= MIN_SHARED_BANDS)
     for side in ("a", "b"):
         candidates = candidates.join(texts.selectExpr(f"id AS {side}", f"text AS text_{side}"), side)
-    similarity = jaccard(character_runs("text_a", SHINGLE_LENGTH), character_runs("text_b", SHINGLE_LENGTH))
-    scored = candidates.select("a", "b", evaluated_once(similarity).alias("similarity"))
+    scored = candidates.select("a", "b", evaluated_once(similarity("text_a", "text_b")).alias("similarity"))
     return scored.where(F.col("similarity") >= MIN_SIMILARITY)

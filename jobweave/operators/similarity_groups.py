@@ -16,7 +16,7 @@ from jobweave.operators.set_similarity import SET_COLUMNS, SimilarSets, distinct
 from jobweave.operators.skew import salted_join, with_group_totals
 from jobweave.sources.scratch import materialize
 
-TASK_SCOPE_ROWS = 20_000
+TASK_SCOPE_ROWS = 10_000
 
 
 def with_similarity_groups(rows: DataFrame, key: str, percent: int, scope_rows: int = TASK_SCOPE_ROWS) -> DataFrame:

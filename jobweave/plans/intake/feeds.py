@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import evaluated_once, looked_up
+from jobweave.functions.common import evaluated_once, looked_up, or_else
 from jobweave.operators.skew import with_group_totals
 from jobweave.plans.standardize.records import is_listed_platform
-from jobweave.session import run_together
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
 from jobweave.sources.schemas import CONTENT_COLUMNS
@@ -14,6 +13,7 @@ from jobweave.sources.scratch import materialize
 from jobweave.sources.warehouse import Warehouse
 
 MAPPED = "mapped"
+QUARANTINE = "quarantine"
 FEED_FIELDS = ("source_posting_id", *CONTENT_COLUMNS)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -41,29 +41,30 @@ def with_feed_fields(messages: DataFrame, rules: Rules) -> DataFrame:
 
 
 def ingest_platform_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Map the platforms' feed messages onto the raw schema, and quarantine unreadable ones with their payload."""
+    """Map the platforms' feed messages onto the raw schema, and quarantine unreadable ones with their payload.
+
+    Each payload is parsed once. One write sends mapped messages to the `folder` of their platform and all others,
+    with their `reason`, to the folder 'quarantine', so both become visible together.
+    """
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir)
-    messages = with_feed_fields(inputs.table("platform_feeds"), inputs.rules)
-    envelope = ("message_id", "source_platform", "received_at")
-    mapped = messages.where(F.col("status") == MAPPED).select(*envelope, *FEED_FIELDS).distinct()
-    rejected = messages.where(F.col("status") != MAPPED).selectExpr(*envelope, "payload", "status AS reason").distinct()
-    mapped, rejected = run_together(
-        spark,
-        lambda: warehouse.table("feed_postings", "source_platform").replace(mapped),
-        lambda: warehouse.table("feed_quarantine").replace(rejected),
-    )
-    return (
-        mapped.withColumn("status", F.lit(MAPPED))
-        .unionByName(rejected.withColumnRenamed("reason", "status"), allowMissingColumns=True)
-        .select("message_id", "source_platform", "status", *FEED_FIELDS)
+    is_mapped = F.col("status") == MAPPED
+    routed = with_feed_fields(inputs.table("platform_feeds").distinct(), inputs.rules).select(
+        "message_id",
+        "source_platform",
+        "received_at",
+        *FEED_FIELDS,
+        F.when(~is_mapped, F.col("payload")).alias("payload"),
+        F.when(~is_mapped, F.col("status")).alias("reason"),
+        F.when(is_mapped, F.col("source_platform")).otherwise(QUARANTINE).alias("folder"),
     )
+    stored = Warehouse(spark, output_dir).table("feed_zone", "folder").replace(routed)
+    return stored.select("message_id", "source_platform", or_else("reason", MAPPED).alias("status"), *FEED_FIELDS)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which payload keys each platform sends, since when, and which of them the mapping does not know."""
     inputs = Inputs(spark, data_dir)
-    mapped = with_entries(inputs.table("platform_feeds"), inputs.rules).where(F.col("status") == MAPPED)
+    mapped = with_entries(inputs.table_on_all_cores("platform_feeds"), inputs.rules).where(F.col("status") == MAPPED)
     messages = mapped.selectExpr(
         "message_id",
         "source_platform",

@@ -41,7 +41,7 @@ def posting_change_history(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the history of each advert's title and salary as numbered versions with validity periods."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    return warehouse.table("posting_history").replace(versions(inputs.raw, inputs.rules))
+    return warehouse.table("posting_history").replace(versions(inputs.table_on_all_cores("raw_postings"), inputs.rules))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

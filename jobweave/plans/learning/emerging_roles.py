@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from jobweave.functions.common import constant, text_array
 from jobweave.functions.draws import SEED
-from jobweave.functions.text import ascii_lower, ascii_lower_constant, null_if_empty, words
+from jobweave.functions.text import ascii_lower, ascii_lower_constant, japanese_words, null_if_empty
 from jobweave.functions.titles import UNMAPPED
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
-from jobweave.sources.scratch import materialize_and_measure
+from jobweave.sources.scratch import materialize, materialize_and_measure
 
 MAX_CLUSTERS = 8
 POSTINGS_PER_CLUSTER = 20
@@ -42,7 +42,7 @@ def role_proposals(postings: DataFrame, rules: Rules) -> DataFrame:
     counts without any addition after a slash, and a typing slip of a known title is not proposed.
     """
     title = null_if_empty(F.trim(F.substring_index(ascii_lower("title_core"), "/", 1)))
-    duties = F.filter(words("description"), lambda word: ~word.rlike("^[a-z]"))
+    duties = japanese_words("description")
     terms = F.concat(duties, F.transform("skills", lambda skill: F.concat(F.lit(_SKILL_MARK), skill)))
     is_mapped = F.col("job_family_group") != UNMAPPED
     is_candidate = ~is_mapped & (F.size("terms") > 0)
@@ -50,7 +50,7 @@ def role_proposals(postings: DataFrame, rules: Rules) -> DataFrame:
         postings.select("company_key", "job_family_group", title.alias("proposed_title"), terms.alias("terms")),
         candidates=F.count_if(is_candidate),
     )
-    unmapped = described.where(is_candidate)
+    unmapped = materialize(described.where(is_candidate))
     if measured["candidates"]:
         count = min(MAX_CLUSTERS, 2 + measured["candidates"] // POSTINGS_PER_CLUSTER)
         clustered, clusters = _cluster(unmapped, described.where(is_mapped), count)

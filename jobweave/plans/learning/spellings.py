@@ -9,7 +9,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import constant, looked_up, or_else, ratio
+from jobweave.functions.common import constant, evaluated_once, looked_up, or_else, ratio
 from jobweave.functions.text import all_matches, ascii_lower_prose
 from jobweave.operators.skew import with_group_totals
 from jobweave.plans.standardize.fields import SKILL_TEXTS, derive
@@ -35,15 +35,20 @@ def word_uses(texts: DataFrame, rules: Rules) -> DataFrame:
 
     Each row has one of the two. `skill` is what a known spelling stands for, and null for any other word.
     """
+    skill_of = {alias.spelling: alias.skill for alias in rules.skill_aliases}
     padded = F.concat_ws("\n\n", F.lit(""), *SKILL_TEXTS, F.lit(""))
     framed_words = F.array_distinct(all_matches(ascii_lower_prose(padded), _WORD_IN_FRAME))
-    adverts = texts.select("skills", framed_words.alias("framed"))
-    uses = adverts.selectExpr("skills", "explode(framed) AS framed").selectExpr(
-        "framed", "substr(framed, 2, length(framed) - 3) AS word", "explode(array_append(skills, NULL)) AS companion"
+    skills = F.transform("framed_words", lambda framed: looked_up(_without_frame(framed), skill_of))
+    # The null among an advert's companions gives each of its words the row that counts its frame.
+    companions = F.array_distinct(F.array_append(skills, F.lit(None).cast("string")))
+    uses = (
+        texts.select(evaluated_once(framed_words).alias("framed_words"))
+        .select("framed_words", F.explode(companions).alias("companion"))
+        .select("companion", F.explode("framed_words").alias("framed"))
     )
     frame = F.expr("if(companion IS NULL, concat(left(framed, 1), right(framed, 2)), NULL)").alias("frame")
-    known = looked_up(F.col("word"), {alias.spelling: alias.skill for alias in rules.skill_aliases})
-    return uses.groupBy("word", frame, "companion").count().withColumn("skill", known)
+    counts = uses.groupBy(_without_frame(F.col("framed")).alias("word"), frame, "companion").count()
+    return counts.withColumn("skill", looked_up(F.col("word"), skill_of))
 
 
 def skill_like_words(uses: DataFrame) -> DataFrame:
@@ -71,10 +76,10 @@ def spelling_proposals(texts: DataFrame, rules: Rules) -> DataFrame:
         aliases, lambda alias: alias.withField("resemblance", _resemblance(F.col("word"), alias["spelling"]))
     )
     resembling = F.filter(compared, lambda alias: alias["resemblance"] >= MIN_RESEMBLANCE)
+    candidates = materialize(skill_like_words(uses))
     options = (
-        skill_like_words(uses)
-        .select("*", F.inline_outer(resembling))
-        .join(_companions(uses, "word"), "word", "left")
+        candidates.select("*", F.inline_outer(resembling))
+        .join(_companions(uses.join(candidates, "word", "left_semi"), "word"), "word", "left")
         .join(_companions(uses.where("skill != companion"), "skill"), "skill", "left")
         .withColumn("usage_similarity", _cosine(F.col("word_companions"), F.col("skill_companions")))
     )
@@ -89,7 +94,11 @@ def discover_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose katakana, spaced and misspelt skill spellings for the alias table. Repeated texts count once."""
     inputs = Inputs(spark, data_dir)
     distinct_texts = inputs.raw.select(*(f"{text}_raw" for text in SKILL_TEXTS)).distinct()
-    return spelling_proposals(derive(distinct_texts, inputs.rules, [*SKILL_TEXTS, "skills"]), inputs.rules)
+    return spelling_proposals(derive(distinct_texts, inputs.rules, SKILL_TEXTS), inputs.rules)
+
+
+def _without_frame(framed: Column) -> Column:
+    return F.substr(framed, F.lit(2), F.length(framed) - 3)
 
 
 def _companions(uses: DataFrame, of: str) -> DataFrame:

@@ -35,6 +35,7 @@ def demand_by_skill(positioned: DataFrame, skills: list[str]) -> DataFrame:
     )
     names = listed(positioned.sparkSession, "skill", [ANY_POSTING, *skills])
     every_skill = names.join(counts, "skill", "left").fillna(0)
+    # The alias table bounds the number of skills, so they can be ranked within one row.
     table = every_skill.agg(
         F.max("positions").alias("all_positions"),
         F.collect_list(F.when(F.col("skill") != ANY_POSTING, F.struct(*every_skill.columns))).alias("skills"),

@@ -25,7 +25,7 @@ def normalize_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "description_text": "description_raw",
     }
     cleaned = (clean(source).alias(name) for name, source in sources.items())
-    return Inputs(spark, data_dir).raw.select("record_id", *cleaned).distinct()
+    return Inputs(spark, data_dir).table_on_all_cores("raw_postings").select("record_id", *cleaned).distinct()
 
 
 def split_field_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def canonical_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the skills that each record mentions, under one name per skill, and the texts that mention them."""
     inputs = Inputs(spark, data_dir)
-    texts = derive(inputs.raw, inputs.rules, ["record_id", *SKILL_TEXTS])
+    texts = derive(inputs.table_on_all_cores("raw_postings"), inputs.rules, ["record_id", *SKILL_TEXTS])
     found = texts.withColumns({text: mentioned_skills(F.col(text), inputs.rules.skill_aliases) for text in SKILL_TEXTS})
     mentions = found.distinct().withColumn("skill", F.explode(F.array_distinct(F.concat(*SKILL_TEXTS))))
     flags = (F.array_contains(text, F.col("skill")).alias(f"in_{text}") for text in SKILL_TEXTS)
@@ -100,4 +100,4 @@ def company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_record(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return derive(inputs.raw, inputs.rules, ["record_id", *fields]).distinct()
+    return derive(inputs.table_on_all_cores("raw_postings"), inputs.rules, ["record_id", *fields]).distinct()

@@ -91,6 +91,6 @@ def expand_roles_to_raw_zone(
     """Expand the role specifications into adverts, store them as a raw zone with an answer key, and list them."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    zone, _ = store_batch(expand_roles(inputs.table("role_specs"), inputs.rules, seed), warehouse)
+    zone, _ = store_batch(expand_roles(inputs.table_on_all_cores("role_specs"), inputs.rules, seed), warehouse)
     identity = ("role_id", "variant", "posting_id", "source_platform", "source_posting_id")
     return zone.select(*identity, "company_name", "raw_title", "salary_text", "posted_at", "agency")

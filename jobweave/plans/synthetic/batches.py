@@ -94,4 +94,4 @@ def recovered_answers(adverts: DataFrame, rules: Rules) -> DataFrame:
 def answer_key_recovery(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Standardize the adverts generated for the role specifications, and score every field against its known answer."""
     inputs = Inputs(spark, data_dir)
-    return recovered_answers(expand_roles(inputs.table("role_specs"), inputs.rules, seed), inputs.rules)
+    return recovered_answers(expand_roles(inputs.table_on_all_cores("role_specs"), inputs.rules, seed), inputs.rules)

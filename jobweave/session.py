@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column operation slows down building these large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -27,6 +27,11 @@ class Inputs:
         declared = DATA_TABLES[name]
         return self.spark.read.schema(declared).parquet(self.path(name)).selectExpr(*declared.names)
 
+    def table_on_all_cores(self, name: str) -> DataFrame:
+        """Like `table`, for costly work on each row. Only a table too small to give every core a split is shuffled."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
     @cached_property
     def raw(self) -> DataFrame:
         """The raw zone: one row each time an advert was collected."""

@@ -36,6 +36,18 @@ def test_every_node_gets_the_connected_node_of_least_rank(edges):
     assert {row["node"]: row["root"] for row in roots.to_pylist()} == brute_force.least_connected(a + b, edges)
 
 
+@many_examples
+@given(st.lists(st.tuples(st.text("ab𠮷", min_size=3), st.text("ab𠮷", min_size=3)), max_size=8))
+def test_run_similarities_agree_with_sets_of_substrings(pairs):
+    def runs(text):
+        return {text[start : start + 3] for start in range(len(text) - 2)}
+
+    sides = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+    with patch.object(kernels, "CHARACTERS_PER_CHUNK", 16):
+        found = kernels.run_similarities(*sides, 3).to_pylist()
+    assert found == [float(brute_force.jaccard(runs(a), runs(b))) for a, b in pairs]
+
+
 @many_examples
 @given(st.lists(st.text("ab𠮷", min_size=5), min_size=1, max_size=8))
 def test_a_signature_does_not_depend_on_the_neighbouring_texts(texts):

@@ -30,7 +30,7 @@ def test_unreadable_messages_are_quarantined_with_their_payload(spark, awkward_d
     assert Counter(values(messages, "status")) == {"mapped": 8, "malformed": 18, "unknown_platform": 13}
     first = values(messages.where("message_id = 0"), "source_posting_id", "raw_title", "salary_text")
     assert first == [("12345678901234567890", "SRE", "4000000")]
-    quarantined = values(warehouse.table("feed_quarantine").read(), "message_id", "payload")
+    quarantined = values(warehouse.table("feed_zone").read().where("folder = 'quarantine'"), "message_id", "payload")
     assert len(quarantined) == 31
     assert set(quarantined) <= set(values(read_arrow(awkward_dir, "platform_feeds"), "message_id", "payload"))
 
