@@ -131,6 +131,8 @@ class _TokenSets:
         self._width = len(frequency) + 1
         self._cells = np.sort(self._rows * self._width + rarity[tokens])
         self._unshared_tokens = np.count_nonzero(frequency == 1)
+        self._masks = np.zeros(len(sets), np.uint64)
+        np.bitwise_or.at(self._masks, self._rows, np.uint64(1) << (scoped & 63).view(np.uint64))
 
     def prefix_entries(self, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(token, row, rest), by token, for the tokens that can be the first shared with a similar set.
@@ -143,6 +145,11 @@ class _TokenSets:
         by_token = in_prefix[np.argsort(tokens[in_prefix], kind="stable")]
         return tokens[by_token], self._rows[by_token], rest[by_token]
 
+    def most_shared(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """A quick upper bound of `shared_tokens`: each bit in which two masks differ proves an unshared token."""
+        differing = np.bitwise_count(self._masks[first] ^ self._masks[second])
+        return (self.sizes[first] + self.sizes[second] - differing) // 2
+
     def shared_tokens(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """For each pair of rows, how many tokens both have."""
         sizes = self.sizes[first]
@@ -172,7 +179,8 @@ def _similarity_roots(sets: _TokenSets, kinds: pa.Array, percent: int) -> np.nda
         entry, partner = entry[is_open], partner[is_open]
         a, b = row[entry], row[partner]
         may_match = (roots[a] != roots[b]) & ((kind[a] == kind[b]) | (np.minimum(kind[a], kind[b]) == _ANY_KIND))
-        may_match &= sets.suffices(np.minimum(rest[entry], rest[partner]), a, b, percent)
+        most_shared = np.minimum(np.minimum(rest[entry], rest[partner]), sets.most_shared(a, b))
+        may_match &= sets.suffices(most_shared, a, b, percent)
         first, second = np.divmod(np.unique((a * len(kind) + b)[may_match]), len(kind))
         is_similar = sets.suffices(sets.shared_tokens(first, second), first, second, percent)
         if is_similar.any():

@@ -14,6 +14,9 @@ order, and which way the pair is found depends on the first token that they shar
 * Otherwise the sets share frequent tokens only, and their similarity depends on nothing but their sizes and
   frequent tokens. Sets that agree in those form a template, and templates are compared in their place. Any
   number of texts that add sentences of their own to the same boilerplate thus count as one.
+
+Each set also carries a 64-bit mask of its tokens. Every bit in which two masks differ proves a token that is not
+shared (Sandes et al., 2020), which rules out nearly all dissimilar candidates before they are shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -108,28 +111,32 @@ class SimilarSets:
 
         The last `frequent` tokens are the frequent ones. Tokens that no other set has only count in `size`.
         """
+        token_bit = "shiftleft(1L, int(token & 63))"
         occurrences = sets.selectExpr("id", "scope", "kind", "size(tokens) AS size", "explode(tokens) AS token")
         counted = with_group_totals(occurrences, ["scope", "token"], "id", sets=F.count("*")).where("sets > 1")
         ranked = counted.groupBy("id", "scope", "kind", "size").agg(
             F.expr("sort_array(collect_list(struct(sets, token))).token").alias("tokens"),
             F.expr(f"int(count_if(sets > {rare_token_sets}))").alias("frequent"),
+            F.expr(f"bit_or({token_bit})").alias("mask"),
+            F.expr(f"bit_or(if(sets > {rare_token_sets}, {token_bit}, 0))").alias("frequent_mask"),
         )
         return ranked.where(f"size(tokens) * 100 >= size * {self._percent}")
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
         """One row per token that can be the first shared with a similar set; `rest` counts tokens from it on."""
         tokens = sets.selectExpr("*", "size(tokens) AS listed", "posexplode(tokens) AS (place, token)")
-        entries = tokens.selectExpr("scope", "token", "id", "kind", "size", "frequent", "listed - place AS rest")
+        entries = tokens.withColumn("rest", F.col("listed") - F.col("place")).drop("tokens", "frequent_mask", "place")
         return entries.where(f"rest * 100 >= size * {self._percent}")
 
     def _promising(self, entry_pairs: DataFrame) -> DataFrame:
-        """Ids of the paired prefix entries that have enough tokens left to reach the threshold."""
-        enough = f"least(a.rest, b.rest) * {100 + self._percent} >= (a.size + b.size) * {self._percent}"
+        """Ids of the paired prefix entries that may share enough tokens to reach the threshold."""
+        most_shared = "least(a.rest, b.rest, (a.listed + b.listed - bit_count(a.mask ^ b.mask)) div 2)"
+        enough = f"{most_shared} * {100 + self._percent} >= (a.size + b.size) * {self._percent}"
         return entry_pairs.where(f"coalesce(a.kind = b.kind, true) AND {enough}").selectExpr("a.id AS a", "b.id AS b")
 
     def _rare_candidates(self) -> DataFrame:
         entries = self._prefixes(self._ranked).where("rest > frequent")
-        entries = entries.selectExpr("scope", "token", "struct(id, kind, size, rest)")
+        entries = entries.selectExpr("scope", "token", "struct(id, kind, size, listed, mask, rest)")
         pairs = entries.toDF("scope", "token", "a").join(entries.toDF("scope", "token", "b"), ["scope", "token"])
         return self._promising(pairs.where("a.id < b.id"))
 
@@ -153,8 +160,8 @@ class SimilarSets:
 
     def _template_members(self) -> DataFrame:
         """The sets that could be similar to another on frequent tokens alone, with just those tokens."""
-        frequent_tokens = F.expr("slice(tokens, -frequent, frequent)")
-        members = self._ranked.where(self._has_template).withColumn("tokens", frequent_tokens)
+        only_frequent = {"tokens": F.expr("slice(tokens, -frequent, frequent)"), "mask": F.col("frequent_mask")}
+        members = self._ranked.where(self._has_template).withColumns(only_frequent)
         return members.withColumn("template", digest("scope", "kind", "size", "tokens"))
 
     def _templates(self, members: DataFrame) -> DataFrame:
