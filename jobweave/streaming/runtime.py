@@ -1,6 +1,9 @@
 """Starting streams, and removing repeated deliveries from them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_changing_settings = Lock()
+
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
     """Process all files that have arrived and stop or, given an interval such as '5 minutes', keep going.
@@ -25,15 +30,8 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, e
     RocksDB on the executors' disks and not on their heaps, with a changelog in the checkpoint folder.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
+    with _state_settings(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        # A stream copies the session's settings when it starts.
-        for name in unset:
-            spark.conf.unset(name)
     query.awaitTermination()
 
 
@@ -44,3 +42,17 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     keeps a message that is delivered in a loop from flooding one partition.
     """
     return stream.mapInArrow(partial(first_of_each_key, key), stream.schema).dropDuplicates([key])
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the `STATE_SETTINGS` while a stream starts, which is when it copies the session's settings."""
+    with _changing_settings:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

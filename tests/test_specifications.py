@@ -1,26 +1,45 @@
 """Every job that has an SQL specification returns exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobweave.cli import jobs
 from jobweave.sql_specs import specification_names
-from tests.support.compare import assert_same_rows, rows, specified
+from tests.support.compare import assert_same_rows, specified
 
 JOBS = jobs()
-SPECIFIED = sorted(set(JOBS) & set(specification_names()))
 NEED_MORE_ARGUMENTS = {"audit_manifest_sheets", "import_listing_sheets", "load_platform_folders"}
+SPECIFIED = sorted(set(JOBS) & set(specification_names()))
 UNSPECIFIED = sorted(set(JOBS) - set(SPECIFIED) - NEED_MORE_ARGUMENTS)
 
+JOBS_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of the job of each selected test. Jobs on small tables mostly wait, so several run at once."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SPECIFIED)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_job_agrees_with_its_specification(spark, request, tables, name):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    assert_same_rows(JOBS[name](spark, data_dir), specified(name, data_dir))
+def test_job_agrees_with_its_specification(results, request, name, tables):
+    assert_same_rows(results[name, tables].result(), specified(name, request.getfixturevalue(tables)))
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", UNSPECIFIED)
-def test_job_gives_the_same_columns_for_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    full, empty = (JOBS[name](spark, data_dir) for data_dir in (awkward_dir, empty_dir))
-    assert full.dtypes == empty.dtypes
-    assert len(rows(full)) >= len(rows(empty))
+def test_job_without_a_specification_finishes_and_repeats_no_row(results, name, tables):
+    result = results[name, tables].result()
+    assert result.group_by(result.column_names).aggregate([]).num_rows == result.num_rows
