@@ -1,15 +1,17 @@
 """Skills named in lists or prose, under any of their spellings."""
 
 import re
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import looked_up
-from jobweave.functions.text import all_matches, ascii_lower_prose, longest_of
+from jobweave.functions.text import all_matches, longest_of, translate_prose
 
 _WORD_CHARACTER = "[a-z0-9]"
+_UPPER_LATIN_1 = [chr(code) for code in range(0xA1, 0x100)]
 
 
 def mentioned_skills(text: Column, aliases: Sequence[Row]) -> Column:
@@ -18,18 +20,32 @@ def mentioned_skills(text: Column, aliases: Sequence[Row]) -> Column:
     A spelling counts in any ASCII case if no ASCII letter or digit touches it. One scan finds the longest
     spelling at each place without consuming it, so spellings may overlap.
     """
-    skill_of = {alias.spelling: alias.skill for alias in aliases}
-    if not skill_of:
+    if not aliases:
         return F.array().cast("array<string>")
+    search_form = _search_form(aliases)
+    searched = translate_prose(text, "".join(search_form), "".join(search_form.values()))
+    skill_of = {alias.spelling.translate(str.maketrans(search_form)): alias.skill for alias in aliases}
     initials = re.escape("".join(sorted({spelling[0] for spelling in skill_of})))
     spelling_here = f"(?<!{_WORD_CHARACTER})(?=({longest_of(skill_of)})(?!{_WORD_CHARACTER}))"
     # Only at a possible first character does the search step back to try the spellings.
-    spellings = all_matches(ascii_lower_prose(text), f"[{initials}](?<={spelling_here}[{initials}])")
+    spellings = all_matches(searched, f"[{initials}](?<={spelling_here}[{initials}])")
     skills_at = {spelling: _skills_starting(spelling, skill_of) for spelling in skill_of}
     skills = F.transform(spellings, lambda spelling: looked_up(spelling, skills_at, "array<string>"))
     return F.array_distinct(F.flatten(skills))
 
 
+def _search_form(aliases: Sequence[Row]) -> dict[str, str]:
+    """The characters to replace in texts and spellings alike before searching.
+
+    Besides lowering A-Z, the first characters of Japanese spellings trade places with Latin-1 characters. That
+    changes no match but speeds up the search, because Java tests only Latin-1 character classes by table.
+    """
+    japanese_initials = sorted({alias.spelling[0] for alias in aliases if 0xFF < ord(alias.spelling[0]) <= 0xFFFF})
+    traded = dict(zip(japanese_initials, _UPPER_LATIN_1))
+    traded_back = {latin: japanese for japanese, latin in traded.items()}
+    return dict(zip(string.ascii_uppercase, string.ascii_lowercase)) | traded | traded_back
+
+
 def _skills_starting(spelling: str, skill_of: Mapping[str, str]) -> list[str]:
     """The skills of a spelling and of shorter ones that end at a word boundary within it, as `vue` in `vue.js`."""
     ends = (end for end in range(1, len(spelling) + 1) if not re.match(_WORD_CHARACTER, spelling[end:]))

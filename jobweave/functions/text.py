@@ -60,10 +60,18 @@ def ascii_lower(text: Column | str, deleting: str = "") -> Column:
     return F.translate(text, string.ascii_uppercase + deleting, string.ascii_lowercase)
 
 
+def translate_prose(text: Column | str, found: str, replacements: str) -> Column:
+    """Spark's `translate` for texts long enough to repay a Java call. Null becomes the empty text.
+
+    The characters to be replaced must lie below U+10000.
+    """
+    arguments = or_else(text, ""), F.lit(found), F.lit(replacements)
+    return F.java_method(F.lit(COMMONS_STRINGS), F.lit("replaceChars"), *arguments)
+
+
 def ascii_lower_prose(text: Column | str, deleting: str = "") -> Column:
-    """`ascii_lower` for texts long enough to repay a Java call. Null becomes the empty text."""
-    found, replacements = F.lit(string.ascii_uppercase + deleting), F.lit(string.ascii_lowercase)
-    return F.java_method(F.lit(COMMONS_STRINGS), F.lit("replaceChars"), or_else(text, ""), found, replacements)
+    """`ascii_lower` for long texts. Null becomes the empty text."""
+    return translate_prose(text, string.ascii_uppercase + deleting, string.ascii_lowercase)
 
 
 def ascii_lower_constant(text: str) -> str:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from jobweave.functions import identifiers, salaries
 from jobweave.functions.common import looked_up
 from jobweave.functions.text import clean, null_if_empty, whole_number
+from jobweave.operators.ordered import numbered
 from jobweave.plans.standardize.fields import derive
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
-from jobweave.sources.schemas import COLLECTED_LISTINGS
-from jobweave.sources.sheets import read_sheets
+from jobweave.sources.schemas import COLLECTED_LISTINGS, TEXT, require_columns, schema
+from jobweave.sources.scratch import materialize
+from jobweave.sources.sheets import read_sheets, sheet_columns
 from jobweave.sources.warehouse import Warehouse
 
 # Sheet columns that are written like a column of the raw zone, and follow its rule.
@@ -56,9 +58,24 @@ def standardized_listings(listings: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def read_listing_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """Comparison sheets under their declared schema, whatever the order of their columns and any further ones.
+
+    Sheets without a listing_id column get their lines numbered from 0, file by file.
+    """
+    declared = {field.name: field.dataType for field in COLLECTED_LISTINGS}
+    written = schema(**{name: declared.get(name, TEXT) for name in sheet_columns(spark, path) or declared})
+    lines = read_sheets(spark, path, written)
+    if "listing_id" not in written.names:
+        place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
+        lines = numbered(materialize(lines.withColumns(place)), list(place), "listing_id")
+    require_columns(path, lines.schema, COLLECTED_LISTINGS)
+    return lines.select(*declared)
+
+
 def import_listing_sheets(spark: SparkSession, data_dir: str, sheets: str, output_dir: str | None = None) -> DataFrame:
     """Read hand-collected comparison sheets from CSV, with ids as text, and store them as one typed table."""
-    listings = standardized_listings(read_sheets(spark, sheets, COLLECTED_LISTINGS), Rules(spark, data_dir))
+    listings = standardized_listings(read_listing_sheets(spark, sheets), Rules(spark, data_dir))
     return Warehouse(spark, output_dir).table("listings").replace(listings)
 
 

@@ -63,8 +63,7 @@ def load_platform_folders(
 
 def publish_market(warehouse: Warehouse) -> DataFrame:
     """Bring positions, position records and the market mart up to date with the stored canonical table."""
-    source = {"canonical_version": warehouse.postings.version().number}
-    postings = warehouse.postings.read()
+    postings, source = warehouse.postings.read(), warehouse.canonical_state()
     positions = refresh_positions(warehouse).select("posting_id", "position_id")
     records = warehouse.table("position_records").refresh(
         source, lambda: trusted_records(postings.join(positions, "posting_id"))

@@ -50,9 +50,8 @@ def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_fields(read_positioned(Inputs(spark, data_dir), *COMPARED_FIELDS, "is_salary_estimated"))
 
 
-def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per field, how often the postings of a position that state it agree."""
-    positioned = read_positioned(Inputs(spark, data_dir), *COMPARED_FIELDS, "is_salary_estimated")
+def agreement_by_field(positioned: DataFrame) -> DataFrame:
+    """Per compared field, the positions in which several postings state it, in which they agree, and none does."""
     per_position = stated_fields(positioned).groupBy("position_id")
     fields = per_position.agg(
         report_rows(
@@ -66,7 +65,7 @@ def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(stating = 0)").alias("silent_positions"),
     )
     return (
-        listed(spark, "field", COMPARED_FIELDS)
+        listed(positioned.sparkSession, "field", COMPARED_FIELDS)
         .join(totals, "field", "left")
         .fillna(0)
         .withColumn("agreement_rate", ratio("agreeing_positions", "comparable_positions"))
@@ -74,6 +73,11 @@ def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per field, how often the postings of a position that state it agree."""
+    return agreement_by_field(read_positioned(Inputs(spark, data_dir), *COMPARED_FIELDS, "is_salary_estimated"))
+
+
 def preferred_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the preferred skills that a posting omits although another source of its position lists them."""
     positioned = read_positioned(Inputs(spark, data_dir), "preferred")

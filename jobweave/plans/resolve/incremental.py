@@ -23,7 +23,7 @@ def refresh_positions(warehouse: Warehouse) -> DataFrame:
     postings = warehouse.postings.read().selectExpr("record_id", *MATCH_COLUMNS)
     canonical, table = warehouse.postings.version(), warehouse.positions
     resolved_version = (table.note() or {}).get("canonical_version", 0)
-    source = {"canonical_version": canonical.number}
+    source = warehouse.canonical_state()
     with scratch_scope():
         if resolved_version < canonical.replaced_in:
             table.replace(position_assignments(postings), source)

@@ -1,5 +1,7 @@
 """CSV sheets as spreadsheets write and expect them: a header, a byte-order mark and doubled quotes."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,11 @@ def write_sheets(rows: DataFrame, folder: str) -> None:
     rows.toDF(BYTE_ORDER_MARK + first, *others).write.options(**_DIALECT, lineSep="\n", emptyValue="").csv(folder)
 
 
+def sheet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header of the first sheet; none if there is no sheet."""
+    return next(csv.reader([_first_line(spark, path).removeprefix(BYTE_ORDER_MARK)]))
+
+
 def read_sheets(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
     """Read sheets, with or without a byte-order mark, under a declared schema. Empty cells become null.
 
@@ -25,7 +32,11 @@ def read_sheets(spark: SparkSession, path: str, schema: StructType, line_end: st
     few cells, is an error. Each file is read by one task.
     """
     if line_end is None:
-        header = spark.read.text(path, lineSep="\n").first()
-        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+        line_end = "\r\n" if _first_line(spark, path).endswith("\r") else "\n"
     options = {**_DIALECT, "lineSep": line_end, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    first = spark.read.text(path, lineSep="\n").first()
+    return first.value if first else ""

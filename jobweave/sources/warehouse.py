@@ -35,6 +35,10 @@ class Warehouse:
         """The true values behind a batch of generated adverts."""
         return self.sheets("answer_key")
 
+    def canonical_state(self) -> dict[str, int]:
+        """The note that marks a table as built from the canonical postings as they are now."""
+        return {"canonical_version": self.postings.version().number}
+
     def table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
 

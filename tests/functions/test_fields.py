@@ -1,4 +1,4 @@
-"""What each standardization rule makes of a raw cell."""
+"""What each rule makes of a raw cell. The cells are made up, and many are miswritten on purpose."""
 
 import pytest
 

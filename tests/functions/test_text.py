@@ -1,3 +1,5 @@
+"""Text functions against plain Python, on made-up texts that are garbled on purpose."""
+
 import random
 import re
 import sys
@@ -66,7 +68,7 @@ def test_character_runs_count_code_points(spark):
 
 
 def test_skill_search_agrees_with_one_search_per_spelling(spark, rules):
-    texts = random_texts(["Java", "script", "SQL", " ", "server", "C", "+", "3", "パイソン", "と", "python", "🙂"])
+    texts = random_texts(["Java", "script", "SQL", " ", "server", "C", "+", "3", "パ", "¡", "イソン", "python", "🙂"])
 
     def mentions(written, spelling):
         return re.search(f"(?<![a-z0-9]){re.escape(spelling)}(?![a-z0-9])", written.lower())

@@ -85,6 +85,7 @@ def test_without_labels_nothing_is_predicted_and_every_posting_is_alone(spark, d
 
 
 def test_planted_spellings_are_proposed_for_their_skills(spark, data_dir_with):
+    # Made-up adverts, some with a skill misspelt on purpose.
     words = ["Python", "Java", "Snowflake"] * 20 + ["Pyhton", "スノーフレイク", "Java Scripts", "Fortran"] * 3
     texts = [f"チームは{number}名。開発には{word}を使います。" for number, word in enumerate(words)]
     records = [record(key, description_raw=text) for key, text in enumerate([*texts, None])]

@@ -5,6 +5,7 @@ import pytest
 from jobweave.operators.expectations import DataTestFailure
 from jobweave.plans.load.backfill import backfill_monthly_loads
 from jobweave.plans.load.full_run import load_platform_folders, publish_market, raw_to_marts_run
+from jobweave.plans.load.mart_refresh import refresh_stored_marts
 from jobweave.plans.load.merge import merge_raw_records, upsert_canonical_postings
 from jobweave.plans.marts.market import check_market_mart
 from jobweave.plans.standardize.canonical import standardize_postings
@@ -88,6 +89,16 @@ def test_the_mart_follows_new_files_and_a_rebuilt_canonical_table(spark, data_di
     assert publish_market(warehouse).count() == warehouse.positions.read().count() == 0
 
 
+def test_marts_built_from_stored_tables_equal_those_from_the_raw_zone(spark, awkward_dir, warehouse):
+    built = values(refresh_stored_marts(spark, awkward_dir, warehouse.folder), "mart", "row_count", "was_rebuilt")
+    assert len(built) == 6
+    for mart, row_count, was_rebuilt in built:
+        expected = specified(mart, awkward_dir)
+        assert_same_rows(warehouse.table(mart).read(), expected)
+        assert (row_count, was_rebuilt) == (len(expected), True)
+    assert not any(values(refresh_stored_marts(spark, awkward_dir, warehouse.folder), "was_rebuilt"))
+
+
 def test_a_mart_that_lost_postings_fails_its_test(spark):
     mart = spark.sql("SELECT 'data' job_family_group, 'mid' tier, '東京都' location, 2 positions, 4 postings")
     check_market_mart(mart, postings=spark.range(4), records=spark.range(2))
