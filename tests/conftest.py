@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "25",
         "spark.sql.session.timeZone": "Asia/Tokyo",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }

@@ -11,7 +11,7 @@ from jobweave.plans.marts.market import check_market_mart
 from jobweave.plans.standardize.canonical import standardize_postings
 from jobweave.plans.synthetic.adverts import expand_roles_to_raw_zone
 from tests.support.compare import assert_same_rows, specified, values
-from tests.support.failures import stopped_at_commit
+from tests.support.failures import losing_shuffle_output, stopped_at_commit
 from tests.support.tables import add_file, day, frame, prose, record
 
 
@@ -57,6 +57,13 @@ def test_a_backfill_resumes_during_and_after_a_batch(spark, awkward_dir, warehou
     assert warehouse.postings.version().number == log.count()
 
 
+def test_redone_stages_are_not_counted_twice_in_the_load_log(spark, awkward_dir, warehouse):
+    with losing_shuffle_output(spark):
+        log = backfill_monthly_loads(spark, awkward_dir, warehouse.folder)
+    assert_same_rows(log, specified("backfill_monthly_loads", awkward_dir))
+    assert_loaded(warehouse, awkward_dir, warehouse.table("monthly_quarantine"))
+
+
 def test_a_backfill_takes_new_months_but_refuses_changed_ones(spark, data_dir_with, warehouse):
     data_dir = data_dir_with(raw_postings=[record(1)])
     backfill_monthly_loads(spark, data_dir, warehouse.folder)

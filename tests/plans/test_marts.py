@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 from unittest.mock import patch
 
@@ -73,6 +73,35 @@ def test_many_companies_are_estimated_closely_and_regardless_of_repeats(spark, r
     assert estimate(copies=1, partitions=2) == estimate(copies=3, partitions=7) == pytest.approx(100_000, rel=0.03)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_estimated_quantiles_agree_with_the_sorted_salaries(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    cells = defaultdict(list)
+    for row in rows(specified("standardize_postings", data_dir)):
+        if row["salary_min"] is not None:
+            for family in (row["job_family_group"], "all"):
+                cells[row["location"] or "unknown", family].append(row["salary_min"])
+    found = rows(sketches.approx_salary_quantiles(spark, data_dir))
+    assert len(found) == len(cells)
+    for row, (name, quantile) in product(found, sketches.QUANTILES.items()):
+        salaries = sorted(cells[row["location"], row["job_family_group"]])
+        places = [place for place, salary in enumerate(salaries, start=1) if salary == row[name]]
+        assert row["postings"] == len(salaries)
+        assert min(abs(place - quantile * len(salaries)) for place in places) <= 0.005 * len(salaries) + 1
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_dominant_companies_agree_with_exact_counts(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    exact = Counter()
+    for key, row_count in values(specified("company_keys", data_dir), "company_key", "row_count"):
+        exact[key] += row_count
+    found = dict(values(sketches.approx_dominant_companies(spark, data_dir), "company_key", "estimated_rows"))
+    required, allowed = ({key for key in exact if exact[key] >= share * exact.total()} for share in (0.005, 0.004))
+    assert required <= set(found) <= allowed
+    assert found == {key: exact[key] for key in found}
+
+
 def test_estimated_quantiles_hold_nearly_the_right_place(spark):
     count = 200_000
     postings = spark.range(count).selectExpr(

@@ -1,6 +1,8 @@
 """A stream's tables do not depend on the order of arrival, the batches, repeated delivery or restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -71,6 +73,24 @@ def test_a_late_record_joins_two_waves(spark, data_dir_with, warehouse):
     assert values(joined, "wave_start", "wave_end", "postings") == [(day(0), day(28), 3)]
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, data_dir_with, warehouse, tmp_path):
+    data_dir = data_dir_with(raw_postings=[record(1)])
+    add_file(tmp_path, "raw_postings", [record(1), record(2)])
+    (delivery,) = tmp_path.glob("raw_postings.parquet/*")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_daily_intake, spark, data_dir, warehouse.folder, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                delivery.rename(Path(data_dir, "raw_postings.parquet", "later.parquet"))
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert values(job.result(), "records") == [2]
+
+
 @pytest.mark.parametrize("job", [*TABLE_OF, stream_feed_ingest], ids=lambda job: job.__name__)
 def test_a_stream_can_start_before_the_first_file_arrives(spark, tmp_path, job):
     for name, rules in RULES.items():

@@ -1,7 +1,8 @@
-"""Stopping a job at a chosen point, as a lost application would."""
+"""What a lost application or a lost executor does to a running job."""
 
 from contextlib import contextmanager
 from itertools import count
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
@@ -23,3 +24,23 @@ def stopped_at_commit(table, number=1, after=False):
 
     with patch.object(Folder, "create_text", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark, times=20):
+    """Make Spark forget all shuffle output again and again during the block, so that stages have to be redone."""
+    tracker, finished = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), Event()
+    executor = spark.conf.get("spark.executor.id")
+
+    def lose():
+        for _ in range(times):
+            if not finished.wait(0.7):
+                tracker.removeOutputsOnExecutor(executor)
+
+    losing = Thread(target=lose)
+    losing.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        losing.join()
