@@ -1,6 +1,6 @@
 """Running aggregates and row numbers over ordered groups of any size.
 
-An ordered window sends its whole group to one task. Here the rows are range-partitioned into slices of equal
+An ordered window sends its whole group to one task. Here the rows are sorted and cut into slices of bounded
 size instead, windows run inside the slices, and what a group holds in its other slices is carried over.
 """
 
@@ -15,6 +15,7 @@ from jobweave.functions.common import or_else
 from jobweave.sources.scratch import materialize
 
 SLICE = "_slice"
+SLICE_ROWS = 16_384
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINERS = {"sum": lambda near, far: or_else(near, 0) + or_else(far, 0), "min": F.least, "max": F.greatest}
@@ -34,7 +35,8 @@ class Running:
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut rows, sorted by `keys` and `order`, into numbered slices, and store them so that the cuts stay put."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return materialize(in_order.withColumn(SLICE, F.expr(f"monotonically_increasing_id() div {SLICE_ROWS}")))
 
 
 def with_running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
@@ -55,8 +57,8 @@ def with_running(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], *
         inside = _AGGREGATES[total.aggregate](total.value).over(_one_side([*keys, SLICE], order, total.side))
         return _COMBINERS[total.aggregate](inside, F.col(f"_carried_{name}")).alias(name)
 
-    # Only one group can cross each cut, so `carried` has at most two rows per slice.
-    with_carried = sliced.join(F.broadcast(carried), [*keys, SLICE], "left")
+    # The join has the keys of the windows, so both share one shuffle of the rows.
+    with_carried = sliced.join(carried, [*keys, SLICE], "left")
     return with_carried.select(*sliced.columns, *(running(name, total) for name, total in totals.items()))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobweave.operators.bucket_pairs import pairs_across_parties
-from jobweave.operators.ordered import Running, in_slices, numbered, with_running
+from jobweave.operators.ordered import SLICE, SLICE_ROWS, Running, in_slices, numbered, with_running
 from jobweave.operators.skew import salted_join, with_group_totals
 from tests.support.compare import values
 
@@ -58,6 +58,14 @@ def test_running_aggregates_equal_an_ordered_window(skewed):
     assert tasks_with_hot_rows(found) >= 3
 
 
+def test_one_huge_group_is_cut_into_bounded_slices_and_summed_across_them(spark):
+    count = 20 * SLICE_ROWS
+    sliced = in_slices(spark.range(count).selectExpr("0 AS key", f"id * 7919 % {count} AS place"), ["key"], ["place"])
+    assert max(values(sliced.groupBy(SLICE).count(), "count")) == SLICE_ROWS
+    counted = with_running(sliced, ["key"], ["place"], earlier=Running("sum", F.lit(1)))
+    assert counted.where("earlier = place").count() == count
+
+
 def test_numbers_follow_the_order_without_gaps(skewed):
     found = values(numbered(skewed, ["value", "id"], "number"), "value", "id", "number")
     assert [number for *_, number in found] == list(range(ROWS))
