@@ -45,7 +45,7 @@ def similar_within_scopes(key: str, percent: int, batches: Iterator[pa.RecordBat
 def minhash_bands(texts: pa.Array, run_length: int, bands: int, band_size: int) -> pa.Array:
     """For each text of at least `run_length` characters, one hash per band of its MinHash signature."""
     strings = texts.to_pylist()
-    multipliers = _mixed(np.arange(1, bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    multipliers = mixed(np.arange(1, bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     signatures = np.empty((bands * band_size, len(strings)), np.uint32)
     for chunk in _text_chunks(strings):
         runs, counts = _run_hashes(strings[chunk], run_length)
@@ -54,7 +54,7 @@ def minhash_bands(texts: pa.Array, run_length: int, bands: int, band_size: int)
             signatures[row, chunk] = np.minimum.reduceat(runs * multiplier, starts)
     hashes = np.arange(bands, dtype=np.uint64)[:, None] << np.uint64(32)
     for values in signatures.reshape(band_size, bands, len(strings)):
-        hashes = _mixed(hashes ^ values)
+        hashes = mixed(hashes ^ values)
     offsets = np.arange(len(strings) + 1, dtype=np.int32) * bands
     return pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))
 
@@ -85,10 +85,10 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
     nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch([nodes, nodes.take(_joined(np.arange(len(ranks)), a, b))], names=["node", "root"])
+    return pa.record_batch([nodes, nodes.take(joined(np.arange(len(ranks)), a, b))], names=["node", "root"])
 
 
-def _joined(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def joined(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Each node's least connected node, once the edges from `a` to `b` are added to what `roots` connects."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
@@ -124,7 +124,7 @@ class _TokenSets:
         self.sizes = sets.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         self._ends = np.cumsum(self.sizes)
         self._rows = np.repeat(np.arange(len(sets)), self.sizes)
-        scope_masks = _mixed(scopes.to_numpy().view(np.uint64)).view(np.int64)
+        scope_masks = mixed(scopes.to_numpy().view(np.uint64)).view(np.int64)
         scoped = sets.flatten().to_numpy() ^ scope_masks[self._rows]
         _, tokens, frequency = np.unique(scoped, return_inverse=True, return_counts=True)
         rarity = np.argsort(np.argsort(frequency, kind="stable"))
@@ -184,7 +184,7 @@ def _similarity_roots(sets: _TokenSets, kinds: pa.Array, percent: int) -> np.nda
         first, second = np.divmod(np.unique((a * len(kind) + b)[may_match]), len(kind))
         is_similar = sets.suffices(sets.shared_tokens(first, second), first, second, percent)
         if is_similar.any():
-            roots = _joined(roots, first[is_similar], second[is_similar])
+            roots = joined(roots, first[is_similar], second[is_similar])
             ends = np.flatnonzero(np.diff(roots[row], append=-1)) + 1
             run_end = np.repeat(ends, np.diff(ends, prepend=0))
         partner = np.where(roots[a] == roots[b], run_end[partner], partner + 1)
@@ -206,7 +206,7 @@ def _run_hashes(texts: list[str], run_length: int) -> tuple[np.ndarray, np.ndarr
         hashes = (hashes + characters[shift : shift + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
     counts = np.fromiter(map(len, texts), np.int64, len(texts)) - run_length + 1
     within_a_text = np.arange(counts.sum()) + np.repeat(np.arange(len(counts)) * (run_length - 1), counts)
-    return _mixed(hashes[within_a_text]), counts
+    return mixed(hashes[within_a_text]), counts
 
 
 def _runs_by_row(texts: list[str], run_length: int) -> np.ndarray:
@@ -222,7 +222,7 @@ def _sorted_set(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) != 0]
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
