@@ -24,7 +24,7 @@ def field_label(text: Column, labels: Sequence[str]) -> Column:
 
 def apparent_label(text: Column) -> Column:
     """What looks like a label at the start of a cleaned text, whether it is a known one or not."""
-    return first_match(text, r"^([\p{L}・]{1,12}) ?:")
+    return first_match(text, r"^([\p{L}・]+) ?:")
 
 
 def field_value(text: Column, label: Column) -> Column:

@@ -1,74 +1,65 @@
-"""Proposals for the title taxonomy, from the postings that it misses."""
-
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+"""Proposals for the title taxonomy, from the postings that it misses.
+
+The work behind a title, or a job family, is its profile: for every duty and skill, how much more often its postings
+name it than postings in general, weighted by the term's rarity. Profiles are rows of (owner, term, weight), so no
+term is left out however rare it is. Titles with similar profiles form a cluster; there are as many as kinds of work.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobweave.functions.common import constant, text_array
-from jobweave.functions.draws import SEED
+from jobweave.functions.common import or_else, text_array
 from jobweave.functions.text import ascii_lower, ascii_lower_constant, japanese_words, null_if_empty
 from jobweave.functions.titles import UNMAPPED
+from jobweave.operators.components import connected_components
+from jobweave.operators.skew import salted_join, with_group_totals
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
 from jobweave.sources.scratch import materialize, materialize_and_measure
 
-MAX_CLUSTERS = 8
-POSTINGS_PER_CLUSTER = 20
-MAX_ITERATIONS = 12
-VOCABULARY_SIZE = 2_000
-MIN_TERM_SHARE = 0.02
 TYPICAL_TERMS = 5
 
-# A title is proposed once several companies use it; a cluster this unlike every family suggests a new one.
+# A title is proposed once several companies use it. Profiles with this cosine are the same kind of work.
 MIN_COMPANIES = 2
-MIN_FAMILY_SIMILARITY = 0.6
+MIN_SIMILARITY = 0.5
 
 _SKILL_MARK = "skill:"
-_CLUSTER = (
-    "struct<cluster:int,cluster_postings:bigint,typical_duties:string,typical_skills:string,"
-    "nearest_family:string,family_similarity:double,needs_new_family:boolean>"
-)
 
 
 def role_proposals(postings: DataFrame, rules: Rules) -> DataFrame:
-    """Cluster unmapped postings by duties and skills, and give each recurring title its commonest cluster.
+    """One row per recurring unmapped title, with the cluster of its work, which is named after its commonest title.
 
-    Titles play no part in the clustering, so `cluster_share` tells how uniform the work behind a title is. A title
-    counts without any addition after a slash, and a typing slip of a known title is not proposed.
+    A title counts without any addition after a slash, and a typing slip of a known title is not proposed.
     """
     title = null_if_empty(F.trim(F.substring_index(ascii_lower("title_core"), "/", 1)))
-    duties = japanese_words("description")
-    terms = F.concat(duties, F.transform("skills", lambda skill: F.concat(F.lit(_SKILL_MARK), skill)))
-    is_mapped = F.col("job_family_group") != UNMAPPED
-    is_candidate = ~is_mapped & (F.size("terms") > 0)
-    described, measured = materialize_and_measure(
-        postings.select("company_key", "job_family_group", title.alias("proposed_title"), terms.alias("terms")),
-        candidates=F.count_if(is_candidate),
-    )
-    unmapped = materialize(described.where(is_candidate))
-    if measured["candidates"]:
-        count = min(MAX_CLUSTERS, 2 + measured["candidates"] // POSTINGS_PER_CLUSTER)
-        clustered, clusters = _cluster(unmapped, described.where(is_mapped), count)
-    else:
-        clustered, clusters = unmapped.withColumn("prediction", F.lit(0)), []
-
-    titles = clustered.groupBy("proposed_title").agg(
-        F.count("*").alias("postings"),
-        F.count_distinct("company_key").alias("companies"),
-        F.array(*(F.count_if(F.col("prediction") == number) for number in range(MAX_CLUSTERS))).alias("in_cluster"),
+    terms = F.concat(japanese_words("description"), F.transform("skills", lambda name: F.concat(F.lit(_SKILL_MARK), name)))
+    is_family = F.col("job_family_group") != UNMAPPED
+    owner = F.when(is_family, F.col("job_family_group")).otherwise(title)
+    described = postings.select("company_key", is_family.alias("is_family"), owner.alias("owner"), terms.alias("terms"))
+    described, measured = materialize_and_measure(described.where("size(terms) > 0"), postings=F.count("*"))
+    owners = described.groupBy("is_family", "owner").agg(
+        F.count("*").alias("postings"), F.count_distinct("company_key").alias("companies")
     )
-    commonest = F.array_position("in_cluster", F.array_max("in_cluster")).cast("int") - 1
-    return (
-        titles.where(F.isnotnull("proposed_title") & (F.col("companies") >= MIN_COMPANIES))
-        .where(~_is_slip_of_known_title(F.col("proposed_title"), rules))
-        .withColumn("cluster_share", F.array_max("in_cluster") / F.col("postings"))
-        .withColumn("about", F.get(constant(clusters, f"array<{_CLUSTER}>"), commonest))
-        .select("proposed_title", "postings", "companies", "cluster_share", "about.*")
+    is_proposed = (F.col("companies") >= MIN_COMPANIES) & ~_is_slip_of_known_title(F.col("owner"), rules)
+    owners = materialize(owners.where(F.isnotnull("owner") & (F.col("is_family") | is_proposed)))
+    profiles = materialize(_profiles(described, owners, measured["postings"]))
+
+    titles = materialize(_clustered(owners.where("NOT is_family"), profiles.where("NOT is_family")))
+    members = profiles.where("NOT is_family").join(titles.select("owner", "cluster"), "owner")
+    pooled = members.groupBy(F.col("cluster").alias("owner"), "term").agg(F.expr("sum(weight * postings) AS weight"))
+    about = _described(_unit_length(materialize(pooled)), _unit_length(profiles.where("is_family")))
+    return titles.join(about.withColumnRenamed("owner", "cluster"), "cluster", "left").select(
+        F.col("owner").alias("proposed_title"),
+        "postings",
+        "companies",
+        "cluster",
+        "cluster_postings",
+        "typical_duties",
+        "typical_skills",
+        "nearest_family",
+        or_else("family_similarity", 0.0).alias("family_similarity"),
+        or_else(F.col("family_similarity") < MIN_SIMILARITY, True).alias("needs_new_family"),
     )
 
 
@@ -79,47 +70,70 @@ def discover_emerging_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return role_proposals(postings, inputs.rules)
 
 
-def _cluster(unmapped: DataFrame, mapped: DataFrame, count: int) -> tuple[DataFrame, list[dict]]:
-    """K-means on TF-IDF vectors. Returns the postings with their `prediction`, and a description of each cluster."""
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_SHARE),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ]
-    vectorizer = Pipeline(stages=stages).fit(unmapped)
-    vectors = vectorizer.transform(unmapped)
-    model = KMeans(k=count, maxIter=MAX_ITERATIONS, seed=SEED).fit(vectors)
-    # One row per job family of the rule table.
-    families = vectorizer.transform(mapped).groupBy("job_family_group").agg(Summarizer.mean(F.col("features")))
-    family_centres = {family: _unit(centre.toArray()) for family, centre in families.collect()}
-    sizes, centres = model.summary.clusterSizes, model.clusterCenters()
-    usual = np.average(centres, axis=0, weights=sizes[: len(centres)])
-    vocabulary = vectorizer.stages[0].vocabulary
-
-    def describe(number: int, centre: np.ndarray) -> dict:
-        excess = centre - usual
-        typical = [vocabulary[term] for term in np.argsort(-excess, kind="stable") if excess[term] >= 0]
-        skills = [term.removeprefix(_SKILL_MARK) for term in typical if term.startswith(_SKILL_MARK)]
-        duties = [term for term in typical if not term.startswith(_SKILL_MARK)]
-        similarities = ((float(_unit(centre) @ other), family) for family, other in family_centres.items())
-        similarity, family = max(similarities, default=(0.0, None))
-        return {
-            "cluster": number,
-            "cluster_postings": sizes[number],
-            "typical_duties": ",".join(duties[:TYPICAL_TERMS]),
-            "typical_skills": ",".join(skills[:TYPICAL_TERMS]),
-            "nearest_family": family,
-            "family_similarity": similarity,
-            "needs_new_family": similarity < MIN_FAMILY_SIMILARITY,
-        }
-
-    return model.transform(vectors), [describe(number, centre) for number, centre in enumerate(centres)]
+def _profiles(described: DataFrame, owners: DataFrame, all_postings: int) -> DataFrame:
+    uses = materialize(described.withColumn("term", F.explode("terms")).groupBy("is_family", "owner", "term").count())
+    usual = F.col("everywhere") / (all_postings + 1)
+    weight = (F.col("count") / F.col("postings") - usual) * -F.ln(usual)
+    return (
+        with_group_totals(uses, ["term"], "owner", everywhere=F.sum("count"))
+        .join(owners, ["is_family", "owner"])
+        .select("is_family", "owner", "postings", "term", weight.alias("weight"))
+        .where("weight > 0")
+    )
+
+
+def _clustered(titles: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add `cluster` and `cluster_postings`.
+
+    A title is compared, in full, with the commonest title of each of its typical terms, and joins the most similar.
+    """
+    profiles = _unit_length(profiles)
+    led = with_group_totals(_typical(profiles), ["term"], "owner", leader=_commonest_title())
+    pairs = led.where("owner != leader").select("owner", "leader").distinct()
+    of_leaders = profiles.selectExpr("owner AS leader", "term", "weight AS other_weight")
+    products = pairs.join(profiles, "owner").join(of_leaders, ["leader", "term"])
+    links = _most_similar(products, "leader").where(F.col("similarity") >= MIN_SIMILARITY)
+    groups = connected_components(links.selectExpr("owner AS a", "leader AS b")).toDF("owner", "group")
+    placed = titles.join(groups, "owner", "left").withColumn("group", F.coalesce("group", "owner"))
+    return with_group_totals(placed, ["group"], "owner", cluster=_commonest_title(), cluster_postings=F.sum("postings"))
+
+
+def _described(clusters: DataFrame, families: DataFrame) -> DataFrame:
+    """Per cluster, its typical duties and skills, and the nearest family if it shares a term with any."""
+
+    def listed(among: Column) -> Column:
+        entry = F.struct("place", F.replace("term", F.lit(_SKILL_MARK)).alias("term"))
+        return F.array_join(F.sort_array(F.collect_list(F.when(among, entry)))["term"], ",")
+
+    typical = _typical(clusters).groupBy("owner")
+    names = typical.agg(listed(~F.col("is_skill")).alias("typical_duties"), listed(F.col("is_skill")).alias("typical_skills"))
+    of_families = families.selectExpr("owner AS family", "term", "weight AS other_weight")
+    nearest = _most_similar(salted_join(clusters, of_families, ["term"], spread_by="owner"), "family")
+    return names.join(nearest.toDF("owner", "family_similarity", "nearest_family"), "owner", "left")
+
+
+def _unit_length(profiles: DataFrame) -> DataFrame:
+    sized = with_group_totals(profiles, ["owner"], "term", squares=F.sum(F.col("weight") ** 2))
+    # Rounding keeps the order of additions from deciding ties.
+    return materialize(sized.withColumn("weight", F.expr("round(weight / sqrt(squares), 12)")).drop("squares"))
+
+
+def _typical(profiles: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("owner", "is_skill").orderBy(F.desc("weight"), "term"))
+    ranked = profiles.withColumn("is_skill", F.col("term").startswith(_SKILL_MARK)).withColumn("place", place)
+    return ranked.where(F.col("place") <= TYPICAL_TERMS)
+
+
+def _most_similar(products: DataFrame, other: str) -> DataFrame:
+    """Per owner, the greatest cosine and the `other` that has it, from both sides' weights of their shared terms."""
+    cosines = products.groupBy("owner", other).agg(F.expr("round(sum(weight * other_weight), 9) AS similarity"))
+    return cosines.groupBy("owner").agg(F.max(F.struct("similarity", other)).alias("best")).select("owner", "best.*")
+
+
+def _commonest_title() -> Column:
+    return F.max_by("owner", F.struct("postings", "owner"))
 
 
 def _is_slip_of_known_title(title: Column, rules: Rules) -> Column:
     known = text_array(ascii_lower_constant(rule.job_title) for rule in rules.titles)
     return F.exists(known, lambda other: F.levenshtein(title, other, 1) >= 0)
-
-
-def _unit(vector: np.ndarray) -> np.ndarray:
-    return vector / (np.linalg.norm(vector) or 1.0)

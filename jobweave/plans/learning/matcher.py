@@ -2,7 +2,7 @@
 
 Postings that have a clue in common, such as a sentence or a company and title, form a group. A model judges from
 how much else they agree on whether the whole group is one position, and accepted groups that overlap are joined.
-Everything the model sees is an aggregate, so a group of any size is judged without forming a pair.
+Everything the model sees is an aggregate, so the work for a group grows only in proportion to its size.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import UNKNOWN
 from jobweave.functions.text import comparable, list_items
 from jobweave.operators.components import connected_components
+from jobweave.operators.reports import report_rows
 from jobweave.operators.skew import salted_join, with_group_totals
 from jobweave.plans.learning.models import read_split_postings, saved_and_reloaded
 from jobweave.plans.quality.evaluation import ROLE_LABELS, pair_quality
 from jobweave.plans.resolve.profiles import sentence_hashes
 from jobweave.sources.inputs import Inputs
-from jobweave.sources.scratch import materialize_and_measure, scratch_scope
+from jobweave.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
 # Besides each of its sentences, these combinations of a posting's traits are clues, if it has all of them.
@@ -30,23 +31,42 @@ FIELD_CLUES = (
     ("company", "job", "salary"),
 )
 
-# Whether a group agrees in a trait shows in its least and greatest value. Sentences and preferred items are
-# compared through bit masks, whose intersection over a group is an aggregate too.
+# Whether a group agrees in a trait shows in its least and greatest value. Company names, sentences and preferred
+# items are compared exactly, between each posting and the first of its group, and the worst comparison counts.
 COMPARED_TRAITS = ("company", "title", "job", "requirements", "tier", "location")
-GROUP_FEATURES = {
+_CONTENTS = ("name", "sentences", "items")
+_OVERLAPS = (
+    "levenshtein(a.name, b.name) AS company_edits",
+    *(f"size(array_intersect(a.{name}, b.{name})) AS shared_{name}" for name in ("sentences", "items")),
+    *(f"least(size(a.{name}), size(b.{name})) AS fewer_{name}" for name in ("sentences", "items")),
+    "greatest(size(a.sentences), size(b.sentences)) AS more_sentences",
+)
+_AGREEMENT = {
     **{f"same_{trait}": f"count({trait}) = count(*) AND min({trait}) = max({trait})" for trait in COMPARED_TRAITS},
-    **{f"other_{trait}": f"min({trait}) != max({trait})" for trait in ("job", "tier", "location")},
-    "similar_company": "bit_count(bit_or(company_mask) ^ bit_and(company_mask)) <= 3",
-    "sentences_of_either": "try_divide(bit_count(bit_and(sentence_mask)), bit_count(bit_or(sentence_mask)))",
-    "sentences_of_shortest": "try_divide(bit_count(bit_and(sentence_mask)), min(bit_count(sentence_mask)))",
-    "sentences_of_longest": "try_divide(max(bit_count(sentence_mask)), bit_count(bit_or(sentence_mask)))",
-    "unshared_sentences": "ln(1 + min(bit_count(sentence_mask)) - bit_count(bit_and(sentence_mask)))",
-    "shared_items": "bit_count(bit_and(item_mask))",
-    "unshared_items": "ln(1 + bit_count(bit_or(item_mask)) - max(bit_count(item_mask)))",
+    "similar_company": "max(company_edits) <= 2",
+    "sentences_of_either": "min(shared_sentences / greatest(more_sentences + fewer_sentences - shared_sentences, 1))",
+    "sentences_of_shorter": "min(shared_sentences / greatest(fewer_sentences, 1))",
+    "sentences_of_longer": "min(try_divide(more_sentences, more_sentences + fewer_sentences - shared_sentences))",
+    "shared_items": "min(shared_items)",
     "close_salary": "count(salary) > 1 AND max(salary) - min(salary) <= 6",
+}
+_DISAGREEMENT = {
+    **{f"other_{trait}": f"min({trait}) != max({trait})" for trait in ("job", "tier", "location")},
+    "unshared_sentences": "ln(1 + max(fewer_sentences - shared_sentences))",
+    "unshared_items": "ln(1 + max(fewer_items - shared_items))",
     "distant_salary": "max(salary) - min(salary) > 50",
     "days_apart": "ln(1 + (max(first_seen) - min(first_seen)) / 86400)",
 }
+GROUP_FEATURES = _AGREEMENT | _DISAGREEMENT
+
+# Examples that need no reviewer, so that even labels of one kind give a model: exact copies, unrelated adverts,
+# another company's lookalike, and different work under one company and title.
+_CLEAR_CASES = (
+    (set(_AGREEMENT), 1),
+    (set(_DISAGREEMENT), 0),
+    (set(_AGREEMENT) - {"same_company", "similar_company"}, 0),
+    ({"same_company", "similar_company", "same_title", "same_job", "unshared_sentences", "distant_salary"}, 0),
+)
 
 # A wrongly accepted group merges positions for good, while a missed one is mostly made up for by other clues.
 ACCEPTED_PROBABILITY = 0.8
@@ -68,7 +88,7 @@ _SOURCE_FIELDS = (
 
 
 def posting_traits(postings: DataFrame) -> DataFrame:
-    """Each posting's split and labels, and its evidence as numbers: hashes, bit masks, pay and time."""
+    """Each posting's split and labels, and its evidence: the company's name, hashes, pay and time."""
     texts = {
         "company": "company_key",
         "title": "title_core",
@@ -83,40 +103,47 @@ def posting_traits(postings: DataFrame) -> DataFrame:
         *ROLE_LABELS,
         "sentences",
         *(F.when(F.isnotnull(text), F.xxhash64(comparable(text))).alias(trait) for trait, text in texts.items()),
-        _mask(F.col("sentences")).alias("sentence_mask"),
-        _mask(list_items(comparable("preferred"))).alias("item_mask"),
-        _mask(F.split("company_key", "")).alias("company_mask"),
+        F.transform(list_items(comparable("preferred")), lambda item: F.xxhash64(item)).alias("items"),
+        F.col("company_key").alias("name"),
         F.col("salary_min").alias("salary"),
         F.unix_seconds("first_fetched_at").alias("first_seen"),
     )
 
 
-def with_clues(traits: DataFrame) -> DataFrame:
-    """One row for each `clue` of each posting."""
+def clue_members(traits: DataFrame) -> DataFrame:
+    """One row for each `clue` of each posting, if others have it too, compared with the group's `first` posting."""
     field_clues = (
         F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names)), F.xxhash64(F.lit(number), *names))
         for number, names in enumerate(FIELD_CLUES)
     )
-    clues = F.explode(F.concat("sentences", F.array(*field_clues)))
-    return traits.withColumn("clue", clues).where("clue IS NOT NULL").drop("sentences")
-
-
-def clue_groups(traits: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per clue that several postings share, with the `GROUP_FEATURES` as `features` and any `aggregates`."""
+    clues = traits.withColumn("clue", F.explode(F.concat("sentences", F.array_compact(F.array(*field_clues)))))
+    totals = {"first": F.min("posting_id"), "size": F.count("*")}
+    members = materialize(with_group_totals(clues.drop(*_CONTENTS), ["clue"], "posting_id", **totals).where("size > 1"))
+    # Two postings are compared once, however many clues they share.
+    pairs = members.select("posting_id", "first").where("posting_id != first").distinct()
+    own = materialize(pairs).join(traits.select("posting_id", F.struct(*_CONTENTS).alias("a")), "posting_id")
+    firsts = traits.select(F.col("posting_id").alias("first"), F.struct(*_CONTENTS).alias("b"))
+    compared = salted_join(own, firsts, ["first"], spread_by="posting_id").selectExpr("posting_id", "first", *_OVERLAPS)
+    return members.join(compared, ["posting_id", "first"], "left")
+
+
+def clue_groups(members: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per clue, with the `GROUP_FEATURES` as `features` and any `aggregates`."""
     values = F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in GROUP_FEATURES.values()))
-    groups = with_clues(traits).groupBy("clue").agg(F.count("*").alias("size"), values.alias("values"), *aggregates)
-    return groups.where("size > 1").withColumn("features", array_to_vector("values")).drop("size", "values")
+    return members.groupBy("clue").agg(array_to_vector(values).alias("features"), *aggregates)
 
 
-def learned_links(traits: DataFrame, train_share: float, warehouse: Warehouse) -> DataFrame:
+def learned_links(traits: DataFrame, train_share: float | None, warehouse: Warehouse) -> DataFrame:
     """Edges (a, b, company) that connect the groups accepted by a logistic regression fitted on the train split."""
+    if not train_share:
+        return traits.selectExpr("posting_id AS a", "posting_id AS b", "company").limit(0)
     is_one_role = F.expr("int(min(role_id) = max(role_id)) AS label")
-    examples, measured = materialize_and_measure(
-        clue_groups(traits.where("split = 'train'"), is_one_role), can_learn=F.expr("min(label) < max(label)")
+    labelled = clue_groups(clue_members(traits.where("split = 'train'")), is_one_role).drop("clue")
+    clear_cases = report_rows(
+        {"features": array_to_vector(F.lit([float(name in case) for name in GROUP_FEATURES])), "label": label}
+        for case, label in _CLEAR_CASES
     )
-    members = with_clues(traits).selectExpr("clue", "posting_id AS a", "company")
-    if not measured["can_learn"]:
-        return members.selectExpr("a", "a AS b", "company").limit(0)
+    examples = materialize(labelled.union(traits.sparkSession.range(0, 1, 1, 1).select(clear_cases)))
 
     # Two positions meet by chance less often among the train postings alone than among all postings.
     weighted = examples.withColumn("weight", F.when(F.col("label") == 1, 1.0).otherwise(1 / train_share))
@@ -125,8 +152,10 @@ def learned_links(traits: DataFrame, train_share: float, warehouse: Warehouse) -
     )
     legend = {"features": list(GROUP_FEATURES), "label": "the group is one position"}
     model = saved_and_reloaded(regression.fit(weighted), warehouse, "position_matcher", legend)
-    accepted = model.transform(clue_groups(traits, F.min("posting_id").alias("b"))).where("prediction = 1")
-    return salted_join(members, accepted.select("clue", "b"), ["clue"], spread_by="a").where("a != b").drop("clue")
+    members = clue_members(traits)
+    accepted = model.transform(clue_groups(members)).where("prediction = 1").select("clue")
+    edges = members.where("posting_id != first").selectExpr("clue", "posting_id AS a", "first AS b", "company")
+    return salted_join(materialize(edges), accepted, ["clue"], spread_by="a").drop("clue")
 
 
 def learned_positions(traits: DataFrame, links: DataFrame) -> DataFrame:
@@ -142,7 +171,7 @@ def learn_position_matcher(spark: SparkSession, data_dir: str, output_dir: str |
     """Learn from hand labels which postings are the same position, and group all postings accordingly.
 
     The model is stored with its pair quality on held-out roles and the number of their negative controls that it
-    merged. Without examples of both a match and a mismatch, every posting stays alone.
+    merged. Without training labels, every posting stays alone.
     """
     warehouse = Warehouse(spark, output_dir)
     postings = read_split_postings(Inputs(spark, data_dir), *_SOURCE_FIELDS)
@@ -156,13 +185,3 @@ def learn_position_matcher(spark: SparkSession, data_dir: str, output_dir: str |
         pair_quality(held_out, learned=F.col("position_id")).withColumn("merged_negative_controls", merged_controls)
     )
     return positions.select("posting_id", "split", "position_id")
-
-
-def _mask(elements: Column) -> Column:
-    """A number in which each element of an array has set one of the 64 bits."""
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-
-    def with_bit(mask: Column, element: Column) -> Column:
-        return mask.bitwiseOR(F.call_function("shiftleft", one, F.pmod(F.hash(element), 64)))
-
-    return F.aggregate(elements, zero, with_bit)

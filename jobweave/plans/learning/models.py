@@ -25,7 +25,9 @@ from jobweave.sources.warehouse import Warehouse
 # Every fifth role is held out. Splitting by role keeps the reposts of a position on one side.
 TEST_ROLE_STEP = 5
 
-HASHED_TERMS = 2**15
+# Terms are hashed into a space that grows with the training texts, up to a model of 32 MB per class.
+HASH_BITS = (15, 22)
+TERMS_PER_BUCKET = 16
 SMOOTHING = 0.1
 
 # Naive Bayes counts related terms as independent evidence. Its scores are damped before they become a confidence.
@@ -60,12 +62,14 @@ def classified(examples: DataFrame, warehouse: Warehouse, name: str) -> DataFram
     Without training labels both columns are null.
     """
     is_example = (F.col("split") == "train") & F.isnotnull("label")
-    stored, measured = materialize_and_measure(examples, classes=F.collect_set(F.when(is_example, F.col("label"))))
+    labels, terms = F.when(is_example, F.col("label")), F.when(is_example, F.size("terms"))
+    stored, measured = materialize_and_measure(examples, classes=F.collect_set(labels), terms=F.sum(terms))
     classes, kept = sorted(measured["classes"]), [name for name in examples.columns if name != "terms"]
     if not classes:
         return stored.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
 
-    features = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features").transform(stored)
+    bits = min(max((measured["terms"] // TERMS_PER_BUCKET).bit_length(), HASH_BITS[0]), HASH_BITS[1])
+    features = HashingTF(numFeatures=2**bits, inputCol="terms", outputCol="features").transform(stored)
     training = features.where(is_example).withColumn("class", F.array_position(text_array(classes), F.col("label")) - 1)
     fitted = NaiveBayes(labelCol="class", smoothing=SMOOTHING, probabilityCol="").fit(training)
     scored = saved_and_reloaded(fitted, warehouse, name, {"classes": classes}).transform(features)

@@ -62,7 +62,7 @@ def notation_pattern_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_label_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the labels that each platform puts before its texts, and show those that standardizing does not know.
 
-    A short run of letters before a text's first colon is taken for a label; the row without a label counts the
+    A run of letters before a text's first colon is taken for a label; the row without a label counts the
     other texts. An unknown label stays in the text, where it lowers the similarity of reposts.
     """
     postings = read_postings(Inputs(spark, data_dir), "source_platform", *(f"cleaned_{raw}" for raw in FIELD_LABELS))

@@ -4,7 +4,7 @@ WITH texts AS (
            unnest([location_label, description_label, requirements_label, preferred_label]) AS known_label
     FROM current_records JOIN split_field_labels USING (record_id)
 ), labelled AS (
-    SELECT *, nullif(regexp_extract(body, '^([\p{L}・]{1,12}) ?:', 1), '') AS label
+    SELECT *, nullif(regexp_extract(body, '^([\p{L}・]+) ?:', 1), '') AS label
     FROM (SELECT *, (written).$clean AS body FROM texts)
     WHERE body IS NOT NULL
 )
