@@ -7,38 +7,55 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import evaluated_once
 from jobweave.operators.bucket_pairs import pairs_across_parties
 from jobweave.operators.kernels import minhash_bands, run_similarities
+from jobweave.operators.skew import with_group_totals
 from jobweave.sources.scratch import materialize
 
 SHINGLE_LENGTH = 5
 MIN_SIMILARITY = 0.8
 
-# Texts are compared if they agree in two of 40 bands. That misses 0.6% of the pairs right at the threshold and
-# 0.005% at a similarity of 0.85, while only one in 90 of those that merely share half their shingles is compared.
-BANDS = 40
+# Texts are compared if they agree in five of 72 bands. That misses 0.4% of the pairs right at the threshold, while
+# only one in 90,000 of those that merely share half their shingles is compared.
+BANDS = 72
 BAND_SIZE = 8
-MIN_SHARED_BANDS = 2
+MIN_SHARED_BANDS = 5
 
 
-def near_duplicates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b, similarity) of texts of different parties that share at least 80% of their shingles.
+def band_pairs(texts: DataFrame) -> DataFrame:
+    """The texts `a` and `b` of different parties that meet in a bucket, each with its id, this `band` and all `bands`.
 
-    `texts` (id, party, text) has one row per distinct text of at least `SHINGLE_LENGTH` characters and is read
-    several times. Texts are shingled over their whole length, and similarities are counted, not estimated.
+    A text's bands are ordered from the rarest. The first that two texts share is followed by the others that they
+    need, so each text stays out of its most crowded buckets, those of boilerplate, without a pair being lost.
     """
 
     @F.arrow_udf("array<bigint>")
     def band_hashes(text: pa.Array) -> pa.Array:
         return minhash_bands(text, SHINGLE_LENGTH, BANDS, BAND_SIZE)
 
+    signed = materialize(texts.select("id", F.xxhash64("party").alias("party"), band_hashes("text").alias("bands")))
+    totals = {"crowd": F.count("*"), "least_party": F.min("party"), "greatest_party": F.max("party")}
+    buckets = with_group_totals(signed.selectExpr("id", "party", "explode(bands) AS band"), ["band"], "id", **totals)
+    rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "band")))["band"].alias("bands")
+    shared = buckets.where("least_party < greatest_party").groupBy("id", "party").agg(rarest_first)
+    hopeful = materialize(shared.where(F.size("bands") >= MIN_SHARED_BANDS))
+    entries = hopeful.withColumn("band", F.explode(F.slice("bands", 1, F.size("bands") - (MIN_SHARED_BANDS - 1))))
+    return pairs_across_parties(entries.withColumn("bucket", F.col("band")), ["bucket"], "party")
+
+
+def near_duplicates(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b, similarity) of texts of different parties that share at least 80% of their shingles.
+
+    `texts` (id, party, text) has one row per distinct text of at least `SHINGLE_LENGTH` characters and is read
+    several times. Texts are shingled over their whole length, and similarities are counted, not estimated.
+    """
+
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         return run_similarities(left, right, SHINGLE_LENGTH)
 
-    signed = materialize(texts.select("id", F.xxhash64("party").alias("party"), band_hashes("text").alias("bands")))
-    entries = signed.selectExpr("id", "party", "explode(bands) AS band")
-    pairs = pairs_across_parties(entries, ["band"], "party")
-    shared_bands = pairs.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").groupBy("a", "b").count()
-    candidates = shared_bands.where(F.col("count") >= MIN_SHARED_BANDS)
+    # Both conditions are checked inside the bucket join, so a pair leaves it once or not at all.
+    common = F.array_intersect("a.bands", "b.bands")
+    is_candidate = (F.size(common) >= MIN_SHARED_BANDS) & (F.get(common, 0) == F.col("a.band"))
+    candidates = band_pairs(texts).where(is_candidate).selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
     for side in ("a", "b"):
         candidates = candidates.join(texts.selectExpr(f"id AS {side}", f"text AS text_{side}"), side)
     scored = candidates.select("a", "b", evaluated_once(similarity("text_a", "text_b")).alias("similarity"))
