@@ -6,7 +6,7 @@ so only each period's first and last instant matter, and waves are found among p
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import count_codes
@@ -31,7 +31,7 @@ def sightings(raw: DataFrame, rules: Rules) -> DataFrame:
     """When each advert was first and last seen under each company and title in each period."""
     advert = ("posting_id", "source_platform")
     records = derive(valid_records(raw, rules), rules, ["company_key", "title", *advert, "fetched_at"])
-    period = F.floor(F.unix_seconds("fetched_at") / QUIET_SECONDS).alias("period")
+    period = _period("fetched_at").alias("period")
     grouped = records.groupBy("company_key", ascii_lower("title").alias("title_key"), period, *advert)
     return grouped.agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
 
@@ -56,19 +56,31 @@ def waves(seen: DataFrame) -> DataFrame:
 
 
 def update_waves(warehouse: Warehouse, rules: Rules, raw: DataFrame, batch_id: int) -> None:
-    """Store a micro-batch's sightings and replace all waves of the offers that it touches.
+    """Store a micro-batch's sightings by period, and replace the waves of the offers that it touches."""
+    history, table = warehouse.table("repost_sightings", "period"), warehouse.keyed_table("repost_waves", *OFFER)
+    note = {"batch": batch_id}
+    with scratch_scope():
+        new = materialize(sightings(raw, rules))
+        if history.note() != note:
+            history.add(new, note)
+        table.add(revised_waves(table.read(), history.read(), new) if table.version() else waves(new), note)
+
+
+def revised_waves(stored: DataFrame, history: DataFrame, new: DataFrame) -> DataFrame:
+    """All waves of the offers with `new` sightings, which `history` must include.
 
-    A late record can thus extend a wave or join two.
+    Only waves within the quiet gap of those sightings can be extended or joined, so only their periods are read.
     """
-    table, note = warehouse.table("repost_sightings"), {"batch": batch_id}
-    if table.note() != note:
-        table.add(sightings(raw, rules).withColumn("batch", F.lit(batch_id).cast("long")), note)
-    seen = table.read()
-    with scratch_scope():
-        if batch_id > 0:
-            touched = seen.where(F.col("batch") == batch_id).select(*OFFER).distinct()
-            seen = materialize(salted_join(seen, touched, OFFER, spread_by="posting_id"))
-        warehouse.keyed_table("repost_waves", *OFFER).add(waves(seen), note)
+    gap = F.expr(f"INTERVAL {QUIET_SECONDS} SECONDS")
+    touched = new.groupBy(*OFFER).agg(F.min("first_seen").alias("since"), F.max("last_seen").alias("until"))
+    earlier = materialize(stored.join(touched, list(OFFER)))
+    is_near = (F.col("wave_end") >= F.col("since") - gap) & (F.col("wave_start") <= F.col("until") + gap)
+    extents = touched.union(earlier.where(is_near).select(*OFFER, "wave_start", "wave_end"))
+    reopened = extents.groupBy(*OFFER).agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    periods = reopened.select(F.explode(F.sequence(_period("since"), _period("until")))).distinct()
+    nearby = history.where(F.col("period").isin([period for (period,) in periods.collect()]))
+    seen = salted_join(nearby, reopened, OFFER, spread_by="posting_id").where("first_seen BETWEEN since AND until")
+    return waves(materialize(seen)).union(earlier.where(~is_near).select(*WAVES.names))
 
 
 def stream_repost_waves(
@@ -85,3 +97,7 @@ def stream_repost_waves(
     writer = arriving.writeStream.foreachBatch(partial(update_waves, warehouse, inputs.rules))
     run_stream(spark, writer, warehouse.checkpoint("repost_waves"), every)
     return warehouse.keyed_table("repost_waves", *OFFER).read_or_empty(WAVES)
+
+
+def _period(instant: str) -> Column:
+    return F.floor(F.unix_seconds(instant) / QUIET_SECONDS)

@@ -65,12 +65,14 @@ def test_a_salary_that_returns_to_its_first_value_leaves_no_revision(spark, data
         assert values(stream_salary_revisions(spark, data_dir, warehouse.folder), "direction") == expected
 
 
-def test_a_late_record_joins_two_waves(spark, data_dir_with, warehouse):
-    data_dir = data_dir_with(raw_postings=[record(1, fetched_at=day(0)), record(2, fetched_at=day(28))])
-    assert values(stream_repost_waves(spark, data_dir, warehouse.folder), "postings") == [1, 1]
+def test_a_late_record_joins_two_waves_without_reading_unrelated_periods(spark, data_dir_with, warehouse):
+    data_dir = data_dir_with(raw_postings=[record(number, fetched_at=day(number)) for number in (0, 28, 42, 200)])
+    assert values(stream_repost_waves(spark, data_dir, warehouse.folder), "postings") == [1, 1, 2]
+    # The sightings of the last period are corrupted on purpose, so reading them would fail.
+    max(Path(warehouse.folder).glob("repost_sightings/*/period=*/*.parquet")).write_bytes(b"unreadable")
     add_file(data_dir, "raw_postings", [record(3, fetched_at=day(14))])
     joined = stream_repost_waves(spark, data_dir, warehouse.folder)
-    assert values(joined, "wave_start", "wave_end", "postings") == [(day(0), day(28), 3)]
+    assert values(joined, "wave_start", "wave_end", "postings") == [(day(0), day(42), 4), (day(200), day(200), 1)]
 
 
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, data_dir_with, warehouse, tmp_path):
