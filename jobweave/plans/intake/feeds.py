@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import evaluated_once, looked_up, or_else
+from jobweave.functions.text import null_if_empty
 from jobweave.operators.skew import with_group_totals
-from jobweave.plans.standardize.records import is_listed_platform
+from jobweave.plans.standardize.records import is_listed_platform, rejection_reasons
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
 from jobweave.sources.schemas import CONTENT_COLUMNS
@@ -40,6 +41,18 @@ def with_feed_fields(messages: DataFrame, rules: Rules) -> DataFrame:
     return with_entries(messages, rules).withColumns({field: _field_value(field, rules) for field in FEED_FIELDS})
 
 
+def with_rejection_reason(messages: DataFrame, rules: Rules) -> DataFrame:
+    """Add the raw columns and the `reason` why a message cannot be loaded, which is null if it can."""
+    reason = F.when(F.col("status") == MAPPED, null_if_empty(rejection_reasons(rules))).otherwise(F.col("status"))
+    return with_feed_fields(messages, rules).withColumn("reason", reason)
+
+
+def known_field(rules: Rules) -> Column:
+    """The raw column that `source_key` means on `source_platform`, if the mapping says."""
+    field_of = {row.source_platform: {key: field for key, field in row.feed_fields} for row in rules.platforms}
+    return F.try_element_at(looked_up(F.col("source_platform"), field_of, "map<string,string>"), "source_key")
+
+
 def ingest_platform_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map the platforms' feed messages onto the raw schema, and quarantine unreadable ones with their payload.
 
@@ -81,12 +94,10 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("received_at").alias("last_seen"),
     )
     usage = with_group_totals(materialize(usage), ["source_platform"], "source_key", total=F.max("messages"))
-    field_of = {row.source_platform: {key: field for key, field in row.feed_fields} for row in inputs.rules.platforms}
-    known_keys = looked_up(F.col("source_platform"), field_of, "map<string,string>")
     return usage.where("source_key IS NOT NULL").select(
         "source_platform",
         "source_key",
-        F.try_element_at(known_keys, "source_key").alias("field"),
+        known_field(inputs.rules).alias("field"),
         "messages",
         "null_values",
         (F.col("messages") / F.col("total")).alias("share"),

@@ -9,6 +9,7 @@ from jobweave.plans.standardize.fields import derive
 from jobweave.plans.standardize.records import RECENCY, valid_records
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
+from jobweave.sources.scratch import scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
 TRACKED_FIELDS = ("title", "salary_min", "salary_max")
@@ -37,6 +38,7 @@ def versions(raw: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+@scratch_scope()
 def posting_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history of each advert's title and salary as numbered versions with validity periods."""
     inputs = Inputs(spark, data_dir)

@@ -16,8 +16,8 @@ def write_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None =
     Rows are routed without a shuffle, so a dominant platform is written by as many tasks as read it.
     """
     inputs = Inputs(spark, data_dir)
-    zone = Warehouse(spark, output_dir).table("raw_zone", "folder")
-    return folder_contents(zone.replace(inputs.raw.withColumn("folder", platform_or_unlisted(inputs.rules))))
+    routed = inputs.complete_raw.withColumn("folder", platform_or_unlisted(inputs.rules))
+    return folder_contents(Warehouse(spark, output_dir).replace_raw_zone(routed, "folder"))
 
 
 def folder_contents(zone: DataFrame) -> DataFrame:

@@ -3,71 +3,65 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobweave.plans.load.merge import merge_raw_records
 from jobweave.plans.marts.market import check_market_mart, market_mart
-from jobweave.plans.resolve.incremental import refresh_positions
+from jobweave.plans.resolve.incremental import positioned_postings
 from jobweave.plans.resolve.survivorship import trusted_records
 from jobweave.plans.standardize.records import invalid_records
 from jobweave.session import run_together
 from jobweave.sources.inputs import Inputs
-from jobweave.sources.platform_folders import read_platform_folders
 from jobweave.sources.rules import Rules
-from jobweave.sources.schemas import RAW_POSTINGS
+from jobweave.sources.schemas import CANONICAL_POSTINGS, no_rows
 from jobweave.sources.warehouse import Warehouse
+from jobweave.streaming.runtime import FILES_PER_BATCH, run_stream
 
 
 def raw_to_marts_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the raw zone through quarantine, keyed load and position matching to a tested market mart.
 
     Every stage stores its table together with a note of what it was built from. Run again on the same output
-    folder, the job skips the stages that are up to date, so it resumes after a stop and picks up new raw files.
+    folder, the job skips the stages that are up to date, so it resumes after a stop and reads only new raw files.
     """
     warehouse = Warehouse(spark, output_dir)
     load_raw_zone(Inputs(spark, data_dir), warehouse)
     return publish_market(warehouse)
 
 
-def load_raw_zone(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Quarantine the invalid raw rows and merge the others, unless these very files have been loaded."""
-    source = {"raw_zone": inputs.fingerprint("raw_postings")}
-    invalid = invalid_records(inputs.raw, inputs.rules)
+def load_raw_zone(
+    inputs: Inputs, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+) -> None:
+    """Load the raw files that have not been loaded yet. The log of Spark's file stream is the one record of those."""
+    arriving = inputs.stream("raw_postings", files_per_batch, complete=True)
+    writer = arriving.writeStream.foreachBatch(partial(_load_batch, warehouse, inputs.rules))
+    run_stream(inputs.spark, writer, warehouse.checkpoint("canonical_postings"), every)
+    if warehouse.postings.version() is None:
+        warehouse.postings.replace(no_rows(inputs.spark, CANONICAL_POSTINGS))
 
-    def merge() -> None:
-        if warehouse.postings.note() != source:
-            merge_raw_records(warehouse.postings, inputs.raw, inputs.rules, source)
 
-    run_together(inputs.spark, merge, lambda: warehouse.quarantine.refresh(source, lambda: invalid))
+def publish_market(warehouse: Warehouse) -> DataFrame:
+    """Bring positions, position records and the market mart up to date with the stored canonical table."""
+    records = refresh_position_records(warehouse)
+    check = partial(check_market_mart, postings=warehouse.postings.read(), records=records)
+    return warehouse.table("market_mart").refresh(warehouse.canonical_state(), lambda: market_mart(records), check)
+
+
+def refresh_position_records(warehouse: Warehouse) -> DataFrame:
+    """Bring positions and position records up to date with the stored canonical table, and return the records."""
+    positioned = positioned_postings(warehouse)
+    return warehouse.table("position_records").refresh(warehouse.canonical_state(), lambda: trusted_records(positioned))
 
 
-def load_platform_folders(
-    spark: SparkSession, data_dir: str, zone: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge a raw zone of plain per-platform Parquet folders into the canonical table, and publish the market mart.
+def _load_batch(warehouse: Warehouse, rules: Rules, raw: DataFrame, batch_id: int) -> None:
+    """Merge the rows of some files and quarantine the invalid ones.
 
-    Such folders, a generated batch for example, say neither when nor as which record an advert was collected. The
-    time of its file stands in for the first, and a hash of its row for the second.
+    After a restart Spark hands over the unfinished batch again. The merge then finds its rows stale, and the
+    quarantine recognizes the batch by its number. The first batch starts the quarantine afresh.
     """
-    rules, warehouse = Rules(spark, data_dir), Warehouse(spark, output_dir)
-    adverts = read_platform_folders(spark, zone, RAW_POSTINGS, file_time="fetched_at")
-    record_id = F.coalesce("record_id", F.xxhash64(*RAW_POSTINGS.names))
-    raw = adverts.withColumns({"record_id": record_id, "loaded_at": F.coalesce("loaded_at", "fetched_at")})
-    run_together(
-        spark,
-        partial(merge_raw_records, warehouse.postings, raw, rules),
-        partial(warehouse.table("folder_quarantine").replace, invalid_records(raw, rules)),
-    )
-    return publish_market(warehouse)
+    invalid, note = invalid_records(raw, rules), {"batch": batch_id}
 
+    def quarantine() -> None:
+        if warehouse.quarantine.note() != note:
+            (warehouse.quarantine.add if batch_id else warehouse.quarantine.replace)(invalid, note)
 
-def publish_market(warehouse: Warehouse) -> DataFrame:
-    """Bring positions, position records and the market mart up to date with the stored canonical table."""
-    postings, source = warehouse.postings.read(), warehouse.canonical_state()
-    positions = refresh_positions(warehouse).select("posting_id", "position_id")
-    records = warehouse.table("position_records").refresh(
-        source, lambda: trusted_records(postings.join(positions, "posting_id"))
-    )
-    return warehouse.table("market_mart").refresh(
-        source, lambda: market_mart(records), check=partial(check_market_mart, postings=postings, records=records)
-    )
+    run_together(warehouse.spark, partial(merge_raw_records, warehouse.postings, raw, rules), quarantine)

@@ -68,7 +68,7 @@ def upsert_canonical_postings(
     """
     inputs = Inputs(spark, data_dir)
     table = Warehouse(spark, output_dir).postings
-    earlier, batch = split_at(inputs.raw, batch_start)
+    earlier, batch = split_at(inputs.complete_raw, batch_start)
     if table.version() is None:
         merge_raw_records(table, earlier, inputs.rules)
     before = table.read().selectExpr("posting_id", "record_id AS earlier_record_id")

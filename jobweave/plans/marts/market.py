@@ -16,14 +16,17 @@ SEGMENT = ("job_family_group", "tier", "location")
 TOP_COMPANIES = 10
 
 
-def market_mart(records: DataFrame) -> DataFrame:
-    """Positions, postings, companies and mean starting salary per job family, tier and location."""
+def market_mart(records: DataFrame, *summed: str) -> DataFrame:
+    """Positions, postings, companies and mean starting salary per job family, tier and location.
+
+    `summed` names further counts of the records to be totalled.
+    """
     return (
         records.fillna({"location": UNKNOWN})
         .groupBy(*SEGMENT)
         .agg(
             F.count("*").alias("positions"),
-            F.sum("postings").alias("postings"),
+            *(F.sum(name).alias(name) for name in ("postings", *summed)),
             F.count_distinct("company_key").alias("companies"),
             F.count("salary_min").alias("positions_with_salary"),
             F.avg("salary_min").alias("avg_salary_min"),

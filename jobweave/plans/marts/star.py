@@ -12,7 +12,7 @@ from jobweave.plans.standardize.canonical import read_postings
 from jobweave.session import run_together
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
-from jobweave.sources.scratch import materialize
+from jobweave.sources.scratch import materialize, scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
 # Each dimension and the posting column that identifies its members.
@@ -61,6 +61,7 @@ def with_attributes(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataF
     return facts
 
 
+@scratch_scope()
 def build_posting_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Model the postings as a fact table with company, platform, job family, tier, location and date dimensions."""
     inputs = Inputs(spark, data_dir)

@@ -13,7 +13,7 @@ from jobweave.plans.standardize.fields import derive
 from jobweave.plans.standardize.record_views import company_spellings
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
-from jobweave.sources.scratch import materialize_and_measure
+from jobweave.sources.scratch import materialize_and_measure, scratch_scope
 from jobweave.sources.tables import Table
 from jobweave.sources.warehouse import Warehouse
 
@@ -53,6 +53,7 @@ def run_posting_tests(postings: DataFrame, rules: Rules, failing_rows: Table) ->
     )
 
 
+@scratch_scope()
 def mart_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run unique, not-null, accepted-value, relationship and range tests on the canonical postings."""
     inputs = Inputs(spark, data_dir)

@@ -33,11 +33,17 @@ def refresh_positions(warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def positioned_postings(warehouse: Warehouse) -> DataFrame:
+    """The stored canonical postings with their `position_id`, which is first brought up to date."""
+    return warehouse.postings.read().join(refresh_positions(warehouse).select("posting_id", "position_id"), "posting_id")
+
+
 def changed_blocks(postings: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The present and former blocks of the postings whose record is not the one that was assigned."""
+    """The present and former blocks of the postings whose record or block is not the one that was assigned."""
     block = F.struct(*BLOCK)
     former = assignments.select("posting_id", F.col("record_id").alias("former_record"), block.alias("former_block"))
-    changed = postings.join(former, "posting_id", "left").where("NOT record_id <=> former_record")
+    is_unchanged = F.expr("record_id <=> former_record") & block.eqNullSafe(F.col("former_block"))
+    changed = postings.join(former, "posting_id", "left").where(~is_unchanged)
     return changed.select(F.inline(F.array_compact(F.array(block, "former_block")))).distinct()
 
 
@@ -53,13 +59,22 @@ def incremental_position_update(
 ) -> DataFrame:
     """Apply the rows loaded since `batch_start` to the stored positions, and store which position ids changed.
 
-    Earlier raw rows are read only if the output folder holds no canonical table yet.
+    Earlier raw rows are read only if the output folder holds no canonical table yet. The ids that a batch starts
+    from are stored under the batch's identity before anything changes, so a repeated or resumed run reports the
+    changes of one clean run.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    earlier, batch = split_at(inputs.raw, batch_start)
+    earlier, batch = split_at(inputs.complete_raw, batch_start)
     if warehouse.postings.version() is None:
         merge_raw_records(warehouse.postings, earlier, inputs.rules)
-    before = warehouse.positions.read() if warehouse.positions.version() else refresh_positions(warehouse)
-    merge_raw_records(warehouse.postings, batch, inputs.rules)
-    return warehouse.table("position_id_changes").replace(position_id_changes(before, refresh_positions(warehouse)))
+    identity = {"raw_zone": inputs.fingerprint("raw_postings"), "batch_start": batch_start.timestamp()}
+    before = warehouse.table("positions_before_batch").refresh(
+        identity, lambda: refresh_positions(warehouse).select("posting_id", "position_id")
+    )
+
+    def changes() -> DataFrame:
+        merge_raw_records(warehouse.postings, batch, inputs.rules)
+        return position_id_changes(before, refresh_positions(warehouse))
+
+    return warehouse.table("position_id_changes").refresh(identity, changes)

@@ -6,6 +6,7 @@ from jobweave.operators.similarity_groups import with_similarity_groups
 from jobweave.plans.resolve.profiles import MATCH_COLUMNS, MATCH_PERCENT, with_scope, with_tokens
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
+from jobweave.sources.scratch import scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
 # Besides the position, the stored table keeps what is needed to see which postings have changed since.
@@ -31,6 +32,7 @@ def read_positioned(inputs: Inputs, *columns: str) -> DataFrame:
     return with_positions(read_postings(inputs, *MATCH_COLUMNS, *columns))
 
 
+@scratch_scope()
 def resolve_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide which postings advertise the same position, and store each posting's position."""
     postings = read_postings(Inputs(spark, data_dir), "record_id", *MATCH_COLUMNS)

@@ -7,6 +7,7 @@ from jobweave.functions.common import UNKNOWN, count_codes, or_else
 from jobweave.plans.resolve.positions import read_positioned
 from jobweave.plans.resolve.profiles import BLOCK
 from jobweave.sources.inputs import Inputs
+from jobweave.sources.scratch import scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
 _SOURCE_FIELDS = (
@@ -64,6 +65,7 @@ def read_trusted_records(inputs: Inputs) -> DataFrame:
     return trusted_records(read_positioned(inputs, *_SOURCE_FIELDS))
 
 
+@scratch_scope()
 def position_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the postings of each position into one trusted record, and store the records."""
     warehouse = Warehouse(spark, output_dir)

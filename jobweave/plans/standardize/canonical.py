@@ -47,10 +47,10 @@ def standardize_postings(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    postings = canonical_postings(inputs.raw, inputs.rules)
+    postings = canonical_postings(inputs.complete_raw, inputs.rules)
     stored, _ = run_together(
         spark,
         lambda: warehouse.postings.replace(postings, check=validate_canonical),
-        lambda: warehouse.quarantine.replace(invalid_records(inputs.raw, inputs.rules)),
+        lambda: warehouse.quarantine.replace(invalid_records(inputs.complete_raw, inputs.rules)),
     )
     return stored

@@ -66,7 +66,7 @@ def store_batch(adverts: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Da
     Rows are spread and ordered by posting_id. As that is a hash, neighbouring rows do not give away their role.
     """
     mixed = adverts.repartition("posting_id").sortWithinPartitions("source_platform", "posting_id")
-    zone = warehouse.table("raw_zone", "source_platform").replace(mixed)
+    zone = warehouse.replace_raw_zone(mixed, "source_platform")
     summary, _ = run_together(
         warehouse.spark,
         lambda: warehouse.table("batch_summary").replace(batch_summary(zone)),

@@ -20,7 +20,7 @@ from jobweave.plans.synthetic.roles import (
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
 from jobweave.sources.schemas import CONTENT_COLUMNS
-from jobweave.sources.scratch import materialize
+from jobweave.sources.scratch import materialize, scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
 # The preferred-skill lines from which the adverts of drawn roles choose.
@@ -48,6 +48,7 @@ def batch_roles(companies: DataFrame, other_companies: DataFrame, rules: Rules,
     )
 
 
+@scratch_scope()
 def generate_advert_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:

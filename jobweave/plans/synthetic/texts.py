@@ -24,7 +24,7 @@ DROPPED_LINES = (1, 2)
 # What follows a label, what joins blended requirements, and the description around the role's title.
 LABEL_MARK = "："
 BLEND_MARK = "／"
-DESCRIPTION = "%sとしてご活躍いただきます。"
+DESCRIPTION = "%sの業務全般をお任せします。"
 
 
 def advert_texts(draws: Draws, rules: Rules) -> dict[str, Column]:

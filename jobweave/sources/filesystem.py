@@ -34,14 +34,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._new_path(self._path, f".{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f".{uuid4().hex}.draft"
+        stream = self._files.create(self._new_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry. An existing entry of the new name is an error."""
+        old, new = (self._new_path(self._path, each) for each in (name, new_name))
+        if self.holds(new_name) or not self._files.rename(old, new):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _visible_names(self) -> Iterator[str]:
         if not self._files.exists(self._path):

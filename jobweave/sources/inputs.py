@@ -4,10 +4,18 @@ import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from jobweave.sources.filesystem import Folder
 from jobweave.sources.rules import Rules
-from jobweave.sources.schemas import DATA_TABLES, require_columns
+from jobweave.sources.schemas import DATA_TABLES, INSTANT, LONG, TEXT, require_columns
+
+# Values that no record holds. The Parquet reader is told to fill a column that a file lacks with them.
+_ABSENT = {TEXT: "'\uffff absent'", LONG: f"{1 - 2**63}L", INSTANT: "TIMESTAMP '9999-12-30 23:59:59.999999Z'"}
+
+# A file stream would otherwise ignore files that are a week older than the newest one.
+_MAX_FILE_AGE = "36500d"
 
 
 class Inputs:
@@ -37,16 +45,27 @@ class Inputs:
         """The raw zone: one row each time an advert was collected."""
         return self.table("raw_postings")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a data table's files as a stream, oldest first. The table's directory may still be empty."""
-        if not Folder(self.spark, self.path(name)).is_empty():
+    @cached_property
+    def complete_raw(self) -> DataFrame:
+        """The raw zone for jobs that load it: a file that lacks a column stops the scan, naming both."""
+        self._require_columns("raw_postings")
+        return _refuse_absent(self.spark.read.schema(_marking_absent("raw_postings")).parquet(self.path("raw_postings")))
+
+    def stream(self, name: str, files_per_batch: int | None = None, complete: bool = False) -> DataFrame:
+        """Read a data table's files as a stream, oldest first. The table's directory may still be empty.
+
+        With `complete`, every file is checked as in `complete_raw`.
+        """
+        if not (Folder(self.spark, self.path(name)).is_empty() or complete):
             self._require_columns(name)
-        reader = self.spark.readStream.schema(DATA_TABLES[name])
+        declared = _marking_absent(name) if complete else DATA_TABLES[name]
+        reader = self.spark.readStream.schema(declared).option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches just that path.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return _refuse_absent(rows) if complete else rows
 
     def fingerprint(self, name: str) -> str:
         """A short text that changes whenever the table's files do. Their contents are not read."""
@@ -57,3 +76,15 @@ class Inputs:
     def _require_columns(self, name: str) -> None:
         # Under a declared schema a missing Parquet column would silently read as nulls.
         require_columns(self.path(name), self.spark.read.parquet(self.path(name)).schema, DATA_TABLES[name])
+
+
+def _marking_absent(name: str) -> StructType:
+    fields = ((field.name, field.dataType) for field in DATA_TABLES[name])
+    return StructType([StructField(column, kind, metadata={"EXISTS_DEFAULT": _ABSENT[kind]}) for column, kind in fields])
+
+
+def _refuse_absent(rows: DataFrame) -> DataFrame:
+    absent = [F.when(F.col(field.name) == F.expr(_ABSENT[field.dataType]), field.name) for field in rows.schema]
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks the column(s) "), F.concat_ws(", ", *absent))
+    checked = rows.where(F.assert_true(F.coalesce(*absent).isNull(), complaint).isNull())
+    return checked.select([F.col(name).alias(name, metadata={}) for name in rows.columns])

@@ -1,5 +1,13 @@
-"""A raw zone whose platforms were written one by one, so that their column types have drifted apart."""
+"""A raw zone whose files were written one by one, so that their column types have drifted apart.
 
+Writers that infer types store whole numbers as doubles once a value is missing, and a column of nulls as integers.
+Spark can read such files neither together nor under a common schema, so the files of each layout are scanned with
+their own types and converted.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,34 +15,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
 from jobweave.sources.filesystem import Folder
-from jobweave.sources.schemas import no_rows
+from jobweave.sources.schemas import TEXT, no_rows, require_columns, schema
 
 PLATFORM_COLUMN = "source_platform"
+ORIGIN = schema(folder=TEXT, file=TEXT)
+
+_FOOTERS_AT_ONCE = 16
+
+
+def zone_files(spark: SparkSession, zone: str) -> list[str]:
+    """The files of a zone as `<folder>/<name>`, where a folder is called `<platform>` or `<key>=<platform>`."""
+    folders = Folder(spark, zone).names()
+    return [f"{folder}/{name}" for folder in folders for name in Folder(spark, f"{zone}/{folder}").names()]
+
 
+def read_platform_folders(spark: SparkSession, zone: str, declared: StructType) -> DataFrame:
+    """All files of a zone as one table of `declared` types, whichever of the columns each file has."""
+    return read_zone_files(spark, zone, zone_files(spark, zone), declared, declared.names).drop(*ORIGIN.names)
 
-def read_platform_folders(
-    spark: SparkSession, zone: str, declared: StructType, file_time: str | None = None
+
+def read_zone_files(
+    spark: SparkSession, zone: str, files: Sequence[str], declared: StructType, optional: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the Parquet folders `<zone>/<platform>` or `<zone>/<key>=<platform>` as one table of `declared` types.
+    """Some of the `zone_files` as one table of `declared` types, with each row's platform `folder` and `file`.
 
-    Writers that infer types store whole numbers as doubles once a value is missing, and a column of nulls as
-    integers. Spark can read such folders neither together nor under a common schema, so each is scanned with
-    its own types and converted. Where a folder lacks a column, `source_platform` is the folder's name, the column
-    named by `file_time` is when the row's file was written, and any other is null.
+    A file may lack `source_platform`, which is then its folder's, and the `optional` columns. Of those, `fetched_at`
+    is then when the file was written, and any other is null.
     """
-    tables = [no_rows(spark, declared)]
-    for name in Folder(spark, zone).names():
-        if not Folder(spark, f"{zone}/{name}").is_empty():
-            rows = spark.read.parquet(f"{zone}/{name}")
-            defaults = {PLATFORM_COLUMN: F.lit(name.rpartition("=")[2])}
-            if file_time:
-                defaults[file_time] = F.col("_metadata.file_modification_time")
-            rows = rows.withColumns({column: value for column, value in defaults.items() if column not in rows.columns})
-            stored = {field.name: field.dataType for field in rows.schema}
-            tables.append(rows.select([_converted(field, stored.get(field.name)) for field in declared]))
+    file = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B")))
+    folder = F.substring_index(F.substring_index(file, "/", 1), "=", -1)
+    defaults = {PLATFORM_COLUMN: folder, "fetched_at": F.col("_metadata.file_modification_time")}
+    required = StructType([field for field in declared if field.name not in (PLATFORM_COLUMN, *optional)])
+    tables = [no_rows(spark, StructType([*declared, *ORIGIN]))]
+    for paths in _by_layout(spark, [f"{zone}/{name}" for name in files]):
+        rows = spark.read.option("recursiveFileLookup", True).parquet(*paths)
+        require_columns(paths[0], rows.schema, required)
+        rows = rows.withColumns({column: value for column, value in defaults.items() if column not in rows.columns})
+        stored = {field.name: field.dataType for field in rows.schema}
+        tables.append(rows.select(*(_converted(field, stored.get(field.name)) for field in declared), folder, file))
     return reduce(DataFrame.union, tables)
 
 
+def _by_layout(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """Parquet files grouped by the schema in their footers."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    new_path, settings = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+
+    def layout(path: str) -> str:
+        return reader.readFooter(settings, new_path(path)).getFileMetaData().getSchema().toString()
+
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for path, found in zip(paths, pool.map(layout, paths)):
+            groups[found].append(path)
+    return list(groups.values())
+
+
 def _converted(field: StructField, stored: DataType | None) -> Column:
     """A stored column in its declared type. A conversion that would change a value stops the job."""
     if stored is None:

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_folder()
+    return _local_folder().name
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,5 +60,6 @@ def scratch_scope() -> Iterator[None]:
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="jobweave-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="jobweave-", ignore_cleanup_errors=True)

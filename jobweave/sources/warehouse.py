@@ -2,11 +2,14 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from jobweave.sources.filesystem import Folder
 from jobweave.sources.scratch import shared_folder
 from jobweave.sources.tables import KeyedTable, SheetTable, Table
 
+RAW_ZONE = "raw_zone"
+
 
 class Warehouse:
     """The tables under one output folder; without one, under a new folder in `spark.checkpoint.dir`."""
@@ -35,6 +38,23 @@ class Warehouse:
         """The true values behind a batch of generated adverts."""
         return self.sheets("answer_key")
 
+    @property
+    def raw_zone(self) -> str:
+        """A plain Parquet folder with one subfolder per platform, which any tool can read."""
+        return f"{self.folder}/{RAW_ZONE}"
+
+    def replace_raw_zone(self, rows: DataFrame, platform: str) -> DataFrame:
+        """Make `rows`, divided by the column `platform`, the whole raw zone, and return them as stored.
+
+        The zone is swapped only once all is written. An earlier one is kept beside it, for a retention policy.
+        """
+        output, run = Folder(self.spark, self.folder), uuid4().hex[:8]
+        rows.write.partitionBy(platform).parquet(f"{self.raw_zone}-draft-{run}")
+        if output.holds(RAW_ZONE):
+            output.rename(RAW_ZONE, f"{RAW_ZONE}-superseded-{run}")
+        output.rename(f"{RAW_ZONE}-draft-{run}", RAW_ZONE)
+        return self.spark.read.schema(rows.schema).parquet(self.raw_zone).select(rows.columns)
+
     def canonical_state(self) -> dict[str, int]:
         """The note that marks a table as built from the canonical postings as they are now."""
         return {"canonical_version": self.postings.version().number}

@@ -1,17 +1,11 @@
 """Keeping the canonical table current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from jobweave.plans.load.merge import merge_raw_records
-from jobweave.plans.standardize.records import invalid_records
-from jobweave.session import run_together
+from jobweave.plans.load.full_run import load_raw_zone
 from jobweave.sources.inputs import Inputs
-from jobweave.sources.rules import Rules
-from jobweave.sources.schemas import CANONICAL_POSTINGS
 from jobweave.sources.warehouse import Warehouse
-from jobweave.streaming.runtime import FILES_PER_BATCH, run_stream
+from jobweave.streaming.runtime import FILES_PER_BATCH
 
 REPORTED_COLUMNS = (
     "posting_id",
@@ -27,21 +21,6 @@ REPORTED_COLUMNS = (
 )
 
 
-def load_batch(warehouse: Warehouse, rules: Rules, raw: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch and quarantine its invalid rows.
-
-    After a restart Spark hands over the unfinished batch again. The merge then finds its rows stale, and the
-    quarantine recognizes the batch by its number.
-    """
-    invalid, note = invalid_records(raw, rules), {"batch": batch_id}
-
-    def quarantine() -> None:
-        if warehouse.quarantine.note() != note:
-            warehouse.quarantine.add(invalid, note)
-
-    run_together(warehouse.spark, partial(merge_raw_records, warehouse.postings, raw, rules), quarantine)
-
-
 def stream_canonical_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -50,9 +29,6 @@ def stream_canonical_upsert(
     every: str | None = None,
 ) -> DataFrame:
     """Standardize raw records as they arrive and merge them into the canonical table; return its main columns."""
-    inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    arriving = inputs.stream("raw_postings", files_per_batch)
-    writer = arriving.writeStream.foreachBatch(partial(load_batch, warehouse, inputs.rules))
-    run_stream(spark, writer, warehouse.checkpoint("canonical_postings"), every)
-    return warehouse.postings.read_or_empty(CANONICAL_POSTINGS).select(*REPORTED_COLUMNS)
+    load_raw_zone(Inputs(spark, data_dir), warehouse, files_per_batch, every)
+    return warehouse.postings.read().select(*REPORTED_COLUMNS)

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobweave.functions.identifiers import posting_id
-from jobweave.functions.text import null_if_empty
-from jobweave.plans.intake.feeds import MAPPED, with_feed_fields
+from jobweave.plans.intake.feeds import with_rejection_reason
 from jobweave.plans.standardize.fields import derive
-from jobweave.plans.standardize.records import rejection_reasons
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
 from jobweave.sources.warehouse import Warehouse
@@ -28,10 +26,8 @@ KEPT_COLUMNS = (
 
 def routed_messages(messages: DataFrame, rules: Rules) -> DataFrame:
     """Standardized messages with their `outcome`: 'kept', or 'quarantined' with `reason` and `payload`."""
-    reason = F.when(F.col("status") == MAPPED, null_if_empty(rejection_reasons(rules))).otherwise(F.col("status"))
-    mapped = with_feed_fields(messages, rules).withColumns(
-        {"posting_id": posting_id("source_platform", "source_posting_id"), "reason": reason}
-    )
+    judged = with_rejection_reason(messages, rules)
+    mapped = judged.withColumn("posting_id", posting_id("source_platform", "source_posting_id"))
     is_kept = F.isnull("reason")
     return derive(mapped, rules, [*KEPT_COLUMNS, "reason", "payload"]).withColumns(
         {"payload": F.when(~is_kept, F.col("payload")), "outcome": F.when(is_kept, "kept").otherwise("quarantined")}

@@ -12,9 +12,8 @@ from tests.support.tables import day, read_arrow, record
 def test_the_raw_zone_holds_every_row_unchanged_also_after_a_rerun(spark, awkward_dir, warehouse):
     for _ in range(2):
         write_raw_zone(spark, awkward_dir, warehouse.folder)
-    zone = warehouse.table("raw_zone")
-    assert_same_rows(zone.read().drop("folder"), read_arrow(awkward_dir, "raw_postings"))
-    unlisted = spark.read.parquet(f"{zone.folders()[0]}/folder=unlisted")
+    assert_same_rows(spark.read.parquet(warehouse.raw_zone).drop("folder"), read_arrow(awkward_dir, "raw_postings"))
+    unlisted = spark.read.parquet(f"{warehouse.raw_zone}/folder=unlisted")
     assert set(values(unlisted, "source_platform")) == {"ALPHA", "unlisted"}
 
 

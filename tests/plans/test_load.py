@@ -1,18 +1,28 @@
 """Loads can be repeated, stopped and resumed without losing or doubling rows."""
 
+import json
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from jobweave.operators.expectations import DataTestFailure
 from jobweave.plans.load.backfill import backfill_monthly_loads
-from jobweave.plans.load.full_run import load_platform_folders, publish_market, raw_to_marts_run
+from jobweave.plans.load.feed_run import feeds_to_marts_run
+from jobweave.plans.load.folder_run import load_platform_folders, zone_source_mart
+from jobweave.plans.load.full_run import publish_market, raw_to_marts_run
 from jobweave.plans.load.mart_refresh import refresh_stored_marts
 from jobweave.plans.load.merge import merge_raw_records, upsert_canonical_postings
+from jobweave.plans.load.taxonomy_change import apply_title_rules
 from jobweave.plans.marts.market import check_market_mart
 from jobweave.plans.standardize.canonical import standardize_postings
 from jobweave.plans.synthetic.adverts import expand_roles_to_raw_zone
+from jobweave.sources.schemas import SchemaError
+from jobweave.streaming.canonical import stream_canonical_upsert
 from tests.support.compare import assert_same_rows, specified, values
 from tests.support.failures import losing_shuffle_output, stopped_at_commit
-from tests.support.tables import add_file, day, frame, prose, record
+from tests.support.tables import RULES, add_file, day, frame, prose, read_arrow, record, write_tables
 
 
 def assert_loaded(warehouse, data_dir, quarantine):
@@ -115,7 +125,81 @@ def test_a_mart_that_lost_postings_fails_its_test(spark):
 
 def test_a_generated_zone_can_be_loaded_from_its_folders(spark, tiny_dir, warehouse):
     adverts = expand_roles_to_raw_zone(spark, tiny_dir, warehouse.folder)
-    (zone,) = warehouse.table("raw_zone").folders()
-    mart = load_platform_folders(spark, tiny_dir, zone, warehouse.folder)
+    mart = load_platform_folders(spark, tiny_dir, warehouse.raw_zone, warehouse.folder)
     assert values(warehouse.postings.read(), "posting_id") == values(adverts, "posting_id")
     assert sum(values(mart, "postings")) == adverts.count()
+
+
+def test_a_later_load_reads_only_new_files_and_quarantines_each_row_once(spark, data_dir_with, warehouse):
+    data_dir = data_dir_with(raw_postings=[record(1), record(2, raw_title=None)])
+    raw_to_marts_run(spark, data_dir, warehouse.folder)
+    # The loaded file is corrupted on purpose, so reading it again would fail.
+    Path(data_dir, "raw_postings.parquet", "part-000.parquet").write_bytes(b"unreadable")
+    add_file(data_dir, "raw_postings", [record(3), record(4, company_name="")])
+    assert values(stream_canonical_upsert(spark, data_dir, warehouse.folder), "record_id") == [1, 3]
+    assert values(warehouse.quarantine.read(), "record_id") == [2, 4]
+
+
+@pytest.mark.parametrize("job", [standardize_postings, raw_to_marts_run], ids=lambda job: job.__name__)
+def test_columns_missing_from_any_one_file_stop_the_load(spark, data_dir_with, job):
+    data_dir = data_dir_with(raw_postings=[record(1)])
+    incomplete = read_arrow(data_dir, "raw_postings").drop_columns(["record_id", "salary_text", "loaded_at"])
+    pq.write_table(incomplete, Path(data_dir, "raw_postings.parquet", "second.parquet"))
+    with pytest.raises(Exception, match=r"second.parquet lacks the column\(s\) record_id, salary_text, loaded_at"):
+        job(spark, data_dir)
+
+
+def test_three_notations_from_feeds_and_the_raw_zone_become_one_position(spark, data_dir_with, warehouse):
+    def message(message_id, **payload):
+        return {"message_id": message_id, "source_platform": "alpha", "received_at": day(0), "payload": json.dumps(payload)}
+
+    body = prose("abcde")
+    in_yen = message(1, id="20", company="テスト(株)", title="ﾃﾞｰﾀｴﾝｼﾞﾆｱ", body=body, **{"pay.text": 4000000})
+    in_text = message(2, id=9, company="テスト", headline="【急募】データエンジニア", body=body + "年収400万円。")
+    raw = [record(1, salary_text="年収400万円〜600万円", description_raw=body), record(9, raw_title="SRE")]
+    data_dir = data_dir_with(raw_postings=raw, platform_feeds=[in_yen, in_yen, in_text, message(3, id="30")] * 2)
+    with stopped_at_commit("feed_quarantine", after=True):
+        feeds_to_marts_run(spark, data_dir, warehouse.folder)
+    for _ in range(2):
+        mart = feeds_to_marts_run(spark, data_dir, warehouse.folder)
+        assert values(mart, "positions", "postings", "feed_postings", "avg_salary_min") == [(1, 3, 2, 400)]
+    assert values(warehouse.postings.read(), "salary_min") == [400] * 3
+    assert values(warehouse.keyed_table("feed_quarantine", "message_id").read(), "reason") == ["missing_company,missing_title"]
+    assert warehouse.table("market_mart_with_feeds").version().number == 1
+
+
+def test_the_source_mart_accounts_for_files_of_drifted_types_loaded_in_turn(spark, empty_dir, tmp_path, warehouse):
+    def deliver(file, records, change=lambda table: table):
+        (tmp_path / "zone" / file).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(change(frame(spark, "raw_postings", records).toArrow()), tmp_path / "zone" / file)
+
+    def with_integer_agency(table):
+        return table.drop_columns("agency").append_column("agency", pa.nulls(len(table), pa.int32()))
+
+    deliver("alpha/a 1+.parquet", [record(1), record(1), record(2), record(3, raw_title="")], with_integer_agency)
+    zone_source_mart(spark, empty_dir, str(tmp_path / "zone"), warehouse.folder)
+    deliver("alpha/b.parquet", [record(2), record(4, source_posting_id="1", description_raw=prose("ab"), agency="x")])
+    deliver("beta/a.parquet", [record(5, source_platform="beta", description_raw=prose("ab"), salary_text="年収500万円")])
+    deliver("unlisted/a.parquet", [record(6, source_platform="gamma")] * 2)
+    mart = zone_source_mart(spark, empty_dir, str(tmp_path / "zone"), warehouse.folder)
+    assert values(mart, *mart.columns) == [
+        ("alpha", 6, 1, 2, 1, 2, 2, 1, 0),
+        ("beta", 1, 0, 0, 0, 1, 1, 0, 1),
+        ("unlisted", 2, 2, 0, 0, 0, 0, 0, 0),
+    ]
+    deliver("beta/b.parquet", [record(7)], lambda table: table.drop_columns("agency"))
+    with pytest.raises(SchemaError, match="beta/b.parquet lacks the column.* agency"):
+        zone_source_mart(spark, empty_dir, str(tmp_path / "zone"), warehouse.folder)
+
+
+def test_a_new_title_rule_moves_stored_postings_and_logs_them_once(spark, tmp_path, warehouse):
+    records = [record(key, raw_title=title, description_raw=prose("ab")) for key, title in enumerate(["SRE", "AIエンジニア"])]
+    earlier = [rule for rule in RULES["title_rules"] if rule["job_title"] != "AIエンジニア"]
+    raw_to_marts_run(spark, write_tables(tmp_path / "earlier", raw_postings=records, title_rules=earlier), warehouse.folder)
+    changed = write_tables(tmp_path / "now", title_rules=[*earlier, {"job_title": "AIエンジニア", "job_family_group": "platform"}])
+    with stopped_at_commit("position_records"):
+        apply_title_rules(spark, changed, warehouse.folder)
+    for _ in range(2):
+        log = apply_title_rules(spark, changed, warehouse.folder).where("old_job_title IS NULL")
+        assert values(log, "old_job_family_group", "job_family_group") == [("unmapped", "platform")]
+    assert values(warehouse.table("market_mart").read(), "job_family_group", "positions", "postings") == [("platform", 1, 2)]

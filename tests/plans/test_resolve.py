@@ -1,17 +1,20 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from math import ceil
+from pathlib import Path
 
 import pytest
 
 from jobweave.functions.text import ascii_lower_constant
 from jobweave.plans.load.merge import BATCH_START
+from jobweave.plans.resolve import positions as resolving
 from jobweave.plans.resolve.companies import company_name_clusters
 from jobweave.plans.resolve.incremental import incremental_position_update
 from jobweave.plans.resolve.reposts import copied_descriptions
 from tests.support import brute_force
-from tests.support.compare import specified, values
+from tests.support.compare import assert_same_rows, specified, values
 from tests.support.failures import stopped_at_commit
 from tests.support.tables import day, prose, read_table, record, write_tables
 
@@ -32,8 +35,10 @@ def test_an_update_joins_and_splits_stored_positions_without_the_earlier_rows(sp
     batch = [advert(7, "bridge", "bcde", "橋社", fetched=200), advert(8, "middle", "bcde", "別社", fetched=200)]
     incremental_position_update(spark, write_tables(tmp_path / "earlier", raw_postings=earlier), warehouse.folder)
     batch_dir = write_tables(tmp_path / "batch", raw_postings=batch)
-    with stopped_at_commit("position_assignments"):
-        incremental_position_update(spark, batch_dir, warehouse.folder)
+    for table in ("positions_before_batch", "canonical_postings", "position_assignments", "position_id_changes"):
+        for after in (False, True):
+            with stopped_at_commit(table, after=after):
+                incremental_position_update(spark, batch_dir, warehouse.folder)
     changes = incremental_position_update(spark, batch_dir, warehouse.folder)
 
     named = changes.join(warehouse.postings.read(), "posting_id")
@@ -43,7 +48,7 @@ def test_an_update_joins_and_splits_stored_positions_without_the_earlier_rows(sp
     assert list(warehouse.positions.version().parts.values()) == [6, 6], "the bystander's block is not rewritten"
 
     folders = warehouse.positions.folders()
-    assert set(values(incremental_position_update(spark, batch_dir, warehouse.folder), "outcome")) == {"kept"}
+    assert_same_rows(incremental_position_update(spark, batch_dir, warehouse.folder), changes)
     assert warehouse.positions.folders() == folders
 
 
@@ -104,3 +109,11 @@ def test_copied_descriptions_agree_with_brute_force(spark, data_dir_with):
     assert len(found) == len(expected) - len(missed) > 300
     assert len(missed) <= ceil(0.05 * len(expected))
     assert all(similarity < 1 for *_, similarity in missed)
+
+
+def test_large_blocks_give_the_same_positions_and_leave_no_intermediate_data(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(resolving, "with_similarity_groups", partial(resolving.with_similarity_groups, scope_rows=3))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("intermediate-*"))
+    assert_same_rows(resolving.resolve_positions(spark, sample_dir), specified("resolve_positions", sample_dir))
+    assert set(shared.glob("intermediate-*")) == before

@@ -9,7 +9,13 @@ from jobweave.sql_specs import specification_names
 from tests.support.compare import assert_same_rows, specified
 
 JOBS = jobs()
-NEED_MORE_ARGUMENTS = {"audit_manifest_sheets", "import_listing_sheets", "load_platform_folders"}
+NEED_MORE_ARGUMENTS = {
+    "apply_title_rules",
+    "audit_manifest_sheets",
+    "import_listing_sheets",
+    "load_platform_folders",
+    "zone_source_mart",
+}
 SPECIFIED = sorted(set(JOBS) & set(specification_names()))
 UNSPECIFIED = sorted(set(JOBS) - set(SPECIFIED) - NEED_MORE_ARGUMENTS)
 
