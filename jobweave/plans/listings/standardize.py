@@ -40,12 +40,15 @@ def with_source_id(listings: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def standardized_listings(listings: DataFrame, rules: Rules) -> DataFrame:
-    """One typed row per line of the sheets, by the same rules as the raw zone where the columns correspond."""
+def standardized_listings(listings: DataFrame, rules: Rules, *fields: str) -> DataFrame:
+    """One typed row per line of the sheets, by the same rules as the raw zone where the columns correspond.
+
+    `fields` names further standard fields to derive.
+    """
     bounds = {"min_man_yen": _man_yen("salary_min_man_yen"), "max_man_yen": _man_yen("salary_max_man_yen")}
     prepared = with_source_id(listings, rules).withColumns({**bounds, "pay_note": clean("salary_type")})
     identity = ("listing_id", "case_id", "company_key", "source_platform", "source_posting_id", "title")
-    columns = [*identity, *bounds, "pay_note", "channel", "tier", "notes"]
+    columns = [*identity, *bounds, "pay_note", "channel", "tier", "notes", *fields]
     derived = derive(prepared.withColumnsRenamed(_AS_RAW_COLUMNS), rules, columns)
     return derived.withColumns({name: null_if_empty(name) for name in ("case_id", "notes")}).select(
         *identity,
@@ -55,6 +58,7 @@ def standardized_listings(listings: DataFrame, rules: Rules) -> DataFrame:
         "channel",
         "tier",
         "notes",
+        *fields,
     )
 
 

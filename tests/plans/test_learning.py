@@ -9,13 +9,14 @@ import pytest
 from jobweave.functions.identifiers import posting_id
 from jobweave.plans.learning.classifiers import learn_job_family, learn_tier
 from jobweave.plans.learning.emerging_roles import discover_emerging_roles
+from jobweave.plans.learning.feed_mapping import learn_feed_mapping
 from jobweave.plans.learning.matcher import learn_position_matcher
 from jobweave.plans.learning.salaries import estimate_missing_salaries
 from jobweave.plans.learning.spellings import discover_spelling_variants
 from jobweave.sources.inputs import Inputs
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_same_rows, rows, values
-from tests.support.tables import SCHEMAS, read_table, record
+from tests.support.tables import SCHEMAS, prose, read_table, record
 
 
 def held_out(spark, data_dir, result):
@@ -107,4 +108,39 @@ def test_planted_roles_are_proposed_with_the_family_nearest_to_their_work(spark,
     ]
     proposals = discover_emerging_roles(spark, data_dir_with(raw_postings=records))
     assert values(proposals, "proposed_title", "postings", "needs_new_family") == [("庭師", 6, True), ("集計職人", 6, False)]
-    assert values(proposals.where("NOT needs_new_family"), "nearest_family") == ["data"]
+    assert values(proposals, "needs_new_family", "nearest_family") == [(False, "data"), (True, None)]
+
+
+def test_any_number_of_rare_roles_get_their_own_clusters_and_duties(spark, data_dir_with):
+    # Made-up duties of two kanji each. The last two titles stand for the same work.
+    duties = {f"職{number}": [chr(0x4E00 + min(number, 60)) + kind for kind in "作査"] for number in range(62)}
+    adverts = [(title, "と".join(work) + "を担当。") for title, work in duties.items()] * 10 + [("事務", "書類と電話を担当。")] * 1_000
+    records = [
+        record(number, raw_title=title, description_raw=work, company_name=f"会社{number}")
+        for number, (title, work) in enumerate(adverts)
+    ]
+    proposals = {row["proposed_title"]: row for row in rows(discover_emerging_roles(spark, data_dir_with(raw_postings=records)))}
+    assert len({row["cluster"] for row in proposals.values()}) == 62
+    assert proposals["職60"]["cluster"] == proposals["職61"]["cluster"]
+    assert all(proposals[title]["typical_duties"].split(",")[:2] == work for title, work in duties.items())
+
+
+def test_clean_labels_give_a_model_that_keeps_unrelated_long_adverts_apart(spark, data_dir_with, warehouse):
+    labelled = [record(key, company_name=f"会社{key // 2}", description_raw=prose([key // 2, f"{key // 2}b"])) for key in range(40)]
+    labels = [{"role_id": key // 2 * 5 + 1, "source_platform": "alpha", "source_posting_id": str(key)} for key in range(40)]
+    unrelated = [
+        record(first, company_name=f"長文{size}", description_raw=prose(range(first, first + size)), salary_text=f"年収{first // 9}万円")
+        for size, first in [(30, 3_000), (30, 4_000), (300, 5_000), (300, 6_000)]
+    ]
+    data_dir = data_dir_with(raw_postings=labelled + unrelated, posting_labels=labels)
+    positions = learn_position_matcher(spark, data_dir, warehouse.folder).groupBy("position_id", "split").count()
+    assert values(positions, "split", "count") == [("train", 2)] * 20 + [("unlabelled", 1)] * 4
+    assert len(list(Path(warehouse.folder).glob("models/position_matcher/*/legend.json"))) == 1
+
+
+def test_payload_keys_are_recognized_by_their_values(spark, sample_dir):
+    keys = rows(learn_feed_mapping(spark, sample_dir))
+    assert all((row["suggested_field"] is None) == (row["usable_values"] == 0) for row in keys)
+    judged = [row for row in keys if row["known_field"] and row["usable_values"] >= 20]
+    assert len(judged) >= 40
+    assert mean(row["suggested_field"] == row["known_field"] for row in judged) >= 0.9

@@ -4,6 +4,7 @@ import csv
 
 import pytest
 
+from jobweave.plans.listings.positions import resolve_listing_positions
 from jobweave.plans.listings.standardize import import_listing_sheets
 from jobweave.sources.schemas import COLLECTED_LISTINGS, SchemaError
 from tests.support import awkward
@@ -47,3 +48,24 @@ def test_damaged_ids_are_recovered_from_the_address(spark, awkward_dir, tmp_path
     sheet = export(tmp_path / "sheet.csv", COLLECTED_LISTINGS.names, listings)
     imported = import_listing_sheets(spark, awkward_dir, sheet)
     assert values(imported, "listing_id", "source_posting_id") == [(0, "123456789012345678"), (1, "00045"), (2, "7")]
+
+
+def test_copies_and_equal_offers_form_a_position_that_lookalikes_stay_out_of(spark, data_dir_with):
+    offer = {"company": "株式会社テスト", "title": "SRE", "salary_min_man_yen": "600"}
+    junior, senior = ({"required_experience_summary": f"経験{years}年以上"} for years in (1, 5))
+    lines = [
+        offer | senior | {"platform": "alpha", "posting_id": "77", "case_id": "1"},
+        {"platform": "beta", "agency": "Alpha", "posting_id": "5 / 77_20260105", "case_id": "1"},
+        {"platform": "quiet", "agency": "アルファ", "posting_id": "6/al-7720260106", "case_id": "2"},
+        offer | senior | {"company": "テスト(株)", "title": "【急募】sre"},
+        {"platform": "Beta", "posting_id": "5"},
+        offer | senior | {"company": "別社", "case_id": "1"},
+        offer | junior,
+        *(offer | tier | {"salary_max_man_yen": "900"} for tier in (junior, senior, {})),
+        {},
+        {},
+    ]
+    data_dir = data_dir_with(collected_listings=[line | {"listing_id": number} for number, line in enumerate(lines)])
+    found = resolve_listing_positions(spark, data_dir).toArrow()
+    assert [position for _, position in values(found, "listing_id", "position_id")] == [0] * 5 + [5, 6, 7, 7, 7, 10, 11]
+    assert values(found, "listing_id", "listings", "platform_count", "case_count")[0] == (0, 5, 3, 2)

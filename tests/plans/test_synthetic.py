@@ -12,11 +12,12 @@ from jobweave.functions.labels import FIELD_LABELS
 from jobweave.functions.salaries import PAY_TYPES
 from jobweave.plans.synthetic.adverts import expand_roles_to_raw_zone
 from jobweave.plans.synthetic.batches import answer_key_recovery, generate_advert_batch
+from jobweave.plans.synthetic.matching import answer_key_matching
 from jobweave.plans.synthetic.roles import assign_unique_companies, build_negative_controls, build_role_catalog
 from jobweave.plans.synthetic.texts import inject_width_noise, render_advert_text, render_salary_text
 from jobweave.sources.schemas import ADVERT_MANIFEST
 from tests.support.compare import assert_drawn_with, assert_same_rows, rows, uniform, values
-from tests.support.tables import RULES, record, write_tables
+from tests.support.tables import RULES, add_file, record, write_tables
 
 PLACE_SHARES = {place["location"]: place["weight"] / 100 for place in RULES["places"]}
 TIERS = {tier["tier"]: tier for tier in RULES["tier_rules"]}
@@ -157,7 +158,7 @@ def test_adverts_follow_their_platforms_and_match_their_answer_key(spark, roles_
     assert_drawn_with(values(key, "salary_type"), uniform(PAY_TYPES))
     summary = warehouse.table("batch_summary").read()
     assert ("all", 3600, 400, len(adverts)) in values(summary, *summary.columns)
-    file = next(Path(warehouse.table("raw_zone").folders()[0]).glob("source_platform=alpha/*.parquet"))
+    file = next(Path(warehouse.raw_zone).glob("source_platform=alpha/*.parquet"))
     stored_order = pq.read_table(file)["role_id"].to_pylist()
     assert_drawn_with((a < b for a, b in pairwise(stored_order)), uniform([True, False]))
 
@@ -185,3 +186,20 @@ def test_standardizing_recovers_everything_that_generated_adverts_state(spark, s
 def test_recovery_notices_a_title_outside_the_taxonomy(spark, data_dir_with):
     scores = answer_key_recovery(spark, data_dir_with(role_specs=[role(9, title="庭師")]))
     assert values(scores.where("wrong > 0"), "field", "wrong", "accuracy") == [("job_family_group", 1, 0.0)]
+
+
+def test_noisy_adverts_are_matched_and_a_wrong_merge_lowers_the_score(spark, data_dir_with, warehouse):
+    roles = [role(number, company=f"ギンガ{number}", title="データエンジニア", tier="mid") for number in range(1, 9)]
+    roles = [each | {"is_negative_control": False} for each in roles]
+    data_dir = data_dir_with(role_specs=[*roles, roles[0] | {"role_id": 20, "company": "別社", "is_negative_control": True}])
+    variants = Counter(values(expand_roles_to_raw_zone(spark, data_dir), "role_id"))
+    (clean,) = rows(answer_key_matching(spark, data_dir, warehouse.folder).where("job_family_group = 'all'"))
+    assert clean["true_pairs"] == sum(count * (count - 1) // 2 for count in variants.values())
+    assert clean["verbatim_pairs"] == sum(max(count - 3, 0) for count in variants.values())
+    assert [clean[name] for name in ("positions", "f1", "negative_controls", "merged_controls")] == [9, 1, 1, 0]
+
+    add_file(data_dir, "role_specs", [roles[0] | {"role_id": 21, "is_negative_control": True}])
+    (merged,) = rows(answer_key_matching(spark, data_dir, warehouse.folder).where("job_family_group = 'all'"))
+    assert merged["pair_precision"] == clean["true_pairs"] / (clean["true_pairs"] + variants[1])
+    assert [merged[name] for name in ("pair_recall", "merged_roles", "merged_controls")] == [1, 2, 1]
+    assert spark.read.parquet(warehouse.raw_zone).count() == merged["postings"] == variants.total() + 1
