@@ -231,10 +231,10 @@ def _load(similarity: Similarity) -> Column:
 
 def _verified(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges (a, b) that connect the members of each task as the links between their full sets do."""
-    shingle = Shingler(similarity.shingle_words)
 
     def connect(tile: pa.Table) -> pa.Table:
-        sets = shingle(tile["text"].combine_chunks())
+        # Most tiles hold two or three texts, too little to repay a look-up in the words of earlier tiles.
+        sets = Shingler(similarity.shingle_words)(tile["text"].combine_chunks())
         return spanning_edges(tile["node"].to_numpy(), *sets.similar_pairs(similarity.percent))
 
     tasks = members.select("group", "task", "node", "text").groupBy("group", "task")
