@@ -32,9 +32,10 @@ def brute_force(texts, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.lists(st.integers(0, 2), min_size=4, max_size=4), min_size=1), min_size=1, max_size=9))
-def test_the_loser_tree_merges_runs_and_their_common_prefixes(runs):
-    runs = [np.array(sorted(run), np.uint8) for run in runs]
+@pytest.mark.parametrize("stretches", [1, 7, [6, 1, 9, 70]])
+@given(st.lists(st.lists(st.lists(st.integers(0, 3), min_size=4, max_size=4), min_size=1), min_size=1, max_size=9))
+def test_the_loser_tree_merges_runs_and_their_common_prefixes(stretches, runs):
+    runs = [np.repeat(np.array(sorted(run), np.uint8) * 85, stretches, axis=1) for run in runs]
     keys, shared = np.concatenate(runs), np.concatenate([common_prefixes(run) for run in runs])
     order, prefixes = merge_runs(keys, shared, bounds_of([len(run) for run in runs]))
     assert sorted(order) == list(range(len(keys)))
