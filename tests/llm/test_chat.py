@@ -66,7 +66,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 def test_a_long_conversation_comes_in_parts_that_concatenate_to_the_whole(spark):
     turns = [(1, turn, ("user", "assistant")[turn % 2], f"text {turn}") for turn in range(-3, 50)]
-    parts = sorted(tuples(format_chats(as_events(spark.createDataFrame(turns, TURNS)), turns_per_part=8), "part", "text"))
+    events = as_events(spark.createDataFrame(turns, TURNS))
+    parts = sorted(tuples(format_chats(events, turns_per_part=8), "part", "text"))
     assert len(parts) == 7
     assert "".join(text for _, text in parts) == rendered(*(turn[2:] for turn in turns))
 

@@ -71,7 +71,8 @@ def test_an_empty_side_gives_no_leaks(spark):
 
 
 def test_the_sample_report_flags_the_documents_that_hold_an_item(spark, sample_dir):
-    items, texts = stored(sample_dir, "benchmark", "item_id", "text"), dict(stored(sample_dir, "documents", "doc_id", "text"))
+    items = stored(sample_dir, "benchmark", "item_id", "text")
+    texts = dict(stored(sample_dir, "documents", "doc_id", "text"))
     report = tuples(benchmark_contamination(spark, sample_dir))
     assert sorted(row[0] for row in report) == sorted(texts)
     for doc_id, is_contaminated, item_ids, _ in report:

@@ -65,7 +65,7 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, model):
     assert Counter(doc_id for doc_id, lang, _ in predicted if lang == "aa" and doc_id != 4) == {5: 1, 6: 3, None: 1}
     kept = keep_identified(table, model, min_score=0.3)
     assert kept.dtypes == table.dtypes
-    assert Counter(tuples(kept, "doc_id", "score")) == {(4, "extra"): 1, (5, "extra"): 1, (6, "extra"): 3, (None, "extra"): 1}
+    assert Counter(tuples(kept, "doc_id", "score")) == Counter((doc_id, "extra") for doc_id in (4, 5, 6, 6, 6, None))
 
 
 def test_a_text_in_no_one_language_is_rejected(spark, model):

@@ -25,7 +25,8 @@ def ids_of(tokenizer, text):
 def sequence_lengths(placed):
     """The length of each sequence, whose numbers and offsets must be gapless."""
     lengths = []
-    for sequence_id, pieces in groupby(sorted(tuples(placed, "sequence_id", "offset", "length")), key=lambda row: row[0]):
+    in_order = sorted(tuples(placed, "sequence_id", "offset", "length"))
+    for sequence_id, pieces in groupby(in_order, key=lambda row: row[0]):
         assert sequence_id == len(lengths)
         lengths.append(0)
         for _, offset, length in pieces:
@@ -43,7 +44,8 @@ def test_patterns_are_what_placing_piece_by_piece_gives(histogram):
             fills[fills.index(min(fills))] += length
         else:
             fills.append(length)
-    packs = [Counter(dict(contents)) for sequences, contents in shortest_pack_first(histogram, 32) for _ in range(sequences)]
+    patterns = shortest_pack_first(histogram, 32)
+    packs = [Counter(dict(contents)) for sequences, contents in patterns for _ in range(sequences)]
     assert sum(packs, Counter()) == histogram
     assert sorted(sum(pack.elements()) for pack in packs) == sorted(fills)
 
@@ -73,7 +75,8 @@ def test_sequences_hold_every_piece_of_every_row_once(spark, many_tasks, texts):
         assert padding.tolist() == [7] * (0 if sum(lengths).bit_count() == 1 else 64 - sum(lengths))
         found.update(zip(doc_ids, map(tuple, pieces)))
     encoded = [(doc_id, ids_of(tokenizer, text)) for doc_id, text in texts]
-    assert found == Counter((doc_id, tuple(ids[at : at + 64])) for doc_id, ids in encoded for at in range(0, len(ids), 64))
+    expected = ((doc_id, tuple(ids[at : at + 64])) for doc_id, ids in encoded for at in range(0, len(ids), 64))
+    assert found == Counter(expected)
 
 
 def test_a_piece_longer_than_a_sequence_is_refused(spark):

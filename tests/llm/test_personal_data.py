@@ -23,7 +23,8 @@ def digits(value):
 
 
 def is_card(value):
-    total = sum(digit if place % 2 == 0 else digit * 2 - 9 * (digit > 4) for place, digit in enumerate(digits(value)[::-1]))
+    from_the_end = enumerate(digits(value)[::-1])
+    total = sum(digit if place % 2 == 0 else digit * 2 - 9 * (digit > 4) for place, digit in from_the_end)
     return 16 <= len(digits(value)) <= 19 and total % 10 == 0
 
 
@@ -102,7 +103,8 @@ def test_odd_rows_each_get_their_spans(spark, model):
     texts = [*odd_texts(), (1, "a" * 300_000 + " @ " + "7" * 300_000 + " 10.0.0.1")]
     found = tuples(find_personal_data(documents(spark, texts), model))
     assert Counter(doc_id for doc_id, _ in found) == Counter(doc_id for doc_id, _ in texts)
-    assert [spans for _, spans in found if spans] == [[{"kind": "ip", "start": 600_004, "end": 600_012, "probability": None}]]
+    address = {"kind": "ip", "start": 600_004, "end": 600_012, "probability": None}
+    assert [spans for _, spans in found if spans] == [[address]]
     assert find_personal_data(documents(spark, []), model).isEmpty()
 
 

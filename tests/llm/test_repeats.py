@@ -83,7 +83,8 @@ def test_odd_and_crowded_texts_lose_what_brute_force_removes(spark, length, size
         "é" * 40 + "è",
         "é" * 40 + "ê",
     ]
-    texts = [*reversed(list(enumerate(texts, -3))), *odd_texts(), (500, passage + "!"), (-9, passage[200:]), (-9, passage[190:])]
+    under_one_id = [(-9, passage[200:]), (-9, passage[190:])]
+    texts = [*reversed(list(enumerate(texts, -3))), *odd_texts(), (500, passage + "!"), *under_one_id]
     found = tuples(remove_repeats(documents(spark, texts), length, sizes))
     found = [(*sized, tuple(tuple(span.values()) for span in spans), kept) for *sized, spans, kept in found]
     assert Counter(found) == Counter(brute_force(texts, length))

@@ -50,7 +50,7 @@ def random_tokens(encoding, length, count):
 
 def flagged(spark, tokens):
     found = tuples(find_secrets(documents(spark, enumerate(f"é {token} x" for token in tokens))))
-    return {tokens[row] for row, spans in found if any((span["kind"], span["start"]) == ("random", 2) for span in spans)}
+    return {tokens[row] for row, spans in found for span in spans if (span["kind"], span["start"]) == ("random", 2)}
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
@@ -62,7 +62,8 @@ def test_fixed_formats_are_found_as_by_plain_patterns(spark, sample_dir, tmp_pat
         f"{access[:17]} {access[:18]} {'f' * 15} {'f' * 16} ſecret={'z' * 12}",
         f"{'ab' * 8} " * 20_000,
     ]
-    texts = [] if is_empty else [*stored(sample_dir, "documents", "doc_id", "text"), *enumerate(tricky, -9), *odd_texts()]
+    sample = stored(sample_dir, "documents", "doc_id", "text")
+    texts = [] if is_empty else [*sample, *enumerate(tricky, -9), *odd_texts()]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = tuples(secret_report(spark, str(tmp_path)))
     assert Counter(row[:-1] for row in report) == Counter((doc_id, *brute_force(text)) for doc_id, text in texts)
@@ -73,8 +74,9 @@ def test_the_statistics_of_random_tokens_have_their_degrees_of_freedom(spark):
     tokens = [(name, token) for name in ALPHABETS for token in random_tokens(name, 200, 300)]
     encoding = inferred_encoding(F.col("token"))
     tested = spark.createDataFrame(tokens, "name string, token string").withColumn("encoding", encoding)
-    tested = tested.select("name", F.expr("name = encoding.name AS is_right"), battery(F.col("token"), F.col("encoding")).alias("t"))
-    means = tested.groupBy("name").agg(F.avg(F.col("is_right").cast("int")), F.avg("t.uniformity"), F.avg("t.runs"), F.avg("t.serial_correlation"))
+    tested = tested.withColumn("of", battery(F.col("token"), F.col("encoding")))
+    averaged = (F.expr("int(name = encoding.name)"), "of.uniformity", "of.runs", "of.serial_correlation")
+    means = tested.groupBy("name").agg(*map(F.avg, averaged))
     for _, *found in tuples(means):
         assert found == pytest.approx([1, 3, 1, 1], rel=0.3)
 

@@ -14,16 +14,19 @@ SOURCES = {"hot": 1_500, "middling": 700, None: 260, "rare": 23, "single": 1}
 def assert_evenly_cut(placed, shard_count):
     """`placed` holds (shard, slot, source)."""
     sizes, mixture = Counter(shard for shard, _, _ in placed), Counter(source for _, _, source in placed)
-    assert sorted(row[:2] for row in placed) == [(shard, slot) for shard in range(shard_count) for slot in range(sizes[shard])]
-    assert {sizes[shard] for shard in range(shard_count)} <= {len(placed) // shard_count, -(-len(placed) // shard_count)}
+    gapless = [(shard, slot) for shard in range(shard_count) for slot in range(sizes[shard])]
+    assert sorted(row[:2] for row in placed) == gapless
+    assert all(abs(sizes[shard] - len(placed) / shard_count) < 1 for shard in range(shard_count))
     found = Counter((shard, source) for shard, _, source in placed)
-    assert all(abs(found[shard, source] - mixture[source] / shard_count) < 2 + len(mixture) * mixture[source] / len(placed)
-               for shard in range(shard_count) for source in mixture)
+    for source, size in mixture.items():
+        slack = 2 + len(mixture) * size / len(placed)
+        assert all(abs(found[shard, source] - size / shard_count) < slack for shard in range(shard_count))
 
 
 def test_shards_have_the_mixture_whatever_the_order_of_the_rows(spark, many_tasks):
     table = [(number if number % 3 else None, source) for source, size in SOURCES.items() for number in range(size)]
-    table = with_clashing_columns(spark.createDataFrame(table, "doc_id long, source string")).selectExpr("*", "-1 AS shard")
+    table = with_clashing_columns(spark.createDataFrame(table, "doc_id long, source string"))
+    table = table.selectExpr("*", "-1 AS shard")
 
     def placed(rows, seed):
         return sorted(tuples(assign_shards(rows, 7, seed=seed), "shard", "slot", "source", "doc_id"))

@@ -48,8 +48,10 @@ def test_crowds_copies_and_chains_are_linked_as_by_brute_force(spark, many_tasks
     for seed in range(12):
         chain.append(turned(chain[-1], 0.97, seed + 100))
     crowd = turned(np.repeat(scattered(1, 3), 500, axis=0), 0.995, 4)
-    vectors = np.vstack([others, crowd, *chain, others[:5], others[:2] * 3, turned(others[:50], 0.98, 5), turned(others[50:100], 0.899, 6)])
-    found = similar_vector_groups(embeddings(spark, enumerate(vectors.tolist())), settings=IndexSettings(block_rows=384))
+    near, just_too_far = turned(others[:50], 0.98, 5), turned(others[50:100], 0.899, 6)
+    vectors = np.vstack([others, crowd, *chain, others[:5], others[:2] * 3, near, just_too_far])
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = similar_vector_groups(table, settings=IndexSettings(block_rows=384))
     assert sorted(tuples(found, *RESULT)) == brute_force(vectors)
 
 
