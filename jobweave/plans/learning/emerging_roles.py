@@ -33,7 +33,8 @@ def role_proposals(postings: DataFrame, rules: Rules) -> DataFrame:
     A title counts without any addition after a slash, and a typing slip of a known title is not proposed.
     """
     title = null_if_empty(F.trim(F.substring_index(ascii_lower("title_core"), "/", 1)))
-    terms = F.concat(japanese_words("description"), F.transform("skills", lambda name: F.concat(F.lit(_SKILL_MARK), name)))
+    skills = F.transform("skills", lambda skill: F.concat(F.lit(_SKILL_MARK), skill))
+    terms = F.concat(japanese_words("description"), skills)
     is_family = F.col("job_family_group") != UNMAPPED
     owner = F.when(is_family, F.col("job_family_group")).otherwise(title)
     described = postings.select("company_key", is_family.alias("is_family"), owner.alias("owner"), terms.alias("terms"))
@@ -106,7 +107,8 @@ def _described(clusters: DataFrame, families: DataFrame) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(F.when(among, entry)))["term"], ",")
 
     typical = _typical(clusters).groupBy("owner")
-    names = typical.agg(listed(~F.col("is_skill")).alias("typical_duties"), listed(F.col("is_skill")).alias("typical_skills"))
+    is_skill = F.col("is_skill")
+    names = typical.agg(listed(~is_skill).alias("typical_duties"), listed(is_skill).alias("typical_skills"))
     of_families = families.selectExpr("owner AS family", "term", "weight AS other_weight")
     nearest = _most_similar(salted_join(clusters, of_families, ["term"], spread_by="owner"), "family")
     return names.join(nearest.toDF("owner", "family_similarity", "nearest_family"), "owner", "left")

@@ -34,9 +34,10 @@ def suggested_fields(values: DataFrame, rules: Rules) -> DataFrame:
     of_keys = materialize(traits.groupBy(*KEY, "trait").count())
     held_out = F.explode(F.array_remove(text_array(rules.platform_codes), F.col("source_platform")))
     taught = of_keys.select(held_out.alias("held_out"), known_field(rules).alias("field"), "trait", "count").dropna()
-    of_fields = taught.groupBy(F.col("held_out").alias("source_platform"), "field", "trait").agg(F.sum("count").alias("count"))
+    lessons = taught.groupBy(F.col("held_out").alias("source_platform"), "field", "trait")
+    of_fields = lessons.agg(F.sum("count").alias("count"))
     fields = _weighted(materialize(of_fields), ["source_platform", "field"], "field_weight")
-    products = salted_join(_weighted(of_keys, KEY, "weight"), fields, ["source_platform", "trait"], spread_by="source_key")
+    products = salted_join(_weighted(of_keys, KEY, "weight"), fields, ["source_platform", "trait"], "source_key")
     cosines = products.groupBy(*KEY, "field").agg(F.expr("round(sum(weight * field_weight), 9) AS confidence"))
     best = cosines.groupBy(*KEY).agg(F.max(F.struct("confidence", "field")).alias("best"))
     return best.selectExpr(*KEY, "best.field AS suggested_field", "best.confidence")
@@ -50,7 +51,8 @@ def learn_feed_mapping(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     values = materialize(key_values(inputs.table("platform_feeds"), inputs.rules))
-    keys = values.groupBy(*KEY).agg(known_field(inputs.rules).alias("known_field"), F.count("value").alias("usable_values"))
+    field = known_field(inputs.rules).alias("known_field")
+    keys = values.groupBy(*KEY).agg(field, F.count("value").alias("usable_values"))
     mapping = warehouse.table("feed_mapping").replace(keys.join(suggested_fields(values, inputs.rules), KEY, "left"))
     is_right = F.col("suggested_field") == F.col("known_field")
     quality = F.count(is_right).alias("keys"), ratio(F.count_if(is_right), F.count(is_right)).alias("accuracy")

@@ -53,7 +53,8 @@ def load_messages(warehouse: Warehouse, rules: Rules, messages: DataFrame) -> No
     judged = with_rejection_reason(messages, rules).drop("entries")
     judged = materialize(judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
     is_too_low = F.col("message_id") < LEAST_MESSAGE_RECORD - MESSAGE_OFFSET
-    record_id = F.when(is_too_low, F.raise_error("a message_id is out of range")).otherwise(F.col("message_id") + MESSAGE_OFFSET)
+    shifted = F.col("message_id") + MESSAGE_OFFSET
+    record_id = F.when(is_too_low, F.raise_error("a message_id is out of range")).otherwise(shifted)
     records = judged.where("reason IS NULL").withColumns({"record_id": record_id, "fetched_at": F.col("received_at")})
     rejected = judged.where("reason IS NOT NULL").select(*messages.columns, "reason").distinct()
     run_together(

@@ -34,6 +34,8 @@ def batch_realism_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which patterns of the hand-collected listings the advert manifest lacks, and how far its mix differs."""
     inputs = Inputs(spark, data_dir)
     # As in its CSV form, an empty cell of the manifest is no value.
-    batch = typed_manifest(inputs.table("advert_manifest").replace("", None)).replace(list(NO_TIER_MARKS), UNKNOWN, "tier")
-    sheet = standardized_listings(inputs.table("collected_listings"), inputs.rules, "job_family_group", "is_tier_blended")
+    cells = inputs.table("advert_manifest").replace("", None)
+    batch = typed_manifest(cells).replace(list(NO_TIER_MARKS), UNKNOWN, "tier")
+    listings = inputs.table("collected_listings")
+    sheet = standardized_listings(listings, inputs.rules, "job_family_group", "is_tier_blended")
     return mix_comparison(batch, sheet.withColumnRenamed("is_tier_blended", "tier_blended"))

@@ -35,7 +35,8 @@ def refresh_positions(warehouse: Warehouse) -> DataFrame:
 
 def positioned_postings(warehouse: Warehouse) -> DataFrame:
     """The stored canonical postings with their `position_id`, which is first brought up to date."""
-    return warehouse.postings.read().join(refresh_positions(warehouse).select("posting_id", "position_id"), "posting_id")
+    positions = refresh_positions(warehouse).select("posting_id", "position_id")
+    return warehouse.postings.read().join(positions, "posting_id")
 
 
 def changed_blocks(postings: DataFrame, assignments: DataFrame) -> DataFrame:

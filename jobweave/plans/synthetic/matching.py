@@ -47,7 +47,11 @@ def matching_scores(positions: DataFrame, answers: DataFrame) -> DataFrame:
         )
         return groups.groupBy(FAMILY).agg(F.sum(pair_count("size")).alias(pairs), *map(F.expr, totals))
 
-    merges = {"merged_roles": "is_merged", "negative_controls": "is_control", "merged_controls": "is_merged AND is_control"}
+    merges = {
+        "merged_roles": "is_merged",
+        "negative_controls": "is_control",
+        "merged_controls": "is_merged AND is_control",
+    }
     merge_counts = (f"count_if({condition}) AS {name}" for name, condition in merges.items())
     counts = listed(positions.sparkSession, FAMILY, [ALL])
     for tallied in (
@@ -78,7 +82,8 @@ def answer_key_matching(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     adverts = materialize(with_width_noise(expand_roles(inputs.table_on_all_cores("role_specs"), inputs.rules, seed)))
     mixed = adverts.repartition("posting_id").sortWithinPartitions("source_platform", "posting_id")
-    warehouse.replace_raw_zone(mixed.select("source_platform", "source_posting_id", *CONTENT_COLUMNS), "source_platform")
+    published = mixed.select("source_platform", "source_posting_id", *CONTENT_COLUMNS)
+    warehouse.replace_raw_zone(published, "source_platform")
     answers = typed_manifest(warehouse.answer_key.replace(manifest_cells(adverts)))
 
     files = zone_files(spark, warehouse.raw_zone)

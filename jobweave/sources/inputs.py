@@ -49,7 +49,8 @@ class Inputs:
     def complete_raw(self) -> DataFrame:
         """The raw zone for jobs that load it: a file that lacks a column stops the scan, naming both."""
         self._require_columns("raw_postings")
-        return _refuse_absent(self.spark.read.schema(_marking_absent("raw_postings")).parquet(self.path("raw_postings")))
+        reader = self.spark.read.schema(_marking_absent("raw_postings"))
+        return _refuse_absent(reader.parquet(self.path("raw_postings")))
 
     def stream(self, name: str, files_per_batch: int | None = None, complete: bool = False) -> DataFrame:
         """Read a data table's files as a stream, oldest first. The table's directory may still be empty.
@@ -80,7 +81,7 @@ class Inputs:
 
 def _marking_absent(name: str) -> StructType:
     fields = ((field.name, field.dataType) for field in DATA_TABLES[name])
-    return StructType([StructField(column, kind, metadata={"EXISTS_DEFAULT": _ABSENT[kind]}) for column, kind in fields])
+    return StructType([StructField(column, kind, True, {"EXISTS_DEFAULT": _ABSENT[kind]}) for column, kind in fields])
 
 
 def _refuse_absent(rows: DataFrame) -> DataFrame:

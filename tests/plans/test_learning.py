@@ -119,17 +119,22 @@ def test_any_number_of_rare_roles_get_their_own_clusters_and_duties(spark, data_
         record(number, raw_title=title, description_raw=work, company_name=f"会社{number}")
         for number, (title, work) in enumerate(adverts)
     ]
-    proposals = {row["proposed_title"]: row for row in rows(discover_emerging_roles(spark, data_dir_with(raw_postings=records)))}
+    found = rows(discover_emerging_roles(spark, data_dir_with(raw_postings=records)))
+    proposals = {row["proposed_title"]: row for row in found}
     assert len({row["cluster"] for row in proposals.values()}) == 62
     assert proposals["職60"]["cluster"] == proposals["職61"]["cluster"]
     assert all(proposals[title]["typical_duties"].split(",")[:2] == work for title, work in duties.items())
 
 
 def test_clean_labels_give_a_model_that_keeps_unrelated_long_adverts_apart(spark, data_dir_with, warehouse):
-    labelled = [record(key, company_name=f"会社{key // 2}", description_raw=prose([key // 2, f"{key // 2}b"])) for key in range(40)]
-    labels = [{"role_id": key // 2 * 5 + 1, "source_platform": "alpha", "source_posting_id": str(key)} for key in range(40)]
+    texts = [prose([key // 2, f"{key // 2}b"]) for key in range(40)]
+    labelled = [record(key, company_name=f"会社{key // 2}", description_raw=text) for key, text in enumerate(texts)]
+    labels = [
+        {"role_id": key // 2 * 5 + 1, "source_platform": "alpha", "source_posting_id": str(key)} for key in range(40)
+    ]
     unrelated = [
-        record(first, company_name=f"長文{size}", description_raw=prose(range(first, first + size)), salary_text=f"年収{first // 9}万円")
+        record(first, company_name=f"長文{size}", salary_text=f"年収{first // 9}万円")
+        | {"description_raw": prose(range(first, first + size))}
         for size, first in [(30, 3_000), (30, 4_000), (300, 5_000), (300, 6_000)]
     ]
     data_dir = data_dir_with(raw_postings=labelled + unrelated, posting_labels=labels)

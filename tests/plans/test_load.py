@@ -151,7 +151,8 @@ def test_columns_missing_from_any_one_file_stop_the_load(spark, data_dir_with, j
 
 def test_three_notations_from_feeds_and_the_raw_zone_become_one_position(spark, data_dir_with, warehouse):
     def message(message_id, **payload):
-        return {"message_id": message_id, "source_platform": "alpha", "received_at": day(0), "payload": json.dumps(payload)}
+        envelope = {"message_id": message_id, "source_platform": "alpha", "received_at": day(0)}
+        return envelope | {"payload": json.dumps(payload)}
 
     body = prose("abcde")
     in_yen = message(1, id="20", company="テスト(株)", title="ﾃﾞｰﾀｴﾝｼﾞﾆｱ", body=body, **{"pay.text": 4000000})
@@ -164,7 +165,8 @@ def test_three_notations_from_feeds_and_the_raw_zone_become_one_position(spark,
         mart = feeds_to_marts_run(spark, data_dir, warehouse.folder)
         assert values(mart, "positions", "postings", "feed_postings", "avg_salary_min") == [(1, 3, 2, 400)]
     assert values(warehouse.postings.read(), "salary_min") == [400] * 3
-    assert values(warehouse.keyed_table("feed_quarantine", "message_id").read(), "reason") == ["missing_company,missing_title"]
+    quarantine = warehouse.keyed_table("feed_quarantine", "message_id")
+    assert values(quarantine.read(), "reason") == ["missing_company,missing_title"]
     assert warehouse.table("market_mart_with_feeds").version().number == 1
 
 
@@ -193,13 +195,17 @@ def test_the_source_mart_accounts_for_files_of_drifted_types_loaded_in_turn(spar
 
 
 def test_a_new_title_rule_moves_stored_postings_and_logs_them_once(spark, tmp_path, warehouse):
-    records = [record(key, raw_title=title, description_raw=prose("ab")) for key, title in enumerate(["SRE", "AIエンジニア"])]
+    titles = ["SRE", "AIエンジニア"]
+    records = [record(key, raw_title=title, description_raw=prose("ab")) for key, title in enumerate(titles)]
     earlier = [rule for rule in RULES["title_rules"] if rule["job_title"] != "AIエンジニア"]
-    raw_to_marts_run(spark, write_tables(tmp_path / "earlier", raw_postings=records, title_rules=earlier), warehouse.folder)
-    changed = write_tables(tmp_path / "now", title_rules=[*earlier, {"job_title": "AIエンジニア", "job_family_group": "platform"}])
+    data_dir = write_tables(tmp_path / "earlier", raw_postings=records, title_rules=earlier)
+    raw_to_marts_run(spark, data_dir, warehouse.folder)
+    added = {"job_title": "AIエンジニア", "job_family_group": "platform"}
+    changed = write_tables(tmp_path / "now", title_rules=[*earlier, added])
     with stopped_at_commit("position_records"):
         apply_title_rules(spark, changed, warehouse.folder)
     for _ in range(2):
         log = apply_title_rules(spark, changed, warehouse.folder).where("old_job_title IS NULL")
         assert values(log, "old_job_family_group", "job_family_group") == [("unmapped", "platform")]
-    assert values(warehouse.table("market_mart").read(), "job_family_group", "positions", "postings") == [("platform", 1, 2)]
+    mart = warehouse.table("market_mart").read()
+    assert values(mart, "job_family_group", "positions", "postings") == [("platform", 1, 2)]

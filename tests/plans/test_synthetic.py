@@ -191,7 +191,8 @@ def test_recovery_notices_a_title_outside_the_taxonomy(spark, data_dir_with):
 def test_noisy_adverts_are_matched_and_a_wrong_merge_lowers_the_score(spark, data_dir_with, warehouse):
     roles = [role(number, company=f"ギンガ{number}", title="データエンジニア", tier="mid") for number in range(1, 9)]
     roles = [each | {"is_negative_control": False} for each in roles]
-    data_dir = data_dir_with(role_specs=[*roles, roles[0] | {"role_id": 20, "company": "別社", "is_negative_control": True}])
+    control = roles[0] | {"role_id": 20, "company": "別社", "is_negative_control": True}
+    data_dir = data_dir_with(role_specs=[*roles, control])
     variants = Counter(values(expand_roles_to_raw_zone(spark, data_dir), "role_id"))
     (clean,) = rows(answer_key_matching(spark, data_dir, warehouse.folder).where("job_family_group = 'all'"))
     assert clean["true_pairs"] == sum(count * (count - 1) // 2 for count in variants.values())

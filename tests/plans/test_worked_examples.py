@@ -106,7 +106,8 @@ EXPECTED = {
         "skill exact_postings postings positions position_share demand_rank",
         ("Python", 1, 3, 2, 0.5, 1),
         ("SQL", 1, 1, 1, 0.25, 2),
-        *((skill, 0, 0, 0, 0.0, 3) for skill in ("C", "C++", "Java", "JavaScript", "SQL Server", "Server", "Snowflake")),
+        *((skill, 0, 0, 0, 0.0, 3) for skill in ("C", "C++", "Java", "JavaScript")),
+        *((skill, 0, 0, 0, 0.0, 3) for skill in ("SQL Server", "Server", "Snowflake")),
     ),
     "position_skill_levels": (
         "skill required_postings preferred_postings described_postings silent_postings level is_disputed",
@@ -142,7 +143,8 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_gives_the_rows_worked_out_by_hand(results, name):
     columns, *expected = EXPECTED[name]
-    assert values(results[name].result(), *columns.split()) == [pytest.approx(row) for row in sorted(expected, key=nulls_first)]
+    found = values(results[name].result(), *columns.split())
+    assert found == [pytest.approx(row) for row in sorted(expected, key=nulls_first)]
 
 
 def nulls_first(row):
