@@ -72,9 +72,12 @@ def discover_emerging_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(described: DataFrame, owners: DataFrame, all_postings: int) -> DataFrame:
-    uses = materialize(described.withColumn("term", F.explode("terms")).groupBy("is_family", "owner", "term").count())
+    by_term = described.withColumn("term", F.explode("terms")).groupBy("is_family", "owner", "term")
+    uses = materialize(by_term.agg(F.count("*").alias("count"), F.count_distinct("company_key").alias("users")))
     usual = F.col("everywhere") / (all_postings + 1)
-    weight = (F.col("count") / F.col("postings") - usual) * -F.ln(usual)
+    # What one company alone writes under a title, such as the name of its product, says little about the work.
+    agreement = 1 - 0.95 / F.col("users")
+    weight = (F.col("count") / F.col("postings") - usual) * -F.ln(usual) * agreement
     return (
         with_group_totals(uses, ["term"], "owner", everywhere=F.sum("count"))
         .join(owners, ["is_family", "owner"])
