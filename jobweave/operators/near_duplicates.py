@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import evaluated_once
+from jobweave.functions.text import character_runs
 from jobweave.operators.bucket_pairs import pairs_across_parties
 from jobweave.operators.kernels import minhash_bands, run_similarities
 from jobweave.operators.skew import with_group_totals
@@ -21,7 +22,7 @@ MIN_SHARED_BANDS = 5
 
 
 def band_pairs(texts: DataFrame) -> DataFrame:
-    """The texts `a` and `b` of different parties that meet in a bucket, each with its id, this `band` and all `bands`.
+    """The texts `a` and `b` of different parties that meet in a bucket, each with this `band` and all its `bands`.
 
     A text's bands are ordered from the rarest. The first that two texts share is followed by the others that they
     need, so each text stays out of its most crowded buckets, those of boilerplate, without a pair being lost.
@@ -36,7 +37,8 @@ def band_pairs(texts: DataFrame) -> DataFrame:
     buckets = with_group_totals(signed.selectExpr("id", "party", "explode(bands) AS band"), ["band"], "id", **totals)
     rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "band")))["band"].alias("bands")
     shared = buckets.where("least_party < greatest_party").groupBy("id", "party").agg(rarest_first)
-    hopeful = materialize(shared.where(F.size("bands") >= MIN_SHARED_BANDS))
+    banded = shared.where(F.size("bands") >= MIN_SHARED_BANDS).join(texts.select("id", "text"), "id")
+    hopeful = materialize(banded.withColumn("shingles", F.size(character_runs("text", SHINGLE_LENGTH))).drop("text"))
     entries = hopeful.withColumn("band", F.explode(F.slice("bands", 1, F.size("bands") - (MIN_SHARED_BANDS - 1))))
     return pairs_across_parties(entries.withColumn("bucket", F.col("band")), ["bucket"], "party")
 
@@ -52,9 +54,10 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         return run_similarities(left, right, SHINGLE_LENGTH)
 
-    # Both conditions are checked inside the bucket join, so a pair leaves it once or not at all.
+    # These conditions are checked inside the bucket join, so a pair leaves it once or not at all.
     common = F.array_intersect("a.bands", "b.bands")
-    is_candidate = (F.size(common) >= MIN_SHARED_BANDS) & (F.get(common, 0) == F.col("a.band"))
+    may_suffice = F.least("a.shingles", "b.shingles") / F.greatest("a.shingles", "b.shingles") >= MIN_SIMILARITY
+    is_candidate = may_suffice & (F.size(common) >= MIN_SHARED_BANDS) & (F.get(common, 0) == F.col("a.band"))
     candidates = band_pairs(texts).where(is_candidate).selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
     for side in ("a", "b"):
         candidates = candidates.join(texts.selectExpr(f"id AS {side}", f"text AS text_{side}"), side)
