@@ -1,7 +1,7 @@
 """Nearly identical texts, by MinHash banding (Broder, 1997) with exact verification."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import evaluated_once
@@ -37,8 +37,8 @@ def band_pairs(texts: DataFrame) -> DataFrame:
     buckets = with_group_totals(signed.selectExpr("id", "party", "explode(bands) AS band"), ["band"], "id", **totals)
     rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "band")))["band"].alias("bands")
     shared = buckets.where("least_party < greatest_party").groupBy("id", "party").agg(rarest_first)
-    banded = shared.where(F.size("bands") >= MIN_SHARED_BANDS).join(texts.select("id", "text"), "id")
-    hopeful = materialize(banded.withColumn("shingles", F.size(character_runs("text", SHINGLE_LENGTH))).drop("text"))
+    banded = materialize(shared.where(F.size("bands") >= MIN_SHARED_BANDS))
+    hopeful = materialize(banded.join(_shareable_shingles(texts.join(banded, "id", "left_semi")), "id"))
     entries = hopeful.withColumn("band", F.explode(F.slice("bands", 1, F.size("bands") - (MIN_SHARED_BANDS - 1))))
     return pairs_across_parties(entries.withColumn("bucket", F.col("band")), ["bucket"], "party")
 
@@ -56,10 +56,26 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
 
     # These conditions are checked inside the bucket join, so a pair leaves it once or not at all.
     common = F.array_intersect("a.bands", "b.bands")
-    may_suffice = F.least("a.shingles", "b.shingles") / F.greatest("a.shingles", "b.shingles") >= MIN_SIMILARITY
+    may_suffice = _suffices(F.least("a.shareable", "b.shareable"), F.col("a.shingles"), F.col("b.shingles"))
     is_candidate = may_suffice & (F.size(common) >= MIN_SHARED_BANDS) & (F.get(common, 0) == F.col("a.band"))
     candidates = band_pairs(texts).where(is_candidate).selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
     for side in ("a", "b"):
         candidates = candidates.join(texts.selectExpr(f"id AS {side}", f"text AS text_{side}"), side)
     scored = candidates.select("a", "b", evaluated_once(similarity("text_a", "text_b")).alias("similarity"))
     return scored.where(F.col("similarity") >= MIN_SIMILARITY)
+
+
+def _shareable_shingles(texts: DataFrame) -> DataFrame:
+    """(id, shingles, shareable) for the texts of which other parties have enough shingles for any pair at all.
+
+    This rules out texts that add words of their own to a common template, however many they are.
+    """
+    runs = texts.select("id", "party", F.explode(character_runs("text", SHINGLE_LENGTH)).alias("run"))
+    hashed = materialize(runs.selectExpr("id", "xxhash64(party) AS party", "xxhash64(run) AS run"))
+    held = with_group_totals(hashed, ["run"], "id", least=F.min("party"), greatest=F.max("party"))
+    counts = held.groupBy("id").agg(F.count("*").alias("shingles"), F.expr("count_if(least < greatest) AS shareable"))
+    return counts.where(_suffices(F.col("shareable"), F.col("shingles"), F.col("shareable")))
+
+
+def _suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return F.try_divide(shared, size_a + size_b - shared) >= MIN_SIMILARITY
