@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from jobweave.functions.common import evaluated_once
 from jobweave.sources.filesystem import Folder
 from jobweave.sources.rules import Rules
 from jobweave.sources.schemas import DATA_TABLES, INSTANT, LONG, TEXT, require_columns
@@ -87,5 +88,6 @@ def _marking_absent(name: str) -> StructType:
 def _refuse_absent(rows: DataFrame) -> DataFrame:
     absent = [F.when(F.col(field.name) == F.expr(_ABSENT[field.dataType]), field.name) for field in rows.schema]
     complaint = F.concat("_metadata.file_path", F.lit(" lacks the column(s) "), F.concat_ws(", ", *absent))
-    checked = rows.where(F.assert_true(F.coalesce(*absent).isNull(), complaint).isNull())
-    return checked.select([F.col(name).alias(name, metadata={}) for name in rows.columns])
+    # As a filter, this check would slow down every plan built on it.
+    check = evaluated_once(F.assert_true(F.coalesce(*absent).isNull(), complaint).isNull()).alias("checked")
+    return rows.select(*(F.col(name).alias(name, metadata={}) for name in rows.columns), check).drop("checked")
