@@ -1,11 +1,25 @@
-"""Multiway merging of sorted strings with a loser tree that knows common prefixes (Bingmann et al., 2017)."""
+"""Multiway merging of sorted strings with loser trees that know common prefixes (Bingmann et al., 2017).
+
+Splitters cut the runs into ranges of keys. Each range has a tree of its own, and all trees advance in step, so that
+one array operation plays a match in every tree.
+"""
+
+from itertools import pairwise
 
 import numpy as np
 
+from jobweave.llm.kernels.arrays import bounds_of
+
+ROWS_PER_TREE = 96
+
 _EXHAUSTED = -1
+_SAMPLES_PER_TREE = 8
+_WORD_BYTES = 8
 
 
-def merge_runs(keys: np.ndarray, shared: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def merge_runs(
+    keys: np.ndarray, shared: np.ndarray, bounds: np.ndarray, rows_per_tree: int = ROWS_PER_TREE
+) -> tuple[np.ndarray, np.ndarray]:
     """Merge the non-empty sorted runs that lie between `bounds` in the rows of the byte matrix `keys`.
 
     `shared` is the length of the prefix that each row has in common with the one before it in its run. Returns
@@ -15,47 +29,80 @@ def merge_runs(keys: np.ndarray, shared: np.ndarray, bounds: np.ndarray) -> tupl
     successor and all losers on its path are thus measured against the same string, and whoever shares more with
     it is smaller. Bytes are compared only on a tie, and only beyond the prefix that is known to be equal.
     """
-    width = keys.shape[1]
-    strings = np.ascontiguousarray(keys).view(f"V{width}").ravel().tolist()
-    leaves = 1 << (len(bounds) - 2).bit_length()
-    paths = [[(leaves + run) >> level for level in range(1, leaves.bit_length())] for run in range(leaves)]
-    path_of = [paths[run] for run in np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)).tolist()]
-    successor_shares = np.append(shared[1:], 0).astype(np.int64)
-    successor_shares[bounds[1:] - 1] = _EXHAUSTED
-    successor_shares = successor_shares.tolist()
-    losers, known = [0] * leaves, [_EXHAUSTED] * leaves
-
-    def play(row: int, prefix: int, path: list[int]) -> tuple[int, int]:
-        for node in path:
-            depth = known[node]
-            if depth < prefix:
-                continue
-            if depth > prefix:
-                losers[node], known[node], row, prefix = row, prefix, losers[node], depth
-            elif depth != _EXHAUSTED:
-                own, other = strings[row][depth:], strings[losers[node]][depth:]
-                if own == other:
-                    known[node] = width
-                    continue
-                step = 0
-                while own[step] == other[step]:
-                    step += 1
-                known[node] = depth + step
-                if other[step] < own[step]:
-                    losers[node], row = row, losers[node]
-        return row, prefix
-
-    # The head of each run plays those who wait on its path, and then waits at the first empty node.
-    for run, path in enumerate(paths):
-        waiting = (run ^ (run + 1)).bit_length() - 1
-        head = (int(bounds[run]), 0) if run < len(bounds) - 1 else (0, _EXHAUSTED)
-        row, prefix = play(*head, path[:waiting])
-        if waiting < len(path):
-            losers[path[waiting]], known[path[waiting]] = row, prefix
-
-    order, prefixes = [], []
-    while prefix != _EXHAUSTED:
-        order.append(row)
-        prefixes.append(prefix)
-        row, prefix = play(row + 1, successor_shares[row], path_of[row])
-    return np.array(order), np.array(prefixes, np.uint8)
+    strings, levels = _Strings(keys), (len(bounds) - 2).bit_length()
+    cuts = _key_ranges(keys, bounds, max(rows_per_tree, len(bounds) // 8))
+    firsts, ends, leaves = cuts[:-1], cuts[1:], 1 << levels
+    leaf_of = np.repeat(np.arange(len(bounds) - 1) + leaves, np.diff(bounds))
+    successor_shares = np.append(shared[1:], 0).astype(np.int16)
+    successor_shares[ends[ends > firsts] - 1] = _EXHAUSTED
+
+    absent = [(0, 0), (0, leaves - firsts.shape[1])]
+    rows = np.pad(firsts, absent)
+    prefixes = np.pad(np.where(ends > firsts, 0, _EXHAUSTED).astype(np.int16), absent, constant_values=_EXHAUSTED)
+    losers, known = np.zeros_like(rows), np.zeros_like(prefixes)
+    while nodes := rows.shape[1] // 2:
+        players = (side[:, first::2].ravel() for first in (0, 1) for side in (rows, prefixes))
+        results = (side.reshape(-1, nodes) for side in strings.play(*players))
+        rows, prefixes, losers[:, nodes : 2 * nodes], known[:, nodes : 2 * nodes] = results
+
+    rows, prefixes, losers, known = (side.ravel() for side in (rows, prefixes, losers, known))
+    tree_bounds = bounds_of((ends - firsts).sum(axis=1))
+    roots, places, limits = np.arange(len(rows)) * leaves, tree_bounds[:-1], tree_bounds[1:]
+    order, merged_shared = np.empty(len(keys), np.int64), np.empty(len(keys), np.uint8)
+    while (active := places < limits).any():
+        rows, prefixes, roots, places, limits = (side[active] for side in (rows, prefixes, roots, places, limits))
+        order[places], merged_shared[places] = rows, prefixes
+        leaf, prefixes, rows, places = leaf_of[rows], successor_shares[rows], rows + 1, places + 1
+        for level in range(1, levels + 1):
+            node = roots + (leaf >> level)
+            rows, prefixes, losers[node], known[node] = strings.play(rows, prefixes, losers[node], known[node])
+
+    seams = tree_bounds[(tree_bounds > 0) & (tree_bounds < len(keys))]
+    merged_shared[seams], _ = strings.compare(order[seams - 1], order[seams], np.zeros(len(seams), np.int16))
+    return order, merged_shared
+
+
+class _Strings:
+    """The rows of a byte matrix, compared in many pairs at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self._width = keys.shape[1]
+        self._bytes = np.append(keys, np.zeros(_WORD_BYTES, np.uint8))
+        self._words = np.ndarray(keys.size + 1, "<u8", self._bytes, strides=(1,))
+
+    def play(self, a: np.ndarray, a_shares: np.ndarray, b: np.ndarray, b_shares: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Matches of rows that share so much with one smaller string.
+
+        Returns the winners and what they share with that string, and the losers and what they share with the winners.
+        """
+        b_wins, common = b_shares > a_shares, np.minimum(a_shares, b_shares)
+        tied = np.flatnonzero((a_shares == b_shares) & (common != _EXHAUSTED))
+        common[tied], b_wins[tied] = self.compare(a[tied], b[tied], common[tied])
+        exchange = (b - a) * b_wins
+        return a + exchange, np.maximum(a_shares, b_shares), b - exchange, common
+
+    def compare(self, a: np.ndarray, b: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The common prefixes of rows that agree in their first `known` bytes, and whether `b` is the smaller."""
+        a, b = a.astype(np.int64) * self._width, b.astype(np.int64) * self._width
+        step = self._equal_bytes(a + known, b + known)
+        common, undecided = known + step, np.flatnonzero(step == _WORD_BYTES)
+        while len(undecided := undecided[common[undecided] < self._width]):
+            step = self._equal_bytes(a[undecided] + common[undecided], b[undecided] + common[undecided])
+            common[undecided] += step
+            undecided = undecided[step == _WORD_BYTES]
+        common = np.minimum(common, self._width)
+        return common, (self._bytes[b + common] < self._bytes[a + common]) & (common < self._width)
+
+    def _equal_bytes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many leading bytes the words at two places have in common."""
+        difference = self._words[a] ^ self._words[b]
+        return np.bitwise_count(~difference & (difference - 1)) >> 3
+
+
+def _key_ranges(keys: np.ndarray, bounds: np.ndarray, rows: int) -> np.ndarray:
+    """Where ranges of about `rows` keys start in each run, a column per run, followed by where the runs end."""
+    strings = np.ascontiguousarray(keys).view(f"S{keys.shape[1]}").ravel()
+    sample = np.random.default_rng(0).choice(strings, len(strings) * _SAMPLES_PER_TREE // rows)
+    splitters = np.sort(sample)[_SAMPLES_PER_TREE::_SAMPLES_PER_TREE]
+    inner = np.column_stack([first + strings[first:end].searchsorted(splitters) for first, end in pairwise(bounds)])
+    return np.vstack([bounds[:-1], inner, bounds[1:]]).astype(np.int32)

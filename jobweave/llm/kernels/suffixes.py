@@ -9,6 +9,7 @@ its key holds exactly their bytes, padded with zeros:
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import zstandard
@@ -87,18 +88,22 @@ class Windows:
         single.places["start"] += greatest[rows] - offsets
         return Suffixes(self._narrowed(single.keys, offsets, offsets), single.places)
 
-    def front_coded(self, run: Suffixes) -> list[bytes]:
-        """A sorted run without the bytes that each key shares with the one before it, and without padding."""
-        shared = common_prefixes(run.keys)
-        heads = np.column_stack([shared, run.keys[:, -2:], run.places.view(np.uint8).reshape(len(run), -1)])
-        tails = run.keys[self._used(*run.offsets()) & self._beyond[shared]]
-        return [zstandard.compress(part) for part in (*(column.tobytes() for column in heads.T), tails)]
+    def front_coded(self, runs: Suffixes, bounds: np.ndarray) -> list[list[bytes]]:
+        """The sorted runs between `bounds` without padding and the bytes that a key shares with the one before it."""
+        shared = common_prefixes(runs.keys)
+        shared[bounds[:-1]] = 0
+        sizes, places = np.column_stack([shared, runs.keys[:, -2:]]), runs.places.view(np.uint8).reshape(len(runs), -1)
+        is_sent = self._used(*runs.offsets()) & self._beyond.take(shared, axis=0)
+        compress = zstandard.ZstdCompressor().compress
+        return [
+            [compress(part.tobytes()) for part in (sizes[run].T, places[run].T, runs.keys[run][is_sent[run]])]
+            for run in (slice(first, end) for first, end in pairwise(bounds.tolist()))
+        ]
 
     def merged(self, runs: Sequence[list[bytes]]) -> tuple[Suffixes, np.ndarray]:
         """Front-coded runs as one sorted run, and the prefix that each key shares with the one before it."""
-        decoded, shared = zip(*map(self._decoded, runs))
-        bounds, suffixes = bounds_of([len(run) for run in decoded]), concatenated(decoded)
-        order, shared = merge_runs(suffixes.keys, np.concatenate(shared), bounds)
+        suffixes, shared, bounds = self._decoded(runs)
+        order, shared = merge_runs(suffixes.keys, shared, bounds)
         return suffixes.take(order), shared
 
     def repeats(self, suffixes: Suffixes, shared: np.ndarray) -> np.ndarray:
@@ -160,10 +165,15 @@ class Windows:
         keys[:, -2], keys[:, -1] = least, greatest
         return keys
 
-    def _decoded(self, run: list[bytes]) -> tuple[Suffixes, np.ndarray]:
-        shared, least, greatest, *place_bytes, tails = (np.frombuffer(zstandard.decompress(p), np.uint8) for p in run)
+    def _decoded(self, runs: Sequence[list[bytes]]) -> tuple[Suffixes, np.ndarray, np.ndarray]:
+        """The suffixes of all runs one after another, their common prefixes, and the bounds of the runs."""
+        decompress = zstandard.ZstdDecompressor().decompress
+        sizes, places, tails = ([np.frombuffer(decompress(part), np.uint8) for part in kind] for kind in zip(*runs))
+        bounds = bounds_of([len(part) // PLACE.itemsize for part in places])
+        shared, least, greatest = np.hstack([part.reshape(3, -1) for part in sizes])
+        places = np.hstack([part.reshape(PLACE.itemsize, -1) for part in places]).T.ravel().view(PLACE)
         keys = np.zeros((len(shared), self._width), np.uint8)
-        keys[self._used(least, greatest) & self._beyond[shared]] = tails
+        keys[self._used(least, greatest) & self._beyond.take(shared, axis=0)] = np.concatenate(tails)
         keys[:, -2], keys[:, -1] = least, greatest
         rows, column = np.flatnonzero(shared), 0
         while len(rows):
@@ -171,7 +181,7 @@ class Windows:
             end, chains = shared[rows].min(), run_bounds(rows - np.arange(len(rows)))
             keys[rows, column:end] = keys[np.repeat(rows[chains[:-1]] - 1, np.diff(chains)), column:end]
             rows, column = rows[shared[rows] > end], end
-        return Suffixes(keys, np.column_stack(place_bytes).view(PLACE).ravel()), shared
+        return Suffixes(keys, places), shared, bounds
 
 
 def concatenated(parts: Sequence[Suffixes]) -> Suffixes:

@@ -51,7 +51,7 @@ class SortSizes:
     part_bytes: int = 4 << 20
     sorted_suffixes: int = 300_000
     crowded_anchor_suffixes: int = 32_768
-    fan_out: int = 256
+    fan_out: int = 2_048
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 50, sizes: SortSizes = SortSizes()) -> DataFrame:
@@ -113,7 +113,7 @@ class _Exchange:
         tasks = (route % self.parts // stride * stride + sender % stride).view(np.int64)
         order = np.argsort(tasks, kind="stable")
         bounds = run_bounds(tasks[order])
-        runs = [self.windows.front_coded(suffixes.take(order[first:end])) for first, end in pairwise(bounds)]
+        runs = self.windows.front_coded(suffixes.take(order), bounds)
         shares = [share.tobytes() for share in np.array_split(marks, len(runs))]
         return pa.record_batch({"task": tasks[order[bounds[:-1]]], "run": runs, "marks": shares})
 

@@ -33,11 +33,12 @@ def brute_force(texts, length):
 
 @settings(deadline=None)
 @pytest.mark.parametrize("stretches", [1, 7, [6, 1, 9, 70]])
+@pytest.mark.parametrize("rows_per_tree", [1, 5, 1_000])
 @given(st.lists(st.lists(st.lists(st.integers(0, 3), min_size=4, max_size=4), min_size=1), min_size=1, max_size=9))
-def test_the_loser_tree_merges_runs_and_their_common_prefixes(stretches, runs):
+def test_the_loser_tree_merges_runs_and_their_common_prefixes(stretches, rows_per_tree, runs):
     runs = [np.repeat(np.array(sorted(run), np.uint8) * 85, stretches, axis=1) for run in runs]
     keys, shared = np.concatenate(runs), np.concatenate([common_prefixes(run) for run in runs])
-    order, prefixes = merge_runs(keys, shared, bounds_of([len(run) for run in runs]))
+    order, prefixes = merge_runs(keys, shared, bounds_of([len(run) for run in runs]), rows_per_tree)
     assert sorted(order) == list(range(len(keys)))
     assert keys[order].tolist() == sorted(keys.tolist())
     assert prefixes.tolist() == common_prefixes(keys[order]).tolist()
@@ -47,8 +48,11 @@ def test_front_coding_loses_nothing():
     windows, data = Windows(50), np.frombuffer((prose(300, 1) * 2 + "\0" * 90 + "é" * 70).encode(), np.uint8)
     suffixes = concatenated(list(windows.sample(data, np.array([0, len(data)]), np.zeros(1, PLACE))))
     run = suffixes.take(key_order(suffixes.keys))
-    decoded, _ = windows.merged([windows.front_coded(run)])
+    decoded, _ = windows.merged(windows.front_coded(run, np.array([0, len(run)])))
     assert np.array_equal(decoded.keys, run.keys) and np.array_equal(decoded.places, run.places)
+    in_pieces, _ = windows.merged(windows.front_coded(run, np.array([0, 1, 8, 40, len(run)]))[::-1])
+    assert np.array_equal(in_pieces.keys, run.keys)
+    assert np.array_equal(in_pieces.keys[np.argsort(in_pieces.places)], run.keys[np.argsort(run.places)])
 
 
 def test_the_sample_loses_what_brute_force_removes(spark, sample_dir):
