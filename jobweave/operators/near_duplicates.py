@@ -14,35 +14,45 @@ from jobweave.sources.scratch import materialize
 SHINGLE_LENGTH = 5
 MIN_SIMILARITY = 0.8
 
-# Texts are compared if they agree in five of 72 bands. That misses 0.4% of the pairs right at the threshold, while
-# only one in 90,000 of those that merely share half their shingles is compared.
-BANDS = 72
-BAND_SIZE = 8
-MIN_SHARED_BANDS = 5
+# Texts meet if they agree in one of 80 bands. That misses 0.3% of the pairs right at the threshold, while only one
+# in 750 of those with a similarity of 0.4, as stock sentences bring about, meets at all.
+BANDS = 80
+BAND_SIZE = 12
 
+# Each shingle flips one bit of a text's mask, so two masks differ in no more bits than the texts do in shingles.
+MASK_WORDS = 32
 
-def band_pairs(texts: DataFrame) -> DataFrame:
-    """The texts `a` and `b` of different parties that meet in a bucket, each with this `band` and all its `bands`.
 
-    A text's bands are ordered from the rarest. The first that two texts share is followed by the others that they
-    need, so each text stays out of its most crowded buckets, those of boilerplate, without a pair being lost.
-    """
+def band_pairs(texts: DataFrame) -> DataFrame:
+    """The texts `a` and `b` of different parties that meet in a bucket, each with this `band` and all its `bands`."""
 
     @F.arrow_udf("array<bigint>")
     def band_hashes(text: pa.Array) -> pa.Array:
         return minhash_bands(text, SHINGLE_LENGTH, BANDS, BAND_SIZE)
 
     signed = materialize(texts.select("id", F.xxhash64("party").alias("party"), band_hashes("text").alias("bands")))
-    totals = {"crowd": F.count("*"), "least_party": F.min("party"), "greatest_party": F.max("party")}
+    totals = {"least_party": F.min("party"), "greatest_party": F.max("party")}
     buckets = with_group_totals(signed.selectExpr("id", "party", "explode(bands) AS band"), ["band"], "id", **totals)
-    rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "band")))["band"].alias("bands")
-    shared = buckets.where("least_party < greatest_party").groupBy("id", "party").agg(rarest_first)
-    banded = materialize(shared.where(F.size("bands") >= MIN_SHARED_BANDS))
-    hopeful = materialize(banded.join(_shareable_shingles(texts.join(banded, "id", "left_semi")), "id"))
-    entries = hopeful.withColumn("band", F.explode(F.slice("bands", 1, F.size("bands") - (MIN_SHARED_BANDS - 1))))
+    shared = buckets.where("least_party < greatest_party").groupBy("id", "party")
+    banded = materialize(shared.agg(F.sort_array(F.collect_list("band")).alias("bands")))
+    hopeful = materialize(banded.join(_shingle_summaries(texts.join(banded, "id", "left_semi")), "id"))
+    entries = hopeful.withColumn("band", F.explode("bands"))
     return pairs_across_parties(entries.withColumn("bucket", F.col("band")), ["bucket"], "party")
 
 
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """The ids (a, b) of the texts that meet in a bucket and that no upper bound on their similarity rules out.
+
+    The conditions are checked inside the bucket join, so a pair leaves it once or not at all.
+    """
+    size_a, size_b = F.col("a.shingles"), F.col("b.shingles")
+    differing = F.expr(" + ".join(f"bit_count(a.mask[{word}] ^ b.mask[{word}])" for word in range(MASK_WORDS)))
+    at_most_shared = F.least("a.shareable", "b.shareable", (size_a + size_b - differing) / 2)
+    is_first_meeting = F.get(F.array_intersect("a.bands", "b.bands"), 0) == F.col("a.band")
+    pairs = band_pairs(texts).where(_suffices(at_most_shared, size_a, size_b) & is_first_meeting)
+    return pairs.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
+
+
 def near_duplicates(texts: DataFrame) -> DataFrame:
     """Pairs (a, b, similarity) of texts of different parties that share at least 80% of their shingles.
 
@@ -54,26 +64,27 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         return run_similarities(left, right, SHINGLE_LENGTH)
 
-    # These conditions are checked inside the bucket join, so a pair leaves it once or not at all.
-    common = F.array_intersect("a.bands", "b.bands")
-    may_suffice = _suffices(F.least("a.shareable", "b.shareable"), F.col("a.shingles"), F.col("b.shingles"))
-    is_candidate = may_suffice & (F.size(common) >= MIN_SHARED_BANDS) & (F.get(common, 0) == F.col("a.band"))
-    candidates = band_pairs(texts).where(is_candidate).selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
+    candidates = candidate_pairs(texts)
     for side in ("a", "b"):
         candidates = candidates.join(texts.selectExpr(f"id AS {side}", f"text AS text_{side}"), side)
     scored = candidates.select("a", "b", evaluated_once(similarity("text_a", "text_b")).alias("similarity"))
     return scored.where(F.col("similarity") >= MIN_SIMILARITY)
 
 
-def _shareable_shingles(texts: DataFrame) -> DataFrame:
-    """(id, shingles, shareable) for the texts of which other parties have enough shingles for any pair at all.
+def _shingle_summaries(texts: DataFrame) -> DataFrame:
+    """(id, shingles, shareable, mask) for the texts of which other parties have enough shingles for any pair at all.
 
     This rules out texts that add words of their own to a common template, however many they are.
     """
     runs = texts.select("id", "party", F.explode(character_runs("text", SHINGLE_LENGTH)).alias("run"))
     hashed = materialize(runs.selectExpr("id", "xxhash64(party) AS party", "xxhash64(run) AS run"))
     held = with_group_totals(hashed, ["run"], "id", least=F.min("party"), greatest=F.max("party"))
-    counts = held.groupBy("id").agg(F.count("*").alias("shingles"), F.expr("count_if(least < greatest) AS shareable"))
+    flips = (f"if(pmod(run >> 6, {MASK_WORDS}) = {word}, 1L << int(run & 63), 0L)" for word in range(MASK_WORDS))
+    counts = held.groupBy("id").agg(
+        F.count("*").alias("shingles"),
+        F.expr("count_if(least < greatest) AS shareable"),
+        F.array(*(F.expr(f"bit_xor({flip})") for flip in flips)).alias("mask"),
+    )
     return counts.where(_suffices(F.col("shareable"), F.col("shingles"), F.col("shareable")))
 
 
