@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from jobweave.plans.standardize.canonical import CANONICAL_COLUMNS
 from jobweave.plans.standardize.fields import derive, source_columns
 from jobweave.plans.standardize.records import RECENCY, current_records, valid_records
+from jobweave.sources.buckets import BucketedTable
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
-from jobweave.sources.tables import KeyedTable
 from jobweave.sources.warehouse import Warehouse
 
 BATCH_START = datetime(2026, 7, 1, tzinfo=UTC)
@@ -21,12 +21,13 @@ OUTCOMES = ("inserted", "updated", "stale")
 MergeCounts = dict[str, int]
 
 
-def with_outcome(batch: DataFrame, batch_ids: DataFrame, table: KeyedTable) -> DataFrame:
+def with_outcome(batch: DataFrame, batch_ids: DataFrame, table: BucketedTable) -> DataFrame:
     """Add what merging does with each row of a batch that has one row per posting_id: one of `OUTCOMES`.
 
     An unknown posting is inserted, and a known one is updated only by a newer record. Three columns of the table
-    are scanned, and narrowed to `batch_ids` before they are aggregated.
+    are scanned, and narrowed to `batch_ids` before they are aggregated. Only the batch is shuffled.
     """
+    batch = table.aligned(batch)
     if table.version() is None:
         return batch.withColumn("outcome", F.lit("inserted"))
     # A row is only ever superseded by a newer record, so the newest record of a posting is the stored one.
@@ -36,14 +37,14 @@ def with_outcome(batch: DataFrame, batch_ids: DataFrame, table: KeyedTable) -> D
     return batch.join(stored, "posting_id", "left").withColumn("outcome", outcome.otherwise("stale")).drop("stored")
 
 
-def merge_raw_records(table: KeyedTable, raw: DataFrame, rules: Rules, note: Any = None) -> None:
+def merge_raw_records(table: BucketedTable, raw: DataFrame, rules: Rules, note: Any = None) -> None:
     """Reduce raw rows to one record per posting and merge those. Stale records are dropped before being parsed."""
     records = current_records(raw, rules, source_columns(CANONICAL_COLUMNS))
     changes = with_outcome(records, _posting_ids(raw, rules), table).where("outcome != 'stale'")
     table.add(derive(changes, rules, CANONICAL_COLUMNS), note)
 
 
-def merge_postings(table: KeyedTable, batch: DataFrame, note: Callable[[MergeCounts], Any] = dict) -> MergeCounts:
+def merge_postings(table: BucketedTable, batch: DataFrame, note: Callable[[MergeCounts], Any] = dict) -> MergeCounts:
     """Merge a standardized batch and count the `OUTCOMES`. What `note` makes of them is committed with the rows."""
     counts = Observation()
     judged = with_outcome(batch, batch.select("posting_id"), table).observe(

@@ -15,6 +15,9 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        return self.path if self._path.isAbsolute() else self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """Names of the entries in ascending order, without hidden ones. An absent folder is an error."""
         return sorted(self._visible_names())

@@ -4,6 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobweave.sources.buckets import BucketedTable
 from jobweave.sources.filesystem import Folder
 from jobweave.sources.scratch import shared_folder
 from jobweave.sources.tables import KeyedTable, SheetTable, Table
@@ -24,14 +25,14 @@ class Warehouse:
         return self.table("quarantine")
 
     @property
-    def postings(self) -> KeyedTable:
+    def postings(self) -> BucketedTable:
         """The canonical postings."""
-        return self.keyed_table("canonical_postings", "posting_id")
+        return BucketedTable(self.spark, f"{self.folder}/canonical_postings", ["posting_id"])
 
     @property
-    def positions(self) -> KeyedTable:
+    def positions(self) -> BucketedTable:
         """The position of each posting."""
-        return self.keyed_table("position_assignments", "posting_id")
+        return BucketedTable(self.spark, f"{self.folder}/position_assignments", ["posting_id"])
 
     @property
     def answer_key(self) -> SheetTable:
