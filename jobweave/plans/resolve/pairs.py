@@ -47,7 +47,7 @@ def matching_pairs(postings: DataFrame) -> DataFrame:
     quadratic in the size of a position; resolving positions does not go through it.
     """
     identified = materialize(with_set_id(with_scope(with_tokens(postings)), "posting_id"))
-    sets = distinct_sets(identified)
+    sets = materialize(distinct_sets(identified))
     similar = SimilarSets(sets, MATCH_PERCENT).pairs().selectExpr("a", "b", "shared / either AS text_similarity")
     bigrams = title_bigrams("title_core").alias("bigrams")
     evidence = F.struct("posting_id", bigrams, "location", "salary_min", "salary_max")
