@@ -17,7 +17,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobweave.llm.documents import map_portions, ordinal, portions, texts_of
@@ -39,8 +39,9 @@ from jobweave.llm.stages import settle
 # Bounds the broadcast list of crowded anchors at 8 MB. The list only balances the parts; no result depends on it.
 MAX_CROWDED_ANCHORS = 1 << 20
 _SAMPLED_WHEN_CROWDED = 16
+_CODED_AT_ONCE = 8_192
 
-_RUNS = "task long, run array<binary>, marks binary"
+_RUNS = "task int, run array<binary>, marks binary"
 _MARKS = "ordinal long, variant long, start int, windows int, like int"
 
 
@@ -91,6 +92,7 @@ class _Exchange:
             suffixes = suffixes.take(key_order(suffixes.keys))
             suffixes, _, marks = collapsed(suffixes, common_prefixes(suffixes.keys))
             yield self._runs(suffixes, marks, sender, stride)
+            del suffixes, marks
 
     def forward(self, received: pa.Table, stride: int) -> pa.Table:
         suffixes, _, marks = self._merged(received)
@@ -110,10 +112,11 @@ class _Exchange:
         """Divide a sorted run among the tasks of the next level. The marks made so far travel along."""
         route, is_crowded = self._anchor_hashes(suffixes)
         route[is_crowded] = row_hashes(suffixes.keys[is_crowded])
-        tasks = (route % self.parts // stride * stride + sender % stride).view(np.int64)
+        tasks = (route % self.parts // stride * stride + sender % stride).astype(np.int32)
         order = np.argsort(tasks, kind="stable")
-        bounds = run_bounds(tasks[order])
-        runs = self.windows.front_coded(suffixes.take(order), bounds)
+        bounds, runs = run_bounds(tasks[order]), []
+        for first, end in pairwise(bounds[run_bounds(bounds[:-1] // _CODED_AT_ONCE)]):
+            runs += self.windows.front_coded(suffixes.take(order[first:end]), run_bounds(tasks[order[first:end]]))
         shares = [share.tobytes() for share in np.array_split(marks, len(runs))]
         return pa.record_batch({"task": tasks[order[bounds[:-1]]], "run": runs, "marks": shares})
 
@@ -138,12 +141,18 @@ def _marks(texts: DataFrame, windows: Windows, total_bytes: int, sizes: SortSize
     exchange = _Exchange(windows, fan_out**levels, crowded)
 
     def forwarded(runs: DataFrame, stride: int) -> DataFrame:
-        return runs.groupBy("task").applyInArrow(lambda received: exchange.forward(received, stride), _RUNS)
+        return _by_task(runs).applyInArrow(lambda received: exchange.forward(received, stride), _RUNS)
 
     runs = texts.mapInArrow(lambda batches: exchange.sort(batches, sizes.sorted_suffixes, first_stride), _RUNS)
     for stride in strides:
         runs = forwarded(runs, stride)
-    return runs.groupBy("task").applyInArrow(lambda received: exchange.finish(received), _MARKS)
+    return _by_task(runs).applyInArrow(lambda received: exchange.finish(received), _MARKS)
+
+
+def _by_task(runs: DataFrame) -> GroupedData:
+    """Deal the equally large tasks to the partitions in turn. Hashing would give some several times their share."""
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartitionById(partitions, "task").groupBy("task")
 
 
 def _crowded_anchors(texts: DataFrame, windows: Windows, sizes: SortSizes) -> np.ndarray:
