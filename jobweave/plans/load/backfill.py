@@ -44,8 +44,8 @@ def backfill_monthly_loads(spark: SparkSession, data_dir: str, output_dir: str |
 def _stage_batches(inputs: Inputs, warehouse: Warehouse) -> tuple[DataFrame, list[LogEntry]]:
     """Standardize, quarantine and count all months at once, so that the raw zone is not scanned per month."""
     rules, source = inputs.rules, inputs.fingerprint("raw_postings")
-    raw = inputs.raw.withColumn("load_month", utc_month("loaded_at"))
-    per_month = raw.groupBy(F.col("load_month").cast("string").alias("load_month")).agg(
+    raw = inputs.complete_raw.withColumn("load_month", utc_month("loaded_at"))
+    per_month = inputs.raw.groupBy(utc_month("loaded_at").cast("string").alias("load_month")).agg(
         F.count("*").alias("rows_read"), F.count_if(~is_valid(rules)).alias("rows_quarantined")
     )
     staged, quarantine = (warehouse.table(name, "load_month") for name in ("monthly_batches", "monthly_quarantine"))

@@ -84,6 +84,16 @@ def test_a_backfill_takes_new_months_but_refuses_changed_ones(spark, data_dir_wi
         backfill_monthly_loads(spark, data_dir, warehouse.folder)
 
 
+def test_a_backfill_stops_at_any_file_that_lacks_a_column(spark, data_dir_with, warehouse):
+    data_dir = data_dir_with(raw_postings=[record(1)])
+    add_file(data_dir, "raw_postings", [record(2)])
+    zone = Path(data_dir, "raw_postings.parquet")
+    pq.write_table(pq.read_table(zone).drop_columns("salary_text"), zone / "without_salary.parquet")
+    with pytest.raises(Exception, match="without_salary.parquet lacks the column.* salary_text"):
+        backfill_monthly_loads(spark, data_dir, warehouse.folder)
+    assert warehouse.postings.version() is None
+
+
 def test_the_whole_flow_resumes_after_a_stop_in_every_stage(spark, awkward_dir, warehouse):
     stages = ("canonical_postings", "position_assignments", "position_records", "market_mart")
     for stage in stages:
