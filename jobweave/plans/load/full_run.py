@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobweave.plans.load.merge import merge_raw_records
 from jobweave.plans.marts.market import check_market_mart, market_mart
-from jobweave.plans.resolve.incremental import positioned_postings
+from jobweave.plans.resolve.incremental import refresh_positions
 from jobweave.plans.resolve.survivorship import trusted_records
 from jobweave.plans.standardize.records import invalid_records
 from jobweave.session import run_together
@@ -47,9 +47,27 @@ def publish_market(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_position_records(warehouse: Warehouse) -> DataFrame:
-    """Bring positions and position records up to date with the stored canonical table, and return the records."""
-    positioned = positioned_postings(warehouse)
-    return warehouse.table("position_records").refresh(warehouse.canonical_state(), lambda: trusted_records(positioned))
+    """Bring positions and position records up to date with the stored canonical table, and return the records.
+
+    Positions are stored anew block by block, and each is named after one of its postings. So a record stands unless
+    that posting has been assigned again, and only such postings need merging.
+    """
+    assignments = refresh_positions(warehouse)
+    table, positions = warehouse.table("position_records"), warehouse.positions.version()
+    merged_version = (table.note() or {}).get("positions_version", 0)
+
+    def records_of(assigned: DataFrame) -> DataFrame:
+        members = assigned.select("posting_id", "position_id")
+        return trusted_records(warehouse.postings.read().join(members, "posting_id"))
+
+    def records() -> DataFrame:
+        if merged_version < positions.replaced_in:
+            return records_of(assignments)
+        reassigned = warehouse.positions.written_after(merged_version)
+        standing = table.read().join(reassigned.selectExpr("posting_id AS position_id"), "position_id", "left_anti")
+        return standing.unionByName(records_of(reassigned))
+
+    return table.refresh({"positions_version": positions.number}, records)
 
 
 def _load_batch(warehouse: Warehouse, rules: Rules, raw: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobweave.sources.filesystem import Folder
-from jobweave.sources.tables import KeyedTable
+from jobweave.sources.schemas import no_rows
+from jobweave.sources.tables import VERSION_DIGITS, KeyedTable
 
 _BUCKETS_FILE = "_buckets"
 
@@ -35,6 +36,12 @@ class BucketedTable(KeyedTable):
         """`rows` with one partition per bucket, so that a single shuffle serves a join with the table and a write."""
         return rows.repartition(self.buckets, *self._key)
 
+    def written_after(self, number: int) -> DataFrame:
+        """The current rows that versions after `number` wrote or compacted. Older parts are not read."""
+        parts, schema = self._contents()
+        later = [part for part in parts if int(part[:VERSION_DIGITS]) > number]
+        return self._combine(later, schema) if later else no_rows(self.spark, schema)
+
     def _new_part(self, rows: DataFrame, number: int) -> dict[str, int]:
         return super()._new_part(self.aligned(rows), number)
 

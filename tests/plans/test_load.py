@@ -16,6 +16,7 @@ from jobweave.plans.load.mart_refresh import refresh_stored_marts
 from jobweave.plans.load.merge import merge_raw_records, upsert_canonical_postings
 from jobweave.plans.load.taxonomy_change import apply_title_rules
 from jobweave.plans.marts.market import check_market_mart
+from jobweave.plans.resolve.incremental import refresh_positions
 from jobweave.plans.standardize.canonical import standardize_postings
 from jobweave.plans.synthetic.adverts import expand_roles_to_raw_zone
 from jobweave.sources.schemas import SchemaError
@@ -116,6 +117,26 @@ def test_the_mart_follows_new_files_and_a_rebuilt_canonical_table(spark, data_di
     assert publish_market(warehouse).count() == warehouse.positions.read().count() == 0
 
 
+def test_position_records_are_merged_anew_only_in_changed_blocks(spark, data_dir_with, tmp_path, warehouse):
+    def advert(record_id, name, sentences, company, fetched=1):
+        texts = {"company_name": company, "description_raw": prose(sentences)}
+        return record(record_id, source_posting_id=name, fetched_at=day(fetched), **texts)
+
+    loaded = [advert(1, "a", "abcd", "橋社"), advert(2, "b", "cdef", "橋社")]
+    loaded += [advert(3, "mover", "abcd", "去社"), advert(4, "bystander", "abcd", "静社")]
+    data_dir = data_dir_with(raw_postings=loaded)
+    raw_to_marts_run(spark, data_dir, warehouse.folder)
+    arriving = [advert(5, "bridge", "bcde", "橋社", 200), advert(6, "mover", "abcd", "来社", 200)]
+    for row in arriving:
+        add_file(data_dir, "raw_postings", [row])
+        stream_canonical_upsert(spark, data_dir, warehouse.folder)
+        refresh_positions(warehouse)
+    publish_market(warehouse)
+    expected = specified("position_records", write_tables(tmp_path / "whole", raw_postings=loaded + arriving))
+    assert_same_rows(warehouse.table("position_records").read(), expected)
+    assert len(expected) == 3 and warehouse.positions.written_after(1).count() == 4
+
+
 def test_marts_built_from_stored_tables_equal_those_from_the_raw_zone(spark, awkward_dir, warehouse):
     built = values(refresh_stored_marts(spark, awkward_dir, warehouse.folder), "mart", "row_count", "was_rebuilt")
     assert len(built) == 6
