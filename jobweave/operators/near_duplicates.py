@@ -46,7 +46,8 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     The conditions are checked inside the bucket join, so a pair leaves it once or not at all.
     """
     size_a, size_b = F.col("a.shingles"), F.col("b.shingles")
-    differing = F.expr(" + ".join(f"bit_count(a.mask[{word}] ^ b.mask[{word}])" for word in range(MASK_WORDS)))
+    by_word = F.zip_with("a.mask", "b.mask", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differing = F.aggregate(by_word, F.lit(0), lambda total, bits: total + bits)
     at_most_shared = F.least("a.shareable", "b.shareable", (size_a + size_b - differing) / 2)
     is_first_meeting = F.get(F.array_intersect("a.bands", "b.bands"), 0) == F.col("a.band")
     pairs = band_pairs(texts).where(_suffices(at_most_shared, size_a, size_b) & is_first_meeting)
@@ -89,4 +90,5 @@ def _shingle_summaries(texts: DataFrame) -> DataFrame:
 
 
 def _suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return F.try_divide(shared, size_a + size_b - shared) >= MIN_SIMILARITY
+    percent = round(100 * MIN_SIMILARITY)
+    return shared * (100 + percent) >= (size_a + size_b) * percent
