@@ -15,9 +15,13 @@ def write_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Rows are routed without a shuffle, so a dominant platform is written by as many tasks as read it.
     """
-    inputs = Inputs(spark, data_dir)
+    return folder_contents(store_raw_zone(Inputs(spark, data_dir), Warehouse(spark, output_dir)))
+
+
+def store_raw_zone(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Make the collected rows the stored raw zone, and return them with their `folder`."""
     routed = inputs.complete_raw.withColumn("folder", platform_or_unlisted(inputs.rules))
-    return folder_contents(Warehouse(spark, output_dir).replace_raw_zone(routed, "folder"))
+    return warehouse.replace_raw_zone(routed, "folder")
 
 
 def folder_contents(zone: DataFrame) -> DataFrame:

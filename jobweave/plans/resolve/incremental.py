@@ -20,7 +20,7 @@ def refresh_positions(warehouse: Warehouse) -> DataFrame:
     A position never leaves its block of company and job family. So after a merge, only blocks that have gained,
     lost or changed a posting are resolved again, which covers joined and split positions alike.
     """
-    postings = warehouse.postings.read().selectExpr("record_id", *MATCH_COLUMNS)
+    postings = warehouse.postings.read()
     canonical, table = warehouse.postings.version(), warehouse.positions
     resolved_version = (table.note() or {}).get("canonical_version", 0)
     source = warehouse.canonical_state()
@@ -28,11 +28,17 @@ def refresh_positions(warehouse: Warehouse) -> DataFrame:
         if resolved_version < canonical.replaced_in:
             table.replace(position_assignments(postings), source)
         elif resolved_version < canonical.number:
-            affected = salted_join(postings, changed_blocks(postings, table.read()), BLOCK, spread_by="posting_id")
-            table.add(position_assignments(affected), source)
+            table.add(reassignments(postings, table.read()), source)
     return table.read()
 
 
+def reassignments(postings: DataFrame, assignments: DataFrame) -> DataFrame:
+    """New assignments for all canonical postings of the blocks in which `assignments` are out of date."""
+    postings = postings.selectExpr("record_id", *MATCH_COLUMNS)
+    affected = salted_join(postings, changed_blocks(postings, assignments), BLOCK, spread_by="posting_id")
+    return position_assignments(affected)
+
+
 def positioned_postings(warehouse: Warehouse) -> DataFrame:
     """The stored canonical postings with their `position_id`, which is first brought up to date."""
     positions = refresh_positions(warehouse).select("posting_id", "position_id")

@@ -61,14 +61,32 @@ class Folder:
                 yield name
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a random name inside `parent`. It goes away at the latest when the application ends."""
+class OwnFolder(Folder):
+    """A folder with a fresh random name that this run is about to write. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex[:16]}"
+        self._parent = Folder(spark, parent)
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def move_to(self, name: str) -> None:
+        """Take another name in the same parent. An existing entry of that name is an error."""
+        self._parent.rename(self.name, name)
+        self.name, self.path = name, f"{self._parent.path}/{name}"
+        self._path = self._new_path(self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder inside `parent` that goes away at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/intermediate-{uuid4().hex}")
+        super().__init__(spark, parent, "intermediate")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
+        super().remove()
         self._files.cancelDeleteOnExit(self._path)

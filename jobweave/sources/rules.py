@@ -43,6 +43,10 @@ class Rules:
     def places(self) -> list[Row]:
         return self._rows("places", "location")
 
+    @cached_property
+    def blocked_names(self) -> list[str]:
+        return [company.company_name for company in self._rows("blocked_companies", "company_name")]
+
     @property
     def platform_codes(self) -> list[str]:
         return [platform.source_platform for platform in self.platforms]

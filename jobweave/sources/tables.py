@@ -4,8 +4,8 @@ Spark cannot replace or merge into a folder atomically. So every write goes to a
 small commit file written afterwards lists the parts that now make up the table:
 
     <table>/_commits/00000002.json
-    <table>/00000001-5f0c9e1a/part-*.parquet
-    <table>/00000002-b7d2403c/part-*.parquet
+    <table>/00000001-<random>/part-*.parquet
+    <table>/00000002-<random>/part-*.parquet
 
 A job that stops midway therefore leaves the earlier table readable, and a rerun replaces the table's contents
 without overwriting or deleting a file. A table has one writer at a time.
@@ -16,13 +16,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobweave.sources.filesystem import Folder
+from jobweave.sources.filesystem import Folder, OwnFolder
 from jobweave.sources.schemas import no_rows, require_schema
 from jobweave.sources.sheets import read_sheets, write_sheets
 
@@ -54,6 +53,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.written: list[OwnFolder] = []
         self._partition_by = partition_by
         self._commits = Folder(spark, f"{path}/_commits")
 
@@ -140,10 +140,10 @@ class Table:
         return {name: parts[name] for name in names[:kept]} | merged
 
     def _new_part(self, rows: DataFrame, number: int) -> dict[str, int]:
-        name = f"{number:0{VERSION_DIGITS}d}-{uuid4().hex[:8]}"
-        written = Observation()
-        self._write_files(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{name}")
-        return {name: written.get["rows"]}
+        part, counted = OwnFolder(self.spark, self.path, f"{number:0{VERSION_DIGITS}d}"), Observation()
+        self._write_files(rows.observe(counted, F.count("*").alias("rows")), part.path)
+        self.written.append(part)
+        return {part.name: counted.get["rows"]}
 
     def _commit(self, number: int, replaced_in: int, parts: dict[str, int], schema: StructType, note: Any) -> None:
         version = Version(number, replaced_in, parts, schema.jsonValue(), note() if callable(note) else note)

@@ -1,16 +1,20 @@
 """The stored tables that the load, matching and mart jobs share."""
 
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jobweave.sources.buckets import BucketedTable
-from jobweave.sources.filesystem import Folder
+from jobweave.sources.filesystem import Folder, OwnFolder
 from jobweave.sources.scratch import shared_folder
 from jobweave.sources.tables import KeyedTable, SheetTable, Table
 
 RAW_ZONE = "raw_zone"
 
+_AnyTable = TypeVar("_AnyTable", bound=Table)
+
 
 class Warehouse:
     """The tables under one output folder; without one, under a new folder in `spark.checkpoint.dir`."""
@@ -18,6 +22,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or f"{shared_folder(spark)}/tables-{uuid4().hex}"
+        self._tables: dict[tuple, Table] = {}
+        self._written_zones: list[OwnFolder] = []
 
     @property
     def quarantine(self) -> Table:
@@ -27,12 +33,12 @@ class Warehouse:
     @property
     def postings(self) -> BucketedTable:
         """The canonical postings."""
-        return BucketedTable(self.spark, f"{self.folder}/canonical_postings", ["posting_id"])
+        return self._open(BucketedTable, "canonical_postings", "posting_id")
 
     @property
     def positions(self) -> BucketedTable:
         """The position of each posting."""
-        return BucketedTable(self.spark, f"{self.folder}/position_assignments", ["posting_id"])
+        return self._open(BucketedTable, "position_assignments", "posting_id")
 
     @property
     def answer_key(self) -> SheetTable:
@@ -49,26 +55,55 @@ class Warehouse:
 
         The zone is swapped only once all is written. An earlier one is kept beside it, for a retention policy.
         """
-        output, run = Folder(self.spark, self.folder), uuid4().hex[:8]
-        rows.write.partitionBy(platform).parquet(f"{self.raw_zone}-draft-{run}")
-        if output.holds(RAW_ZONE):
-            output.rename(RAW_ZONE, f"{RAW_ZONE}-superseded-{run}")
-        output.rename(f"{RAW_ZONE}-draft-{run}", RAW_ZONE)
-        return self.spark.read.schema(rows.schema).parquet(self.raw_zone).select(rows.columns)
+        draft = OwnFolder(self.spark, self.folder, f"{RAW_ZONE}-draft")
+        rows.write.partitionBy(platform).parquet(draft.path)
+        superseded = draft.name.replace("draft", "superseded")
+        if self._written_zones:
+            self._written_zones[-1].move_to(superseded)
+        elif self.has_raw_zone():
+            Folder(self.spark, self.folder).rename(RAW_ZONE, superseded)
+        draft.move_to(RAW_ZONE)
+        self._written_zones.append(draft)
+        return self.read_raw_zone(rows.schema)
+
+    def has_raw_zone(self) -> bool:
+        return Folder(self.spark, self.folder).holds(RAW_ZONE)
+
+    def read_raw_zone(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.raw_zone).select(schema.names)
 
     def canonical_state(self) -> dict[str, int]:
         """The note that marks a table as built from the canonical postings as they are now."""
         return {"canonical_version": self.postings.version().number}
 
     def table(self, name: str, *partition_by: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+        return self._open(Table, name, *partition_by)
 
     def keyed_table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key)
+        return self._open(KeyedTable, name, *key)
 
     def sheets(self, name: str) -> SheetTable:
-        return SheetTable(self.spark, f"{self.folder}/{name}")
+        return self._open(SheetTable, name)
 
     def checkpoint(self, name: str) -> str:
         """Where the stream that maintains a table keeps its progress and state."""
         return f"{self.folder}/_checkpoints/{name}"
+
+    def superseded_folders(self) -> list[str]:
+        """Earlier and unfinished versions of the raw zone and of the tables that have been opened here."""
+        zones = [name for name in Folder(self.spark, self.folder).names() if name.startswith(f"{RAW_ZONE}-")]
+        parts = [part for table in self._tables.values() if table.version() for part in table.superseded_folders()]
+        return sorted({*(f"{self.folder}/{name}" for name in zones), *parts})
+
+    def erase_own_superseded(self) -> None:
+        """Remove the superseded folders that were written through this very object. All others stay."""
+        superseded = set(self.superseded_folders())
+        for folder in [*self._written_zones, *(part for table in self._tables.values() for part in table.written)]:
+            if folder.path in superseded:
+                folder.remove()
+
+    def _open(self, kind: type[_AnyTable], name: str, *columns: str) -> _AnyTable:
+        """One object per table, so that it knows all the parts that this run has written."""
+        if (key := (kind, name, columns)) not in self._tables:
+            self._tables[key] = kind(self.spark, f"{self.folder}/{name}", columns)
+        return self._tables[key]
