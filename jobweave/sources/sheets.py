@@ -3,6 +3,7 @@
 import csv
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -29,12 +30,17 @@ def read_sheets(spark: SparkSession, path: str, schema: StructType, line_end: st
 
     Quoted cells keep their commas, quotes and line breaks. That needs the sheets' line end, which is taken
     from the first header unless given. A header that differs from the schema, or a line with too many or too
-    few cells, is an error. Each file is read by one task.
+    few cells, is an error. Large files are split over tasks, unless a first scan finds a cell that spans lines.
     """
     if line_end is None:
         line_end = "\r\n" if _first_line(spark, path).endswith("\r") else "\n"
-    options = {**_DIALECT, "lineSep": line_end, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    options = {**_DIALECT, "lineSep": line_end, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path, multiLine=_has_open_quotes(spark, path))
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside a quoted cell, so that a reader which starts mid-file could take it for a row."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def _first_line(spark: SparkSession, path: str) -> str:

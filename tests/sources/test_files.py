@@ -1,5 +1,6 @@
 """Input tables, CSV sheets, platform folders and working space."""
 
+import csv
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -47,6 +48,19 @@ def test_an_oversized_rule_table_is_refused(spark, data_dir_with):
         assert Rules(spark, data_dir_with(skill_aliases=aliases)).skills
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("last_note", "is_split"), [("one line", True), ("two\nlines", False)])
+def test_a_large_sheet_is_split_unless_a_cell_spans_lines(spark, tmp_path, line_end, last_note, is_split):
+    cells = [*((f"{number:04d}", ' 年収, "応相談" ') for number in range(999)), ("0999", last_note)]
+    with open(tmp_path / "sheet.csv", "w", encoding="utf-8-sig", newline="") as sheet:
+        csv.writer(sheet, lineterminator=line_end).writerows([SHEET.names, *cells])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    found = read_sheets(session, str(tmp_path / "sheet.csv"), SHEET)
+    assert (found.rdd.getNumPartitions() > 1) == is_split
+    assert values(found, "id", "note") == cells
+
+
 def test_sheets_keep_every_cell(spark, tmp_path):
     cells = sorted((first, second) for first in [*CSV_HAZARDS, "007"] for second in [*CSV_HAZARDS, "日本語"])
     write_sheets(spark.createDataFrame(cells, SHEET), str(tmp_path / "sheets"))
