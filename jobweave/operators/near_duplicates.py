@@ -8,7 +8,7 @@ from jobweave.functions.common import evaluated_once
 from jobweave.functions.text import character_runs
 from jobweave.operators.bucket_pairs import pairs_across_parties
 from jobweave.operators.kernels import minhash_bands, run_similarities
-from jobweave.operators.skew import salted_join, with_group_totals
+from jobweave.operators.skew import with_both_ends, with_group_totals
 from jobweave.sources.scratch import materialize
 
 SHINGLE_LENGTH = 5
@@ -65,9 +65,8 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         return run_similarities(left, right, SHINGLE_LENGTH)
 
-    candidates = materialize(candidate_pairs(texts))
-    for side, partner in ("ab", "ba"):
-        candidates = salted_join(candidates, texts.selectExpr(f"id AS {side}", f"text AS text_{side}"), [side], partner)
+    sides = (texts.selectExpr(f"id AS {side}", f"text AS text_{side}") for side in "ab")
+    candidates = with_both_ends(materialize(candidate_pairs(texts)), *sides)
     scored = candidates.select("a", "b", evaluated_once(similarity("text_a", "text_b")).alias("similarity"))
     return scored.where(F.col("similarity") >= MIN_SIMILARITY)
 

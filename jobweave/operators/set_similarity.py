@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import digest, pair_count, text_array
 from jobweave.operators.bucket_pairs import pairs_across_parties
 from jobweave.operators.components import connected_components
-from jobweave.operators.skew import HOT_GROUP_ROWS, salted_join, share_count, with_group_totals
+from jobweave.operators.skew import HOT_GROUP_ROWS, salted_join, share_count, with_both_ends, with_group_totals
 from jobweave.sources.scratch import materialize, materialize_and_measure
 
 SET_COLUMNS = ("scope", "kind", "tokens")
@@ -146,8 +146,8 @@ class SimilarSets:
         def side(name: str) -> DataFrame:
             return sets.selectExpr(f"id AS {name}", f"struct(scope, size, tokens, frequent) AS set_{name}")
 
-        distinct = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        compared = distinct.join(side("a"), "a").join(side("b"), "b")
+        distinct = materialize(candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        compared = with_both_ends(distinct, side("a"), side("b"))
         frequent_tokens = "slice(set_a.tokens, size(set_a.tokens) - set_a.frequent + 1, set_a.frequent)"
         return compared.selectExpr(
             "a",

@@ -40,7 +40,21 @@ def salted_join(
     The rows of a hot key are divided by a hash of the column `spread_by`, and the key's rows in `other` are
     repeated for every share. `rows` is read twice.
     """
-    hot = _hot_groups(rows, keys, [])
+    return _join_spreading(_hot_groups(rows, keys, []), rows, other, keys, spread_by, how)
+
+
+def with_both_ends(pairs: DataFrame, of_a: DataFrame, of_b: DataFrame) -> DataFrame:
+    """Join pairs (a, b) with one table on `a` and another on `b`, where a single end may be in most pairs.
+
+    The hot ends of both sides are counted on the bare pairs, which are read three times.
+    """
+    joined = _join_spreading(_hot_groups(pairs, ["a"], []), pairs, of_a, ["a"], "b", "inner")
+    return _join_spreading(_hot_groups(pairs, ["b"], []), joined, of_b, ["b"], "a", "inner")
+
+
+def _join_spreading(
+    hot: DataFrame, rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str
+) -> DataFrame:
     shares = F.coalesce(share_count(rows, F.col("_hot_rows"), HOT_GROUP_ROWS), F.lit(1))
     divided = _mark_hot(rows, hot, keys).select(*rows.columns, F.pmod(F.xxhash64(spread_by), shares).alias("_salt"))
     repeated = _mark_hot(other, hot, keys).select(*other.columns, every_share(shares).alias("_salt"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobweave.operators.bucket_pairs import pairs_across_parties
 from jobweave.operators.ordered import SLICE, SLICE_ROWS, Running, in_slices, numbered, with_running
-from jobweave.operators.skew import salted_join, with_group_totals
+from jobweave.operators.skew import salted_join, with_both_ends, with_group_totals
 from tests.support.compare import values
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -43,6 +43,15 @@ def test_salted_join_equals_a_join(spark, skewed, how):
     assert tasks_with_hot_rows(found) >= 4
 
 
+@pytest.mark.parametrize(("hot", "other"), ["ab", "ba"])
+def test_pairs_get_both_ends_and_a_hot_end_is_spread(spark, skewed, hot, other):
+    pairs = skewed.selectExpr(f"key AS {hot}", f"id AS {other}")
+    of_a, of_b = (spark.range(ROWS).selectExpr(f"id AS {end}", f"hash(id, '{end}') AS of_{end}") for end in "ab")
+    found, expected = with_both_ends(pairs, of_a, of_b), pairs.join(of_a, "a").join(of_b, "b")
+    assert values(found, *expected.columns) == values(expected, *expected.columns)
+    assert tasks_with_hot_rows(found.withColumnRenamed(hot, "key")) >= 4
+
+
 def test_running_aggregates_equal_an_ordered_window(skewed):
     keyed = skewed.fillna(-1)
     totals = {"before": Running("sum", "value"), "after": Running("max", "value", side="after")}
