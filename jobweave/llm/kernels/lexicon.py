@@ -5,6 +5,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from jobweave.llm.kernels.arrays import binaries, bounds_of, flat_bytes
@@ -34,14 +35,22 @@ class Lexicon:
             self._parts, self._numbers = (known[: len(known) // 2] for known in (self._parts, self._numbers))
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(data, bounds)
-        parts, known = binaries(data, cuts).dictionary_encode(), len(self._parts)
-        entries = pa.concat_arrays([self._parts, parts.dictionary]).dictionary_encode()
-        new, counts = self._encode(entries.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
-        self._parts = entries.dictionary
+        parts = binaries(data, cuts).dictionary_encode()
+        entries = self._entries(parts.dictionary)
+        unknown = parts.dictionary.filter(entries < 0)
+        new, counts = self._encode(unknown.to_numpy(zero_copy_only=False).tolist())
+        entries[entries < 0] = len(self._parts) + np.arange(len(unknown))
+        self._parts = pa.concat_arrays([self._parts, unknown])
         self._numbers = pa.concat_arrays([self._numbers, binaries(new, bounds_of(counts))])
-        numbers, ends = flat_bytes(self._numbers.take(entries.indices[known:]).take(parts.indices))
+        numbers, ends = flat_bytes(self._numbers.take(entries).take(parts.indices))
         return numbers.view(new.dtype), np.diff(ends[np.searchsorted(cuts, bounds)]) // new.itemsize
 
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where each part is remembered, or -1. The hash table is built of these few, not of all that are known."""
+        entries, places = np.full(len(distinct), -1), pc.index_in(self._parts, distinct)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        return entries
+
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         ends_solid = (data > 0x20) & (data < 0x7F)
         # No character of two bytes from U+00C0 on, and none of three bytes from U+4000 on, is white space.
