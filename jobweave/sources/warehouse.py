@@ -33,12 +33,12 @@ class Warehouse:
     @property
     def postings(self) -> BucketedTable:
         """The canonical postings."""
-        return self._open(BucketedTable, "canonical_postings", "posting_id")
+        return self.bucketed_table("canonical_postings", "posting_id")
 
     @property
     def positions(self) -> BucketedTable:
         """The position of each posting."""
-        return self._open(BucketedTable, "position_assignments", "posting_id")
+        return self.bucketed_table("position_assignments", "posting_id")
 
     @property
     def answer_key(self) -> SheetTable:
@@ -82,6 +82,9 @@ class Warehouse:
     def keyed_table(self, name: str, *key: str) -> KeyedTable:
         return self._open(KeyedTable, name, *key)
 
+    def bucketed_table(self, name: str, *key: str) -> BucketedTable:
+        return self._open(BucketedTable, name, *key)
+
     def sheets(self, name: str) -> SheetTable:
         return self._open(SheetTable, name)
 

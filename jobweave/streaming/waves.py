@@ -56,8 +56,11 @@ def waves(seen: DataFrame) -> DataFrame:
 
 
 def update_waves(warehouse: Warehouse, rules: Rules, raw: DataFrame, batch_id: int) -> None:
-    """Store a micro-batch's sightings by period, and replace the waves of the offers that it touches."""
-    history, table = warehouse.table("repost_sightings", "period"), warehouse.keyed_table("repost_waves", *OFFER)
+    """Store a micro-batch's sightings by period, and replace the waves of the offers that it touches.
+
+    Waves are bucketed by offer, so finding those of a batch shuffles nothing that is stored.
+    """
+    history, table = warehouse.table("repost_sightings", "period"), warehouse.bucketed_table("repost_waves", *OFFER)
     note = {"batch": batch_id}
     with scratch_scope():
         new = materialize(sightings(raw, rules))
@@ -96,7 +99,7 @@ def stream_repost_waves(
     arriving = inputs.stream("raw_postings", files_per_batch)
     writer = arriving.writeStream.foreachBatch(partial(update_waves, warehouse, inputs.rules))
     run_stream(spark, writer, warehouse.checkpoint("repost_waves"), every)
-    return warehouse.keyed_table("repost_waves", *OFFER).read_or_empty(WAVES)
+    return warehouse.bucketed_table("repost_waves", *OFFER).read_or_empty(WAVES)
 
 
 def _period(instant: str) -> Column:
