@@ -5,14 +5,18 @@ loser trees merge the runs, and the common prefixes that the merge yields show w
 compared, never hashes of them. `kernels/suffixes.py` explains why a sparse suffix array is enough.
 
 No task writes to more than `fan_out` others, so runs stay long at any size: a large corpus takes several levels of
-exchange and merge. Equal suffixes collapse at every level, so copies never pile up in a part. An anchor with very
-many different contexts, such as a stock phrase, has its windows spread over all parts.
+exchange and merge. Its parts are then sorted in as many passes, one share after another, so that the shuffle files
+of all levels together never outgrow those of a single exchange. Equal suffixes collapse at every level, so copies
+never pile up in a part. An anchor with very many different contexts, such as a stock phrase, has its windows spread
+over all parts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import count, pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +49,18 @@ _RUNS = "task int, run array<binary>, marks binary"
 _MARKS = "ordinal long, variant long, start int, windows int, like int"
 
 
+class SortLayout(NamedTuple):
+    """Each of `passes` sorts its share of the suffixes through `levels` exchanges of `fan_out` ways."""
+
+    passes: int
+    levels: int
+    fan_out: int
+
+    @property
+    def parts(self) -> int:
+        return self.fan_out**self.levels
+
+
 @dataclass(frozen=True)
 class SortSizes:
     """What one task of the sort handles: the text behind a part, and the suffixes that it sorts at a time."""
@@ -54,6 +70,20 @@ class SortSizes:
     crowded_anchor_suffixes: int = 32_768
     fan_out: int = 2_048
 
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    def layout(self, total_bytes: int) -> SortLayout:
+        parts = max(ceil(total_bytes / self.part_bytes), 1)
+        passes = self._levels(parts)
+        parts = ceil(parts / passes)
+        levels = self._levels(parts)
+        return SortLayout(passes, levels, ceil(parts ** (1 / levels)))
+
+    def _levels(self, parts: int) -> int:
+        return next(levels for levels in count(1) if self.fan_out**levels >= parts)
+
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 50, sizes: SortSizes = SortSizes()) -> DataFrame:
     """One row (doc_id, n_bytes, removed, kept) per row of `documents`.
@@ -69,7 +99,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, sizes: SortSizes =
     total_bytes, ids_repeat = texts.selectExpr("sum(octet_length(text))", "count(DISTINCT ordinal) < count(*)").first()
     # Every suffix carries its document's key, so texts are told apart by a hash only where ids cannot do it.
     texts = texts.withColumn("variant", F.xxhash64("text") if ids_repeat else F.lit(0).cast("long"))
-    marks = settle(_marks(texts.drop("doc_id"), windows, total_bytes or 0, sizes))
+    marks = _marks(texts.drop("doc_id"), windows, total_bytes or 0, sizes)
     by_document = marks.groupBy("ordinal", "variant").agg(
         F.collect_list(F.struct("start", "windows", "like")).alias("marks"), F.min("like").alias("least_like")
     )
@@ -80,14 +110,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, sizes: SortSizes =
 
 @dataclass(frozen=True)
 class _Exchange:
-    """The tasks of the merge sort. At each level, `stride` consecutive tasks share the suffixes of as many parts."""
+    """The tasks of one pass. At each level, `stride` consecutive tasks share the suffixes of as many parts."""
 
     windows: Windows
-    parts: int
+    layout: SortLayout
     crowded: Broadcast
+    share: int
 
     def sort(self, batches: Iterator[pa.RecordBatch], at_a_time: int, stride: int) -> Iterator[pa.RecordBatch]:
-        for suffixes in _regrouped(map(self._spread, _suffixes(batches, self.windows)), at_a_time):
+        spread = map(self._spread, _suffixes(batches, self.windows))
+        for suffixes in _regrouped(map(self._own_share, spread), at_a_time):
             sender = int(row_hashes(suffixes.places[:1].view(np.uint8)[None])[0])
             suffixes = suffixes.take(key_order(suffixes.keys))
             suffixes, _, marks = collapsed(suffixes, common_prefixes(suffixes.keys))
@@ -110,9 +142,7 @@ class _Exchange:
 
     def _runs(self, suffixes: Suffixes, marks: np.ndarray, sender: int, stride: int) -> pa.RecordBatch:
         """Divide a sorted run among the tasks of the next level. The marks made so far travel along."""
-        route, is_crowded = self._anchor_hashes(suffixes)
-        route[is_crowded] = row_hashes(suffixes.keys[is_crowded])
-        tasks = (route % self.parts // stride * stride + sender % stride).astype(np.int32)
+        tasks = (self._routes(suffixes) % self.layout.parts // stride * stride + sender % stride).astype(np.int32)
         order = np.argsort(tasks, kind="stable")
         bounds, runs = run_bounds(tasks[order]), []
         for first, end in pairwise(bounds[run_bounds(bounds[:-1] // _CODED_AT_ONCE)]):
@@ -126,19 +156,33 @@ class _Exchange:
         crowded, others = suffixes.take(np.flatnonzero(is_crowded)), suffixes.take(np.flatnonzero(~is_crowded))
         return concatenated([others, self.windows.split(crowded)])
 
+    def _own_share(self, suffixes: Suffixes) -> Suffixes:
+        if self.layout.passes == 1:
+            return suffixes
+        shares = self._routes(suffixes) // self.layout.parts % self.layout.passes
+        return suffixes.take(np.flatnonzero(shares == self.share))
+
+    def _routes(self, suffixes: Suffixes) -> np.ndarray:
+        """A hash that is equal for all suffixes that have to meet."""
+        routes, is_crowded = self._anchor_hashes(suffixes)
+        routes[is_crowded] = row_hashes(suffixes.keys[is_crowded])
+        return routes
+
     def _anchor_hashes(self, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
         hashes, crowded = row_hashes(suffixes.keys[:, :ANCHOR_BYTES]), self.crowded.value
         return hashes, np.searchsorted(crowded, hashes) < np.searchsorted(crowded, hashes, side="right")
 
 
 def _marks(texts: DataFrame, windows: Windows, total_bytes: int, sizes: SortSizes) -> DataFrame:
-    parts, levels = max(ceil(total_bytes / sizes.part_bytes), 1), 1
-    while sizes.fan_out**levels < parts:
-        levels += 1
-    fan_out = ceil(parts ** (1 / levels))
-    first_stride, *strides = (fan_out**level for level in reversed(range(levels)))
+    """The stored marks of all passes. Each pass drops its shuffle files before the next begins."""
+    layout = sizes.layout(total_bytes)
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, windows, sizes))
-    exchange = _Exchange(windows, fan_out**levels, crowded)
+    exchanges = (_Exchange(windows, layout, crowded, share) for share in range(layout.passes))
+    return reduce(DataFrame.union, (settle(_marks_of_pass(texts, exchange, sizes)) for exchange in exchanges))
+
+
+def _marks_of_pass(texts: DataFrame, exchange: _Exchange, sizes: SortSizes) -> DataFrame:
+    first_stride, *strides = (exchange.layout.fan_out**level for level in reversed(range(exchange.layout.levels)))
 
     def forwarded(runs: DataFrame, stride: int) -> DataFrame:
         return _by_task(runs).applyInArrow(lambda received: exchange.forward(received, stride), _RUNS)
@@ -180,14 +224,14 @@ def _suffixes(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[S
 
 def _regrouped(stretches: Iterator[Suffixes], size: int) -> Iterator[Suffixes]:
     """The same suffixes in non-empty groups of about `size`."""
-    waiting, count = [], 0
+    waiting, held = [], 0
     for suffixes in stretches:
         waiting.append(suffixes)
-        count += len(suffixes)
-        if count >= size:
-            waiting, count = [concatenated(waiting)], 0
+        held += len(suffixes)
+        if held >= size:
+            waiting, held = [concatenated(waiting)], 0
             yield waiting.pop()
-    if count:
+    if held:
         yield concatenated(waiting)
 
 

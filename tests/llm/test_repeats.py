@@ -55,6 +55,17 @@ def test_front_coding_loses_nothing():
     assert np.array_equal(in_pieces.keys[np.argsort(in_pieces.places)], run.keys[np.argsort(run.places)])
 
 
+@pytest.mark.parametrize(
+    ("gigabytes", "passes", "levels"), [(0, 1, 1), (8, 1, 1), (16, 2, 1), (30, 2, 2), (100_000, 3, 3)]
+)
+def test_a_pass_never_holds_more_than_one_exchange_of_the_corpus(gigabytes, passes, levels):
+    sizes = SortSizes()
+    layout = sizes.layout(gigabytes << 30)
+    assert (layout.passes, layout.levels) == (passes, levels)
+    assert layout.fan_out <= sizes.fan_out
+    assert layout.passes * layout.parts * sizes.part_bytes >= gigabytes << 30
+
+
 def test_the_sample_loses_what_brute_force_removes(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
@@ -68,6 +79,7 @@ def test_the_sample_loses_what_brute_force_removes(spark, sample_dir):
     [
         (50, SortSizes()),
         (50, SortSizes(part_bytes=40_000, sorted_suffixes=500, crowded_anchor_suffixes=16, fan_out=3)),
+        (50, SortSizes(part_bytes=200_000, fan_out=4)),
         (17, SortSizes(part_bytes=200_000)),
     ],
 )
