@@ -1,15 +1,18 @@
 """Near-duplicate embeddings by robust-pruned graphs on overlapping cluster shards.
 
 1. Equal vectors become one node, and every node goes to its nearest few shards. A shard is a pair of centres, one
-   for each half of the vector, so thousands of centres are enough for millions of shards.
+   for each half of the vector, so thousands of centres are enough for millions of shards. The more shards there are,
+   the more of them a node goes to, so that pairs at the very threshold still meet.
 2. Each block of a shard builds a graph, and every node unites its adjacency lists from all its shards.
 3. Every node searches the united graph in each block of its shards. What it finds is verified in double precision.
    Tasks return counts and spanning forests, never pairs. A pair counts in the first shard that both nodes are in.
-4. A sample of nodes is compared with all nodes. If the graph found too few of their links, all is redone wider.
+4. A share of the nodes is compared with all nodes. If the graph found too few of their links, all is redone wider.
+   Pairs, small groups and crowds are judged apart, since a crowd is easy to find and would hide the loss of pairs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil, sqrt
 
 import numpy as np
@@ -20,16 +23,24 @@ from pyspark.sql import functions as F
 
 from jobweave.llm.kernels.arrays import list_rows, matrix_of
 from jobweave.llm.kernels.vector_graph import NONE, Graph, adjacency_lists, cluster_centres, unit_vectors
-from jobweave.llm.stages import hash_sample, settle
+from jobweave.llm.stages import hash_sample, settle, uniform_draw
 from jobweave.operators.components import connected_components
 from jobweave.operators.kernels import joined
 from jobweave.operators.skew import every_share, salted_join, with_group_totals
 from jobweave.sources.scratch import materialize
 
 MAX_ATTEMPTS = 4
+# The overlap rises from MIN_OVERLAP until this share of trial pairs at the threshold has a shard in common.
+MIN_OVERLAP = 6
+MIN_MEETING_SHARE = 0.99
+# Every vec_id divisible by AUDIT_STEP is audited, and further nodes until so many of them have a single link.
+AUDIT_STEP = 100
+MIN_AUDITED_PAIRS = 100
 
 _SHARD = ["dimensions", "shard"]
 _ROWS_AT_ONCE = 1_024
+_AUDITED_AT_ONCE = 8_192
+_TRIAL_PAIRS = 2_048
 # Single precision must not lose a pair at the very threshold before it is verified.
 _ROUNDING = 1e-5
 
@@ -40,9 +51,13 @@ class RecallTooLow(RuntimeError):
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """`sample_rows` bounds the vectors that the centres are fitted on, and `audit_rows` those that are audited."""
+    """Without an `overlap`, the first attempt takes one that suits the number of shards.
 
-    overlap: int = 6
+    `sample_rows` bounds the vectors that the centres are fitted on. The audit starts with about `audit_rows` drawn
+    nodes besides those chosen by their vec_id.
+    """
+
+    overlap: int | None = None
     beam: int = 16
     block_rows: int = 2_048
     sample_rows: int = 16_384
@@ -57,7 +72,8 @@ def similar_vector_groups(
     """One row (vec_id, n_links, component_id, kept, audited_recall) per row (vec_id, embedding).
 
     `n_links` counts the other rows found with at least that `cosine`. `component_id` is the least vec_id that links
-    reach, and `kept` says that it is the row's own.
+    reach, and `kept` says that it is the row's own. `audited_recall` is the mean share of their true links that
+    audited nodes were found to have, in the class of link counts where that is lowest.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Repeated rows link with each other. A null vec_id counts as the greatest. Other
@@ -68,10 +84,11 @@ def similar_vector_groups(
     usable = F.when(is_finite & F.exists(vector, lambda value: value != 0), F.col("embedding"))
     rows = embeddings.select(F.col("vec_id").cast("long"), usable.alias("embedding"))
     key = F.when(F.isnotnull("embedding"), F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
+    totals = map(F.expr, ["any_value(embedding) AS embedding", "count(*) AS copies", "min(vec_id) AS least_id"])
     nodes = settle(
         rows.where("embedding IS NOT NULL")
         .groupBy(key.alias("key"))
-        .agg(*map(F.expr, ["any_value(embedding) AS embedding", "count(*) AS copies", "min(vec_id) AS least_id"]))
+        .agg(*totals, F.bool_or(F.col("vec_id") % AUDIT_STEP == 0).alias("is_always_audited"))
         .selectExpr("*", "size(embedding) AS dimensions", "xxhash64(key) AS draw")
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -97,28 +114,65 @@ def similar_vector_groups(
 
 
 def _audited_links(nodes: DataFrame, cosine: float, settings: IndexSettings) -> tuple[DataFrame, float]:
-    """The search results, and the mean share of its true links that an audited node was found to have."""
-    truth = materialize(_true_link_counts(nodes, cosine, settings))
+    """The search results, and their recall in the class of audited nodes where it is lowest."""
+    count, vectors = nodes.count(), nodes.select("embedding")
+    truth = _audit(nodes, count, cosine, settings)
+    sample = hash_sample(vectors, settings.sample_rows, settings.seed)["embedding"].combine_chunks()
+    if settings.overlap is None:
+        trials = hash_sample(vectors, _TRIAL_PAIRS, settings.seed + 2)["embedding"].combine_chunks()
+        settings = replace(settings, overlap=_starting_overlap(sample, trials, count, cosine, settings))
     for _ in range(MAX_ATTEMPTS):
-        found = settle(_searched(_sharded(nodes, settings), cosine, settings.beam))
-        audited = truth.join(found, "node", "left").groupBy("node", "true_links").agg(F.sum("links").alias("links"))
-        (recall,) = audited.selectExpr("coalesce(avg(least(coalesce(links, 0) / true_links, 1)), 1D)").first()
+        sharded = _sharded(nodes, _centres(sample, count, settings), settings)
+        found = settle(_searched(sharded, cosine, settings.beam))
+        recall = _lowest_recall(truth, found)
         if recall >= settings.min_recall:
             return found, recall
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RecallTooLow(f"the index found {recall:.1%} of the audited links after {MAX_ATTEMPTS} attempts")
+    raise RecallTooLow(f"the index found {recall:.1%} of a class of audited links after {MAX_ATTEMPTS} attempts")
 
 
-def _sharded(nodes: DataFrame, settings: IndexSettings) -> DataFrame:
-    """One row per node and shard, with all the node's `shards`, the shard's number of `blocks`, and its `block`."""
-    sample = hash_sample(nodes.select("embedding"), settings.sample_rows, settings.seed)["embedding"].combine_chunks()
+def _lowest_recall(truth: DataFrame, found: DataFrame) -> float:
+    """The least mean recall among the nodes with one true link, with up to 16, with up to 256, and so on."""
+    audited = truth.join(found, "node", "left").groupBy("node", "true_links").agg(F.sum("links").alias("links"))
+    classes = audited.groupBy(F.ceil(F.log2("true_links") / 4))
+    recalls = classes.agg(F.expr("avg(least(coalesce(links, 0) / true_links, 1)) AS recall")).collect()
+    # An audit ends without links only once it has compared all nodes, which proves that there are none to miss.
+    return min((row.recall for row in recalls), default=1.0)
+
+
+def _centres(sample: pa.Array, count: int, settings: IndexSettings) -> list[np.ndarray]:
+    """For each half of the vectors, the centres that divide `count` nodes into shards."""
     # Shards are planned at half a block, so that few need a second. Few nodes share a single shard.
-    count = nodes.count()
     centre_count = ceil(sqrt(2 * count * settings.overlap / settings.block_rows)) if count > settings.block_rows else 1
     half = ceil((pc.max(sample.value_lengths()).as_py() or 1) / 2)
-    centres = nodes.sparkSession.sparkContext.broadcast(
-        [cluster_centres(unit_vectors(part), centre_count, refinements=5) for part in _halves(sample, half)]
-    )
+    return [cluster_centres(unit_vectors(part), centre_count, refinements=5) for part in _halves(sample, half)]
+
+
+def _starting_overlap(sample: pa.Array, trials: pa.Array, count: int, cosine: float, settings: IndexSettings) -> int:
+    """An overlap at which nearly all pairs at the threshold meet, among as many shards as `count` nodes need."""
+    overlap = MIN_OVERLAP
+    while count > settings.block_rows:
+        centres = _centres(sample, count, replace(settings, overlap=overlap))
+        if _meeting_share(trials, centres, overlap, cosine, settings.seed) >= MIN_MEETING_SHARE:
+            break
+        overlap += overlap // 4
+    return overlap
+
+
+def _meeting_share(trials: pa.Array, centres: list[np.ndarray], overlap: int, cosine: float, seed: int) -> float:
+    """The share of `trials` that have a shard in common with a random vector at that cosine. A crowd counts once."""
+    vectors = np.hstack(_halves(trials, centres[0].shape[1]))
+    vectors = vectors[~np.triu(vectors @ vectors.T >= cosine, 1).any(axis=0)]
+    aside = np.random.default_rng(seed % 2**64).standard_normal(vectors.shape)
+    aside = unit_vectors(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
+    partners = cosine * vectors + sqrt(max(1 - cosine**2, 0)) * aside
+    own, others = (_nearest_shards(np.hsplit(each, 2), centres, overlap) for each in (vectors, partners))
+    return (own[:, :, None] == others[:, None]).any(axis=(1, 2)).mean()
+
+
+def _sharded(nodes: DataFrame, of_halves: list[np.ndarray], settings: IndexSettings) -> DataFrame:
+    """One row per node and shard, with all the node's `shards`, the shard's number of `blocks`, and its `block`."""
+    half, centres = of_halves[0].shape[1], nodes.sparkSession.sparkContext.broadcast(of_halves)
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _bounded(batches):
@@ -185,10 +239,23 @@ def _links_between_blocks(members: pa.Table, cosine: float, radius: float, beam:
     return pa.table({"node": nodes, "links": links, "rows": rows, "root": roots}).filter(links > 0)
 
 
-def _true_link_counts(nodes: DataFrame, cosine: float, settings: IndexSettings) -> DataFrame:
-    """By brute force, (node, true_links) for those nodes of a sample that have any."""
-    sample = hash_sample(nodes.select("draw", "dimensions", "embedding"), settings.audit_rows, settings.seed + 1)
-    audited = nodes.sparkSession.sparkContext.broadcast(sample)
+def _audit(nodes: DataFrame, count: int, cosine: float, settings: IndexSettings) -> DataFrame:
+    """(node, true_links) for the audited nodes that have any. Where pairs are very rare, all nodes are audited."""
+    turn = F.when(F.col("is_always_audited"), 0.0).otherwise(uniform_draw(settings.seed + 1, "draw"))
+    parts, pairs, covered, share = [], 0, 0.0, max(settings.audit_rows, 1) / max(count, 1)
+    while pairs < MIN_AUDITED_PAIRS and covered < 1:
+        added = nodes.where((turn >= covered) & (turn < share))
+        blocks = added.count() // _AUDITED_AT_ONCE + 1
+        for block in range(blocks):
+            parts.append(_true_link_counts(added.where(F.pmod("draw", F.lit(blocks)) == block), nodes, cosine))
+            pairs += parts[-1].where("true_links = 1").count()
+        covered, share = share, 4 * share
+    return materialize(reduce(DataFrame.union, parts))
+
+
+def _true_link_counts(block: DataFrame, nodes: DataFrame, cosine: float) -> DataFrame:
+    """By brute force against all nodes, (node, true_links) for those nodes of a block that have any."""
+    audited = nodes.sparkSession.sparkContext.broadcast(block.select("node", "dimensions", "embedding").toArrow())
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, matches = audited.value["dimensions"].to_numpy(), np.zeros(len(audited.value), np.int64)
@@ -198,11 +265,13 @@ def _true_link_counts(nodes: DataFrame, cosine: float, settings: IndexSettings)
             for size in queries.keys() & set(rows["dimensions"].to_numpy()):
                 vectors = unit_vectors(matrix_of(rows["embedding"].filter(rows["dimensions"].to_numpy() == size)))
                 matches[lengths == size] += np.count_nonzero(queries[size] @ vectors.T >= cosine, axis=1)
-        yield pa.record_batch({"draw": audited.value["draw"].to_numpy(), "matches": matches}).filter(matches > 0)
+        yield pa.record_batch({"node": audited.value["node"].to_numpy(), "matches": matches}).filter(matches > 0)
 
-    matches = nodes.select("dimensions", "embedding").mapInArrow(counted, "draw long, matches long")
-    with_links = matches.groupBy("draw").agg((F.sum("matches") - 1).alias("true_links")).where("true_links > 0")
-    return nodes.join(F.broadcast(with_links), "draw").select("node", "true_links")
+    matches = nodes.select("dimensions", "embedding").mapInArrow(counted, "node long, matches long")
+    totals = matches.groupBy("node").agg((F.sum("matches") - 1).alias("true_links"))
+    with_links = materialize(totals.where("true_links > 0"))
+    audited.unpersist()
+    return with_links
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

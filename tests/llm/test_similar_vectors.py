@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from jobweave.llm import similar_vectors
+from jobweave.llm.kernels.arrays import list_rows
 from jobweave.llm.kernels.vector_graph import NONE, Graph, unit_vectors
 from jobweave.llm.similar_vectors import IndexSettings, RecallTooLow, similar_vector_groups
 from tests.llm.support import least_reachable, tuples, with_clashing_columns
@@ -65,6 +66,31 @@ def test_an_index_that_fails_its_audit_is_widened_or_refused(spark, monkeypatch)
         similar_vector_groups(table, settings=narrow)
 
 
+def test_a_crowd_does_not_hide_the_loss_of_isolated_pairs(spark):
+    others, crowd = scattered(400, 1), turned(np.repeat(scattered(1, 3), 500, axis=0), 0.9999, 4)
+    vectors = np.vstack([turned(others[:20], 0.905, 2), others, crowd])
+    table, narrow = embeddings(spark, enumerate(vectors.tolist())), IndexSettings(overlap=1, block_rows=128)
+    links = dict(tuples(similar_vector_groups(table, settings=narrow), "vec_id", "n_links"))
+    assert sum(links[vec_id] for vec_id in range(40)) >= 0.95 * 40
+
+
+def test_an_audit_that_meets_no_links_is_extended_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "_AUDITED_AT_ONCE", 200, raising=False)
+    vectors = np.vstack([scattered(400, 1), turned(scattered(20, 1), 0.905, 2)])
+    table = embeddings(spark, ((2 * row + 1, vector) for row, vector in enumerate(vectors.tolist())))
+    narrow = IndexSettings(overlap=1, block_rows=64, audit_rows=2)
+    found = tuples(similar_vector_groups(table, settings=narrow), "n_links", "audited_recall")
+    assert 0.95 <= sum(links for links, _ in found) / 40 == pytest.approx(found[0][1])
+
+
+@pytest.mark.parametrize("count", [50_000, 2_000_000])
+def test_pairs_at_the_threshold_meet_however_many_shards_there_are(count):
+    sample, trials, unseen = (list_rows(scattered(2_048, seed)) for seed in (1, 2, 3))
+    overlap = similar_vectors._starting_overlap(sample, trials, count, 0.9, IndexSettings())
+    centres = similar_vectors._centres(sample, count, IndexSettings(overlap=overlap))
+    assert similar_vectors._meeting_share(unseen, centres, overlap, 0.9, seed=4) >= 0.98
+
+
 def test_unusable_vectors_link_with_nothing_and_odd_ids_are_kept_apart(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     twice = [(vec_id, unusable[vec_id // 2]) for vec_id in range(2 * len(unusable))]
