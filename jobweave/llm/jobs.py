@@ -80,7 +80,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's secrets of the fixed formats, and list them together with its random-looking tokens."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
-    return _span_report(found, list(secret_scan.FORMATS), lambda span: span.p_value.isNull())
+    return _span_report(found, list(secret_scan.FORMATS), lambda span: span.kind != secret_scan.RANDOM)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

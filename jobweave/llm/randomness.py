@@ -23,6 +23,8 @@ ALPHABETS = {
     "base62": digits + ascii_uppercase + ascii_lowercase,
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
+    # All characters that a token may have, so that those which mix encodings, such as paths, are tested too.
+    "mixed": "+-/_" + digits + ascii_uppercase + ascii_lowercase,
 }
 # The letters that make up most of any text in Latin script.
 FREQUENT_LETTERS = "etaoinsrlhd"

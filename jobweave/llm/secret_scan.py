@@ -43,7 +43,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
     needed_levels = _needed_levels(found, false_discovery_rate)
 
     def counts(span: Column) -> Column:
-        return span.p_value.isNull() | (_level(span.p_value) >= looked_up(span.stratum, needed_levels, "long"))
+        return (span.kind != RANDOM) | (_level(span.p_value) >= looked_up(span.stratum, needed_levels, "long"))
 
     return found.withColumn("spans", F.transform(F.filter("spans", counts), lambda span: span.dropFields("stratum")))
 

@@ -88,6 +88,18 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
     assert found & set(ORDINARY) == set()
 
 
+def test_tokens_that_mix_encodings_are_tested_and_are_no_fixed_format(spark, tmp_path):
+    secret = "q7+Zk2_Xw9/Lm4-" + random_tokens("base62", 33, 1)[0]
+    texts = ["see https://example.com/docs/api-v2/getting-started", "in src/test_data/utf8_samples/readme", secret]
+    table = documents(spark, enumerate(texts))
+    found = dict(tuples(find_secrets(table)))
+    assert found[0] == found[1] == []
+    assert [(span["kind"], span["p_value"] < 0.05) for span in found[2]] == [("random", True)]
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    report = sorted(row[:-1] for row in tuples(secret_report(spark, str(tmp_path))))
+    assert report == [(doc_id, *brute_force(text)) for doc_id, text in enumerate(texts)]
+
+
 def test_the_threshold_is_that_of_benjamini_and_hochberg(spark):
     tokens = random_tokens("base62", 20, 60) + [f"{word}{number}" for word in ORDINARY[3:4] for number in range(900)]
     table = documents(spark, enumerate(tokens))
