@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import or_else, text_array
 from jobweave.functions.text import ascii_lower, ascii_lower_constant, japanese_words, null_if_empty
 from jobweave.functions.titles import UNMAPPED
+from jobweave.operators.bucket_pairs import pairs_across_parties
 from jobweave.operators.components import connected_components
-from jobweave.operators.skew import salted_join, with_group_totals
+from jobweave.operators.skew import salted_join, with_both_ends, with_group_totals
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
@@ -25,6 +26,8 @@ MIN_COMPANIES = 2
 MIN_SIMILARITY = 0.5
 
 _SKILL_MARK = "skill:"
+# Rounding must not lose a pair at the very threshold before it is verified.
+_LEAST_SQUARE = MIN_SIMILARITY**2 - 1e-6
 
 
 def role_proposals(postings: DataFrame, rules: Rules) -> DataFrame:
@@ -87,21 +90,52 @@ def _profiles(described: DataFrame, owners: DataFrame, all_postings: int) -> Dat
 
 
 def _clustered(titles: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add `cluster` and `cluster_postings`.
-
-    A title is compared, in full, with the commonest title of each of its typical terms, and joins the most similar.
-    """
-    profiles = _unit_length(profiles)
-    led = with_group_totals(_typical(profiles), ["term"], "owner", leader=_commonest_title())
-    pairs = led.where("owner != leader").select("owner", "leader").distinct()
-    of_leaders = profiles.selectExpr("owner AS leader", "term", "weight AS other_weight")
-    products = pairs.join(profiles, "owner").join(of_leaders, ["leader", "term"])
-    links = _most_similar(products, "leader").where(F.col("similarity") >= MIN_SIMILARITY)
-    groups = connected_components(links.selectExpr("owner AS a", "leader AS b")).toDF("owner", "group")
+    """Add `cluster` and `cluster_postings`. A cluster is all titles that a chain of similar profiles connects."""
+    groups = _similar_groups(_unit_length(profiles)).toDF("owner", "group")
     placed = titles.join(groups, "owner", "left").withColumn("group", F.coalesce("group", "owner"))
     return with_group_totals(placed, ["group"], "owner", cluster=_commonest_title(), cluster_postings=F.sum("postings"))
 
 
+def _similar_groups(profiles: DataFrame) -> DataFrame:
+    """(node, component) for the unit profiles that are similar to any other, by an exact prefix-filtered join.
+
+    Many titles for one kind of work would form quadratically many pairs. So each is first tried against one title per
+    term, which connects most of such a crowd. All that are then still in different groups are compared exhaustively.
+    """
+    weights = F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "weight"))))
+    vectors = materialize(profiles.groupBy("owner").agg(weights.alias("weights")))
+    entries = materialize(_prefixes(profiles))
+    anchored = with_group_totals(entries, ["term"], "id", anchor=F.max(F.struct("rest", "id")))
+    trials = anchored.selectExpr("id AS a", "anchor.id AS b").where("a != b")
+    so_far = materialize(connected_components(_similar_pairs(trials, vectors)))
+
+    placed = entries.join(so_far.toDF("id", "party"), "id", "left").withColumn("party", F.coalesce("party", "id"))
+    met = pairs_across_parties(placed, ["term"], "party").where(F.col("a.rest") * F.col("b.rest") >= _LEAST_SQUARE)
+    remaining = _similar_pairs(met.selectExpr("a.id AS a", "b.id AS b"), vectors)
+    return connected_components(so_far.toDF("a", "b").union(remaining))
+
+
+def _prefixes(profiles: DataFrame) -> DataFrame:
+    """(id, term, rest) for each term that can be the rarest that its owner shares with a similar one.
+
+    `rest` sums the squared weights from the term on, in the order from rare to common. By Cauchy and Schwarz, the
+    square of a cosine is at most the product of both rests at the first shared term.
+    """
+    shared = with_group_totals(profiles, ["term"], "owner", owners=F.count("*")).where("owners > 1")
+    from_commonest = Window.partitionBy("owner").orderBy(F.desc("owners"), "term")
+    rest = F.sum(F.col("weight") ** 2).over(from_commonest)
+    return shared.select(F.col("owner").alias("id"), "term", rest.alias("rest")).where(F.col("rest") >= _LEAST_SQUARE)
+
+
+def _similar_pairs(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The candidates (a, b) whose whole profiles are similar, each once."""
+    distinct = materialize(candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    compared = with_both_ends(distinct, vectors.toDF("a", "of_a"), vectors.toDF("b", "of_b"))
+    products = F.map_zip_with("of_a", "of_b", lambda _, weight, other: or_else(weight * other, 0.0))
+    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+    return compared.where(F.round(cosine, 9) >= MIN_SIMILARITY).select("a", "b")
+
+
 def _described(clusters: DataFrame, families: DataFrame) -> DataFrame:
     """Per cluster, its typical duties and skills, and the nearest family if it shares a term with any."""
 

@@ -1,19 +1,22 @@
 """Learned results are scored here on held-out postings, independently of the reports that the jobs store."""
 
 from itertools import combinations
+from math import hypot
 from pathlib import Path
+from random import Random
 from statistics import mean, median
 
 import pytest
 
 from jobweave.functions.identifiers import posting_id
 from jobweave.plans.learning.classifiers import learn_job_family, learn_tier
-from jobweave.plans.learning.emerging_roles import discover_emerging_roles
+from jobweave.plans.learning.emerging_roles import MIN_SIMILARITY, _clustered, discover_emerging_roles
 from jobweave.plans.learning.feed_mapping import learn_feed_mapping
 from jobweave.plans.learning.matcher import learn_position_matcher
 from jobweave.plans.learning.salaries import estimate_missing_salaries
 from jobweave.plans.learning.spellings import discover_spelling_variants
 from jobweave.sources.inputs import Inputs
+from tests.llm.support import least_reachable
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_same_rows, rows, values
 from tests.support.tables import SCHEMAS, prose, read_table, record
@@ -126,6 +129,29 @@ def test_any_number_of_rare_roles_get_their_own_clusters_and_duties(spark, data_
     assert all(proposals[title]["typical_duties"].split(",")[:2] == work for title, work in duties.items())
 
 
+def test_titles_are_clustered_as_by_comparing_all_profiles(spark, many_tasks):
+    random = Random(0)
+    profiles = [{f"duty{term}": random.random() for term in random.sample(range(60), 7)} for _ in range(80)]
+    # The last two are similar although they have none of their weightiest terms in common.
+    common = {f"common{term}": 1.0 for term in range(20)}
+    profiles += [common | {f"{own}{term}": 1.5 for term in range(5)} for own in ("first", "second")]
+
+    def cosine(a, b):
+        return sum(weight * b.get(term, 0) for term, weight in a.items()) / hypot(*a.values()) / hypot(*b.values())
+
+    numbers = range(len(profiles))
+    links = [(a, b) for a, b in combinations(numbers, 2) if cosine(profiles[a], profiles[b]) >= MIN_SIMILARITY]
+    groups = least_reachable(numbers, links)
+    members = [[str(other) for other in numbers if groups[other] == group] for group in groups]
+    titles = spark.createDataFrame([(str(number), 1) for number in numbers], "owner string, postings long")
+    weights = [(str(number), *entry) for number in numbers for entry in profiles[number].items()]
+    weights = spark.createDataFrame(weights, "owner string, term string, weight double")
+    found = _clustered(titles, weights.join(titles, "owner"))
+    expected = sorted((str(number), max(members[number]), len(members[number])) for number in numbers)
+    assert members[-1] == ["80", "81"]
+    assert values(found, "owner", "cluster", "cluster_postings") == expected
+
+
 def test_clean_labels_give_a_model_that_keeps_unrelated_long_adverts_apart(spark, data_dir_with, warehouse):
     texts = [prose([key // 2, f"{key // 2}b"]) for key in range(40)]
     labelled = [record(key, company_name=f"会社{key // 2}", description_raw=text) for key, text in enumerate(texts)]
