@@ -10,9 +10,6 @@ import regex
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Every span contains one of these, so a text without any needs no further search.
-TRIGGER = r"[0-9@]|::|(:[A-Fa-f]+){7}|[\[({<][Aa][Tt][\])}>]| (dot|DOT) "
-
 # (*SKIP) keeps a failed search from starting again inside the same run, where it could only fail too.
 _STRICT = {
     "email": regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
@@ -32,6 +29,10 @@ _DATE = re.compile(r"\b(?:(?:19|20)\d\d[-./][01]?\d[-./][0-3]?\d|[0-3]?\d[-./][0
 _YEAR = re.compile(r"(?:19|20)\d\d")
 _MAX_GROUPS, _MAX_DIGITS, _CONTEXT = 7, 19, 28
 
+# Every strict span and every candidate contains one of these, so a text without any needs no further search.
+# Arrow evaluates it, whose \w knows ASCII only, so \S stands for the characters of a domain.
+TRIGGER = rf"[0-9@]|:[A-Fa-f]*:|(?i:{_AT}(?:\S+{_DOT})+\S)"
+
 # Words that announce a kind of personal data, and words and signs that go with other numbers.
 CUES = {
     "email": ("email", "e-mail", "mail", "contact", "correo", "courriel"),

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jobweave.llm import personal_data
 from jobweave.llm.jobs import personal_data_report
 from jobweave.llm.kernels.boosting import BoostedTrees, platt_scaling, sigmoid
 from jobweave.llm.kernels.personal_examples import planted_examples
@@ -79,6 +81,17 @@ def test_the_model_is_accurate_on_examples_that_it_has_not_seen(model):
     assert len(found & beyond_strict) >= 0.9 * len(beyond_strict)
 
 
+def test_the_prefilter_skips_no_text_that_has_a_candidate(model, monkeypatch):
+    ats, dots = [" at ", " At ", " AT ", "[at]", " (At) ", " @ "], [".", " dot ", " Dot ", " [dot] ", "{DOT}", "<dot> "]
+    texts = [f"ann.lee{at}{domain}{dot}com" for at in ats for dot in dots for domain in ("example", "bücher", "例")]
+    texts = pa.array([*texts, "host ab:cd:ef", "host fe::ab"])
+    accepting_all = replace(model, thresholds=dict.fromkeys(FORMATS, 0.0))
+    found = [each.find(texts) for each in (model, accepting_all)]
+    monkeypatch.setattr(personal_data, "TRIGGER", "")
+    assert found == [each.find(texts) for each in (model, accepting_all)]
+    assert all(found[1][row] for row in range(len(texts)))
+
+
 def test_redaction_replaces_personal_data_and_leaves_lookalikes(spark, model):
     cases = {
         "é😀 write to ann.lee@mail.example.org today": "é😀 write to <EMAIL> today",
