@@ -53,11 +53,11 @@ def learn_feed_mapping(spark: SparkSession, data_dir: str, output_dir: str | Non
     values = materialize(key_values(inputs.table("platform_feeds"), inputs.rules))
     field = known_field(inputs.rules).alias("known_field")
     keys = values.groupBy(*KEY).agg(field, F.count("value").alias("usable_values"))
-    mapping = warehouse.table("feed_mapping").replace(keys.join(suggested_fields(values, inputs.rules), KEY, "left"))
+    mapping = warehouse.replace_result("feed_mapping", keys.join(suggested_fields(values, inputs.rules), KEY, "left"))
     is_right = F.col("suggested_field") == F.col("known_field")
     quality = F.count(is_right).alias("keys"), ratio(F.count_if(is_right), F.count(is_right)).alias("accuracy")
-    warehouse.table("feed_mapping_quality").replace(mapping.groupBy("source_platform").agg(*quality))
-    warehouse.table("feed_key_suggestions").replace(mapping.where("known_field IS NULL"))
+    warehouse.replace_result("feed_mapping_quality", mapping.groupBy("source_platform").agg(*quality))
+    warehouse.replace_result("feed_key_suggestions", mapping.where("known_field IS NULL"))
     return mapping
 
 

@@ -51,7 +51,7 @@ def resolve_listing_positions(spark: SparkSession, data_dir: str, output_dir: st
     """Group hand-collected listings into positions, by cross-references and by equal company, title and salary."""
     inputs = Inputs(spark, data_dir)
     positions = listing_positions(inputs.table("collected_listings"), inputs.rules)
-    return Warehouse(spark, output_dir).table("listing_positions").replace(positions)
+    return Warehouse(spark, output_dir).replace_result("listing_positions", positions)
 
 
 def _to_first(listings: DataFrame, keys: list[str]) -> DataFrame:

@@ -89,4 +89,4 @@ def answer_key_matching(
     files = zone_files(spark, warehouse.raw_zone)
     raw = as_records(read_zone_files(spark, warehouse.raw_zone, files, RAW_POSTINGS, COLLECTION_COLUMNS))
     warehouse.postings.replace(canonical_postings(raw, inputs.rules))
-    return warehouse.table("matching_scores").replace(matching_scores(refresh_positions(warehouse), answers))
+    return warehouse.replace_result("matching_scores", matching_scores(refresh_positions(warehouse), answers))

@@ -72,6 +72,18 @@ class Warehouse:
     def read_raw_zone(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.raw_zone).select(schema.names)
 
+    def replace_result(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows that no job merges into or resumes from as a plain Parquet folder, and return them as stored.
+
+        As with the raw zone, an earlier folder is kept beside the new one, for a retention policy.
+        """
+        draft, parent = OwnFolder(self.spark, self.folder, f"{name}-draft"), Folder(self.spark, self.folder)
+        rows.write.parquet(draft.path)
+        if parent.holds(name):
+            parent.rename(name, draft.name.replace("-draft-", "-superseded-"))
+        draft.move_to(name)
+        return self.spark.read.schema(rows.schema).parquet(draft.path)
+
     def canonical_state(self) -> dict[str, int]:
         """The note that marks a table as built from the canonical postings as they are now."""
         return {"canonical_version": self.postings.version().number}
