@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from jobweave.functions.common import UNKNOWN
 from jobweave.functions.text import sentences, words
 from jobweave.functions.titles import title_bigrams
-from jobweave.plans.learning.models import classified, evidence, held_out_accuracy, read_split_postings
+from jobweave.plans.learning.models import classified, evidence, held_out_accuracy, with_split
+from jobweave.plans.quality.evaluation import ADVERT
+from jobweave.plans.standardize.canonical import read_postings
 from jobweave.plans.standardize.fields import SKILL_TEXTS
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.warehouse import Warehouse
@@ -21,14 +23,15 @@ def learn_job_family(spark: SparkSession, data_dir: str, output_dir: str | None
     Character pairs of the title tolerate misspellings, and the words of the texts speak where the title is new.
     The model and its accuracy on held-out roles are stored.
     """
-    warehouse = Warehouse(spark, output_dir)
-    postings = read_split_postings(Inputs(spark, data_dir), "title", "title_core", *SKILL_TEXTS)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    postings = read_postings(inputs, "posting_id", *ADVERT, "title", "title_core", *SKILL_TEXTS)
     terms = F.concat(
         evidence("title", title_bigrams(F.coalesce("title_core", "title")), weight=3),
         evidence("title word", words("title"), weight=3),
         evidence("text", words(F.concat_ws(" ", *SKILL_TEXTS))),
     )
-    examples = postings.select("posting_id", "split", F.col("family_label").alias("label"), terms.alias("terms"))
+    labelled = with_split(postings.select("posting_id", *ADVERT, terms.alias("terms")), inputs)
+    examples = labelled.select("posting_id", "split", F.col("family_label").alias("label"), "terms")
     predictions = classified(examples, warehouse, "job_family")
     warehouse.table("job_family_quality").replace(held_out_accuracy(predictions))
     return predictions.selectExpr("posting_id", "split", "predicted AS predicted_family", "confidence")
@@ -41,7 +44,8 @@ def learn_tier(spark: SparkSession, data_dir: str, output_dir: str | None = None
     held-out roles, overall and where the rule knows no tier, are stored.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    postings = read_split_postings(inputs, "tier", "salary_min", "title", "description", "requirements")
+    fields = ("tier", "salary_min", "title", "description", "requirements")
+    postings = read_postings(inputs, "posting_id", *ADVERT, *fields)
     pay_steps = F.array(*(F.struct(F.lit(step), F.floor(F.col("salary_min") / step)) for step in SALARY_STEPS))
     terms = F.concat(
         evidence("years", F.when(F.col("tier") != UNKNOWN, F.array("tier")), weight=12),
@@ -51,7 +55,8 @@ def learn_tier(spark: SparkSession, data_dir: str, output_dir: str | None = None
         evidence("description", sentences("description")),
     )
     label = F.when(F.col("tier_label").isin(inputs.rules.tier_names), F.col("tier_label"))
-    examples = postings.select("posting_id", "split", "tier", label.alias("label"), terms.alias("terms"))
+    labelled = with_split(postings.select("posting_id", *ADVERT, "tier", terms.alias("terms")), inputs)
+    examples = labelled.select("posting_id", "split", "tier", label.alias("label"), "terms")
     predictions = classified(examples, warehouse, "tier")
     warehouse.table("tier_quality").replace(held_out_accuracy(predictions, without_years=F.col("tier") == UNKNOWN))
     return predictions.selectExpr("posting_id", "split", "tier AS rule_tier", "predicted AS predicted_tier")

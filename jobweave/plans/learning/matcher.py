@@ -15,9 +15,10 @@ from jobweave.functions.text import comparable, list_items
 from jobweave.operators.components import connected_components
 from jobweave.operators.reports import report_rows
 from jobweave.operators.skew import salted_join, with_group_totals
-from jobweave.plans.learning.models import read_split_postings, saved_and_reloaded
-from jobweave.plans.quality.evaluation import ROLE_LABELS, pair_quality
+from jobweave.plans.learning.models import saved_and_reloaded, with_split
+from jobweave.plans.quality.evaluation import ADVERT, ROLE_LABELS, pair_quality
 from jobweave.plans.resolve.profiles import sentence_hashes
+from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from jobweave.sources.warehouse import Warehouse
@@ -99,8 +100,7 @@ def posting_traits(postings: DataFrame) -> DataFrame:
     }
     return postings.withColumn("sentences", sentence_hashes("description")).select(
         "posting_id",
-        "split",
-        *ROLE_LABELS,
+        *ADVERT,
         "sentences",
         *(F.when(F.isnotnull(text), F.xxhash64(comparable(text))).alias(trait) for trait, text in texts.items()),
         F.transform(list_items(comparable("preferred")), lambda item: F.xxhash64(item)).alias("items"),
@@ -173,10 +173,10 @@ def learn_position_matcher(spark: SparkSession, data_dir: str, output_dir: str |
     The model is stored with its pair quality on held-out roles and the number of their negative controls that it
     merged. Without training labels, every posting stays alone.
     """
-    warehouse = Warehouse(spark, output_dir)
-    postings = read_split_postings(Inputs(spark, data_dir), *_SOURCE_FIELDS)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    postings = with_split(posting_traits(read_postings(inputs, "posting_id", *ADVERT, *_SOURCE_FIELDS)), inputs)
     with scratch_scope():
-        traits, measured = materialize_and_measure(posting_traits(postings), share=F.expr("avg(int(split = 'train'))"))
+        traits, measured = materialize_and_measure(postings, share=F.expr("avg(int(split = 'train'))"))
         links = learned_links(traits, measured["share"], warehouse)
         positions = warehouse.table("learned_positions").replace(learned_positions(traits, links))
     held_out = positions.where("split = 'test'")

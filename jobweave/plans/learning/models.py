@@ -7,25 +7,22 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.ml import Model
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import ALL, ratio, text_array
+from jobweave.operators.naive_bayes import class_scores, term_counts
 from jobweave.operators.reports import report_rows
 from jobweave.plans.quality.evaluation import ADVERT, hand_labels
-from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.filesystem import Folder
 from jobweave.sources.inputs import Inputs
-from jobweave.sources.scratch import materialize_and_measure
+from jobweave.sources.scratch import materialize, materialize_and_measure
 from jobweave.sources.warehouse import Warehouse
 
 # Every fifth role is held out. Splitting by role keeps the reposts of a position on one side.
 TEST_ROLE_STEP = 5
 
-# Terms are hashed into a space that grows with the training texts, up to a model of 32 MB per class.
+# Terms are hashed into a space that grows with the training texts. The model has a row for each bucket in use.
 HASH_BITS = (15, 22)
 TERMS_PER_BUCKET = 16
 SMOOTHING = 0.1
@@ -34,19 +31,29 @@ SMOOTHING = 0.1
 CONFIDENCE_DAMPING = 20.0
 
 
-def read_split_postings(inputs: Inputs, *columns: str) -> DataFrame:
-    """All current postings with their hand labels, if any, and their `split`: 'train', 'test' or 'unlabelled'."""
-    postings = read_postings(inputs, "posting_id", *ADVERT, *columns).join(hand_labels(inputs), ADVERT, "left")
+def with_split(postings: DataFrame, inputs: Inputs) -> DataFrame:
+    """Replace the `ADVERT` columns by the hand labels, if any, and the `split`: 'train', 'test' or 'unlabelled'.
+
+    The postings are shuffled, so their texts should be reduced to evidence first.
+    """
+    labelled = postings.join(hand_labels(inputs), ADVERT, "left")
     split = F.when(F.isnull("role_id"), "unlabelled").when(F.col("role_id") % TEST_ROLE_STEP == 0, "test")
-    return postings.drop(*ADVERT).withColumn("split", split.otherwise("train"))
+    return labelled.drop(*ADVERT).withColumn("split", split.otherwise("train"))
 
 
-def saved_and_reloaded(model: Model, warehouse: Warehouse, name: str, legend: Mapping[str, Any]) -> Model:
+def saved_and_reloaded(
+    model: Model | DataFrame, warehouse: Warehouse, name: str, legend: Mapping[str, Any]
+) -> Model | DataFrame:
     """Save a fitted model in a new folder under `models/<name>`, with a legend of its inputs and outputs."""
     folder = f"{warehouse.folder}/models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    model.save(folder)
+    if isinstance(model, DataFrame):
+        model.write.parquet(f"{folder}/data")
+        reloaded = warehouse.spark.read.schema(model.schema).parquet(f"{folder}/data")
+    else:
+        model.save(folder)
+        reloaded = type(model).load(folder)
     Folder(warehouse.spark, folder).create_text("legend.json", json.dumps(legend, ensure_ascii=False))
-    return type(model).load(folder)
+    return reloaded
 
 
 def evidence(field: str, terms: Column, weight: int = 1) -> Column:
@@ -63,20 +70,22 @@ def classified(examples: DataFrame, warehouse: Warehouse, name: str) -> DataFram
     """
     is_example = (F.col("split") == "train") & F.isnotnull("label")
     labels, terms = F.when(is_example, F.col("label")), F.when(is_example, F.size("terms"))
-    stored, measured = materialize_and_measure(examples, classes=F.collect_set(labels), terms=F.sum(terms))
+    numbered = examples.withColumn("id", F.monotonically_increasing_id())
+    stored, measured = materialize_and_measure(numbered, classes=F.collect_set(labels), terms=F.sum(terms))
     classes, kept = sorted(measured["classes"]), [name for name in examples.columns if name != "terms"]
     if not classes:
         return stored.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
 
     bits = min(max((measured["terms"] // TERMS_PER_BUCKET).bit_length(), HASH_BITS[0]), HASH_BITS[1])
-    features = HashingTF(numFeatures=2**bits, inputCol="terms", outputCol="features").transform(stored)
-    training = features.where(is_example).withColumn("class", F.array_position(text_array(classes), F.col("label")) - 1)
-    fitted = NaiveBayes(labelCol="class", smoothing=SMOOTHING, probabilityCol="").fit(training)
-    scored = saved_and_reloaded(fitted, warehouse, name, {"classes": classes}).transform(features)
-    scored = scored.withColumn("scores", vector_to_array("rawPrediction"))
+    hashed = stored.withColumn("terms", F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(2**bits))))
+    training = hashed.where(is_example).withColumn("class", F.array_position(text_array(classes), F.col("label")) - 1)
+    sizes = [size for _, size in sorted(training.groupBy("class").count().collect())]
+    settings = {"examples": sizes, "vocabulary": 2**bits, "smoothing": SMOOTHING}
+    model = saved_and_reloaded(term_counts(training, len(classes)), warehouse, name, {"classes": classes, **settings})
+    scored = stored.select("id", *kept).join(class_scores(hashed, model, **settings), "id")
     odds = f"aggregate(scores, 0D, (total, score) -> total + exp((score - array_max(scores)) / {CONFIDENCE_DAMPING}))"
-    predicted = F.get(text_array(classes), F.col("prediction").cast("int"))
-    return scored.select(*kept, predicted.alias("predicted"), F.expr(f"1 / {odds}").alias("confidence"))
+    predicted = F.get(text_array(classes), F.expr("int(array_position(scores, array_max(scores))) - 1"))
+    return materialize(scored.select(*kept, predicted.alias("predicted"), F.expr(f"1 / {odds}").alias("confidence")))
 
 
 def held_out_accuracy(predictions: DataFrame, **subsets: Column) -> DataFrame:
