@@ -5,16 +5,17 @@ how much else they agree on whether the whole group is one position, and accepte
 Everything the model sees is an aggregate, so the work for a group grows only in proportion to its size.
 """
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import UNKNOWN
 from jobweave.functions.text import comparable, list_items
 from jobweave.operators.components import connected_components
 from jobweave.operators.reports import report_rows
-from jobweave.operators.skew import salted_join, with_group_totals
+from jobweave.operators.skew import with_group_totals
 from jobweave.plans.learning.models import saved_and_reloaded, with_split
 from jobweave.plans.quality.evaluation import ADVERT, ROLE_LABELS, pair_quality
 from jobweave.plans.resolve.profiles import sentence_hashes
@@ -35,13 +36,13 @@ FIELD_CLUES = (
 # Whether a group agrees in a trait shows in its least and greatest value. Company names, sentences and preferred
 # items are compared exactly, between each posting and the first of its group, and the worst comparison counts.
 COMPARED_TRAITS = ("company", "title", "job", "requirements", "tier", "location")
-_CONTENTS = ("name", "sentences", "items")
-_OVERLAPS = (
-    "levenshtein(a.name, b.name) AS company_edits",
-    *(f"size(array_intersect(a.{name}, b.{name})) AS shared_{name}" for name in ("sentences", "items")),
-    *(f"least(size(a.{name}), size(b.{name})) AS fewer_{name}" for name in ("sentences", "items")),
-    "greatest(size(a.sentences), size(b.sentences)) AS more_sentences",
-)
+_EVIDENCE = (*COMPARED_TRAITS, "salary", "first_seen", "name", "sentences", "items")
+_OVERLAPS = {
+    "company_edits": "levenshtein(a.name, b.name)",
+    **{f"shared_{name}": f"size(array_intersect(a.{name}, b.{name}))" for name in ("sentences", "items")},
+    **{f"fewer_{name}": f"least(size(a.{name}), size(b.{name}))" for name in ("sentences", "items")},
+    "more_sentences": "greatest(size(a.sentences), size(b.sentences))",
+}
 _AGREEMENT = {
     **{f"same_{trait}": f"count({trait}) = count(*) AND min({trait}) = max({trait})" for trait in COMPARED_TRAITS},
     "similar_company": "max(company_edits) <= 2",
@@ -74,6 +75,11 @@ ACCEPTED_PROBABILITY = 0.8
 RIDGE_PENALTY = 1e-3
 MAX_ITERATIONS = 25
 
+# A clue is common if that many postings have it and it is among the MAX_COMMON_CLUES commonest. This only decides
+# which way its group is compared, never the outcome.
+COMMON_CLUE_POSTINGS = 32
+MAX_COMMON_CLUES = 32_768
+
 _SOURCE_FIELDS = (
     "company_key",
     "title_core",
@@ -89,7 +95,10 @@ _SOURCE_FIELDS = (
 
 
 def posting_traits(postings: DataFrame) -> DataFrame:
-    """Each posting's split and labels, and its evidence: the company's name, hashes, pay and time."""
+    """Each posting's evidence: the company's name, hashes, pay and time.
+
+    `id` stands in for the posting_id, a digest, in shuffles: it is its first 64 bits, and sorts in the same order.
+    """
     texts = {
         "company": "company_key",
         "title": "title_core",
@@ -100,6 +109,7 @@ def posting_traits(postings: DataFrame) -> DataFrame:
     }
     return postings.withColumn("sentences", sentence_hashes("description")).select(
         "posting_id",
+        F.conv(F.substring("posting_id", 1, 16), 16, -10).cast("long").bitwiseXOR(-(2**63)).alias("id"),
         *ADVERT,
         "sentences",
         *(F.when(F.isnotnull(text), F.xxhash64(comparable(text))).alias(trait) for trait, text in texts.items()),
@@ -110,35 +120,69 @@ def posting_traits(postings: DataFrame) -> DataFrame:
     )
 
 
-def clue_members(traits: DataFrame) -> DataFrame:
-    """One row for each `clue` of each posting, if others have it too, compared with the group's `first` posting."""
-    field_clues = (
-        F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names)), F.xxhash64(F.lit(number), *names))
-        for number, names in enumerate(FIELD_CLUES)
-    )
-    clues = traits.withColumn("clue", F.explode(F.concat("sentences", F.array_compact(F.array(*field_clues)))))
-    totals = {"first": F.min("posting_id"), "size": F.count("*")}
-    members = materialize(with_group_totals(clues.drop(*_CONTENTS), ["clue"], "posting_id", **totals).where("size > 1"))
-    # Two postings are compared once, however many clues they share.
-    pairs = members.select("posting_id", "first").where("posting_id != first").distinct()
-    own = materialize(pairs).join(traits.select("posting_id", F.struct(*_CONTENTS).alias("a")), "posting_id")
-    firsts = traits.select(F.col("posting_id").alias("first"), F.struct(*_CONTENTS).alias("b"))
-    compared = salted_join(own, firsts, ["first"], spread_by="posting_id").selectExpr("posting_id", "first", *_OVERLAPS)
-    return members.join(compared, ["posting_id", "first"], "left")
+class ClueGroups:
+    """The groups of postings that have a clue in common, each member being compared with the group's `first` one.
 
+    For a common clue, such as a stock sentence, the first posting is broadcast and the members stay where they are.
+    For all other clues a posting travels to the first one, and only once however many clues the two share.
+    """
 
-def clue_groups(members: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per clue, with the `GROUP_FEATURES` as `features` and any `aggregates`."""
-    values = F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in GROUP_FEATURES.values()))
-    return members.groupBy("clue").agg(array_to_vector(values).alias("features"), *aggregates)
+    def __init__(self, traits: DataFrame, *carried: str):
+        field_clues = (
+            F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names)), F.xxhash64(F.lit(number), *names))
+            for number, names in enumerate(FIELD_CLUES)
+        )
+        clue = F.explode(F.concat("sentences", F.array_compact(F.array(*field_clues))))
+        posting = F.struct(*_EVIDENCE, *carried).alias("a")
+        postings, clues = traits.select("id", posting), traits.select("id", posting, clue.alias("clue"))
+        firsts = postings.toDF("first", "b")
+
+        sizes = clues.groupBy("clue").count().where(F.col("count") >= COMMON_CLUE_POSTINGS)
+        common = F.broadcast(materialize(sizes.orderBy(F.desc("count"), "clue").limit(MAX_COMMON_CLUES)))
+        leaders = clues.join(common, "clue", "left_semi").groupBy("clue").agg(F.min("id").alias("first"))
+        self._of_common = clues.join(F.broadcast(materialize(firsts.join(F.broadcast(leaders), "first"))), "clue")
+
+        group = Window.partitionBy("clue")
+        others = clues.join(common, "clue", "left_anti").select(
+            "id", "clue", F.min("id").over(group).alias("first"), F.count("*").over(group).alias("size")
+        )
+        shared = others.where("size > 1").repartition("id")
+        pairs = shared.groupBy("id", "first").agg(F.collect_list("clue").alias("clues"))
+        sent = pairs.join(postings, "id").withColumn("a", F.when(F.col("id") != F.col("first"), F.col("a")))
+        met = sent.join(firsts, "first").withColumn("a", F.coalesce("a", "b"))
+        self._of_others = self._compared(met).withColumn("clue", F.explode("clues"))
+
+    def described(self, *aggregates: Column) -> DataFrame:
+        """One row per group, with the `GROUP_FEATURES` as `features` and any `aggregates`."""
+        members = self._compared(self._of_common), self._of_others
+        common, others = (self._groups(rows, *aggregates) for rows in members)
+        return common.union(others).drop("first", "clue", "near")
+
+    def links(self, model: Model) -> DataFrame:
+        """Edges (a, b, company) from the members of the groups that the model accepts to their first posting."""
+        accepted = model.transform(self._groups(self._compared(self._of_common))).where("prediction = 1")
+        common = self._of_common.join(F.broadcast(materialize(accepted.select("clue"))), "clue")
+        others = model.transform(self._groups(self._of_others, F.collect_list("id").alias("ids")))
+        edges = others.where("prediction = 1").selectExpr("explode(ids) AS id", "first", "near").distinct()
+        return edges.union(common.select("id", "first", "b.company")).toDF("a", "b", "company").where("a != b")
+
+    @staticmethod
+    def _compared(pairs: DataFrame) -> DataFrame:
+        overlaps = (F.expr(f"if(id != first, {value}, NULL)").alias(name) for name, value in _OVERLAPS.items())
+        return pairs.select("*", "a.*", F.col("b.company").alias("near"), *overlaps).drop("a", "b")
+
+    @staticmethod
+    def _groups(members: DataFrame, *aggregates: Column) -> DataFrame:
+        values = F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in GROUP_FEATURES.values()))
+        return members.groupBy("first", "clue", "near").agg(array_to_vector(values).alias("features"), *aggregates)
 
 
 def learned_links(traits: DataFrame, train_share: float | None, warehouse: Warehouse) -> DataFrame:
     """Edges (a, b, company) that connect the groups accepted by a logistic regression fitted on the train split."""
     if not train_share:
-        return traits.selectExpr("posting_id AS a", "posting_id AS b", "company").limit(0)
+        return traits.selectExpr("id AS a", "id AS b", "company").limit(0)
     is_one_role = F.expr("int(min(role_id) = max(role_id)) AS label")
-    labelled = clue_groups(clue_members(traits.where("split = 'train'")), is_one_role).drop("clue")
+    labelled = ClueGroups(traits.where("split = 'train'"), "role_id").described(is_one_role)
     clear_cases = report_rows(
         {"features": array_to_vector(F.lit([float(name in case) for name in GROUP_FEATURES])), "label": label}
         for case, label in _CLEAR_CASES
@@ -152,17 +196,14 @@ def learned_links(traits: DataFrame, train_share: float | None, warehouse: Wareh
     )
     legend = {"features": list(GROUP_FEATURES), "label": "the group is one position"}
     model = saved_and_reloaded(regression.fit(weighted), warehouse, "position_matcher", legend)
-    members = clue_members(traits)
-    accepted = model.transform(clue_groups(members)).where("prediction = 1").select("clue")
-    edges = members.where("posting_id != first").selectExpr("clue", "posting_id AS a", "first AS b", "company")
-    return salted_join(materialize(edges), accepted, ["clue"], spread_by="a").drop("clue")
+    return ClueGroups(traits).links(model)
 
 
 def learned_positions(traits: DataFrame, links: DataFrame) -> DataFrame:
     """Every posting with its split and labels, its `position_id` and the position's number of `postings`."""
-    groups = connected_components(links, near="company").toDF("posting_id", "group")
-    placed = traits.select("posting_id", "split", *ROLE_LABELS).join(groups, "posting_id", "left")
-    placed = placed.withColumn("group", F.coalesce("group", "posting_id"))
+    groups = connected_components(links, near="company").toDF("id", "group")
+    placed = traits.select("id", "posting_id", "split", *ROLE_LABELS).join(groups, "id", "left")
+    placed = placed.withColumn("group", F.coalesce("group", "id")).drop("id")
     totals = {"position_id": F.min("posting_id"), "postings": F.count("*")}
     return with_group_totals(placed, ["group"], "posting_id", **totals).drop("group")
 
