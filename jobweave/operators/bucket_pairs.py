@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobweave.operators.skew import every_share, share_count, with_group_totals
 from jobweave.sources.scratch import materialize
 
 TILE_ENTRIES = 250
+BLOCK_ENTRIES = 8_000
 
 
 def pairs_across_parties(entries: DataFrame, bucket: Sequence[str], party: str) -> DataFrame:
@@ -33,3 +34,27 @@ def pairs_across_parties(entries: DataFrame, bucket: Sequence[str], party: str)
     guests = mixed.where("_party != host").select(*bucket, every_share(tiles).alias("tile"), entry.alias("a"))
     everyone = mixed.select(*bucket, F.pmod(F.xxhash64("id"), tiles).alias("tile"), entry.alias("b"), "host")
     return guests.join(everyone, [*bucket, "tile"]).where("b._party = host OR a._party < b._party").select("a", "b")
+
+
+def scopes_across_parties(entries: DataFrame) -> DataFrame:
+    """Add `scopes`, a list of (scope, side), to stored entries (id, party, bucket, entries, host).
+
+    `entries` is the size of the bucket and `host` one of its parties. Two entries of a bucket that belong to different
+    parties stand on different sides of exactly one scope. A small bucket is one scope. A large one is cut into blocks
+    of about `BLOCK_ENTRIES`, with a scope for every two blocks unless both are the host's.
+    """
+    is_large, is_guest = F.col("entries") > BLOCK_ENTRIES, F.col("party") != F.col("host")
+    whole = F.struct(F.xxhash64("bucket").alias("scope"), F.col("party").cast("long").alias("side"))
+    large = with_group_totals(entries.where(is_large), ["bucket"], "id", guests=F.count_if(is_guest))
+    guest_blocks = F.ceil(F.col("guests") / BLOCK_ENTRIES)
+    host_blocks = F.ceil((F.col("entries") - F.col("guests")) / BLOCK_ENTRIES)
+    drawn = F.xxhash64("id")
+    own = F.when(is_guest, F.pmod(drawn, guest_blocks)).otherwise(guest_blocks + F.pmod(drawn, host_blocks))
+    partners = F.sequence(F.lit(0).cast("long"), guest_blocks + F.when(is_guest, host_blocks).otherwise(0) - 1)
+
+    def meeting(other: Column) -> Column:
+        scope = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+        return F.struct(scope.alias("scope"), F.when(own == other, F.col("party")).otherwise(own).alias("side"))
+
+    divided = large.where("guests > 0").withColumn("scopes", F.transform(partners, meeting)).drop("guests")
+    return entries.where(~is_large).withColumn("scopes", F.array(whole)).union(divided)

@@ -15,6 +15,7 @@ SETS_PER_CHUNK = 20_000
 CHARACTERS_PER_CHUNK = 100_000
 
 _ANY_KIND = -1
+_FOLDED_WORDS = 4
 _RUN_BITS = 63 - CHARACTERS_PER_CHUNK.bit_length()
 
 
@@ -71,6 +72,56 @@ def run_similarities(left: pa.Array, right: pa.Array, run_length: int) -> pa.Arr
     return pa.array(similarities)
 
 
+def run_masks(texts: pa.Array, run_length: int, words: int) -> pa.Array:
+    """For each text, the number of its distinct character runs, and a mask in which each of them flips one bit."""
+    strings = texts.to_pylist()
+    sizes, masks = np.empty(len(strings), np.int64), np.zeros((len(strings), words), np.int64)
+    for chunk in _text_chunks(strings):
+        runs = _runs_by_row(strings[chunk], run_length)
+        rows, hashes = np.divmod(runs, 1 << _RUN_BITS)
+        sizes[chunk] = np.bincount(rows)
+        np.bitwise_xor.at(masks[chunk], (rows, (hashes >> 6) % words), 1 << (hashes & 63))
+    listed = pa.ListArray.from_arrays(np.arange(len(strings) + 1, dtype=np.int32) * words, masks.ravel())
+    return pa.StructArray.from_arrays([sizes, listed], ["shingles", "mask"])
+
+
+def promising_pairs(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids (a, b) of different parties, on different sides of a scope, whose similarity may reach `percent`.
+
+    Rows (scope, side, id, party, shingles, shareable, mask) are sorted by scope and side.
+    """
+    for rows in _whole_scopes(batches):
+        found, count = [], 0
+        for pairs in _promising_rows(rows, percent):
+            found.append(pairs)
+            count += pairs.shape[1]
+            if count >= SETS_PER_CHUNK:
+                yield pa.record_batch([rows["id"].take(end) for end in np.hstack(found)], names=["a", "b"])
+                found, count = [], 0
+        if count:
+            yield pa.record_batch([rows["id"].take(end) for end in np.hstack(found)], names=["a", "b"])
+
+
+def _promising_rows(rows: pa.RecordBatch, percent: int) -> Iterator[np.ndarray]:
+    """All rows walk through the later sides of their scope at once. Masks folded to a few words are tried first."""
+    names = ("scope", "side", "party", "shingles", "shareable")
+    scope, side, party, size, shareable = (rows[name].to_numpy() for name in names)
+    masks = rows["mask"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+    folded = [np.bitwise_xor.reduce(part, axis=1) for part in np.array_split(masks, _FOLDED_WORDS, axis=1)]
+    sides = np.cumsum(np.append(True, (scope[1:] != scope[:-1]) | (side[1:] != side[:-1])))
+    row, partner = np.arange(len(rows)), np.searchsorted(sides, sides, side="right")
+    end = np.searchsorted(scope, scope, side="right")
+    while (is_open := partner < end).any():
+        row, partner, end = row[is_open], partner[is_open], end[is_open]
+        allowed = (size[row] + size[partner]) * (100 - percent) // (100 + percent)
+        near = sum(np.bitwise_count(word[row] ^ word[partner]).astype(np.int16) for word in folded) <= allowed
+        a, b = row[near], partner[near]
+        differing = np.bitwise_count(masks[a] ^ masks[b]).sum(axis=1, dtype=np.int64)
+        unshareable = size[a] + size[b] - 2 * np.minimum(shareable[a], shareable[b])
+        yield np.stack([a, b])[:, (np.maximum(differing, unshareable) <= allowed[near]) & (party[a] != party[b])]
+        partner += 1
+
+
 def first_of_each_key(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep, within each batch, one row per value of the integer column `key`."""
     for batch in batches:

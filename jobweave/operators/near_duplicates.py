@@ -1,15 +1,18 @@
 """Nearly identical texts, by MinHash banding (Broder, 1997) with exact verification."""
 
+from functools import partial
+from math import ceil
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import evaluated_once
 from jobweave.functions.text import character_runs
-from jobweave.operators.bucket_pairs import pairs_across_parties
-from jobweave.operators.kernels import minhash_bands, run_similarities
-from jobweave.operators.skew import with_both_ends, with_group_totals
-from jobweave.sources.scratch import materialize
+from jobweave.operators.bucket_pairs import scopes_across_parties
+from jobweave.operators.kernels import minhash_bands, promising_pairs, run_masks, run_similarities
+from jobweave.operators.skew import HOT_GROUP_ROWS, MAX_HOT_GROUPS, with_both_ends, with_group_totals
+from jobweave.sources.scratch import materialize, materialize_and_measure
 
 SHINGLE_LENGTH = 5
 MIN_SIMILARITY = 0.8
@@ -22,72 +25,105 @@ BAND_SIZE = 12
 # Each shingle flips one bit of a text's mask, so two masks differ in no more bits than the texts do in shingles.
 MASK_WORDS = 32
 
+# A task sorts about this many bucket entries. One text in PROBE_STEP is banded ahead of the others, to learn which
+# buckets should be spread over tasks; the result does not depend on which those are.
+ENTRIES_PER_TASK = 2_000_000
+PROBE_STEP = 64
 
-def band_pairs(texts: DataFrame) -> DataFrame:
-    """The texts `a` and `b` of different parties that meet in a bucket, each with this `band` and all its `bands`."""
-
-    @F.arrow_udf("array<bigint>")
-    def band_hashes(text: pa.Array) -> pa.Array:
-        return minhash_bands(text, SHINGLE_LENGTH, BANDS, BAND_SIZE)
-
-    signed = materialize(texts.select("id", F.xxhash64("party").alias("party"), band_hashes("text").alias("bands")))
-    totals = {"least_party": F.min("party"), "greatest_party": F.max("party")}
-    buckets = with_group_totals(signed.selectExpr("id", "party", "explode(bands) AS band"), ["band"], "id", **totals)
-    shared = buckets.where("least_party < greatest_party").groupBy("id", "party")
-    banded = materialize(shared.agg(F.sort_array(F.collect_list("band")).alias("bands")))
-    hopeful = materialize(banded.join(_shingle_summaries(texts.join(banded, "id", "left_semi")), "id"))
-    entries = hopeful.withColumn("band", F.explode("bands"))
-    return pairs_across_parties(entries.withColumn("bucket", F.col("band")), ["bucket"], "party")
+_PERCENT = round(100 * MIN_SIMILARITY)
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """The ids (a, b) of the texts that meet in a bucket and that no upper bound on their similarity rules out.
-
-    The conditions are checked inside the bucket join, so a pair leaves it once or not at all.
-    """
-    size_a, size_b = F.col("a.shingles"), F.col("b.shingles")
-    by_word = F.zip_with("a.mask", "b.mask", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    differing = F.aggregate(by_word, F.lit(0), lambda total, bits: total + bits)
-    at_most_shared = F.least("a.shareable", "b.shareable", (size_a + size_b - differing) / 2)
-    is_first_meeting = F.get(F.array_intersect("a.bands", "b.bands"), 0) == F.col("a.band")
-    pairs = band_pairs(texts).where(_suffices(at_most_shared, size_a, size_b) & is_first_meeting)
-    return pairs.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
+    """The ids (a, b) of the texts that meet in a bucket and that no upper bound on their similarity rules out."""
+    return _candidates(texts).select("a", "b")
 
 
 def near_duplicates(texts: DataFrame) -> DataFrame:
     """Pairs (a, b, similarity) of texts of different parties that share at least 80% of their shingles.
 
-    `texts` (id, party, text) has one row per distinct text of at least `SHINGLE_LENGTH` characters and is read
-    several times. Texts are shingled over their whole length, and similarities are counted, not estimated.
+    `texts` (id, party, text) has one row per distinct text of at least `SHINGLE_LENGTH` characters. Texts are
+    shingled over their whole length, and similarities are counted, not estimated.
     """
 
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
         return run_similarities(left, right, SHINGLE_LENGTH)
 
-    sides = (texts.selectExpr(f"id AS {side}", f"text AS text_{side}") for side in "ab")
-    candidates = with_both_ends(materialize(candidate_pairs(texts)), *sides)
-    scored = candidates.select("a", "b", evaluated_once(similarity("text_a", "text_b")).alias("similarity"))
+    scored = _candidates(texts).select("a", "b", evaluated_once(similarity("text_a", "text_b")).alias("similarity"))
     return scored.where(F.col("similarity") >= MIN_SIMILARITY)
 
 
-def _shingle_summaries(texts: DataFrame) -> DataFrame:
-    """(id, shingles, shareable, mask) for the texts of which other parties have enough shingles for any pair at all.
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The `candidate_pairs`, each once, with their two texts in either order.
+
+    Every text enters many buckets, so a short number stands in for its id until the pairs are known.
+    """
+    short = texts.selectExpr("monotonically_increasing_id() AS id", "hash(party) AS party", "id AS name", "text")
+    numbered, measured = materialize_and_measure(short, texts=F.count("*"))
+    entries = _shared_entries(numbered, measured["texts"])
+    met = materialize(numbered.join(entries.select("id").distinct(), "id", "left_semi"))
+    sides = (met.selectExpr(f"id AS {side}", f"name AS name_{side}", f"text AS text_{side}") for side in "ab")
+    pairs = with_both_ends(materialize(_promising(entries, met)), *sides)
+    return pairs.selectExpr("least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b", "text_a", "text_b")
+
+
+def _bucket_entries(texts: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def band_hashes(text: pa.Array) -> pa.Array:
+        return minhash_bands(text, SHINGLE_LENGTH, BANDS, BAND_SIZE)
+
+    return texts.select(F.explode(band_hashes("text")).alias("bucket"), "party", "id")
+
+
+def _shared_entries(texts: DataFrame, count: int) -> DataFrame:
+    """(bucket, party, id) for the buckets in which parties meet, with their number of `entries` and a `host` party.
+
+    Nearly all entries are alone in their bucket. They are shuffled once, and never stored.
+    """
+    probed = _bucket_entries(texts.where(f"pmod(xxhash64(id), {PROBE_STEP}) = 0")).groupBy("bucket").count()
+    hot = probed.where(F.col("count") * PROBE_STEP >= HOT_GROUP_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
+    marked = _bucket_entries(texts).join(F.broadcast(materialize(hot)), "bucket", "left")
+    spread = marked.selectExpr("bucket", "party", "id", "if(count > 0, id, NULL) AS share")
+    placed = spread.repartition(_tasks(texts, count * BANDS), "bucket", "share")
+    together = Window.partitionBy("bucket", "share")
+    is_kept = F.isnotnull("share") | (F.min("party").over(together) < F.max("party").over(together))
+    kept = materialize(placed.withColumn("is_kept", is_kept).where("is_kept").select("bucket", "party", "id"))
+    totals = {"host": F.min_by("party", F.xxhash64("id")), "least": F.min("party"), "greatest": F.max("party")}
+    sized = with_group_totals(kept, ["bucket"], "id", entries=F.count("*"), **totals)
+    return materialize(sized.where("least < greatest").drop("least", "greatest"))
+
+
+def _promising(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) within buckets that pass all bounds. A mask is shuffled once per bucket, or block of one."""
+
+    @F.arrow_udf("shingles bigint, mask array<bigint>")
+    def summary(text: pa.Array) -> pa.Array:
+        return run_masks(text, SHINGLE_LENGTH, MASK_WORDS)
+
+    is_crowded = F.col("entries") >= HOT_GROUP_ROWS
+    crowd = materialize(entries.where(is_crowded).select("id").distinct())
+    summaries = texts.select("id", summary("text").alias("summary")).select("id", "summary.*")
+    summaries = summaries.join(_shareable_shingles(texts.join(crowd, "id", "left_semi")), "id", "left")
+    shareable = F.when(is_crowded, F.col("shareable")).otherwise(F.col("shingles"))
+    hopeful = scopes_across_parties(entries).join(summaries, "id").where(shareable.isNotNull())
+    rows = hopeful.select(F.inline("scopes"), "id", "party", "shingles", shareable.alias("shareable"), "mask")
+    # A row with a mask is about eight times as wide as a bare entry.
+    by_scope = rows.repartition(_tasks(texts, 8 * entries.count()), "scope").sortWithinPartitions("scope", "side")
+    pairs = by_scope.mapInArrow(partial(promising_pairs, _PERCENT), "a bigint, b bigint")
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _shareable_shingles(texts: DataFrame) -> DataFrame:
+    """(id, shareable) for the texts of which other parties have enough shingles for any pair at all.
 
     This rules out texts that add words of their own to a common template, however many they are.
     """
     runs = texts.select("id", "party", F.explode(character_runs("text", SHINGLE_LENGTH)).alias("run"))
-    hashed = materialize(runs.selectExpr("id", "xxhash64(party) AS party", "xxhash64(run) AS run"))
+    hashed = materialize(runs.withColumn("run", F.xxhash64("run")))
     held = with_group_totals(hashed, ["run"], "id", least=F.min("party"), greatest=F.max("party"))
-    flips = (f"if(pmod(run >> 6, {MASK_WORDS}) = {word}, 1L << int(run & 63), 0L)" for word in range(MASK_WORDS))
-    counts = held.groupBy("id").agg(
-        F.count("*").alias("shingles"),
-        F.expr("count_if(least < greatest) AS shareable"),
-        F.array(*(F.expr(f"bit_xor({flip})") for flip in flips)).alias("mask"),
-    )
-    return counts.where(_suffices(F.col("shareable"), F.col("shingles"), F.col("shareable")))
-
-
-def _suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
-    percent = round(100 * MIN_SIMILARITY)
-    return shared * (100 + percent) >= (size_a + size_b) * percent
+    counts = held.groupBy("id").agg(F.count("*").alias("shingles"), F.expr("count_if(least < greatest) AS shareable"))
+    return counts.where(f"shareable * 100 >= shingles * {_PERCENT}").drop("shingles")
+
+
+def _tasks(texts: DataFrame, entries: int) -> int:
+    return max(texts.sparkSession.sparkContext.defaultParallelism, ceil(entries / ENTRIES_PER_TASK))
