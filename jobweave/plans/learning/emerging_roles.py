@@ -5,15 +5,17 @@ name it than postings in general, weighted by the term's rarity. Profiles are ro
 term is left out however rare it is. Titles with similar profiles form a cluster; there are as many as kinds of work.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobweave.functions.common import or_else, text_array
 from jobweave.functions.text import ascii_lower, ascii_lower_constant, japanese_words, null_if_empty
 from jobweave.functions.titles import UNMAPPED
-from jobweave.operators.bucket_pairs import pairs_across_parties
 from jobweave.operators.components import connected_components
-from jobweave.operators.skew import salted_join, with_both_ends, with_group_totals
+from jobweave.operators.cosine_links import VectorBlocks
+from jobweave.operators.skew import salted_join, with_group_totals
 from jobweave.plans.standardize.canonical import read_postings
 from jobweave.sources.inputs import Inputs
 from jobweave.sources.rules import Rules
@@ -25,6 +27,9 @@ TYPICAL_TERMS = 5
 MIN_COMPANIES = 2
 MIN_SIMILARITY = 0.5
 
+# A task counts about this many mentions of terms, however many postings there are.
+MENTIONS_PER_TASK = 1_000_000
+
 _SKILL_MARK = "skill:"
 # Rounding must not lose a pair at the very threshold before it is verified.
 _LEAST_SQUARE = MIN_SIMILARITY**2 - 1e-6
@@ -41,13 +46,14 @@ def role_proposals(postings: DataFrame, rules: Rules) -> DataFrame:
     is_family = F.col("job_family_group") != UNMAPPED
     owner = F.when(is_family, F.col("job_family_group")).otherwise(title)
     described = postings.select("company_key", is_family.alias("is_family"), owner.alias("owner"), terms.alias("terms"))
-    described, measured = materialize_and_measure(described.where("size(terms) > 0"), postings=F.count("*"))
+    totals = {"postings": F.count("*"), "mentions": or_else(F.sum(F.size("terms")), 0)}
+    described, measured = materialize_and_measure(described.where("size(terms) > 0"), **totals)
     owners = described.groupBy("is_family", "owner").agg(
         F.count("*").alias("postings"), F.count_distinct("company_key").alias("companies")
     )
     is_proposed = (F.col("companies") >= MIN_COMPANIES) & ~_is_slip_of_known_title(F.col("owner"), rules)
     owners = materialize(owners.where(F.isnotnull("owner") & (F.col("is_family") | is_proposed)))
-    profiles = materialize(_profiles(described, owners, measured["postings"]))
+    profiles = materialize(_profiles(described, owners, measured["postings"], measured["mentions"]))
 
     titles = materialize(_clustered(owners.where("NOT is_family"), profiles.where("NOT is_family")))
     members = profiles.where("NOT is_family").join(titles.select("owner", "cluster"), "owner")
@@ -74,9 +80,13 @@ def discover_emerging_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return role_proposals(postings, inputs.rules)
 
 
-def _profiles(described: DataFrame, owners: DataFrame, all_postings: int) -> DataFrame:
-    by_term = described.withColumn("term", F.explode("terms")).groupBy("is_family", "owner", "term")
-    uses = materialize(by_term.agg(F.count("*").alias("count"), F.count_distinct("company_key").alias("users")))
+def _profiles(described: DataFrame, owners: DataFrame, all_postings: int, mentions: int) -> DataFrame:
+    # Few mentions repeat within a company, so counting before the shuffle would hold a whole input split in memory.
+    tasks = max(described.sparkSession.sparkContext.defaultParallelism, ceil(mentions / MENTIONS_PER_TASK))
+    use = ("is_family", "owner", "term")
+    mentioned = described.withColumn("term", F.explode("terms")).repartition(tasks, *use, "company_key")
+    by_term = mentioned.groupBy(*use, "company_key").count().groupBy(*use)
+    uses = materialize(by_term.agg(F.sum("count").alias("count"), F.count("company_key").alias("users")))
     usual = F.col("everywhere") / (all_postings + 1)
     # What one company alone writes under a title, such as the name of its product, says little about the work.
     agreement = 1 - 0.95 / F.col("users")
@@ -102,40 +112,35 @@ def _similar_groups(profiles: DataFrame) -> DataFrame:
     Many titles for one kind of work would form quadratically many pairs. So each is first tried against one title per
     term, which connects most of such a crowd. All that are then still in different groups are compared exhaustively.
     """
-    weights = F.map_from_entries(F.sort_array(F.collect_list(F.struct("term", "weight"))))
-    vectors = materialize(profiles.groupBy("owner").agg(weights.alias("weights")))
-    entries = materialize(_prefixes(profiles))
+    counted = with_group_totals(profiles, ["term"], "owner", owners=F.count("*"))
+    shared = materialize(counted.where("owners > 1").select("owner", "term", "weight", "owners"))
+    blocks, entries = VectorBlocks(shared), materialize(_prefixes(shared))
     anchored = with_group_totals(entries, ["term"], "id", anchor=F.max(F.struct("rest", "id")))
-    trials = anchored.selectExpr("id AS a", "anchor.id AS b").where("a != b")
-    so_far = materialize(connected_components(_similar_pairs(trials, vectors)))
+    ends = ("id", "anchor.id"), ("anchor.id", "id")
+    both_ways = (F.struct(F.col(own).alias("owner"), blocks.block_of(other).alias("block")) for own, other in ends)
+    trials = anchored.where("id != anchor.id").select(F.inline(F.array(*both_ways)))
+    so_far = materialize(connected_components(blocks.links(trials, MIN_SIMILARITY)))
 
     placed = entries.join(so_far.toDF("id", "party"), "id", "left").withColumn("party", F.coalesce("party", "id"))
-    met = pairs_across_parties(placed, ["term"], "party").where(F.col("a.rest") * F.col("b.rest") >= _LEAST_SQUARE)
-    remaining = _similar_pairs(met.selectExpr("a.id AS a", "b.id AS b"), vectors)
-    return connected_components(so_far.toDF("a", "b").union(remaining))
+    offers = placed.groupBy("term", blocks.block_of("id").alias("block")).agg(
+        F.max("rest").alias("best_rest"), F.min("party").alias("least_party"), F.max("party").alias("greatest_party")
+    )
+    may_link = f"rest * best_rest >= {_LEAST_SQUARE} AND (party != least_party OR party != greatest_party)"
+    visits = salted_join(placed, offers, ["term"], spread_by="id").where(may_link).selectExpr("id AS owner", "block")
+    return connected_components(so_far.toDF("a", "b").union(blocks.links(visits, MIN_SIMILARITY)))
 
 
-def _prefixes(profiles: DataFrame) -> DataFrame:
+def _prefixes(shared: DataFrame) -> DataFrame:
     """(id, term, rest) for each term that can be the rarest that its owner shares with a similar one.
 
     `rest` sums the squared weights from the term on, in the order from rare to common. By Cauchy and Schwarz, the
     square of a cosine is at most the product of both rests at the first shared term.
     """
-    shared = with_group_totals(profiles, ["term"], "owner", owners=F.count("*")).where("owners > 1")
     from_commonest = Window.partitionBy("owner").orderBy(F.desc("owners"), "term")
     rest = F.sum(F.col("weight") ** 2).over(from_commonest)
     return shared.select(F.col("owner").alias("id"), "term", rest.alias("rest")).where(F.col("rest") >= _LEAST_SQUARE)
 
 
-def _similar_pairs(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The candidates (a, b) whose whole profiles are similar, each once."""
-    distinct = materialize(candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    compared = with_both_ends(distinct, vectors.toDF("a", "of_a"), vectors.toDF("b", "of_b"))
-    products = F.map_zip_with("of_a", "of_b", lambda _, weight, other: or_else(weight * other, 0.0))
-    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
-    return compared.where(F.round(cosine, 9) >= MIN_SIMILARITY).select("a", "b")
-
-
 def _described(clusters: DataFrame, families: DataFrame) -> DataFrame:
     """Per cluster, its typical duties and skills, and the nearest family if it shares a term with any."""
 
