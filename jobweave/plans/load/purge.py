@@ -24,6 +24,9 @@ from jobweave.sources.warehouse import Warehouse
 LOGGED_TABLES = ("raw_zone", "quarantine", "canonical_postings", "position_records", "market_mart")
 PURGE_LOG = schema(table_name=TEXT, rows_before=LONG, rows_after=LONG)
 
+# The ids of up to this many blocked postings are broadcast, which spares the raw zone a shuffle.
+BROADCAST_POSTINGS = 250_000
+
 _ZONE = StructType([*DATA_TABLES["raw_postings"], StructField("folder", TEXT)])
 
 
@@ -69,7 +72,7 @@ class Purge:
             ),
         }
         if before["canonical_postings"].blocked:
-            self._purge_postings()
+            self._purge_postings(before["canonical_postings"].blocked)
             self._purge_positions()
         due = (rewrite for name, rewrite in rewrites.items() if before[name].blocked)
         run_together(warehouse.spark, partial(publish_market, warehouse), *due)
@@ -79,14 +82,15 @@ class Purge:
         log = [(name, before[name].rows, after[name].rows) for name in LOGGED_TABLES]
         return warehouse.spark.createDataFrame(log, PURGE_LOG)
 
-    def _purge_postings(self) -> None:
+    def _purge_postings(self, count: int) -> None:
         """Only the adverts whose current record is blocked are standardized again."""
         table = self._warehouse.postings
         stored, remaining = table.read(), valid_records(self._permitted(self._zone()), self._rules)
-        earlier = remaining.join(stored.where(self._is_blocked), "posting_id", "left_semi")
+        ids = stored.where(self._is_blocked).select("posting_id")
+        earlier = remaining.join(F.broadcast(ids) if count <= BROADCAST_POSTINGS else ids, "posting_id", "left_semi")
         fallbacks = current_records(earlier, self._rules, source_columns(CANONICAL_COLUMNS))
         standing = stored.where(~self._is_blocked)
-        table.replace(standing.unionByName(derive(fallbacks, self._rules, CANONICAL_COLUMNS)), table.note())
+        table.rewrite(standing, derive(fallbacks, self._rules, CANONICAL_COLUMNS), table.note())
 
     @scratch_scope()
     def _purge_positions(self) -> None:
@@ -95,7 +99,7 @@ class Purge:
         permitted = table.read().where(~self._is_blocked)
         redone = materialize(reassignments(self._warehouse.postings.read(), permitted))
         standing = permitted.join(redone, "posting_id", "left_anti")
-        table.replace(standing.unionByName(redone), self._warehouse.canonical_state())
+        table.rewrite(standing, redone, self._warehouse.canonical_state())
 
     def _census(self) -> dict[str, Row]:
         """For each stored table, its `rows` and how many are `blocked`. Copies in the quarantine count once."""

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,14 @@ from pyspark.sql.types import StructType
 
 from jobweave.sources.filesystem import Folder
 from jobweave.sources.schemas import no_rows
+from jobweave.sources.scratch import PARQUET_OPTIONS
 from jobweave.sources.tables import VERSION_DIGITS, KeyedTable
 
 _BUCKETS_FILE = "_buckets"
 
 
 class BucketedTable(KeyedTable):
-    """A keyed table whose parts are plain Parquet folders with one file for each hash bucket of the key."""
+    """A keyed table whose parts are plain Parquet folders in which each file holds one hash bucket of the key."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         # The catalog would look for a relative path in its own warehouse folder.
@@ -42,12 +44,21 @@ class BucketedTable(KeyedTable):
         later = [part for part in parts if int(part[:VERSION_DIGITS]) > number]
         return self._combine(later, schema) if later else no_rows(self.spark, schema)
 
+    def rewrite(self, standing: DataFrame, arriving: DataFrame, note: Any = None) -> None:
+        """Replace the contents by `standing`, a selection of the stored rows, and by `arriving` rows with other keys.
+
+        Stored rows lie in their buckets already, so only the arriving ones are shuffled.
+        """
+        rows, number = standing.unionByName(self.aligned(arriving)), self.version().number + 1
+        self._commit(number, number, super()._new_part(rows, number), rows.schema, note)
+
     def _new_part(self, rows: DataFrame, number: int) -> dict[str, int]:
         return super()._new_part(self.aligned(rows), number)
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         with _catalog_name(rows.sparkSession) as name:
-            rows.write.bucketBy(self.buckets, *self._key).saveAsTable(name, format="parquet", path=folder)
+            writer = rows.write.options(**PARQUET_OPTIONS).bucketBy(self.buckets, *self._key)
+            writer.saveAsTable(name, format="parquet", path=folder)
 
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         columns = schema.toNullable().toDDL()

@@ -17,6 +17,9 @@ from jobweave.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Japanese prose and hexadecimal ids take far less room under Zstandard than under Spark's default codec.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -35,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     _made_in_scope.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from jobweave.sources.filesystem import Folder, OwnFolder
 from jobweave.sources.schemas import no_rows, require_schema
+from jobweave.sources.scratch import PARQUET_OPTIONS
 from jobweave.sources.sheets import read_sheets, write_sheets
 
 # Once a table has more parts than this, its small ones are rewritten as one.
@@ -153,7 +154,7 @@ class Table:
         return reduce(DataFrame.union, (self._read_files(f"{self.path}/{part}", schema) for part in parts))
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(*self._partition_by).parquet(folder)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*self._partition_by).parquet(folder)
 
     def _read_files(self, folder: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(folder)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from jobweave.sources.buckets import BucketedTable
 from jobweave.sources.filesystem import Folder, OwnFolder
-from jobweave.sources.scratch import shared_folder
+from jobweave.sources.scratch import PARQUET_OPTIONS, shared_folder
 from jobweave.sources.tables import KeyedTable, SheetTable, Table
 
 RAW_ZONE = "raw_zone"
@@ -56,7 +56,7 @@ class Warehouse:
         The zone is swapped only once all is written. An earlier one is kept beside it, for a retention policy.
         """
         draft = OwnFolder(self.spark, self.folder, f"{RAW_ZONE}-draft")
-        rows.write.partitionBy(platform).parquet(draft.path)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(platform).parquet(draft.path)
         superseded = draft.name.replace("draft", "superseded")
         if self._written_zones:
             self._written_zones[-1].move_to(superseded)

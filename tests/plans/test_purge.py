@@ -1,6 +1,7 @@
 """A purge leaves what the permitted rows alone would give, and deletes only what its own run wrote."""
 
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from jobweave.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, values
 from tests.support.failures import stopped_at_commit
 from tests.support.tables import day, prose, record, write_tables
+from tests.support.usage import measured_usage
 
 PERMITTED = [
     record(1, description_raw=prose("abc")),
@@ -89,3 +91,16 @@ def test_a_stopped_purge_resumes_and_only_lists_earlier_files(spark, data_dir_wi
 def test_an_empty_zone_and_blocklist_give_a_log_of_zeros(spark, data_dir_with):
     log = purge_blocked_companies(spark, data_dir_with(blocked_companies=[]))
     assert sorted(map(tuple, log.collect())) == [(name, 0, 0) for name in sorted(LOGGED_TABLES)]
+
+
+def test_the_texts_of_permitted_postings_are_not_shuffled(spark, data_dir_with, warehouse, many_tasks):
+    # Made-up descriptions of random digits, which a shuffle cannot compress.
+    permitted = [record(key, description_raw=Random(key).randbytes(5_000).hex()) for key in range(100, 300)]
+    data_dir = data_dir_with(raw_postings=permitted + BLOCKED)
+    write_raw_zone(spark, data_dir, warehouse.folder)
+    raw_to_marts_run(spark, data_dir, warehouse.folder)
+    with measured_usage(spark) as usage:
+        purge_blocked_companies(spark, data_dir, warehouse.folder)
+    texts = sum(len(row["description_raw"]) for row in permitted)
+    assert warehouse.postings.read().join(warehouse.positions.read(), "posting_id").count() == len(permitted)
+    assert 0 < usage.shuffled < texts / 4
