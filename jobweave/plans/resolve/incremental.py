@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from jobweave.operators.skew import salted_join
 from jobweave.plans.load.merge import BATCH_START, merge_raw_records, split_at
 from jobweave.plans.resolve.positions import position_assignments
-from jobweave.plans.resolve.profiles import BLOCK, MATCH_COLUMNS
+from jobweave.plans.resolve.profiles import BLOCK
 from jobweave.sources.inputs import Inputs
-from jobweave.sources.scratch import scratch_scope
+from jobweave.sources.scratch import materialize, scratch_scope
 from jobweave.sources.warehouse import Warehouse
 
+BROADCAST_BLOCKS = 250_000
+
 
 def refresh_positions(warehouse: Warehouse) -> DataFrame:
     """Make the stored positions agree with the stored canonical table, and return them.
@@ -33,10 +35,16 @@ def refresh_positions(warehouse: Warehouse) -> DataFrame:
 
 
 def reassignments(postings: DataFrame, assignments: DataFrame) -> DataFrame:
-    """New assignments for all canonical postings of the blocks in which `assignments` are out of date."""
-    postings = postings.selectExpr("record_id", *MATCH_COLUMNS)
-    affected = salted_join(postings, changed_blocks(postings, assignments), BLOCK, spread_by="posting_id")
-    return position_assignments(affected)
+    """New assignments for all canonical postings of the blocks in which `assignments` are out of date.
+
+    The affected postings are found by their ids, so the descriptions of a stored table never leave their buckets.
+    """
+    keys = postings.select("posting_id", "record_id", *BLOCK)
+    blocks = materialize(changed_blocks(keys, assignments))
+    if blocks.count() <= BROADCAST_BLOCKS:
+        return position_assignments(postings.join(F.broadcast(blocks), list(BLOCK), "left_semi"))
+    affected = salted_join(materialize(keys.drop("record_id")), blocks, BLOCK, spread_by="posting_id")
+    return position_assignments(postings.join(affected, "posting_id", "left_semi"))
 
 
 def positioned_postings(warehouse: Warehouse) -> DataFrame:
