@@ -24,12 +24,20 @@ def id_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Encoded]:
     """
     if not _encodes_word_by_word(tokenizer):
         return lambda texts: _encoded(tokenizer, texts.fill_null("").to_pylist())
+    # The lexicon makes the model's own cache of words needless, and that cache would outlive the tokenizer.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
     token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
     return Lexicon(partial(_encoded_parts, tokenizer, token_bytes), PUNCTUATION)
 
 
 def _encoded(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    """Encode on the task's own thread.
+
+    A batch call starts a thread per core of the machine, and each keeps a cache for every tokenizer it has served.
+    Spark reuses its Python workers, so those caches would pile up from job to job.
+    """
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
 
